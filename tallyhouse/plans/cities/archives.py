@@ -58,11 +58,11 @@ def write_sheet_lines(sheets: DataFrame, folder: str) -> None:
 
 def read_sheet_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Read what :func:`write_sheet_lines` wrote."""
-    tagged = spark.read.schema("value string, member string").text(folder, lineSep="\n")
+    tagged = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     parts = F.split("value", "\t", 3)
     return tagged.select(
         parts[0].cast("bigint").alias("archive_id"),
-        "member",
+        F.regexp_extract("_metadata.file_path", r"member=([^/]+)/[^/]+\z", 1).alias("member"),
         parts[1].cast("int").alias("line_no"),
         parts[2].alias("line"),
     )

@@ -9,47 +9,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import (
     ACTIVITY_PAGES,
     CITY_ARCHIVES,
-    MONTH_FOLDER,
     STATE_SHEETS,
     VIDEO_BATCHES,
     Table,
 )
 
-# Landing files are named like feed-3_batch-17_20251229T003005Z.json and page-42.json.
-BATCH_FILE_NAME = r"\Afeed-(-?\d+)_batch-(-?\d+)_(\d{8}T\d{6}(?:\.\d{6})?Z)\.json\z"
+# Landing files are named like feed-3_batch-17_20251229T003005Z.json
+# and folder_year=2020/folder_month=11/page-42.json.
+BATCH_FILE_NAME = r"/feed-(-?\d+)_batch-(-?\d+)_(\d{8}T\d{6}(?:\.\d{6})?Z)\.json\z"
 BATCH_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
-PAGE_FILE_NAME = r"\Apage-(-?\d+)\.json\z"
+PAGE_FILE_NAME = r"/folder_year=(\d+)/folder_month=(\d+)/page-(-?\d+)\.json\z"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_MONTH_FILE_SCHEMA = f"{_FILE_SCHEMA}, folder_year int, folder_month int"
+_JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 
 
 def read_video_batches(spark: SparkSession, raw: str) -> DataFrame:
     """Read polls of the video search: one JSON file each, named by feed, batch and time."""
     if _is_packed(raw):
         return spark.read.schema(VIDEO_BATCHES.ddl).parquet(raw)
-    return _as_batches(spark.read.load(raw, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.json"))
+    return _as_batches(spark.read.load(raw, "binaryFile", _FILE_SCHEMA, **_JSON_FILES))
 
 
 def stream_video_batches(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     """Follow a landing folder of video polls."""
-    return _as_batches(_stream_json_files(spark, landing, _FILE_SCHEMA, files_per_batch))
+    return _as_batches(_stream_json_files(spark, landing, files_per_batch))
 
 
 def read_activity_pages(spark: SparkSession, raw: str) -> DataFrame:
-    """Read register pages: JSON files in ``folder_year=Y/folder_month=M`` folders."""
+    """Read register pages: one JSON file each, in a folder per month."""
     if _is_packed(raw):
         return spark.read.schema(ACTIVITY_PAGES.ddl).parquet(raw)
-    files = spark.read.load(raw, "binaryFile", _MONTH_FILE_SCHEMA, pathGlobFilter="*.json")
-    return _as_pages(files)
+    return _as_pages(spark.read.load(raw, "binaryFile", _FILE_SCHEMA, **_JSON_FILES))
+
+
+def read_month_of_pages(spark: SparkSession, raw: str, year: int, month: int) -> DataFrame:
+    """Read the register pages of one month without listing the other months' files."""
+    if _is_packed(raw):
+        in_month = (F.col("folder_year") == year) & (F.col("folder_month") == month)
+        return read_activity_pages(spark, raw).where(in_month)
+    if not Location(spark, raw).exists():
+        raise FileNotFoundError(raw)
+    spellings = {f"{raw}/folder_year={year}/folder_month={month:0{width}d}" for width in (1, 2)}
+    folders = [folder for folder in spellings if Location(spark, folder).exists()]
+    return _as_pages(spark.read.load(folders, "binaryFile", _FILE_SCHEMA, **_JSON_FILES))
 
 
 def stream_activity_pages(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     """Follow the month folders in which register pages land."""
-    return _as_pages(_stream_json_files(spark, landing, _MONTH_FILE_SCHEMA, files_per_batch))
+    return _as_pages(_stream_json_files(spark, landing, files_per_batch))
 
 
 def read_state_sheets(spark: SparkSession, raw: str) -> DataFrame:
@@ -68,11 +80,9 @@ def _is_packed(raw: str) -> bool:
     return raw.rstrip("/").endswith(".parquet")
 
 
-def _stream_json_files(
-    spark: SparkSession, landing: str, schema: str, files_per_batch: int
-) -> DataFrame:
+def _stream_json_files(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(landing, "binaryFile", schema, pathGlobFilter="*.json")
+    return reader.load(landing, "binaryFile", _FILE_SCHEMA, **_JSON_FILES)
 
 
 def _as_batches(files: DataFrame) -> DataFrame:
@@ -86,23 +96,18 @@ def _as_batches(files: DataFrame) -> DataFrame:
 
 def _as_pages(files: DataFrame) -> DataFrame:
     return files.select(
-        _name_part(PAGE_FILE_NAME, 1).cast("bigint").alias("page_id"),
-        *MONTH_FOLDER,
+        _name_part(PAGE_FILE_NAME, 3).cast("bigint").alias("page_id"),
+        _name_part(PAGE_FILE_NAME, 1).cast("int").alias("folder_year"),
+        _name_part(PAGE_FILE_NAME, 2).cast("int").alias("folder_month"),
         F.col("content").cast("string").alias("body"),
     )
 
 
-def _file_name() -> Column:
-    return F.substring_index("path", "/", -1)
-
-
 def _name_part(pattern: str, group: int) -> Column:
-    """Take a part of the file's name. A misnamed file has no identity and stops the job."""
-    name = _file_name()
-    complaint = F.concat(F.lit("unexpected name of a raw file: "), "path")
-    return F.when(name.rlike(pattern), F.regexp_extract(name, pattern, group)).otherwise(
-        F.raise_error(complaint)
-    )
+    """Take a part of the file's path. A misnamed file has no identity and stops the job."""
+    path = F.col("path")
+    complaint = F.raise_error(F.concat(F.lit("unexpected name of a raw file: "), path))
+    return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, group)).otherwise(complaint)
 
 
 def _read_delivery(spark: SparkSession, raw: str, table: Table, content: str) -> DataFrame:
@@ -115,6 +120,7 @@ def _read_delivery(spark: SparkSession, raw: str, table: Table, content: str) ->
         return spark.read.schema(table.ddl).parquet(raw)
     manifest = spark.read.json(f"{raw}/manifest", f"file string, {table.ddl}", mode="FAILFAST")
     files = spark.read.load(f"{raw}/files", "binaryFile", _FILE_SCHEMA)
-    delivered = manifest.join(files.select(_file_name().alias("file"), "content"), "file", "left")
+    named = files.select(F.substring_index("path", "/", -1).alias("file"), "content")
+    delivered = manifest.join(named, "file", "left")
     filled = F.coalesce("content", F.lit(b"")).cast(table.columns[content])
     return delivered.withColumn(content, filled).select(*table.columns)
