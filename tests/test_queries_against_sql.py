@@ -1,0 +1,24 @@
+"""Every query that SQL can state gives the same columns, types and rows as DuckDB does."""
+
+from __future__ import annotations
+
+from importlib import import_module
+
+import pytest
+
+from tallyhouse.cli import QUERIES
+from tests.support import assert_matches_sql
+
+
+def sql_of(name: str) -> str | None:
+    """Find the statement that stands beside a query, under the query's name."""
+    package = QUERIES[name].__module__.rpartition(".")[0]
+    return getattr(import_module(f"{package}.sql"), f"{name.upper()}_SQL", None)
+
+
+STATED = [name for name in QUERIES if sql_of(name)]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, sql_of(name))
