@@ -1,37 +1,48 @@
-"""Connected components by randomized contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomized contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node moves into the neighbour, or itself, that hashes lowest. A fixed share of
-the nodes disappears that way whatever the shape of the graph, so the number of steps is
-logarithmic even for one long chain, and each step is cheaper than the one before.
+In each step every task merges the nodes that its own edges connect, and each node joins the
+lowest-hashing root that any task offers it. That removes a fixed share of the nodes whatever the
+shape of the graph, so the steps are logarithmic in number even for one long chain.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
 from tallyhouse.workspace import materialize
 
+# Ship this module's functions with the tasks, so that executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def connected_components(memberships: DataFrame, node: str, link: str) -> DataFrame:
+
+def connected_components(
+    memberships: DataFrame, node: str, link: str, block_size: int = 1_000_000
+) -> DataFrame:
     """Group the nodes that share a ``link`` value, directly or through other nodes.
 
     Returns each node with ``component_id``, the least node of its component, and
-    ``component_size``. Neither input column may be null.
+    ``component_size``. Neither input column may be null. A task holds at most ``block_size`` edges
+    in memory at a time.
     """
     members = memberships.select(F.col(node).alias("node"), F.col(link).alias("link"))
     # A star around one member connects a link's nodes as well as all their pairs would.
     hubs = members.groupBy("link").agg(F.min("node").alias("other"))
-    edges = materialize(_distinct_edges(look_up(members, hubs, ["link"])), "edges")
+    edges = materialize(_distinct_edges(look_up(members.distinct(), hubs, ["link"])), "edges")
 
     moves = []
     for step in count():
         if edges.isEmpty():
             break
-        moves.append(materialize(_choose_targets(edges, step), "moves"))
+        moves.append(materialize(_choose_targets(edges, step, block_size), "moves"))
         contracted = _follow(_follow(edges, moves[-1], "node"), moves[-1], "other")
         edges = materialize(_distinct_edges(contracted), "edges")
 
@@ -50,16 +61,52 @@ def _distinct_edges(pairs: DataFrame) -> DataFrame:
     return pairs.where(F.col("node") != F.col("other")).select(*ends).distinct()
 
 
-def _choose_targets(edges: DataFrame, step: int) -> DataFrame:
-    """Map every node that has an edge to the lowest hashing node of its neighbourhood."""
-    drawn = [
-        F.struct(F.xxhash64(F.lit(step), end).alias("lot"), F.col(end).alias("target"))
-        for end in ("node", "other")
-    ]
-    offers = edges.select(
-        F.explode(F.array("node", "other")).alias("source"), F.least(*drawn).alias("offer")
-    )
-    return offers.groupBy("source").agg(F.min("offer")["target"].alias("target"))
+def _choose_targets(edges: DataFrame, step: int, block_size: int) -> DataFrame:
+    """Map every node that has an edge to a node of its component; the lots differ in each step."""
+
+    def offer_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, block_size):
+            yield _local_roots(block)
+
+    lots = {f"{end}_lot": F.xxhash64(F.lit(step), end) for end in ("node", "other")}
+    offers = edges.withColumns(lots).mapInArrow(offer_roots, edges.toDF("source", "target").schema)
+    best = F.min(F.struct(F.xxhash64(F.lit(step), "target"), "target"))
+    return offers.groupBy("source").agg(best["target"].alias("target"))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup a task's batches into blocks of at most ``size`` rows."""
+    held, rows = [], 0
+    for batch in batches:
+        for start in range(0, batch.num_rows, size):
+            piece = batch.slice(start, size)
+            if rows + piece.num_rows > size:
+                yield pa.concat_batches(held)
+                held, rows = [], 0
+            held.append(piece)
+            rows += piece.num_rows
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _local_roots(edges: pa.RecordBatch) -> pa.RecordBatch:
+    """Pair each node of a block with the node of lowest lot that the block connects it to."""
+    lots = np.concatenate([edges["node_lot"], edges["other_lot"]])
+    by_lot = np.argsort(lots)
+    # Nodes are numbered in the order in which they appear, which is now the order of their lots.
+    numbered = pa.concat_arrays([edges["node"], edges["other"]]).take(by_lot).dictionary_encode()
+    ends = np.empty(len(lots), np.int64)
+    ends[by_lot] = numbered.indices
+    one, other = ends.reshape(2, -1)
+
+    root = np.arange(len(numbered.dictionary))
+    while not np.array_equal(one, other):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        one, other = root[one], root[other]
+    nodes = numbered.dictionary
+    return pa.record_batch({"source": nodes, "target": nodes.take(root)})
 
 
 def _follow(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Find the phrases of a dictionary in texts, by an equi-join rather than by trying every pair."""
+"""Find the phrases of a dictionary in texts, by equi-joins rather than by trying every pair."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import once
 from tallyhouse.functions.text import words
+from tallyhouse.operators.joins import look_up
 
 
 def as_phrase(text: Column | str) -> Column:
@@ -17,28 +18,24 @@ def as_phrase(text: Column | str) -> Column:
 def find_phrases(rows: DataFrame, text: str, dictionary: DataFrame, phrase: str) -> DataFrame:
     """Replace column ``text`` by ``phrase``, with one row for each phrase that the text holds.
 
-    The dictionary's column ``phrase`` is spelled by :func:`as_phrase`. A text holds a phrase if
-    its words stand there one after another; overlapping phrases all count. Every run of words
-    that is as long as some phrase is looked up, so the work is linear in the texts however large
-    the dictionary is. The dictionary is read twice and should be a scan of stored data.
+    The other columns of ``rows`` must identify a text, and the dictionary's column ``phrase`` is
+    spelled by :func:`as_phrase`. A text holds a phrase if its words stand there one after another;
+    overlapping phrases all count. Each word asks how long the phrases are that start with it, and
+    only those runs are looked up, so the work does not grow with the number of phrases. The
+    dictionary is read several times and should be a scan of stored data.
     """
-    phrases = dictionary.select(phrase)
-    lengths = phrases.agg(F.collect_set(F.size(F.split(phrase, " ")))).scalar()
-    kept = [name for name in rows.columns if name != text]
-    worded = rows.select(*kept, lengths.alias("_lengths"), text).select(
-        *kept, "_lengths", once(words(text)).alias("_words")
-    )
-    candidates = F.array_distinct(_word_runs(F.col("_words"), F.col("_lengths")))
-    return worded.select(*kept, F.explode(candidates).alias(phrase)).join(
-        phrases, phrase, "left_semi"
+    phrase_words = F.split(phrase, " ")
+    longest = dictionary.select(F.max(F.size(phrase_words))).scalar()
+    openers = dictionary.groupBy(phrase_words[0].alias("_word")).agg(
+        F.collect_set(F.size(phrase_words)).alias("_lengths")
     )
 
-
-def _word_runs(text_words: Column, lengths: Column) -> Column:
-    word_count = F.array_size(text_words)
-
-    def runs_of(length: Column) -> Column:
-        starts = F.sequence(F.lit(1), word_count - length + 1)
-        return F.transform(starts, lambda at: F.concat_ws(" ", F.slice(text_words, at, length)))
-
-    return F.flatten(F.transform(F.filter(lengths, lambda length: length <= word_count), runs_of))
+    kept = [name for name in rows.columns if name != text]
+    places = (
+        rows.select(*kept, once(words(text)).alias("_words"))
+        .select("*", F.posexplode("_words").alias("_at", "_word"))
+        .select(*kept, "_word", F.slice("_words", F.col("_at") + 1, longest).alias("_ahead"))
+    )
+    runs = look_up(places, openers, ["_word"], "inner").withColumn("_length", F.explode("_lengths"))
+    run = F.concat_ws(" ", F.slice("_ahead", 1, F.col("_length")))
+    return runs.select(*kept, run.alias(phrase)).join(dictionary, phrase, "left_semi").distinct()

@@ -6,6 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from tallyhouse.functions.numbers import sum_or_zero
 
@@ -24,12 +25,11 @@ def null_profile(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Give ``column_name``, ``null_count`` and ``row_count`` for every column outside ``by``."""
     profiled = [name for name in rows.columns if name not in by]
     nulls = [
-        F.struct(
-            F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("null_count")
-        )
+        F.struct(F.lit(name).alias("column_name"), F.count_if(F.isnull(name)).alias("null_count"))
         for name in profiled
     ]
-    counted = rows.groupBy(*by).agg(F.array(*nulls).alias("_nulls"), F.count("*").alias("row_count"))
+    groups = rows.groupBy(*by)
+    counted = groups.agg(F.array(*nulls).alias("_nulls"), F.count("*").alias("row_count"))
     return counted.select(*by, F.inline_outer("_nulls"), "row_count")
 
 
@@ -46,9 +46,24 @@ def fill_profile(rows: DataFrame) -> DataFrame:
     return rows.agg(F.array(*fills).alias("_fills")).select(F.inline_outer("_fills"))
 
 
-def count_copies(rows: DataFrame) -> DataFrame:
-    """Reduce equal rows, nulls being equal, to one that tells their number as ``copies``."""
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def fingerprinted(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace the columns outside ``keep`` by 128 bits, so that comparing rows shuffles little.
+
+    Among a trillion different rows, two share a fingerprint with a probability below 1e-14.
+    """
+    parts = []
+    for field in rows.drop(*keep).schema:
+        # The hash skips nulls, so they are marked; JSON marks those inside lists and structs.
+        value = field.name if isinstance(field.dataType, AtomicType) else F.to_json(field.name)
+        parts += [F.isnull(field.name), value]
+    halves = [F.xxhash64(F.lit(half), *parts).alias(f"_fingerprint_{half}") for half in (0, 1)]
+    return rows.select(*keep, *halves)
+
+
+def count_copies(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Reduce equal rows, nulls being equal, to their columns ``keep`` and their ``copies``."""
+    narrow = fingerprinted(rows, keep)
+    return narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies")).select(*keep, "copies")
 
 
 def duplicate_counts(rows: DataFrame) -> DataFrame:
@@ -64,9 +79,9 @@ def repetition_counts(rows: DataFrame, key: Sequence[str], filing: Sequence[str]
 
     A refiled copy equals another row in all but the ``filing`` columns.
     """
-    content = [name for name in rows.columns if name not in filing]
-    # Content is filed in few places, so the wide rows are shuffled only once.
-    contents = rows.groupBy(*content).agg(
+    narrow = fingerprinted(rows, keep=[*key, *filing])
+    # There are few places to file content in, so their set stays small.
+    contents = narrow.groupBy(*narrow.drop(*filing).columns).agg(
         F.count("*").alias("rows"), F.size(F.collect_set(F.struct(*filing))).alias("filings")
     )
     keys = contents.groupBy(*key).agg(
@@ -83,13 +98,18 @@ def repetition_counts(rows: DataFrame, key: Sequence[str], filing: Sequence[str]
     )
 
 
-def key_versions(rows: DataFrame, key: Sequence[str], *extras: Column) -> DataFrame:
-    """List repeated keys with ``row_count`` and ``version_count``; one version means mere copies.
+def key_versions(rows: DataFrame, key: Sequence[str], figure: str) -> DataFrame:
+    """List repeated keys with ``row_count``, ``version_count`` and the range of column ``figure``.
 
-    ``extras`` are further aggregates over each key's distinct rows.
+    One version means mere copies.
     """
-    counts = (F.sum("copies").alias("row_count"), F.count("*").alias("version_count"))
-    return count_copies(rows).groupBy(*key).agg(*counts, *extras).where(F.col("row_count") > 1)
+    versions = count_copies(rows, keep=[*key, figure]).groupBy(*key)
+    return versions.agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("version_count"),
+        F.min(figure).alias(f"min_{figure}"),
+        F.max(figure).alias(f"max_{figure}"),
+    ).where(F.col("row_count") > 1)
 
 
 def residual_frequencies(rows: DataFrame, residuals: Mapping[str, Column]) -> DataFrame:

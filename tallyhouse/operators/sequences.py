@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_date
+from tallyhouse.workspace import materialize
 
 
 def with_previous(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:
@@ -38,44 +39,55 @@ def value_runs(rows: DataFrame, key: Sequence[str], time: str, value: str) -> Da
     Returns the key, ``run_no`` from 1, the value, ``valid_from``, ``valid_to`` (the start of the
     next run) and ``row_count``. Key, time and value are never null; times never repeat in a key.
     """
-    pieces = _runs_within_days(rows, key, time, value)
-    numbered = pieces.join(_runs_before_days(pieces, key, value), [*key, "_day"])
-    run_no = (F.col("_runs_before") + F.col("_piece_no")).cast("int")
-
-    # Each piece joins its own run and tells the run before it when that one ended.
-    told = numbered.select("*", F.posexplode(F.array(run_no, run_no - 1)).alias("_role", "run_no"))
-    own = F.col("_role") == 0
-    runs = told.where(F.col("run_no") > 0).groupBy(*key, "run_no")
-    return runs.agg(
-        F.max(F.when(own, F.col(value))).alias(value),
-        F.min(F.when(own, F.col(time))).alias("valid_from"),
-        F.min(F.when(~own, F.col(time))).alias("valid_to"),
-        F.sum(F.when(own, F.col("_rows"))).alias("row_count"),
+    pieces = materialize(_pieces_within_days(rows, key, time, value), "run-pieces")
+    # Only a day's first and last piece can belong to a run that reaches into another day.
+    at_edge = (F.col("_piece_no") == 1) | F.isnull("valid_to")
+    edges = _stitch_days(pieces.where(at_edge), key, value)
+    spanning = edges.groupBy(*key, "run_no", value).agg(
+        F.min("valid_from").alias("valid_from"),
+        F.max_by("_ends", "valid_from").alias("valid_to"),
+        F.sum("row_count").alias("row_count"),
     )
 
+    openings = edges.where((F.col("_piece_no") == 1) & F.isnotnull("valid_to"))
+    enclosed = pieces.where(~at_edge).join(openings.select(*key, "_day", "run_no"), [*key, "_day"])
+    numbered = enclosed.withColumn("run_no", F.col("run_no") + F.col("_piece_no") - 1)
+    runs = spanning.unionByName(numbered.select(spanning.columns))
+    return runs.withColumn("run_no", F.col("run_no").cast("int"))
 
-def _runs_within_days(rows: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
+
+def _pieces_within_days(rows: DataFrame, key: Sequence[str], time: str, value: str) -> DataFrame:
     """Give one row per piece, the part of a run that lies within one day."""
-    day = Window.partitionBy(*key, "_day").orderBy(time)
-    starts = ~F.col(value).eqNullSafe(F.lag(value).over(day))
-    return (
-        rows.withColumn("_day", utc_date(time))
-        .withColumn("_starts", starts)
-        .withColumn("_piece_no", F.count_if("_starts").over(day))
-        .groupBy(*key, "_day", "_piece_no", value)
-        .agg(F.min(time).alias(time), F.count("*").alias("_rows"))
+    whole_day = Window.partitionBy(*key, "_day")
+    day = whole_day.orderBy(time)
+    placed = rows.withColumn("_day", utc_date(time)).withColumns(
+        {
+            "_starts": ~F.col(value).eqNullSafe(F.lag(value).over(day)),
+            "_place": F.row_number().over(day),
+            "_day_rows": F.count("*").over(whole_day),
+        }
+    )
+    next_place = F.coalesce(F.lead("_place").over(day), F.col("_day_rows") + 1)
+    return placed.where("_starts").select(
+        *key,
+        "_day",
+        F.row_number().over(day).alias("_piece_no"),
+        value,
+        F.col(time).alias("valid_from"),
+        F.lead(time).over(day).alias("valid_to"),
+        (next_place - F.col("_place")).alias("row_count"),
     )
 
 
-def _runs_before_days(pieces: DataFrame, key: Sequence[str], value: str) -> DataFrame:
-    """Count for each day the runs that ended before its first piece."""
-    days = pieces.groupBy(*key, "_day").agg(
-        F.min_by(value, "_piece_no").alias("_first"),
-        F.max_by(value, "_piece_no").alias("_last"),
-        F.count("*").alias("_pieces"),
+def _stitch_days(edges: DataFrame, key: Sequence[str], value: str) -> DataFrame:
+    """Give the first and last pieces of all days their ``run_no``, and the last ones their end."""
+    history = Window.partitionBy(*key).orderBy("valid_from")
+    changed = ~F.col(value).eqNullSafe(F.lag(value).over(history))
+    piece_no = F.col("_piece_no")
+    linked = edges.withColumns(
+        {
+            "_begun": F.when(piece_no == 1, changed.cast("int")).otherwise(piece_no - 1),
+            "_ends": F.coalesce("valid_to", F.lead("valid_from").over(history)),
+        }
     )
-    history = Window.partitionBy(*key).orderBy("_day")
-    continued = F.col("_first").eqNullSafe(F.lag("_last").over(history))
-    begun = days.withColumn("_begun", F.col("_pieces") - continued.cast("int"))
-    runs_before = F.sum("_begun").over(history) - F.col("_pieces")
-    return begun.select(*key, "_day", runs_before.alias("_runs_before"))
+    return linked.withColumn("run_no", F.sum("_begun").over(history))

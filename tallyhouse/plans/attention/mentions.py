@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.evaluation import once
 from tallyhouse.functions.times import parse_dotted_day, utc_date, utc_month
 from tallyhouse.operators.phrases import as_phrase, find_phrases
 from tallyhouse.plans.federal.results import NATION, PARTY, SECOND_VOTE
@@ -17,15 +18,14 @@ from tallyhouse.workspace import materialize
 def topic_attention(descriptors: DataFrame, filed: DataFrame, fetches: DataFrame) -> DataFrame:
     """Count per topic and month the activities about it and the videos whose title names it."""
     named = outside_faulty_folder(descriptors)
-    topics = named.select("activity_id", as_phrase("descriptor_name").alias("topic"))
-    # Spelling each distinct name once keeps the pattern matching off the bulk of the rows.
+    topics = named.select("activity_id", once(as_phrase("descriptor_name")).alias("topic"))
     spelled = named.select("descriptor_name").distinct().select(as_phrase("descriptor_name"))
     dictionary = materialize(spelled.toDF("topic"), "topics").where(F.col("topic") != "")
 
     titles = (
         current_videos(fetches, "title", "published_at")
         .where(F.isnotnull("published_at"))
-        .select(utc_month("published_at").alias("month_start"), "title")
+        .select("video_id", utc_month("published_at").alias("month_start"), "title")
     )
     on_video = (
         find_phrases(titles, "title", dictionary, "topic")
@@ -46,7 +46,8 @@ def party_attention(published: DataFrame, fetches: DataFrame, days: int = 90) ->
 
     videos = (
         current_videos(fetches, "title", "channel_id", "published_at", "view_count")
-        .select(utc_date("published_at").alias("day"), "channel_id", "view_count", "title")
+        .withColumn("day", utc_date("published_at"))
+        .drop("published_at")
         .join(party_days, "day", "left_semi")
     )
     presence = (

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.cities import archives, areas, jobs, results
-from tallyhouse.sources.lake import read_table
+from tallyhouse.sources.lake import Lake, read_table
+from tallyhouse.sources.raw import read_city_archives
 from tallyhouse.sources.tables import CITY_ARCHIVES, TURNOUT_SOURCES
 from tallyhouse.workspace import scratch_folder
 
 
 def city_vote_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas and parties whose total votes differ from their first plus second votes."""
-    unpacked = archives.unpack_sheets(read_table(spark, data_dir, CITY_ARCHIVES))
+    raw = Lake(spark, data_dir).path(CITY_ARCHIVES.name)
+    unpacked = archives.unpack_sheets(read_city_archives(spark, raw))
     return results.vote_discrepancies(results.from_sheets(archives.sheet_texts(unpacked)))
 
 

@@ -16,8 +16,7 @@ _FIGURE = (*_AREA, "gruppenname", "stimme")
 
 def key_duplicates(published: DataFrame) -> DataFrame:
     """List the figures that were published more than once, with the range of their counts."""
-    extremes = F.min("anzahl").alias("min_anzahl"), F.max("anzahl").alias("max_anzahl")
-    return key_versions(published, [*_AREA, "stimme", "gruppenname"], *extremes)
+    return key_versions(published, [*_AREA, "stimme", "gruppenname"], "anzahl")
 
 
 def rollup_differences(published: DataFrame) -> DataFrame:

@@ -72,7 +72,7 @@ def member_ranking(filed: DataFrame) -> DataFrame:
 def procedure_timelines(procedures: DataFrame, filed: DataFrame) -> DataFrame:
     """Give each procedure's activities, people, duration and longest pause."""
     activities = current_activities(filed, "person_id", "datum")
-    steps = look_up(_links(procedures), activities, ["activity_id"])
+    steps = look_up(_links(procedures).distinct(), activities, ["activity_id"])
     # However many activities a procedure has, the calendar bounds its set of days.
     timelines = steps.groupBy("procedure_id").agg(
         F.count("*").alias("activity_count"),
@@ -98,7 +98,7 @@ def procedure_clusters(procedures: DataFrame) -> DataFrame:
 
 def _links(procedures: DataFrame) -> DataFrame:
     linked = outside_faulty_folder(procedures).where(F.isnotnull("procedure_id"))
-    return linked.select("procedure_id", "activity_id").distinct()
+    return linked.select("procedure_id", "activity_id")
 
 
 def _longest_pause(days: Column) -> Column:

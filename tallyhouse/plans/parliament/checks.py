@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.conform import stack_labelled
-from tallyhouse.operators.quality import repetition_counts, row_counts
+from tallyhouse.operators.quality import fingerprinted, repetition_counts, row_counts
 from tallyhouse.plans.parliament.consolidate import ACTIVITY_MONTH, current_activities
 from tallyhouse.sources.tables import (
     ACTIVITIES,
@@ -38,8 +38,8 @@ def repetitions(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def version_check(filed: DataFrame) -> DataFrame:
     """Tell for each id with several rows how many of them differ in more than the folder month."""
-    content = filed.drop("folder_month").columns
-    versions = filed.groupBy(*content).agg(
+    narrow = fingerprinted(filed, keep=["id", "aktualisiert", *MONTH_FOLDER])
+    versions = narrow.groupBy(*narrow.drop("folder_month").columns).agg(
         F.count("*").alias("copies"), F.collect_set("folder_month").alias("months")
     )
     # One row per version and month; the first month stands for the version in the counts.

@@ -19,8 +19,8 @@ from tallyhouse.plans.parliament.pages import (
     FILED_PROCEDURES,
     PROVENANCE,
 )
-from tallyhouse.sources.lake import Lake, read_table
-from tallyhouse.sources.raw import read_activity_pages
+from tallyhouse.sources.lake import Lake, gathered, read_table
+from tallyhouse.sources.raw import read_activity_pages, read_month_of_pages
 from tallyhouse.sources.resume import ResumableRun
 from tallyhouse.sources.tables import (
     ACTIVITIES,
@@ -81,8 +81,7 @@ def reload_activity_month(
 
     The folder ends up empty if they hold nothing. Other months are neither read nor written.
     """
-    in_month = (F.col("folder_year") == year) & (F.col("folder_month") == month)
-    month_pages = read_activity_pages(spark, raw).where(in_month)
+    month_pages = read_month_of_pages(spark, raw, year, month)
     _load_months(month_pages, Lake(spark, cleaned), _CLEANED_TABLES, [(year, month)], single_file)
 
 
@@ -90,7 +89,7 @@ def file_activities_by_month(spark: SparkSession, source: str, cleaned: str) ->
     """Store flat copies of the three cleaned tables in month folders, ready for reloads."""
     lake = _separate_lake(spark, source, cleaned)
     writes = [
-        partial(lake.overwrite, table.name, read_table(spark, source, table), MONTH_FOLDER)
+        partial(_store_by_month, lake, table.name, read_table(spark, source, table), MONTH_FOLDER)
         for table in _CLEANED_TABLES
     ]
     run_together(spark, *writes)
@@ -105,7 +104,7 @@ def publish_activities(spark: SparkSession, cleaned: str, output: str) -> DataFr
     findings = {"duplicates": duplicate_counts(content), "versions": checks.version_check(content)}
     stored, _ = run_together(
         spark,
-        partial(lake.overwrite, ACTIVITIES.name, activities, ACTIVITY_MONTH),
+        partial(_store_by_month, lake, ACTIVITIES.name, activities, ACTIVITY_MONTH),
         partial(lake.report, ACTIVITIES.name, **findings),
     )
     return stored
@@ -195,7 +194,7 @@ def _rebuild_cleaned(raw_pages: DataFrame, lake: Lake) -> None:
         _report_pages(parsed, lake)
         documents = pages.typed_documents(parsed).where(F.isnotnull("id"))
         writes = [
-            partial(lake.overwrite, name, rows_of(documents), MONTH_FOLDER)
+            partial(_store_by_month, lake, name, rows_of(documents), MONTH_FOLDER)
             for name, rows_of in _ROWS_OF.items()
         ]
         run_together(lake.spark, *writes)
@@ -215,9 +214,8 @@ def _publish_children(
 ) -> DataFrame:
     lake = _separate_lake(spark, cleaned, output)
     filed = read_table(spark, cleaned, table)
-    stored = lake.overwrite(
-        table.name, consolidate.dated_children(filed, activities), ACTIVITY_MONTH
-    )
+    dated = consolidate.dated_children(filed, activities)
+    stored = _store_by_month(lake, table.name, dated, ACTIVITY_MONTH)
     duplicates = {"before": duplicate_counts(filed), "after": duplicate_counts(stored)}
     lake.report(
         table.name,
@@ -233,6 +231,10 @@ def _publish_summary(lake: Lake, activities: DataFrame) -> DataFrame:
     return lake.overwrite(ACTIVITY_SUMMARY.name, summary, ACTIVITY_SUMMARY.split_by)
 
 
+def _store_by_month(lake: Lake, name: str, rows: DataFrame, month: Sequence[str]) -> DataFrame:
+    return lake.overwrite(name, gathered(rows, month), month)
+
+
 def _separate_lake(spark: SparkSession, source: str, target: str) -> Lake:
     """Open ``target`` for tables that bear the same names as their inputs in ``source``."""
     if source.rstrip("/") == target.rstrip("/"):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.parliament import analysis, checks, jobs, pages
 from tallyhouse.sources.lake import Lake, read_table
+from tallyhouse.sources.raw import read_activity_pages
 from tallyhouse.sources.tables import (
     ACTIVITIES,
     ACTIVITY_DESCRIPTORS,
@@ -40,7 +41,8 @@ def activity_month_reload(
 
 def activity_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each field of the raw documents is missing, per month folder."""
-    return pages.field_profile(read_table(spark, data_dir, ACTIVITY_PAGES))
+    raw = Lake(spark, data_dir).path(ACTIVITY_PAGES.name)
+    return pages.field_profile(read_activity_pages(spark, raw))
 
 
 def activities_consolidate(spark: SparkSession, data_dir: str) -> DataFrame:

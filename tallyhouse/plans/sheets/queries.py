@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.sheets import audit, jobs, results
 from tallyhouse.plans.sheets.layout import locate_headers
-from tallyhouse.sources.lake import Lake, read_table
+from tallyhouse.sources.lake import Lake
+from tallyhouse.sources.raw import read_state_sheets
 from tallyhouse.sources.tables import STATE_SHEETS
 from tallyhouse.workspace import scratch_folder
 
@@ -25,14 +26,18 @@ def party_results_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_winners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each district's first-vote winner and the lead over the runner-up."""
-    return results.winners(locate_headers(read_table(spark, data_dir, STATE_SHEETS)))
+    return results.winners(_located(spark, data_dir))
 
 
 def sheet_cell_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each sheet's vote cells are numbers, declared blanks, unreadable or absent."""
-    return audit.cell_audit(locate_headers(read_table(spark, data_dir, STATE_SHEETS)))
+    return audit.cell_audit(_located(spark, data_dir))
 
 
 def sheet_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which columns the sheets of each election have, lack or moved."""
-    return audit.header_drift(locate_headers(read_table(spark, data_dir, STATE_SHEETS)))
+    return audit.header_drift(_located(spark, data_dir))
+
+
+def _located(spark: SparkSession, data_dir: str) -> DataFrame:
+    return locate_headers(read_state_sheets(spark, Lake(spark, data_dir).path(STATE_SHEETS.name)))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.video import batches, history, jobs, metrics, reach
 from tallyhouse.sources.lake import Lake, read_table
+from tallyhouse.sources.raw import read_video_batches
 from tallyhouse.sources.serving import default_store
 from tallyhouse.sources.tables import VIDEO_BATCHES, VIDEO_SNAPSHOTS
 from tallyhouse.workspace import scratch_folder
@@ -13,12 +14,14 @@ from tallyhouse.workspace import scratch_folder
 
 def video_batch_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw batch may be published, and which rule it breaks if not."""
-    return batches.gate_report(batches.judge_batches(read_table(spark, data_dir, VIDEO_BATCHES)))
+    raw = Lake(spark, data_dir).path(VIDEO_BATCHES.name)
+    return batches.gate_report(batches.judge_batches(read_video_batches(spark, raw)))
 
 
 def video_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans of publication time that a feed missed for good."""
-    return batches.feed_gaps(read_table(spark, data_dir, VIDEO_BATCHES))
+    raw = Lake(spark, data_dir).path(VIDEO_BATCHES.name)
+    return batches.feed_gaps(read_video_batches(spark, raw))
 
 
 def video_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

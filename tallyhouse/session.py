@@ -5,7 +5,8 @@ Results never depend on these settings, so any other session works as well.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,8 +15,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Raw files are a few kilobytes each; the default of 4 MB would give a task only 32 of them.
-    "spark.sql.files.openCostInBytes": "131072",
+    # A task that writes to a few folders keeps their files open instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
 
@@ -23,7 +24,23 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Return a session; ``settings`` and ``spark-submit`` options beat the recommended ones."""
     builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
     spark = builder.config(map=dict(settings or {})).getOrCreate()
-    for key, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    _fill_in(spark, RECOMMENDED_SETTINGS)
     return spark
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the length of the block, those of ``settings`` that the session leaves open."""
+    filled = _fill_in(spark, settings)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset

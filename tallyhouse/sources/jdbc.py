@@ -52,18 +52,22 @@ class JdbcStore:
         """Replace the content of ``table`` by ``rows``, which should be a scan of stored data.
 
         The rows are loaded next to the table, counted, and moved in by one transaction. Readers
-        and views never see half a load, and a failed load leaves the old rows in place.
+        never see half a load, a failed load leaves the old rows in place, and the table keeps its
+        views, indexes and grants.
         """
         incoming = f"{table}_incoming"
         expected = rows.count()
         self._load(incoming, rows, expected)
-        self._writer(rows.limit(0), table).save(mode="ignore")
         columns = ", ".join(map(self.quote, rows.columns))
+        refill = [
+            f"DELETE FROM {table}",
+            f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}",
+            f"DROP TABLE {incoming}",
+        ]
+        adopt = [self._renaming(incoming, table)]
         with self._transaction() as connection:
-            statement = connection.createStatement()
-            statement.execute(f"DELETE FROM {table}")
-            statement.execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}")
-            statement.execute(f"DROP TABLE {incoming}")
+            for statement in refill if _columns_of(connection, table) else adopt:
+                connection.createStatement().execute(statement)
         if (served := self.count(table)) != expected:
             raise IncompleteLoadError(f"{table} holds {served} rows instead of {expected}")
         logger.info("served %d rows as %s", expected, table)
@@ -104,8 +108,15 @@ class JdbcStore:
 
     def quote(self, column: str) -> str:
         """Quote a column name in the database's dialect."""
-        dialects = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects
-        return dialects.get(self.url).quoteIdentifier(column)
+        return self._dialect().quoteIdentifier(column)
+
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    def _renaming(self, old: str, new: str) -> str:
+        if self.url.startswith("jdbc:derby:"):
+            return f"RENAME TABLE {old} TO {new}"
+        return f"ALTER TABLE {old} RENAME TO {new}"
 
     def _load(self, table: str, rows: DataFrame, expected: int) -> None:
         """Load until the count is right: a task retried after its commit inserts twice."""
@@ -138,8 +149,7 @@ class JdbcStore:
         jvm = self.spark._jvm
         settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "none"})
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        connection = dialect.createConnectionFactory(options).apply(-1)
+        connection = self._dialect().createConnectionFactory(options).apply(-1)
         try:
             connection.setAutoCommit(False)
             yield connection

@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
@@ -56,8 +56,12 @@ class Lake:
         return reader.parquet(folder).select(*table.columns)
 
     def overwrite(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-        """Replace a whole table and return a scan of what is now stored."""
-        writer = _split_writer(rows, split_by) if split_by else rows.write
+        """Replace a whole table and return a scan of what is now stored.
+
+        Nothing is shuffled, so every task writes a file to each folder that it has rows for. Pass
+        the rows through :func:`gathered` if the folders are many.
+        """
+        writer = rows.write.partitionBy(*split_by)
         writer.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite")
         logger.info("wrote table %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
@@ -73,7 +77,8 @@ class Lake:
             oldest = rows.select(F.min(key[0])).first()[0]
             stored = self.read(table).where(F.col(key[0]) >= F.lit(oldest)).select(*key)
             rows = rows.join(stored, list(key), "left_anti").select(*table.columns)
-        _split_writer(rows, table.split_by).parquet(self.path(table.name), "append")
+        writer = gathered(rows, table.split_by).write.partitionBy(*table.split_by)
+        writer.parquet(self.path(table.name), "append")
         logger.info("appended to table %s", self.path(table.name))
 
     def replace_partitions(
@@ -89,19 +94,18 @@ class Lake:
         whereas a dynamic overwrite alone would leave its old rows standing. ``single_file`` gives
         each folder to one task and suits small folders only.
         """
-        rows = rows.select(*table.columns)
+        rows, folder_key = rows.select(*table.columns), table.split_by
         emptied = set()
         if self.has(table):
-            filled = rows.select(*table.split_by).distinct().collect()
+            filled = rows.select(*folder_key).distinct().collect()
             emptied = set(partitions) - {tuple(values) for values in filled}
-        writer = _split_writer(rows, table.split_by, single_file)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(
-            self.path(table.name), "overwrite"
-        )
+        by_folder = rows.repartition(*folder_key) if single_file else gathered(rows, folder_key)
+        writer = by_folder.write.partitionBy(*folder_key).mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table.name))
         for values in emptied:
             folder = self._partition_path(table, values)
             if Location(self.spark, folder).exists():
-                rows.drop(*table.split_by).limit(0).write.parquet(folder, "overwrite")
+                rows.drop(*folder_key).limit(0).write.parquet(folder, "overwrite")
         logger.info("replaced folders of table %s", self.path(table.name))
 
     def report(self, subject: str, **findings: DataFrame) -> None:
@@ -132,12 +136,9 @@ def empty_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
-def _split_writer(
-    rows: DataFrame, split_by: Sequence[str], single_file: bool = False
-) -> DataFrameWriter:
-    """Gather each folder's rows, so that files are few; a rebalance splits oversized folders."""
-    gathered = rows.repartition(*split_by) if single_file else rows.hint("rebalance", *split_by)
-    return gathered.write.partitionBy(*split_by)
+def gathered(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+    """Bring each folder's rows together, so that files are few; an oversized folder is split."""
+    return rows.hint("rebalance", *split_by)
 
 
 def _escape(value: str) -> str:

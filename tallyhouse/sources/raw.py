@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.partitioning import bundle, spread
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import (
     ACTIVITY_PAGES,
@@ -31,8 +32,8 @@ _JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
 def read_video_batches(spark: SparkSession, raw: str) -> DataFrame:
     """Read polls of the video search: one JSON file each, named by feed, batch and time."""
     if _is_packed(raw):
-        return spark.read.schema(VIDEO_BATCHES.ddl).parquet(raw)
-    return _as_batches(spark.read.load(raw, "binaryFile", _FILE_SCHEMA, **_JSON_FILES))
+        return _read_packed(spark, raw, VIDEO_BATCHES)
+    return _as_batches(_read_files(spark, raw, **_JSON_FILES))
 
 
 def stream_video_batches(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
@@ -43,8 +44,8 @@ def stream_video_batches(spark: SparkSession, landing: str, files_per_batch: int
 def read_activity_pages(spark: SparkSession, raw: str) -> DataFrame:
     """Read register pages: one JSON file each, in a folder per month."""
     if _is_packed(raw):
-        return spark.read.schema(ACTIVITY_PAGES.ddl).parquet(raw)
-    return _as_pages(spark.read.load(raw, "binaryFile", _FILE_SCHEMA, **_JSON_FILES))
+        return _read_packed(spark, raw, ACTIVITY_PAGES)
+    return _as_pages(_read_files(spark, raw, **_JSON_FILES))
 
 
 def read_month_of_pages(spark: SparkSession, raw: str, year: int, month: int) -> DataFrame:
@@ -56,7 +57,7 @@ def read_month_of_pages(spark: SparkSession, raw: str, year: int, month: int) ->
         raise FileNotFoundError(raw)
     spellings = {f"{raw}/folder_year={year}/folder_month={month:0{width}d}" for width in (1, 2)}
     folders = [folder for folder in spellings if Location(spark, folder).exists()]
-    return _as_pages(spark.read.load(folders, "binaryFile", _FILE_SCHEMA, **_JSON_FILES))
+    return _as_pages(_read_files(spark, folders, **_JSON_FILES))
 
 
 def stream_activity_pages(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
@@ -80,6 +81,15 @@ def _is_packed(raw: str) -> bool:
     return raw.rstrip("/").endswith(".parquet")
 
 
+def _read_packed(spark: SparkSession, raw: str, table: Table) -> DataFrame:
+    file_id = next(iter(table.columns))
+    return spread(spark.read.schema(table.ddl).parquet(raw), file_id)
+
+
+def _read_files(spark: SparkSession, folders: str | list[str], **options: object) -> DataFrame:
+    return bundle(spark.read.load(folders, "binaryFile", _FILE_SCHEMA, **options))
+
+
 def _stream_json_files(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(landing, "binaryFile", _FILE_SCHEMA, **_JSON_FILES)
@@ -117,10 +127,12 @@ def _read_delivery(spark: SparkSession, raw: str, table: Table, content: str) ->
     as unreadable rather than lost.
     """
     if _is_packed(raw):
-        return spark.read.schema(table.ddl).parquet(raw)
+        return _read_packed(spark, raw, table)
     manifest = spark.read.json(f"{raw}/manifest", f"file string, {table.ddl}", mode="FAILFAST")
-    files = spark.read.load(f"{raw}/files", "binaryFile", _FILE_SCHEMA)
+    files = _read_files(spark, f"{raw}/files")
     named = files.select(F.substring_index("path", "/", -1).alias("file"), "content")
-    delivered = manifest.join(named, "file", "left")
-    filled = F.coalesce("content", F.lit(b"")).cast(table.columns[content])
-    return delivered.withColumn(content, filled).select(*table.columns)
+    # Unlike an outer join, these two let the content stay where it is read if the manifest is small.
+    absent = manifest.join(named, "file", "left_anti").withColumn("content", F.lit(b""))
+    delivered = manifest.join(named, "file").unionByName(absent)
+    typed_content = F.col("content").cast(table.columns[content])
+    return delivered.withColumn(content, typed_content).select(*table.columns)

@@ -77,9 +77,12 @@ def default_store(spark: SparkSession) -> ServingStore:
 def embedded_store(spark: SparkSession) -> JdbcStore:
     """Return a new, empty schema in this process's embedded database, which opens no port."""
     folder = _embedded_folder()
-    spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+    properties = spark._jvm.System.getProperties()
+    properties.putIfAbsent("derby.stream.error.file", f"{folder}/derby.log")
+    # Nothing in it outlives the process, so waiting for the disk would buy nothing.
+    properties.putIfAbsent("derby.system.durability", "test")
     url = f"jdbc:derby:{folder}/database;create=true"
-    return JdbcStore(spark, url, {"user": f"run_{uuid.uuid4().hex}"}, connections=1)
+    return JdbcStore(spark, url, {"user": f"run_{uuid.uuid4().hex}"})
 
 
 @cache

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.documents import list_length
+from tallyhouse.operators.partitioning import bundle
 from tallyhouse.plans.parliament import pages
 from tallyhouse.plans.parliament.consolidate import VERSION_ORDER
 from tallyhouse.sources.lake import Lake
@@ -43,7 +44,7 @@ def follow_activity_pages(
     table = _document_table(spark, output)
 
     def upsert(landed: DataFrame, number: int) -> None:
-        with cached(pages.parse_pages(landed)) as parsed:
+        with cached(pages.parse_pages(bundle(landed))) as parsed:
             unreadable = {f"unreadable_pages/micro_batch={number}": pages.unreadable_pages(parsed)}
             lake.report("activity_stream", **unreadable)
             documents = pages.typed_documents(parsed).where(F.isnotnull("id"))

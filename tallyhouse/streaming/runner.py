@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.session import default_settings
 from tallyhouse.sources.merge_table import MergeTable
 
 FILES_PER_BATCH = 1000
@@ -18,18 +18,23 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Pass every waiting micro-batch and its number to ``handle``, then stop."""
+    spark = stream.sparkSession
+    # Spark would otherwise start one task per file just to look up the files of a micro-batch.
+    cores = str(spark.sparkContext.defaultParallelism)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     writer = stream.writeStream.outputMode("update").trigger(availableNow=True).foreachBatch(handle)
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    with default_settings(spark, _STATE_ON_DISK | listing):
         query = writer.start(checkpointLocation=checkpoint)
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
 
 
 def drain_into(stream: DataFrame, table: MergeTable) -> None:
@@ -58,16 +63,3 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(*stream.columns)
     spans = sightings.agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
     return spans.where(F.col("_first") == F.col("_last")).select(*stream.columns)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, the settings that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

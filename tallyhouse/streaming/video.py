@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import MICROS_PER_MINUTE, micros_between, utc_date
+from tallyhouse.operators.partitioning import bundle
 from tallyhouse.plans.video import batches
 from tallyhouse.plans.video.batches import (
     CLEANED_VIDEOS,
@@ -63,7 +64,7 @@ def follow_video_batches(
     totals = totals_table(spark, output, "channel_totals", typed("string", *CHANNEL))
 
     def publish(polls: DataFrame, number: int) -> None:
-        with cached(batches.judge_batches(polls)) as judged:
+        with cached(batches.judge_batches(bundle(polls))) as judged:
             rejected = {f"rejected_batches/micro_batch={number}": batches.rejected_batches(judged)}
             lake.report("video_stream", **rejected)
             accepted = batches.accepted_videos(judged)
