@@ -19,9 +19,9 @@ def parse_documents(files: DataFrame, schema: str) -> DataFrame:
 
     A field of the wrong shape becomes null without harming its neighbours.
     """
-    # Spark's parser stops at the end of the first value. Inside a list, whatever follows that
-    # value is a syntax error or a second element, and so gets noticed.
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit("]}"))
+    # Spark's parser stops at the end of the first value. As the first of a list of two, whatever
+    # follows that value breaks the syntax or the length of the list, and so gets noticed.
+    wrapped = F.concat(F.lit('{"values":['), "body", F.lit(",null]}"))
     parsed = F.from_json(wrapped, f"values array<{schema}>, refused string", _STRICT_JSON)
 
     # That parser refuses wrong shapes as well as wrong syntax. The few refused bodies are read
@@ -33,7 +33,7 @@ def parse_documents(files: DataFrame, schema: str) -> DataFrame:
     return (
         files.select(*kept, once(parsed).alias("_parsed"))
         .select(*kept, once(values).alias("_values"))
-        .select(*kept, F.when(F.array_size("_values") == 1, F.get("_values", 0)).alias("document"))
+        .select(*kept, F.when(F.array_size("_values") == 2, F.get("_values", 0)).alias("document"))
     )
 
 

@@ -38,4 +38,5 @@ def find_phrases(rows: DataFrame, text: str, dictionary: DataFrame, phrase: str)
     )
     runs = look_up(places, openers, ["_word"], "inner").withColumn("_length", F.explode("_lengths"))
     run = F.concat_ws(" ", F.slice("_ahead", 1, F.col("_length")))
-    return runs.select(*kept, run.alias(phrase)).join(dictionary, phrase, "left_semi").distinct()
+    matches = runs.withColumn(phrase, run).join(dictionary, phrase, "left_semi")
+    return matches.select(*kept, phrase).distinct()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.operators.conform import parse_text_columns
 from tallyhouse.sources.tables import Table
 
-_DIALECT = {"header": True, "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "escape": '"'}
 
 # A null marker that no text equals; with the default one, "" would be read as null as well.
 _NO_TEXT = "\x00"
@@ -26,6 +26,7 @@ def write_export(rows: DataFrame, folder: str, table: Table) -> None:
     writer.csv(
         export_path(folder, table),
         mode="overwrite",
+        lineSep="\n",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
@@ -34,7 +35,7 @@ def write_export(rows: DataFrame, folder: str, table: Table) -> None:
 def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read ``<folder>/<table>.csv`` as text and type it; an unparsable cell becomes null.
 
-    A header that differs from the table's columns fails the read.
+    Lines may end in LF or CRLF. A header that differs from the table's columns fails the read.
     """
     text = spark.read.options(**_DIALECT).csv(
         export_path(folder, table),

@@ -16,8 +16,9 @@ from tallyhouse.sources.tables import Table
 
 logger = logging.getLogger(__name__)
 
-# Printable characters that Spark percent-encodes in the name of a partition folder.
+# How Spark names a partition folder: the printable characters it percent-encodes, and its null.
 _RESERVED_IN_FOLDER_NAMES = "\"#%'*/:=?[\\]^{\x7f"
+_NULL_IN_FOLDER_NAMES = "__HIVE_DEFAULT_PARTITION__"
 
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -126,7 +127,7 @@ class Lake:
 
     def _partition_path(self, table: Table, values: Sequence[object]) -> str:
         pairs = zip(table.split_by, values, strict=True)
-        folders = [f"{column}={_escape(str(value))}" for column, value in pairs]
+        folders = [f"{column}={_folder_value(value)}" for column, value in pairs]
         return "/".join([self.path(table.name), *folders])
 
 
@@ -141,8 +142,10 @@ def gathered(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *split_by)
 
 
-def _escape(value: str) -> str:
+def _folder_value(value: object) -> str:
+    if value is None or value == "":
+        return _NULL_IN_FOLDER_NAMES
     return "".join(
         f"%{ord(char):02X}" if char < " " or char in _RESERVED_IN_FOLDER_NAMES else char
-        for char in value
+        for char in str(value)
     )

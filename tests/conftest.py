@@ -18,6 +18,7 @@ def spark() -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .appName("tallyhouse tests")
         .config("spark.driver.memory", "4g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.enabled", "false")

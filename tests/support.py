@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -51,6 +55,24 @@ def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     return list(zip(*[column.to_pylist() for column in columns], strict=True))
 
 
+def records(rows: DataFrame) -> list[dict]:
+    """Fetch rows as dictionaries, with instants in UTC."""
+    return [dict(zip(rows.columns, row, strict=True)) for row in tuples(rows)]
+
+
+def stored_records(data_dir: str, table: Table) -> list[dict]:
+    """Read a table of a lake folder without Spark."""
+    return pq.read_table(f"{data_dir}/{table.name}.parquet").to_pylist()
+
+
+def assert_maps(
+    spark: SparkSession, function: Callable[[Column], Column], cases: Mapping, kind: str = "string"
+) -> None:
+    """Check that a column expression turns each key of ``cases`` into its value."""
+    inputs = frame(spark, f"value {kind}", [[value] for value in cases])
+    assert dict(tuples(inputs.select("value", function(F.col("value"))))) == cases
+
+
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """Compare as multisets; doubles may differ by rounding noise."""
     found = sorted(tuples(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
@@ -82,6 +104,47 @@ def files_below(folder: Path) -> dict[str, int]:
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
+def plan_of(rows: DataFrame) -> str:
+    """Return the physical plan; after an action, as it was finally run."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+@contextmanager
+def stopped_at(
+    owner: object, name: str, when: Callable[..., bool] = lambda *_: True
+) -> Iterator[None]:
+    """Expect the block to die, as a killed job would, at the first such call of ``owner.name``."""
+    original = getattr(owner, name)
+
+    def guarded(*arguments, **options):
+        if when(*arguments):
+            raise RuntimeError("stopped on purpose")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(owner, name, guarded)
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value:.9g}" if isinstance(value, float) else repr(value) for value in row]
