@@ -102,9 +102,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     command(spark, **options)
 
 
-def run_query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:
+def run_query(
+    spark: SparkSession, name: str, data: str, output: str | None = None, **options: object
+) -> None:
     """Compute a query; store all its rows in a new Parquet folder, or print the first ones."""
-    rows = QUERIES[name](spark, data)
+    rows = QUERIES[name](spark, data, **options)
     if output:
         rows.write.parquet(output)
     else:
@@ -116,25 +118,25 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job in JOBS:
-        command = _add_command(commands, job)
-        command.set_defaults(command=job)
-        for parameter in inspect.signature(job, eval_str=True).parameters.values():
-            if parameter.name not in ("spark", "store"):
-                _add_option(command, parameter)
+        _add_command(commands, job).set_defaults(command=job)
 
     querying = commands.add_parser("query", help="Compute one result from a folder of tables.")
     queries = querying.add_subparsers(required=True, metavar="NAME")
     for name, query in QUERIES.items():
         command = _add_command(queries, query)
         command.set_defaults(command=run_query, name=name)
-        command.add_argument("--data", type=_path, required=True, help="folder of input tables")
-        command.add_argument("--output", type=_path, help="new folder for the result")
+        command.add_argument("--data", type=_filled, required=True, help="folder of input tables")
+        command.add_argument("--output", type=_filled, help="new folder for the result")
     return parser
 
 
 def _add_command(commands, function: Callable[..., DataFrame | None]) -> argparse.ArgumentParser:
     text = inspect.getdoc(function).replace("``", "")
-    return commands.add_parser(function.__name__, help=text.splitlines()[0], description=text)
+    command = commands.add_parser(function.__name__, help=text.splitlines()[0], description=text)
+    for parameter in inspect.signature(function, eval_str=True).parameters.values():
+        if parameter.name not in ("spark", "store", "data_dir"):
+            _add_option(command, parameter)
+    return command
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -142,15 +144,15 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
         return
-    kind = int if parameter.annotation is int else _path
-    if parameter.default is parameter.empty:
+    kind, default = int if parameter.annotation is int else _filled, parameter.default
+    if default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:
-        command.add_argument(flag, type=kind, default=parameter.default, help="default: %(default)s")
+        command.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
-def _path(text: str) -> str:
+def _filled(text: str) -> str:
     """Refuse the empty text that an unset variable in a scheduler leaves behind."""
     if not text.strip():
-        raise argparse.ArgumentTypeError("a path must not be empty")
+        raise argparse.ArgumentTypeError("must not be empty")
     return text

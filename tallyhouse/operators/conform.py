@@ -25,13 +25,11 @@ class SchemaMismatchError(ValueError):
     """Tables that should share a schema do not."""
 
 
-def conform(
-    rows: DataFrame, columns: Mapping[str, str], sources: Mapping[str, Column | str]
-) -> DataFrame:
-    """Project ``rows`` onto ``columns``, a mapping of names to types.
+def conformed(columns: Mapping[str, str], sources: Mapping[str, Column | str]) -> list[Column]:
+    """Return the projection onto ``columns``, a mapping of standard names to types.
 
     ``sources`` tells which column or expression feeds each standard column. Standard columns
-    without a source are null, and input columns that feed none are dropped.
+    without a source are null, and input columns that feed none are left behind.
     """
     if unknown := sorted(set(sources) - set(columns)):
         raise SchemaMismatchError(f"not in the standard schema: {', '.join(unknown)}")
@@ -39,9 +37,8 @@ def conform(
         name: F.col(source) if isinstance(source, str) else source
         for name, source in sources.items()
     }
-    return rows.select(
-        *[values.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in columns.items()]
-    )
+    absent = F.lit(None)
+    return [values.get(name, absent).cast(kind).alias(name) for name, kind in columns.items()]
 
 
 def parse_text_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -61,12 +58,17 @@ def schema_differences(left: DataFrame, right: DataFrame) -> dict[str, tuple]:
     }
 
 
-def union_conformed(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Stack named tables after checking their schemas, where a union would coerce in silence."""
+def require_one_schema(tables: Mapping[str, DataFrame]) -> None:
+    """Fail unless all named tables have the same columns and types."""
     (first_name, first), *others = tables.items()
     for name, table in others:
         if differences := schema_differences(first, table):
             raise SchemaMismatchError(f"{first_name} and {name} differ in {differences}")
+
+
+def union_conformed(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Stack named tables after checking their schemas, where a union would coerce in silence."""
+    require_one_schema(tables)
     return reduce(DataFrame.unionByName, tables.values())
 
 

@@ -25,6 +25,6 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
         # Buffers of fixed width let Spark hash the keys instead of sorting the rows.
         latest = grouped.agg(*[F.max_by(name, version[0]).alias(name) for name in names])
     else:
-        winner = F.max_by(F.struct(*names), F.struct(*version))
+        winner = F.max(F.struct(*version, *[name for name in names if name not in version]))
         latest = grouped.agg(winner.alias("_winner")).select(*key, "_winner.*")
     return latest.select(*rows.columns)

@@ -16,18 +16,20 @@ from tallyhouse.workspace import materialize
 
 
 def exact_medians(
-    rows: DataFrame, group: Sequence[str], value: str, median: str, buckets: int = 16_384
+    rows: DataFrame, group: Sequence[str], value: str, median: str, buckets: int = 65_536
 ) -> DataFrame:
     """Give each group's median of the finite column ``value`` as column ``median``.
 
     Nulls are skipped, and an even count takes the mean of the middle two. Every pass scans
-    ``rows`` and divides the range by ``buckets``, so a handful of passes settle any real data.
+    ``rows`` and divides the range by ``buckets``, until no more values than that are left.
     """
-    values = rows.select(*group, F.col(value).cast("double").alias("_value")).dropna(subset="_value")
-    # The two middle values lie in [_low, _high], at these ranks among the values of that range.
+    known = rows.where(F.isnotnull(value))
+    values = known.select(*group, F.col(value).cast("double").alias("_value"))
+    # The two middle values lie in [_low, _high], at these ranks among the _left values in there.
     search = values.groupBy(*group).agg(
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
+        F.count("*").alias("_left"),
         F.shiftright(F.count("*") + 1, 1).alias("_lower_rank"),
         (F.shiftright(F.count("*"), 1) + 1).alias("_upper_rank"),
     )
@@ -45,7 +47,8 @@ def _narrow(values: DataFrame, search: DataFrame, group: Sequence[str], buckets:
     """Shrink each range. Once ``_settled``, its two ends are the two middle values."""
     low, high, value = F.col("_low"), F.col("_high"), F.col("_value")
     ranks = ["_lower_rank", "_upper_rank"]
-    bucket = F.floor(F.try_divide(value - low, high - low) * buckets)
+    step = F.floor(F.try_divide(value - low, high - low) * buckets)
+    bucket = F.when(F.col("_left") <= buckets, value).otherwise(step)
     histogram = (
         look_up(values, search, group, "inner")
         .where(value.between(low, high))
@@ -65,6 +68,7 @@ def _narrow(values: DataFrame, search: DataFrame, group: Sequence[str], buckets:
             F.when(straddles, F.min("_max")).otherwise(F.min("_min")).alias("_low"),
             F.when(straddles, F.max("_min")).otherwise(F.max("_max")).alias("_high"),
             (straddles | (F.min("_min") == F.max("_max"))).alias("_settled"),
+            F.sum("_rows").alias("_left"),
             F.min("_before").alias("_before"),
         )
         .withColumns({rank: F.col(rank) - F.col("_before") for rank in ranks})

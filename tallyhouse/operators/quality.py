@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.operators.joins import look_up
 
 
 def row_counts(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
@@ -112,6 +113,22 @@ def key_versions(rows: DataFrame, key: Sequence[str], figure: str) -> DataFrame:
     ).where(F.col("row_count") > 1)
 
 
+def spelling_variants(rows: DataFrame, name: str) -> DataFrame:
+    """List the values of column ``name`` that a commoner one matches but for case and spaces.
+
+    Each comes with its ``row_count``, the ``usual_spelling`` and that one's ``usual_rows``.
+    """
+    spellings = row_counts(rows.where(F.isnotnull(name)), [name]).withColumn(
+        "_letters", F.lower(F.replace(name, F.lit(" ")))
+    )
+    commonest = F.min(F.struct(-F.col("row_count"), name))[name]
+    usual = spellings.groupBy("_letters").agg(
+        commonest.alias("usual_spelling"), F.max("row_count").alias("usual_rows")
+    )
+    compared = look_up(spellings, usual, ["_letters"]).drop("_letters")
+    return compared.where(F.col(name) != F.col("usual_spelling"))
+
+
 def residual_frequencies(rows: DataFrame, residuals: Mapping[str, Column]) -> DataFrame:
     """Count the rows with each combination of named residuals, most frequent first."""
     named = [residual.alias(name) for name, residual in residuals.items()]

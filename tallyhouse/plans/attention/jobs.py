@@ -12,15 +12,14 @@ from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.serving import ServingStore
 
 
-def export_activity_series(spark: SparkSession, cleaned: str, exports: str) -> DataFrame:
+def export_activity_series(spark: SparkSession, cleaned: str, export: str) -> DataFrame:
     """Export the monthly series of parliamentary and video activity as CSV."""
     lake = Lake(spark, cleaned)
     series = monthly_series(lake.read(FILED_ACTIVITIES), lake.read(CLEANED_VIDEOS))
-    write_export(series.orderBy("month_start"), exports, ACTIVITY_SERIES)
-    return read_export(spark, exports, ACTIVITY_SERIES)
+    return write_export(series.orderBy("month_start"), export)
 
 
-def load_series_export(spark: SparkSession, exports: str, store: ServingStore) -> DataFrame:
+def load_series_export(spark: SparkSession, export: str, store: ServingStore) -> DataFrame:
     """Type the exported series, load it into the serving store and return what that now holds."""
-    store.overwrite(ACTIVITY_SERIES.name, read_export(spark, exports, ACTIVITY_SERIES))
+    store.overwrite(ACTIVITY_SERIES.name, read_export(spark, export, ACTIVITY_SERIES))
     return store.read(ACTIVITY_SERIES.name)

@@ -23,9 +23,9 @@ def political_activity_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_series_serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series after its way through the CSV export into the serving store."""
-    exports = scratch_folder(spark, "attention")
-    jobs.export_activity_series(spark, data_dir, exports)
-    return jobs.load_series_export(spark, exports, default_store(spark))
+    export = scratch_folder(spark, "attention")
+    jobs.export_activity_series(spark, data_dir, export)
+    return jobs.load_series_export(spark, export, default_store(spark))
 
 
 def activity_monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,3 +101,6 @@ LEFT JOIN (SELECT *, {_padded_words("title")} AS words FROM ({CURRENT_VIDEOS_SQL
     AND padded <> ' ' AND contains(words, padded)
 GROUP BY ALL
 """
+
+# The way through the export and the serving store must change nothing.
+ACTIVITY_SERIES_SERVING_LOAD_SQL = POLITICAL_ACTIVITY_SERIES_SQL

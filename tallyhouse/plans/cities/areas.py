@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import percent, rounded
+from tallyhouse.functions.numbers import percent, rounded, sum_or_zero
 from tallyhouse.operators.ranking import top_overall
 from tallyhouse.operators.reshape import widen
 from tallyhouse.plans.cities.results import AREA_CODES
@@ -55,6 +55,27 @@ def turnout_totals(results: DataFrame) -> DataFrame:
     return totals.withColumn("wahlbeteiligung_pct", turnout).select(*CITY_TURNOUT.columns)
 
 
+def total_differences(results: DataFrame) -> DataFrame:
+    """List the totals per city and precinct type that are absent or miss their precincts' sum.
+
+    City turnout rests on these totals alone. Of several figures for one area the greatest counts.
+    """
+    kind = [*_CITY, "stimmbezirksart"]
+    areas = results.groupBy(*kind, "gebietsnummer").agg(*[F.max(f).alias(f) for f in _FIGURES])
+    is_total, figure = F.col("gebietsnummer").eqNullSafe(CITY_TOTAL), F.col("figure")
+    compared = (
+        areas.unpivot([*kind, "gebietsnummer"], list(_FIGURES), "measure", "figure")
+        .groupBy(*kind, "measure")
+        .agg(
+            F.max(F.when(is_total, figure)).alias("published"),
+            F.count_if(~is_total).alias("precinct_count"),
+            sum_or_zero(F.when(~is_total, figure)).alias("precinct_sum"),
+        )
+    )
+    difference = F.col("published") - F.col("precinct_sum")
+    return compared.withColumn("difference", difference).where(~difference.eqNullSafe(0))
+
+
 def ambiguous_numbers(results: DataFrame) -> DataFrame:
     """List the area numbers that a city uses for more than one precinct type."""
     areas = results.select(*_CITY, "gebietsnummer", "stimmbezirksart", *_FIGURES).distinct()

@@ -20,7 +20,7 @@ def extract_city_sheets(spark: SparkSession, raw: str, output: str) -> DataFrame
     lake = Lake(spark, output)
     with cached(archives.unpack_sheets(read_city_archives(spark, raw))) as unpacked:
         archives.write_sheet_lines(archives.sheet_texts(unpacked), _sheets_folder(lake))
-        _report_archives(lake, unpacked)
+        lake.report("city_archives", refused_archives=archives.refused_archives(unpacked))
     return archives.read_sheet_lines(spark, _sheets_folder(lake))
 
 
@@ -28,8 +28,15 @@ def publish_city_results(spark: SparkSession, raw: str, output: str) -> DataFram
     """Publish typed long results straight from the archives, with reports on their quality."""
     lake = Lake(spark, output)
     with cached(archives.unpack_sheets(read_city_archives(spark, raw))) as unpacked:
-        _report_archives(lake, unpacked)
-        return _publish_results(lake, results.from_sheets(archives.sheet_texts(unpacked)))
+        sheets = archives.sheet_texts(unpacked)
+        stored = lake.overwrite(CITY_RESULTS.name, results.from_sheets(sheets))
+        lake.report(
+            "city_archives",
+            refused_archives=archives.refused_archives(unpacked),
+            unequal_groups=results.unequal_groups(sheets),
+        )
+    _audit_results(lake, stored)
+    return stored
 
 
 def publish_city_turnout(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
@@ -38,21 +45,24 @@ def publish_city_turnout(spark: SparkSession, cleaned: str, output: str) -> Data
     return _publish_turnout(Lake(spark, output), rows)
 
 
-def run_city_chain(spark: SparkSession, raw: str, output: str) -> DataFrame:
+def run_city_chain(spark: SparkSession, raw: str, output: str, audit: bool = False) -> DataFrame:
     """Go from archives through extracted sheets and long results to each city's turnout.
 
-    A restart skips the steps that are already complete for the same raw files.
+    A restart skips the steps that are already complete for the same raw files. Refused archives
+    are always reported; ``audit`` adds the reports on nulls and repeats in the long results.
     """
     lake = Lake(spark, output)
-    delivered = read_city_archives(spark, raw)
 
     def publish_extracted() -> None:
         lines = archives.read_sheet_lines(spark, _sheets_folder(lake))
-        _publish_results(lake, results.from_lines(lines, delivered))
+        rows = results.from_lines(lines, read_city_archives(spark, raw))
+        stored = lake.overwrite(CITY_RESULTS.name, rows)
+        if audit:
+            _audit_results(lake, stored)
 
     run = ResumableRun(spark, raw)
     run.step([_sheets_folder(lake)], lambda: extract_city_sheets(spark, raw, output))
-    run.step([lake.path(CITY_RESULTS.name)], publish_extracted)
+    run.step([lake.path(CITY_RESULTS.name)], publish_extracted, audit=audit)
     run.step(
         [lake.path(CITY_TURNOUT.name)], lambda: _publish_turnout(lake, lake.read(CITY_RESULTS))
     )
@@ -63,23 +73,13 @@ def _sheets_folder(lake: Lake) -> str:
     return f"{lake.root}/city_sheets.txt"
 
 
-def _report_archives(lake: Lake, unpacked: DataFrame) -> None:
-    lake.report(
-        "city_archives",
-        refused_archives=archives.refused_archives(unpacked),
-        unequal_groups=results.unequal_groups(archives.sheet_texts(unpacked)),
-    )
-
-
-def _publish_results(lake: Lake, rows: DataFrame) -> DataFrame:
-    stored = lake.overwrite(CITY_RESULTS.name, rows)
+def _audit_results(lake: Lake, stored: DataFrame) -> None:
     lake.report(
         CITY_RESULTS.name,
         nulls=null_profile(stored),
         duplicates=duplicate_counts(stored),
         repeated_keys=repeated_keys(stored, results.RESULT_KEY),
     )
-    return stored
 
 
 def _publish_turnout(lake: Lake, rows: DataFrame) -> DataFrame:

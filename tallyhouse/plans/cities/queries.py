@@ -23,6 +23,11 @@ def city_turnout_total(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_city_turnout(spark, data_dir, scratch_folder(spark, "cities"))
 
 
+def city_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """City totals of eligible persons or voters that are absent or differ from their precincts."""
+    return areas.total_differences(areas.city_rows(read_table(spark, data_dir, TURNOUT_SOURCES)))
+
+
 def city_area_code_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area numbers that stand for more than one precinct type within a city."""
     return areas.ambiguous_numbers(areas.city_rows(read_table(spark, data_dir, TURNOUT_SOURCES)))

@@ -41,3 +41,21 @@ FROM (
 )
 QUALIFY rang <= 50
 """
+
+CITY_TOTAL_RECONCILE_SQL = " UNION ALL ".join(
+    f"""
+    SELECT wahljahr, bundesland, stadt, stimmbezirksart, '{measure}' AS measure,
+        max(figure) FILTER (is_total) AS published,
+        count(*) FILTER (NOT is_total) AS precinct_count,
+        coalesce(sum(figure) FILTER (NOT is_total), 0)::BIGINT AS precinct_sum,
+        published - precinct_sum AS difference
+    FROM (
+        SELECT wahljahr, bundesland, city.stadt, city.stimmbezirksart, city.gebietsnummer,
+            city.gebietsnummer IS NOT DISTINCT FROM '162' AS is_total, max(city.{measure}) AS figure
+        FROM turnout_sources WHERE city IS NOT NULL GROUP BY ALL
+    )
+    GROUP BY wahljahr, bundesland, stadt, stimmbezirksart
+    HAVING difference IS DISTINCT FROM 0
+    """
+    for measure in ("wahlberechtigte", "waehler")
+)

@@ -1,14 +1,14 @@
-"""Consistency of published federal results: repeated keys and totals that miss their parts."""
+"""Consistency of published federal results: keys, totals, earlier counts and declared winners."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import first_match
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.quality import key_versions
-from tallyhouse.plans.federal.results import NATION, REGION
+from tallyhouse.plans.federal.results import DISTRICT, FIRST_VOTE, NATION, REGION, SYSTEM_GROUP
 
 _AREA = ("election_year", "gebietsart", "gebietsnummer")
 _FIGURE = (*_AREA, "gruppenname", "stimme")
@@ -44,3 +44,45 @@ def rollup_differences(published: DataFrame) -> DataFrame:
     compared = look_up(parents, children, _FIGURE).fillna({"child_count": 0, "child_sum": 0})
     difference = F.col("published") - F.col("child_sum")
     return compared.withColumn("difference", difference).where(difference != 0)
+
+
+def restated_counts(published: DataFrame) -> DataFrame:
+    """List the figures whose quoted earlier count is not the one that was published at the time.
+
+    The published changes rest on the quoted count, so they differ from a change computed across
+    years wherever boundaries moved or a recount came later. Of several counts the greatest holds.
+    """
+    figures = published.where(F.isnotnull("gebietsnummer") & F.isnotnull("gruppenname"))
+    counts = figures.groupBy(*_FIGURE).agg(
+        F.max("anzahl").alias("anzahl"), F.max("vorpanzahl").alias("quoted")
+    )
+    elections = Window.partitionBy(*_FIGURE[1:]).orderBy("election_year")
+    compared = counts.select(
+        *_FIGURE,
+        F.lag("election_year").over(elections).alias("previous_year"),
+        F.lag("anzahl").over(elections).alias("published"),
+        "quoted",
+    )
+    difference = F.col("quoted") - F.col("published")
+    return compared.withColumn("difference", difference).where(difference != 0)
+
+
+def declared_winners(published: DataFrame) -> DataFrame:
+    """Name each district's first-vote leader, and tell whether it is the party declared elected.
+
+    A tie goes to the party declared elected, since it is decided by lot, and else to the lower
+    name. ``confirmed`` is null where nobody was declared.
+    """
+    candidates = published.where(
+        (F.col("gebietsart") == DISTRICT)
+        & (F.col("gruppenart") != SYSTEM_GROUP)
+        & (F.col("stimme") == FIRST_VOTE)
+    ).dropna(subset=["gebietsnummer", "gruppenname", "anzahl"])
+    undeclared = ~F.col("gruppenname").eqNullSafe(F.col("gewaehlt"))
+    standing = F.struct(-F.col("anzahl"), undeclared, "gruppenname")
+    districts = candidates.groupBy("election_year", "gebietsnummer").agg(
+        F.min(standing)["gruppenname"].alias("leader"),
+        F.max("anzahl").alias("leader_votes"),
+        F.max("gewaehlt").alias("declared"),
+    )
+    return districts.withColumn("confirmed", F.col("leader") == F.col("declared"))

@@ -30,11 +30,24 @@ def federal_rollup_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.rollup_differences(read_table(spark, data_dir, FEDERAL_RESULTS))
 
 
+def federal_previous_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Figures that quote another count for the previous election than that election published."""
+    return checks.restated_counts(read_table(spark, data_dir, FEDERAL_RESULTS))
+
+
+def federal_winner_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each district's first-vote leader beside the party that was declared elected."""
+    return checks.declared_winners(read_table(spark, data_dir, FEDERAL_RESULTS))
+
+
 def ticket_splitting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where a party's candidates draw more or fewer votes than its list, per region."""
     return regions.split_tickets(read_table(spark, data_dir, FEDERAL_RESULTS))
 
 
-def seat_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each region's seats by highest averages, behind a five percent threshold."""
-    return regions.seats(read_table(spark, data_dir, FEDERAL_RESULTS))
+def seat_allocation(
+    spark: SparkSession, data_dir: str, seats_per_district: int = 2, threshold_percent: int = 5
+) -> DataFrame:
+    """Each region's seats by highest averages, among the parties that reach the threshold."""
+    published = read_table(spark, data_dir, FEDERAL_RESULTS)
+    return regions.seats(published, seats_per_district, threshold_percent)

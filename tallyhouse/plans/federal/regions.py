@@ -30,9 +30,7 @@ def split_tickets(published: DataFrame) -> DataFrame:
     )
 
 
-def seats(
-    published: DataFrame, seats_per_district: int = 2, threshold_percent: int = 5
-) -> DataFrame:
+def seats(published: DataFrame, seats_per_district: int, threshold_percent: int) -> DataFrame:
     """Share each region's seats among the parties that reach the threshold of its second votes."""
     has_second_votes = (F.col("stimme") == SECOND_VOTE) & (F.col("anzahl") > 0)
     votes = _district_votes(published.where(has_second_votes & F.isnotnull("ueggebietsnummer")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.conform import conform
+from tallyhouse.operators.conform import conformed
 from tallyhouse.operators.reshape import widen
 
 # The codes of the published results: levels of area, kinds of group and kinds of vote.
@@ -41,7 +41,8 @@ SUMMARY_KEY = ("wahljahr", "stimmenart", "wahlvorschlag")
 def standardized(published: DataFrame) -> DataFrame:
     """Rename and type the published columns; every row is kept."""
     types = {name: kind for name, kind, _ in _STANDARD_COLUMNS}
-    return conform(published, types, {name: origin for name, _, origin in _STANDARD_COLUMNS})
+    origins = {name: origin for name, _, origin in _STANDARD_COLUMNS}
+    return published.select(conformed(types, origins))
 
 
 def nationwide(standard: DataFrame) -> DataFrame:

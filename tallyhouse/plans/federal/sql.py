@@ -86,3 +86,32 @@ SELECT wahljahr, region_id, partei, stimmen, count(seat) AS seats
 FROM lists LEFT JOIN won USING (wahljahr, region_id, partei)
 GROUP BY ALL
 """
+
+FEDERAL_PREVIOUS_RECONCILE_SQL = """
+WITH figures AS (
+    SELECT election_year, gebietsart, gebietsnummer, gruppenname, stimme,
+        max(anzahl) AS anzahl, max(vorpanzahl) AS quoted
+    FROM federal_results GROUP BY ALL
+), pairs AS (
+    SELECT now.* EXCLUDE (anzahl, quoted), max(before.election_year) AS previous_year,
+        arg_max_null(before.anzahl, before.election_year) AS published, now.quoted
+    FROM figures now JOIN figures before
+        ON before.election_year < now.election_year
+        AND before.gebietsart IS NOT DISTINCT FROM now.gebietsart
+        AND before.gebietsnummer = now.gebietsnummer AND before.gruppenname = now.gruppenname
+        AND before.stimme IS NOT DISTINCT FROM now.stimme
+    GROUP BY ALL
+)
+SELECT *, quoted - published AS difference FROM pairs WHERE quoted <> published
+"""
+
+FEDERAL_WINNER_CHECK_SQL = """
+SELECT election_year, gebietsnummer, gruppenname AS leader, anzahl AS leader_votes,
+    max(gewaehlt) OVER district AS declared, gruppenname = declared AS confirmed
+FROM federal_results
+WHERE gebietsart = 'Wahlkreis' AND gruppenart <> 'System-Gruppe' AND stimme = 1
+    AND gebietsnummer IS NOT NULL AND gruppenname IS NOT NULL AND anzahl IS NOT NULL
+WINDOW district AS (PARTITION BY election_year, gebietsnummer)
+QUALIFY row_number() OVER (
+    district ORDER BY anzahl DESC, gruppenname IS DISTINCT FROM gewaehlt, gruppenname) = 1
+"""

@@ -1,4 +1,4 @@
-"""Topics, members and procedures, from the cleaned parliament tables."""
+"""Topics, members, originators and procedures, from the cleaned parliament tables."""
 
 from __future__ import annotations
 
@@ -28,7 +28,7 @@ def monthly_topic_counts(topics: DataFrame, topic: str, filed: DataFrame) -> Dat
     return dated.groupBy("month_start", topic).agg(F.count("*").alias("activity_count"))
 
 
-def top_topics(descriptors: DataFrame, filed: DataFrame, places: int = 5) -> DataFrame:
+def top_topics(descriptors: DataFrame, filed: DataFrame, places: int) -> DataFrame:
     """Rank each month's topics by the number of activities that deal with them."""
     named = outside_faulty_folder(descriptors).where(F.isnotnull("descriptor_name"))
     counts = monthly_topic_counts(named, "descriptor_name", filed)
@@ -69,6 +69,29 @@ def member_ranking(filed: DataFrame) -> DataFrame:
     return rank_by_count(members, ["wahlperiode"], "activity_count", "rang")
 
 
+def originator_months(filed: DataFrame) -> DataFrame:
+    """Count per month the activities on each originator's papers, the joint ones, and the people.
+
+    A paper with several originators counts once for each of them.
+    """
+    activities = current_activities(filed, "datum", "person_id", "urheber")
+    named = activities.where(F.isnotnull("datum")).select(
+        F.trunc("datum", "month").alias("month_start"),
+        "person_id",
+        F.array_distinct(F.array_compact("urheber")).alias("originators"),
+    )
+    return (
+        named.withColumn("joint", F.size("originators") > 1)
+        .withColumn("urheber", F.explode("originators"))
+        .groupBy("month_start", "urheber")
+        .agg(
+            F.count("*").alias("activity_count"),
+            F.count_if("joint").alias("joint_count"),
+            F.count_distinct("person_id").alias("person_count"),
+        )
+    )
+
+
 def procedure_timelines(procedures: DataFrame, filed: DataFrame) -> DataFrame:
     """Give each procedure's activities, people, duration and longest pause."""
     activities = current_activities(filed, "person_id", "datum")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import sum_or_zero
+from tallyhouse.functions.numbers import percent, sum_or_zero
 from tallyhouse.operators.conform import stack_labelled
 from tallyhouse.operators.quality import fingerprinted, repetition_counts, row_counts
 from tallyhouse.plans.parliament.consolidate import ACTIVITY_MONTH, current_activities
@@ -37,7 +37,10 @@ def repetitions(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def version_check(filed: DataFrame) -> DataFrame:
-    """Tell for each id with several rows how many of them differ in more than the folder month."""
+    """Tell for each id with several rows how many are exact duplicates and how many are versions.
+
+    Versions differ in more than the folder month.
+    """
     narrow = fingerprinted(filed, keep=["id", "aktualisiert", *MONTH_FOLDER])
     versions = narrow.groupBy(*narrow.drop("folder_month").columns).agg(
         F.count("*").alias("copies"), F.collect_set("folder_month").alias("months")
@@ -45,8 +48,10 @@ def version_check(filed: DataFrame) -> DataFrame:
     # One row per version and month; the first month stands for the version in the counts.
     filings = versions.select("*", F.posexplode("months").alias("place", "folder_month"))
     first = F.col("place") == 0
+    rows = F.sum(F.when(first, F.col("copies")))
     ids = filings.groupBy("id").agg(
-        F.sum(F.when(first, F.col("copies"))).alias("row_count"),
+        rows.alias("row_count"),
+        (rows - F.count("*")).alias("exact_duplicates"),
         F.count_if(first).alias("different_versions"),
         F.count_distinct("aktualisiert").alias("update_count"),
         F.sort_array(F.collect_set("folder_year")).alias("years"),
@@ -55,6 +60,15 @@ def version_check(filed: DataFrame) -> DataFrame:
     return ids.where(F.col("row_count") > 1)
 
 
+def duplicates_among(versions: DataFrame) -> DataFrame:
+    """Total the findings of :func:`version_check`, which spares comparing all rows once more."""
+    return versions.agg(
+        sum_or_zero("exact_duplicates").alias("exact_duplicates"),
+        F.count("*").alias("repeated_ids"),
+        F.count_if(F.col("different_versions") > 1).alias("ids_with_versions"),
+    )
+
+
 def orphan_check(filed: DataFrame, children: Mapping[str, DataFrame]) -> DataFrame:
     """Count per child table and folder the rows whose activity is absent or has no date."""
     references = stack_labelled(
@@ -76,6 +90,24 @@ def orphan_check(filed: DataFrame, children: Mapping[str, DataFrame]) -> DataFra
     )
 
 
+def misfiled_rows(filed: DataFrame) -> DataFrame:
+    """Count per folder the rows dated in another month, and name the month that most come from.
+
+    A folder with many rows of one other month was loaded with the wrong pages.
+    """
+    months = row_counts(filed, [*MONTH_FOLDER, F.trunc("datum", "month").alias("month")])
+    rows, month = F.col("row_count"), F.col("month")
+    foreign = (F.year(month) != F.col("folder_year")) | (F.month(month) != F.col("folder_month"))
+    misfiled = sum_or_zero(F.when(foreign, rows))
+    return months.groupBy(*MONTH_FOLDER).agg(
+        F.sum(rows).alias("row_count"),
+        sum_or_zero(F.when(month.isNull(), rows)).alias("undated_rows"),
+        misfiled.alias("misfiled_rows"),
+        percent(misfiled, F.sum(rows)).alias("misfiled_pct"),
+        F.min(F.when(foreign, F.struct(-rows, month)))["month"].alias("main_foreign_month"),
+    )
+
+
 def month_coverage(published: DataFrame) -> DataFrame:
     """Count a published table's rows, those without a month, and the months that have rows."""
     months = row_counts(published, ACTIVITY_MONTH)

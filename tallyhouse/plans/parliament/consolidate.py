@@ -8,10 +8,20 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.joins import look_up
 from tallyhouse.plans.parliament.pages import PROVENANCE
-from tallyhouse.sources.tables import MONTH_FOLDER
+from tallyhouse.sources.tables import MONTH_FOLDER, Table, typed
 
 ACTIVITY_MONTH = ("year", "month")
 
+ACTIVITY_SUMMARY = Table(
+    "activity_summary",
+    {
+        **typed("int", *ACTIVITY_MONTH),
+        **typed("string", "aktivitaetsart", "dokumentart"),
+        "anzahl_aktivitaeten": "bigint",
+    },
+    ("year",),
+)
+
 # The latest update counts; then the later folder, the later page and the later place on it.
 VERSION_ORDER = ("aktualisiert", *MONTH_FOLDER, *PROVENANCE)
 

@@ -6,20 +6,25 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.operators.conform import stack_labelled
 from tallyhouse.operators.quality import duplicate_counts, null_profile, repeated_keys
 from tallyhouse.plans.parliament import checks, consolidate, pages
-from tallyhouse.plans.parliament.consolidate import ACTIVITY_MONTH, current_activities
+from tallyhouse.plans.parliament.consolidate import (
+    ACTIVITY_MONTH,
+    ACTIVITY_SUMMARY,
+    current_activities,
+)
 from tallyhouse.plans.parliament.pages import (
     FILED_ACTIVITIES,
     FILED_DESCRIPTORS,
     FILED_PROCEDURES,
+    FILED_TABLES,
     PROVENANCE,
 )
-from tallyhouse.sources.lake import Lake, gathered, read_table
+from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.raw import read_activity_pages, read_month_of_pages
 from tallyhouse.sources.resume import ResumableRun
 from tallyhouse.sources.tables import (
@@ -28,50 +33,34 @@ from tallyhouse.sources.tables import (
     ACTIVITY_PROCEDURES,
     MONTH_FOLDER,
     Table,
-    typed,
 )
 from tallyhouse.workspace import cached
 
-ACTIVITY_SUMMARY = Table(
-    "activity_summary",
-    {
-        **typed("int", *ACTIVITY_MONTH),
-        **typed("string", "aktivitaetsart", "dokumentart"),
-        "anzahl_aktivitaeten": "bigint",
-    },
-    ("year",),
-)
-
-_CLEANED_TABLES = (FILED_ACTIVITIES, FILED_DESCRIPTORS, FILED_PROCEDURES)
-_ROWS_OF = {
-    FILED_ACTIVITIES.name: pages.activity_rows,
-    FILED_DESCRIPTORS.name: pages.descriptor_rows,
-    FILED_PROCEDURES.name: pages.procedure_rows,
-}
+_CHILD_TABLES = (ACTIVITY_DESCRIPTORS, ACTIVITY_PROCEDURES)
+_PUBLISHED_TABLES = (ACTIVITIES, *_CHILD_TABLES, ACTIVITY_SUMMARY)
 
 
 def ingest_activity_pages(spark: SparkSession, raw: str, cleaned: str) -> DataFrame:
     """Load raw pages into the three cleaned tables, replacing the months that have pages.
 
-    Returns the cleaned activities.
+    Reports unreadable pages and the nulls of what was loaded. Returns the cleaned activities.
     """
     lake = Lake(spark, cleaned)
-    _load_months(read_activity_pages(spark, raw), lake, _CLEANED_TABLES)
+    with cached(pages.parse_pages(read_activity_pages(spark, raw))) as parsed:
+        _replace_months(lake, parsed, FILED_TABLES)
+        loaded = pages.activity_rows(pages.documents(parsed))
+        lake.report("activity_pages", nulls=null_profile(loaded.drop(*PROVENANCE)))
     return lake.read(FILED_ACTIVITIES)
 
 
 def extract_descriptors(spark: SparkSession, raw: str, cleaned: str) -> DataFrame:
     """Load only the topics of raw pages, replacing the months that have pages."""
-    lake = Lake(spark, cleaned)
-    _load_months(read_activity_pages(spark, raw), lake, [FILED_DESCRIPTORS])
-    return lake.read(FILED_DESCRIPTORS)
+    return _extract_children(Lake(spark, cleaned), raw, FILED_DESCRIPTORS)
 
 
 def extract_procedures(spark: SparkSession, raw: str, cleaned: str) -> DataFrame:
     """Load only the procedure links of raw pages, replacing the months that have pages."""
-    lake = Lake(spark, cleaned)
-    _load_months(read_activity_pages(spark, raw), lake, [FILED_PROCEDURES])
-    return lake.read(FILED_PROCEDURES)
+    return _extract_children(Lake(spark, cleaned), raw, FILED_PROCEDURES)
 
 
 def reload_activity_month(
@@ -81,162 +70,169 @@ def reload_activity_month(
 
     The folder ends up empty if they hold nothing. Other months are neither read nor written.
     """
-    month_pages = read_month_of_pages(spark, raw, year, month)
-    _load_months(month_pages, Lake(spark, cleaned), _CLEANED_TABLES, [(year, month)], single_file)
+    with cached(pages.parse_pages(read_month_of_pages(spark, raw, year, month))) as parsed:
+        _replace_months(Lake(spark, cleaned), parsed, FILED_TABLES, [(year, month)], single_file)
 
 
 def file_activities_by_month(spark: SparkSession, source: str, cleaned: str) -> None:
     """Store flat copies of the three cleaned tables in month folders, ready for reloads."""
-    lake = _separate_lake(spark, source, cleaned)
-    writes = [
-        partial(_store_by_month, lake, table.name, read_table(spark, source, table), MONTH_FOLDER)
-        for table in _CLEANED_TABLES
-    ]
-    run_together(spark, *writes)
+    flat, lake = _separate_lakes(spark, source, cleaned)
+    _overwrite_cleaned(lake, [flat.read(table) for table in FILED_TABLES])
 
 
 def publish_activities(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
     """Publish one current row per activity by year and month, and report repeats and versions."""
-    lake = _separate_lake(spark, cleaned, output)
-    filed = read_table(spark, cleaned, FILED_ACTIVITIES)
-    activities = consolidate.with_month(current_activities(filed))
-    content = filed.drop(*PROVENANCE)
-    findings = {"duplicates": duplicate_counts(content), "versions": checks.version_check(content)}
+    lakes = _separate_lakes(spark, cleaned, output)
     stored, _ = run_together(
-        spark,
-        partial(_store_by_month, lake, ACTIVITIES.name, activities, ACTIVITY_MONTH),
-        partial(lake.report, ACTIVITIES.name, **findings),
+        spark, partial(_store_activities, *lakes), partial(_audit_activities, *lakes)
     )
     return stored
 
 
 def publish_descriptors(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
-    """Publish the distinct topics under the month of their activity."""
-    dates = current_activities(read_table(spark, cleaned, FILED_ACTIVITIES), "datum")
-    return _publish_children(spark, cleaned, output, ACTIVITY_DESCRIPTORS, dates)
+    """Publish the distinct topics under the month of their activity, with quality reports."""
+    return _publish_children(*_separate_lakes(spark, cleaned, output), ACTIVITY_DESCRIPTORS)
 
 
 def publish_procedures(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
-    """Publish the distinct procedure links under the month of their activity."""
-    dates = current_activities(read_table(spark, cleaned, FILED_ACTIVITIES), "datum")
-    return _publish_children(spark, cleaned, output, ACTIVITY_PROCEDURES, dates)
+    """Publish the distinct procedure links under their activity's month, with quality reports."""
+    return _publish_children(*_separate_lakes(spark, cleaned, output), ACTIVITY_PROCEDURES)
 
 
 def publish_activity_summary(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
     """Publish the number of activities per month and kind, by year."""
-    filed = read_table(spark, cleaned, FILED_ACTIVITIES)
+    filed = Lake(spark, cleaned).read(FILED_ACTIVITIES)
     activities = current_activities(filed, "datum", "aktivitaetsart", "dokumentart")
-    return _publish_summary(Lake(spark, output), activities)
+    return _store_summary(Lake(spark, output), activities)
 
 
 def publish_parliament_tables(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
-    """Publish activities, topics, procedure links and the summary from a single deduplication.
+    """Publish activities, topics, procedure links and the summary, with quality reports.
 
     Returns the rows, undated rows and months of each stored table.
     """
-    activities = publish_activities(spark, cleaned, output)
-    descriptors, procedures, summary = run_together(
+    lakes = _separate_lakes(spark, cleaned, output)
+    stored = _store_published(*lakes)
+    run_together(
         spark,
-        partial(_publish_children, spark, cleaned, output, ACTIVITY_DESCRIPTORS, activities),
-        partial(_publish_children, spark, cleaned, output, ACTIVITY_PROCEDURES, activities),
-        partial(_publish_summary, Lake(spark, output), activities),
+        partial(_audit_activities, *lakes),
+        *[partial(_audit_children, *lakes, table, stored[table.name]) for table in _CHILD_TABLES],
     )
-    stored = {
-        ACTIVITIES.name: activities,
-        ACTIVITY_DESCRIPTORS.name: descriptors,
-        ACTIVITY_PROCEDURES.name: procedures,
-        ACTIVITY_SUMMARY.name: summary,
-    }
     return stack_labelled({name: checks.month_coverage(rows) for name, rows in stored.items()})
 
 
-def run_parliament_chain(spark: SparkSession, raw: str, output: str) -> DataFrame:
+def run_parliament_chain(
+    spark: SparkSession, raw: str, output: str, audit: bool = False
+) -> DataFrame:
     """Go from raw pages through ``cleaned`` to ``published`` tables and return the summary.
 
-    A restart skips the layers that are already complete for the same raw files.
+    A restart skips the layers that are already complete for the same raw files. Unreadable pages
+    are always reported; ``audit`` adds the reports on repeats, which read every table again.
     """
-    raw_pages = read_activity_pages(spark, raw)
-    cleaned, published = Lake(spark, f"{output}/cleaned"), Lake(spark, f"{output}/published")
+    cleaned, published = _separate_lakes(spark, f"{output}/cleaned", f"{output}/published")
+
+    def clean() -> None:
+        with cached(pages.parse_pages(read_activity_pages(spark, raw))) as parsed:
+            cleaned.report("activity_pages", unreadable_pages=pages.unreadable_pages(parsed))
+            _overwrite_cleaned(cleaned, [pages.rows_of(parsed, table) for table in FILED_TABLES])
+
+    def publish() -> None:
+        if audit:
+            publish_parliament_tables(spark, cleaned.root, published.root)
+        else:
+            _store_published(cleaned, published)
+
     run = ResumableRun(spark, raw)
-    run.step(
-        [cleaned.path(table.name) for table in _CLEANED_TABLES],
-        partial(_rebuild_cleaned, raw_pages, cleaned),
-    )
-    run.step(
-        [published.path(table.name) for table in (*_CLEANED_TABLES, ACTIVITY_SUMMARY)],
-        partial(publish_parliament_tables, spark, cleaned.root, published.root),
-    )
+    run.step([cleaned.path(table.name) for table in FILED_TABLES], clean)
+    run.step([published.path(table.name) for table in _PUBLISHED_TABLES], publish, audit=audit)
     return published.read(ACTIVITY_SUMMARY)
 
 
-def _load_months(
-    raw_pages: DataFrame,
+def _extract_children(lake: Lake, raw: str, table: Table) -> DataFrame:
+    raw_pages = read_activity_pages(lake.spark, raw)
+    with cached(pages.parse_pages(raw_pages, pages.child_fields(table))) as parsed:
+        _replace_months(lake, parsed, [table])
+    return lake.read(table)
+
+
+def _replace_months(
     lake: Lake,
+    parsed: DataFrame,
     tables: Sequence[Table],
     months: Sequence[tuple[int, int]] = (),
     single_file: bool = False,
 ) -> None:
-    """Parse the pages once and replace ``months``, by default theirs, in each of ``tables``."""
-    with cached(pages.parse_pages(raw_pages)) as parsed:
-        _report_pages(parsed, lake)
-        months = months or list(map(tuple, parsed.select(*MONTH_FOLDER).distinct().collect()))
-        documents = pages.typed_documents(parsed)
-        write = partial(lake.replace_partitions, partitions=months, single_file=single_file)
-        run_together(
-            lake.spark,
-            *[partial(write, table, _ROWS_OF[table.name](documents)) for table in tables],
-        )
-
-
-def _rebuild_cleaned(raw_pages: DataFrame, lake: Lake) -> None:
-    """Parse the pages once and overwrite the cleaned tables whole."""
-    with cached(pages.parse_pages(raw_pages)) as parsed:
-        _report_pages(parsed, lake)
-        documents = pages.typed_documents(parsed).where(F.isnotnull("id"))
-        writes = [
-            partial(_store_by_month, lake, name, rows_of(documents), MONTH_FOLDER)
-            for name, rows_of in _ROWS_OF.items()
-        ]
-        run_together(lake.spark, *writes)
-
-
-def _report_pages(parsed: DataFrame, lake: Lake) -> None:
-    activities = pages.activity_rows(pages.typed_documents(parsed))
-    lake.report(
-        "activity_pages",
-        unreadable_pages=pages.unreadable_pages(parsed),
-        nulls=null_profile(activities.drop(*PROVENANCE)),
-    )
+    """Replace ``months``, by default those of the pages, in each of ``tables``."""
+    lake.report("activity_pages", unreadable_pages=pages.unreadable_pages(parsed))
+    months = months or list(map(tuple, parsed.select(*MONTH_FOLDER).distinct().collect()))
+    write = partial(lake.replace_partitions, partitions=months, single_file=single_file)
+    writes = [partial(write, table, pages.rows_of(parsed, table)) for table in tables]
+    run_together(lake.spark, *writes)
 
 
-def _publish_children(
-    spark: SparkSession, cleaned: str, output: str, table: Table, activities: DataFrame
-) -> DataFrame:
-    lake = _separate_lake(spark, cleaned, output)
-    filed = read_table(spark, cleaned, table)
-    dated = consolidate.dated_children(filed, activities)
-    stored = _store_by_month(lake, table.name, dated, ACTIVITY_MONTH)
-    duplicates = {"before": duplicate_counts(filed), "after": duplicate_counts(stored)}
-    lake.report(
-        table.name,
-        undated_rows=checks.month_coverage(stored),
-        duplicates=stack_labelled(duplicates, "stage"),
-        repeated_keys=repeated_keys(stored, checks.NATURAL_KEYS[table.name]),
-    )
+def _overwrite_cleaned(lake: Lake, contents: Sequence[DataFrame]) -> None:
+    writes = [
+        partial(lake.overwrite_gathered, table.name, rows, MONTH_FOLDER)
+        for table, rows in zip(FILED_TABLES, contents, strict=True)
+    ]
+    run_together(lake.spark, *writes)
+
+
+def _publish_children(cleaned: Lake, published: Lake, table: Table) -> DataFrame:
+    dates = current_activities(cleaned.read(FILED_ACTIVITIES), "datum")
+    stored = _store_children(cleaned, published, table, dates)
+    _audit_children(cleaned, published, table, stored)
     return stored
 
 
-def _publish_summary(lake: Lake, activities: DataFrame) -> DataFrame:
+def _store_published(cleaned: Lake, published: Lake) -> dict[str, DataFrame]:
+    """Store all four tables from a single deduplication, and return them by name."""
+    activities = _store_activities(cleaned, published)
+    others = run_together(
+        cleaned.spark,
+        partial(_store_children, cleaned, published, ACTIVITY_DESCRIPTORS, activities),
+        partial(_store_children, cleaned, published, ACTIVITY_PROCEDURES, activities),
+        partial(_store_summary, published, activities),
+    )
+    names = [table.name for table in _PUBLISHED_TABLES]
+    return dict(zip(names, [activities, *others], strict=True))
+
+
+def _store_activities(cleaned: Lake, published: Lake) -> DataFrame:
+    activities = consolidate.with_month(current_activities(cleaned.read(FILED_ACTIVITIES)))
+    return published.overwrite_gathered(ACTIVITIES.name, activities, ACTIVITY_MONTH)
+
+
+def _store_children(cleaned: Lake, published: Lake, table: Table, parents: DataFrame) -> DataFrame:
+    dated = consolidate.dated_children(cleaned.read(table), parents)
+    return published.overwrite_gathered(table.name, dated, ACTIVITY_MONTH)
+
+
+def _store_summary(published: Lake, activities: DataFrame) -> DataFrame:
     summary = consolidate.monthly_summary(activities)
-    return lake.overwrite(ACTIVITY_SUMMARY.name, summary, ACTIVITY_SUMMARY.split_by)
+    return published.overwrite(ACTIVITY_SUMMARY.name, summary, ACTIVITY_SUMMARY.split_by)
+
+
+def _audit_activities(cleaned: Lake, published: Lake) -> None:
+    filed = cleaned.read(ACTIVITIES)
+    published.report(ACTIVITIES.name, versions=checks.version_check(filed))
+    versions = published.read_report(ACTIVITIES.name, "versions")
+    published.report(ACTIVITIES.name, duplicates=checks.duplicates_among(versions))
 
 
-def _store_by_month(lake: Lake, name: str, rows: DataFrame, month: Sequence[str]) -> DataFrame:
-    return lake.overwrite(name, gathered(rows, month), month)
+def _audit_children(cleaned: Lake, published: Lake, table: Table, stored: DataFrame) -> None:
+    stages = {"before": cleaned.read(table), "after": stored}
+    duplicates = {stage: duplicate_counts(rows) for stage, rows in stages.items()}
+    published.report(
+        table.name,
+        undated_rows=checks.month_coverage(stored),
+        duplicates=stack_labelled(duplicates, "stage"),
+        repeated_keys=repeated_keys(stored, checks.NATURAL_KEYS[table.name]),
+    )
 
 
-def _separate_lake(spark: SparkSession, source: str, target: str) -> Lake:
-    """Open ``target`` for tables that bear the same names as their inputs in ``source``."""
-    if source.rstrip("/") == target.rstrip("/"):
+def _separate_lakes(spark: SparkSession, source: str, target: str) -> tuple[Lake, Lake]:
+    """Open two lakes whose tables bear the same names."""
+    if Location(spark, source).same_as(Location(spark, target)):
         raise ValueError(f"writing to {target} would overwrite the input")
-    return Lake(spark, target)
+    return Lake(spark, source), Lake(spark, target)

@@ -33,6 +33,7 @@ FILED_DESCRIPTORS = replace(
 FILED_PROCEDURES = replace(
     ACTIVITY_PROCEDURES, columns={"page_id": "bigint", **ACTIVITY_PROCEDURES.columns}
 )
+FILED_TABLES = (FILED_ACTIVITIES, FILED_DESCRIPTORS, FILED_PROCEDURES)
 
 # The fields of a document. Scalars are read as text, so that one bad value spoils nothing else.
 DOCUMENT_FIELDS = {
@@ -46,7 +47,9 @@ DOCUMENT_FIELDS = {
     "vorgangsbezug": """array<struct<
         id: string, titel: string, vorgangsposition: string, vorgangstyp: string>>""",
 }
-CHILD_LISTS = ("deskriptor", "vorgangsbezug")
+
+# The list behind each child table; an element's fields stand in the order of the table's columns.
+CHILD_LISTS = {FILED_DESCRIPTORS.name: "deskriptor", FILED_PROCEDURES.name: "vorgangsbezug"}
 
 
 def parse_pages(pages: DataFrame, fields: dict[str, str] = DOCUMENT_FIELDS) -> DataFrame:
@@ -54,6 +57,11 @@ def parse_pages(pages: DataFrame, fields: dict[str, str] = DOCUMENT_FIELDS) -> D
     return parse_documents(pages, f"struct<documents: array<{struct_of(fields)}>>")
 
 
+def child_fields(table: Table) -> dict[str, str]:
+    """Name the only fields that need parsing to fill one child table."""
+    return {name: DOCUMENT_FIELDS[name] for name in ("id", CHILD_LISTS[table.name])}
+
+
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
     """List the pages that give no document, and why."""
     problems = {
@@ -64,9 +72,21 @@ def unreadable_pages(parsed: DataFrame) -> DataFrame:
     return checked.where(F.isnotnull("problem"))
 
 
-def typed_documents(parsed: DataFrame) -> DataFrame:
-    """Give one typed row per document, with its two lists; repeats and versions are all kept."""
-    return _documents(parsed).select(
+def documents(parsed: DataFrame) -> DataFrame:
+    """Give one row per document, with its page and place; repeats and versions are all kept."""
+    entries = parsed.select("*", F.posexplode("document.documents").alias("position", "entry"))
+    return entries.select(*PROVENANCE, *MONTH_FOLDER, "entry.*")
+
+
+def rows_of(parsed: DataFrame, table: Table) -> DataFrame:
+    """Give what the pages add to one of the cleaned tables."""
+    entries = documents(parsed)
+    return child_rows(entries, table) if table.name in CHILD_LISTS else activity_rows(entries)
+
+
+def activity_rows(entries: DataFrame, *kept: str) -> DataFrame:
+    """Type documents as rows of the activity table, followed by the columns ``kept``."""
+    return entries.select(
         *PROVENANCE,
         "id",
         "person_id",
@@ -86,43 +106,23 @@ def typed_documents(parsed: DataFrame) -> DataFrame:
         "fundstelle.frage_nummer",
         "fundstelle.urheber",
         *MONTH_FOLDER,
-        *CHILD_LISTS,
+        *kept,
     )
 
 
-def activity_rows(documents: DataFrame) -> DataFrame:
-    """Give the rows of the activity table."""
-    return documents.drop(*CHILD_LISTS)
-
-
-def descriptor_rows(documents: DataFrame) -> DataFrame:
-    """Give one row per topic of each document."""
-    return _child_rows(documents, "deskriptor", FILED_DESCRIPTORS)
-
-
-def procedure_rows(documents: DataFrame) -> DataFrame:
-    """Give one row per link from a document to a procedure."""
-    return _child_rows(documents, "vorgangsbezug", FILED_PROCEDURES)
+def child_rows(entries: DataFrame, table: Table) -> DataFrame:
+    """Give one row of a child table per topic or procedure link of each document."""
+    rows = entries.select("page_id", "id", F.inline(CHILD_LISTS[table.name]), *MONTH_FOLDER)
+    return rows.toDF(*table.columns)
 
 
 def field_profile(pages: DataFrame) -> DataFrame:
     """Count per month folder how often each field of a document is absent or null."""
     parsed = parse_pages(pages, typed("string", *DOCUMENT_FIELDS))
-    profile = null_profile(_documents(parsed).drop(*PROVENANCE), by=MONTH_FOLDER)
+    profile = null_profile(documents(parsed).drop(*PROVENANCE), by=MONTH_FOLDER)
     return profile.select(
         *MONTH_FOLDER,
         F.col("column_name").alias("field_name"),
         F.col("row_count").alias("document_count"),
         "null_count",
     )
-
-
-def _documents(parsed: DataFrame) -> DataFrame:
-    entries = parsed.select("*", F.posexplode("document.documents").alias("position", "entry"))
-    return entries.select(*PROVENANCE, *MONTH_FOLDER, "entry.*")
-
-
-def _child_rows(documents: DataFrame, elements: str, table: Table) -> DataFrame:
-    """Unnest a list whose fields stand in the order of the child table's columns."""
-    rows = documents.select("page_id", "id", F.inline(elements), *MONTH_FOLDER)
-    return rows.toDF(*table.columns)

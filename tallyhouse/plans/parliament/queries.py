@@ -72,7 +72,7 @@ def activity_duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_version_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the rows of activities filed more than once are copies or versions."""
-    return checks.version_check(read_table(spark, data_dir, ACTIVITIES))
+    return checks.version_check(read_table(spark, data_dir, ACTIVITIES)).drop("exact_duplicates")
 
 
 def activity_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,10 +81,15 @@ def activity_orphan_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.orphan_check(tables.pop(ACTIVITIES.name), tables)
 
 
-def top_topics_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five topics with the most activities in each month."""
+def activity_folder_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows of each month folder are dated in another month, and mostly in which."""
+    return checks.misfiled_rows(read_table(spark, data_dir, ACTIVITIES))
+
+
+def top_topics_per_month(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+    """The topics with the most activities in each month."""
     lake = Lake(spark, data_dir)
-    return analysis.top_topics(lake.read(ACTIVITY_DESCRIPTORS), lake.read(ACTIVITIES))
+    return analysis.top_topics(lake.read(ACTIVITY_DESCRIPTORS), lake.read(ACTIVITIES), places)
 
 
 def approx_frequent_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +102,11 @@ def member_activity_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return analysis.member_ranking(read_table(spark, data_dir, ACTIVITIES))
 
 
+def originator_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activities per month on the papers of each parliamentary group or other originator."""
+    return analysis.originator_months(read_table(spark, data_dir, ACTIVITIES))
+
+
 def procedure_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each procedure ran and how many people took part."""
     lake = Lake(spark, data_dir)

@@ -154,7 +154,8 @@ QUALIFY rang <= 5
 
 MEMBER_ACTIVITY_RANKING_SQL = f"""
 SELECT wahlperiode, person_id, count(*) AS activity_count,
-    count(DISTINCT aktivitaetsart) AS kind_count, count(DISTINCT year * 12 + month) AS active_months,
+    count(DISTINCT aktivitaetsart) AS kind_count,
+    count(DISTINCT year * 12 + month) AS active_months,
     min(datum) AS first_date, max(datum) AS last_date,
     rank() OVER (PARTITION BY wahlperiode ORDER BY count(*) DESC)::INT AS rang
 FROM ({ACTIVITIES_CONSOLIDATE_SQL})
@@ -178,3 +179,32 @@ SELECT procedure_id, count(*) AS activity_count, count(DISTINCT person_id) AS pe
     (max(datum) - min(datum))::INT AS duration_days, max(pause)::INT AS longest_pause_days
 FROM steps GROUP BY procedure_id
 """
+
+ACTIVITY_FOLDER_CHECK_SQL = """
+WITH filings AS (
+    SELECT folder_year, folder_month, date_trunc('month', datum)::DATE AS month_start,
+        year(datum) <> folder_year OR month(datum) <> folder_month AS misfiled,
+        count(*) OVER (PARTITION BY folder_year, folder_month, month_start) AS peers
+    FROM activities
+)
+SELECT folder_year, folder_month, count(*) AS row_count,
+    count(*) - count(month_start) AS undated_rows, count(*) FILTER (misfiled) AS misfiled_rows,
+    100e0 * misfiled_rows / row_count AS misfiled_pct,
+    first(month_start ORDER BY peers DESC, month_start) FILTER (misfiled) AS main_foreign_month
+FROM filings GROUP BY folder_year, folder_month
+"""
+
+ORIGINATOR_MONTHLY_ACTIVITY_SQL = f"""
+WITH credits AS (
+    SELECT DISTINCT * FROM (
+        SELECT activity_id, person_id, make_date(year, month, 1) AS month_start,
+            unnest(urheber) AS urheber
+        FROM ({ACTIVITIES_CONSOLIDATE_SQL})
+    )
+    WHERE month_start IS NOT NULL AND urheber IS NOT NULL
+)
+SELECT month_start, urheber, count(*) AS activity_count,
+    count(*) FILTER (originators > 1) AS joint_count, count(DISTINCT person_id) AS person_count
+FROM (SELECT *, count(*) OVER (PARTITION BY activity_id) AS originators FROM credits)
+GROUP BY ALL
+"""

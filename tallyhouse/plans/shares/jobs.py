@@ -13,9 +13,9 @@ from tallyhouse.sources.serving import ServingStore
 from tallyhouse.sources.tables import DISTRICT_SHARES
 
 
-def load_share_export(spark: SparkSession, exports: str, store: ServingStore) -> DataFrame:
+def load_share_export(spark: SparkSession, export: str, store: ServingStore) -> DataFrame:
     """Load the CSV export of the shares into the serving store and return what it now holds."""
-    return _serve(store, read_export(spark, exports, DISTRICT_SHARES))
+    return _serve(store, read_export(spark, export, DISTRICT_SHARES))
 
 
 def serve_election_view(

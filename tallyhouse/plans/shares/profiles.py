@@ -1,10 +1,11 @@
-"""Districts as vectors of party shares: their types, and the voter flows between two elections."""
+"""Districts as vectors of party shares: their types, volatility and flows between elections."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.kmeans import fit_kmeans
@@ -16,6 +17,14 @@ from tallyhouse.workspace import materialize
 # parties they refuse to run; none is ever left out.
 MAX_PARTIES = 1000
 
+_TYPE_COLUMNS = {
+    "cluster_no": pa.int32(),
+    "district_count": pa.int64(),
+    "partei": pa.string(),
+    "mean_share": pa.float64(),
+}
+_FLOW_COLUMNS = {"from_partei": pa.string(), "to_partei": pa.string(), "flow": pa.float64()}
+
 
 @dataclass(frozen=True)
 class DistrictTypes:
@@ -28,8 +37,7 @@ class DistrictTypes:
 def known_shares(shares: DataFrame) -> DataFrame:
     """Give one share per year, district and party: the mean of those that are stated in full."""
     key = ["wahljahr", "wahlkreis_id", "partei"]
-    stated = F.isnotnull("wahlkreis_id") & F.isnotnull("partei") & F.isnotnull("vote_share")
-    return shares.where(stated).groupBy(*key).agg(F.avg("vote_share").alias("vote_share"))
+    return shares.where(_is_stated()).groupBy(*key).agg(F.avg("vote_share").alias("vote_share"))
 
 
 def district_types(shares: DataFrame, year: int = LATER_ELECTION, types: int = 5) -> DistrictTypes:
@@ -42,11 +50,40 @@ def district_types(shares: DataFrame, year: int = LATER_ELECTION, types: int = 5
         for number, (size, mean) in enumerate(zip(model.sizes, model.means, strict=True))
         for (_, party), share in zip(axes, mean, strict=True)
     ]
-    schema = "cluster_no int, district_count bigint, partei string, mean_share double"
     return DistrictTypes(
         placed.select("wahlkreis_id", "place.*"),
-        shares.sparkSession.createDataFrame(described, schema),
+        _model_table(shares.sparkSession, described, _TYPE_COLUMNS),
+    )
+
+
+def volatility(
+    shares: DataFrame, earlier: int = EARLIER_ELECTION, later: int = LATER_ELECTION
+) -> DataFrame:
+    """Measure per district how far the vote moved, and among how many parties it is split.
+
+    ``volatility_pp`` is half the sum of all gains and losses (Pedersen's index); an absent party
+    has a share of 0. The effective number of parties is that of Laakso and Taagepera.
+    """
+
+    def share_in(year: int) -> Column:
+        return F.avg(F.when(F.col("wahljahr") == year, F.col("vote_share")))
+
+    def effective_parties(share: str) -> Column:
+        return F.try_divide(F.pow(F.sum(share), 2), F.sum(F.pow(share, 2)))
+
+    parties = (
+        shares.where(F.col("wahljahr").isin(earlier, later) & _is_stated())
+        .groupBy("wahlkreis_id", "partei")
+        .agg(share_in(earlier).alias("before"), share_in(later).alias("after"))
+    )
+    moved = F.abs(F.coalesce("after", F.lit(0.0)) - F.coalesce("before", F.lit(0.0)))
+    districts = parties.groupBy("wahlkreis_id").agg(
+        (F.sum(moved) / 2).alias("volatility_pp"),
+        effective_parties("before").alias(f"effective_parties_{earlier}"),
+        effective_parties("after").alias(f"effective_parties_{later}"),
+        ((F.count("before") > 0) & (F.count("after") > 0)).alias("in_both"),
     )
+    return districts.where("in_both").drop("in_both")
 
 
 def voter_transitions(
@@ -57,9 +94,12 @@ def voter_transitions(
     The flows are those that best explain the later shares of all districts with rows in both
     elections by their earlier shares. Like any inference from areas, they describe no one person.
     """
+    if earlier >= later:
+        raise ValueError(f"{earlier} is not earlier than {later}")
     known = known_shares(shares.where(F.col("wahljahr").isin(earlier, later)))
-    in_both = known.groupBy("wahlkreis_id").agg((F.min("wahljahr") < F.max("wahljahr")).alias("both"))
-    profiles, axes = _profiles(known.join(in_both.where("both"), "wahlkreis_id", "left_semi"))
+    spans_both = (F.min("wahljahr") < F.max("wahljahr")).alias("spans_both")
+    in_both = known.groupBy("wahlkreis_id").agg(spans_both).where("spans_both")
+    profiles, axes = _profiles(known.join(in_both, "wahlkreis_id", "left_semi"))
     sources, targets = ([party for y, party in axes if y == year] for year in (earlier, later))
     flows = fit_transitions(profiles, "profile", len(sources), len(targets)) if axes else []
     rows = [
@@ -67,8 +107,17 @@ def voter_transitions(
         for source, outgoing in zip(sources, flows, strict=True)
         for target, flow in zip(targets, outgoing, strict=True)
     ]
-    schema = "from_partei string, to_partei string, flow double"
-    return shares.sparkSession.createDataFrame(rows, schema)
+    return _model_table(shares.sparkSession, rows, _FLOW_COLUMNS)
+
+
+def _is_stated() -> Column:
+    return F.isnotnull("wahlkreis_id") & F.isnotnull("partei") & F.isnotnull("vote_share")
+
+
+def _model_table(spark: SparkSession, rows: list[tuple], columns: dict) -> DataFrame:
+    """Hand a model's parameters to Spark through Arrow, which needs no Python worker."""
+    records = [dict(zip(columns, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(columns)))
 
 
 def _profiles(known: DataFrame) -> tuple[DataFrame, list[tuple[int, str]]]:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.quality import spelling_variants
 from tallyhouse.plans.shares import jobs, profiles, trends
+from tallyhouse.plans.shares.trends import EARLIER_ELECTION, LATER_ELECTION
 from tallyhouse.sources.lake import read_table
 from tallyhouse.sources.serving import default_store
 from tallyhouse.sources.tables import DISTRICT_SHARES
@@ -16,24 +18,40 @@ def party_mean_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.mean_shares(read_table(spark, data_dir, DISTRICT_SHARES))
 
 
-def party_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each party's mean share in 2022 against its previous election."""
-    return trends.share_change(read_table(spark, data_dir, DISTRICT_SHARES))
+def party_share_change(spark: SparkSession, data_dir: str, year: int = LATER_ELECTION) -> DataFrame:
+    """Each party's mean share in one election against its previous one."""
+    return trends.share_change(read_table(spark, data_dir, DISTRICT_SHARES), year)
 
 
-def party_rank_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places that parties climbed or fell between 2017 and 2022."""
-    return trends.rank_change(read_table(spark, data_dir, DISTRICT_SHARES))
+def party_rank_change(
+    spark: SparkSession, data_dir: str, earlier: int = EARLIER_ELECTION, later: int = LATER_ELECTION
+) -> DataFrame:
+    """The places that parties climbed or fell between two elections."""
+    return trends.rank_change(read_table(spark, data_dir, DISTRICT_SHARES), earlier, later)
 
 
-def party_top_districts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each party's three strongest districts per election."""
-    return trends.top_districts(read_table(spark, data_dir, DISTRICT_SHARES))
+def party_top_districts(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """Each party's strongest districts per election."""
+    return trends.top_districts(read_table(spark, data_dir, DISTRICT_SHARES), places)
 
 
-def district_swing_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each party's gain or loss per district from 2017 to 2022, in five classes."""
-    return trends.swing_classes(read_table(spark, data_dir, DISTRICT_SHARES))
+def district_swing_classes(
+    spark: SparkSession, data_dir: str, earlier: int = EARLIER_ELECTION, later: int = LATER_ELECTION
+) -> DataFrame:
+    """Each party's gain or loss per district between two elections, in five classes."""
+    return trends.swing_classes(read_table(spark, data_dir, DISTRICT_SHARES), earlier, later)
+
+
+def district_volatility(
+    spark: SparkSession, data_dir: str, earlier: int = EARLIER_ELECTION, later: int = LATER_ELECTION
+) -> DataFrame:
+    """How far each district's vote moved between two elections, and how fragmented it is."""
+    return profiles.volatility(read_table(spark, data_dir, DISTRICT_SHARES), earlier, later)
+
+
+def party_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings that split a party in the trends, since names are compared exactly."""
+    return spelling_variants(read_table(spark, data_dir, DISTRICT_SHARES), "partei")
 
 
 def turnout_share_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +59,11 @@ def turnout_share_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.turnout_correlation(read_table(spark, data_dir, DISTRICT_SHARES))
 
 
-def shares_serving_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares of 2022, read through a named view in the serving store."""
-    return jobs.serve_election_view(spark, data_dir, default_store(spark))
+def shares_serving_view(
+    spark: SparkSession, data_dir: str, year: int = LATER_ELECTION
+) -> DataFrame:
+    """The shares of one election, read through a named view in the serving store."""
+    return jobs.serve_election_view(spark, data_dir, default_store(spark), year)
 
 
 def serving_table_description(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +76,11 @@ def district_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_district_types(spark, data_dir, scratch_folder(spark, "shares"))
 
 
-def voter_transition_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated flows of voters between parties from 2017 to 2022."""
-    return profiles.voter_transitions(read_table(spark, data_dir, DISTRICT_SHARES))
+def voter_transition_estimate(
+    spark: SparkSession, data_dir: str, earlier: int = EARLIER_ELECTION, later: int = LATER_ELECTION
+) -> DataFrame:
+    """Estimated flows of voters between parties from one election to a later one."""
+    return profiles.voter_transitions(read_table(spark, data_dir, DISTRICT_SHARES), earlier, later)
 
 
 def district_share_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,3 +74,27 @@ GROUP BY wahljahr, partei
 SHARES_SERVING_VIEW_SQL = """
 SELECT partei, wahlkreis_id, vote_share FROM district_shares WHERE wahljahr = 2022
 """
+
+DISTRICT_VOLATILITY_SQL = """
+WITH known AS (
+    SELECT wahljahr, wahlkreis_id, partei, avg(vote_share) AS share
+    FROM district_shares
+    WHERE wahlkreis_id IS NOT NULL AND partei IS NOT NULL AND vote_share IS NOT NULL
+    GROUP BY ALL
+)
+SELECT wahlkreis_id,
+    sum(abs(coalesce(later.share, 0) - coalesce(earlier.share, 0))) / 2 AS volatility_pp,
+    sum(earlier.share) ** 2 / nullif(sum(earlier.share ** 2), 0) AS effective_parties_2017,
+    sum(later.share) ** 2 / nullif(sum(later.share ** 2), 0) AS effective_parties_2022
+FROM (FROM known WHERE wahljahr = 2017) earlier
+FULL JOIN (FROM known WHERE wahljahr = 2022) later USING (wahlkreis_id, partei)
+GROUP BY wahlkreis_id HAVING count(earlier.share) > 0 AND count(later.share) > 0
+"""
+
+PARTY_NAME_VARIANTS_SQL = """
+SELECT partei, row_count, first_value(partei) OVER alike AS usual_spelling,
+    first_value(row_count) OVER alike AS usual_rows
+FROM (SELECT partei, count(*) AS row_count FROM district_shares GROUP BY partei)
+WINDOW alike AS (PARTITION BY lower(replace(partei, ' ', '')) ORDER BY row_count DESC, partei)
+QUALIFY partei <> usual_spelling
+"""

@@ -42,7 +42,8 @@ def rank_change(
     """Give the places that each party of the later election climbed in the ranking of means."""
     year = F.col("wahljahr")
     means = _party_means(shares.where(year.isin(earlier, later)), _order_free_mean("vote_share"))
-    ranked = means.withColumn("rank", F.rank().over(Window.partitionBy(year).orderBy(F.desc("mean"))))
+    strongest_first = Window.partitionBy(year).orderBy(F.desc("mean"))
+    ranked = means.withColumn("rank", F.rank().over(strongest_first))
 
     def in_year(column: str, election: int) -> Column:
         # A party without a name cannot be recognised in the earlier election.
@@ -57,7 +58,7 @@ def rank_change(
     return parties.where(F.isnotnull(f"rank_{later}")).orderBy(f"rank_{later}")
 
 
-def top_districts(shares: DataFrame, places: int = 3) -> DataFrame:
+def top_districts(shares: DataFrame, places: int) -> DataFrame:
     """List each party's strongest districts per election."""
     party = ["wahljahr", "partei"]
     district = ["wahlkreis_id", "wahlkreis_name"]
@@ -93,7 +94,8 @@ def swing_classes(
         rounded(change).alias("change_pp"),
         first_match(classes, "Unverändert").alias("change_category"),
     )
-    return swings.orderBy(F.desc("change_pp"), *key)
+    # A sort sends rows with equal keys to one task; the last key keeps a heap of copies spread.
+    return swings.orderBy(F.desc("change_pp"), *key, F.spark_partition_id())
 
 
 def turnout_correlation(shares: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.quality import duplicate_counts, null_profile
 from tallyhouse.plans.sheets import results
 from tallyhouse.plans.sheets.layout import SHEET, locate_headers
-from tallyhouse.sources.exports import read_export, write_export
+from tallyhouse.sources.exports import write_export
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.raw import read_state_sheets
 from tallyhouse.workspace import cached
@@ -36,8 +36,6 @@ def publish_party_results(spark: SparkSession, raw: str, output: str) -> DataFra
     return Lake(spark, output).overwrite("party_results", totals, ["bundesland"])
 
 
-def export_vote_shares(spark: SparkSession, raw: str, exports: str) -> DataFrame:
+def export_vote_shares(spark: SparkSession, raw: str, export: str) -> DataFrame:
     """Export second-vote share and turnout per district and party as CSV."""
-    shares = results.vote_shares(locate_headers(read_state_sheets(spark, raw)))
-    write_export(shares, exports, results.VOTE_SHARES)
-    return read_export(spark, exports, results.VOTE_SHARES)
+    return write_export(results.vote_shares(locate_headers(read_state_sheets(spark, raw))), export)

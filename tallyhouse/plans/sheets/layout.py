@@ -70,22 +70,32 @@ def all_lines(located: DataFrame, **layout: Column) -> DataFrame:
     return _explode_lines(located, F.transform("data", split_quoted_cells), layout)
 
 
-def district_lines(located: DataFrame, **layout: Column) -> DataFrame:
-    """Like :func:`all_lines`, but only the last line of each district number and no total."""
-    numbered = F.transform(
+def numbered_lines(located: DataFrame, **layout: Column) -> DataFrame:
+    """Like :func:`all_lines`, but only the last line of each number, as later ones correct."""
+    placed = F.transform(
         F.transform("data", split_quoted_cells),
         lambda cells, place: F.struct(
             cell_at(cells, NUMBER_CELL).alias("number"), place.alias("place"), cells.alias("cells")
         ),
     )
-    districts = F.sort_array(F.filter(numbered, lambda line: line["number"] != TOTAL_NUMBER))
+    by_number = F.sort_array(F.filter(placed, lambda line: line["number"].isNotNull()))
     last_of_number = F.filter(
-        "districts", lambda line, i: ~line["number"].eqNullSafe(F.get("districts", i + 1)["number"])
+        "by_number", lambda line, i: ~line["number"].eqNullSafe(F.get("by_number", i + 1)["number"])
     )
-    ordered = located.withColumn("districts", once(districts))
+    ordered = located.withColumn("by_number", once(by_number))
     return _explode_lines(ordered, last_of_number["cells"], layout)
 
 
+def district_lines(located: DataFrame, **layout: Column) -> DataFrame:
+    """Like :func:`numbered_lines`, but without the total."""
+    return numbered_lines(located, **layout).where(~is_total_line())
+
+
+def is_total_line() -> Column:
+    """Tell whether a line holds the sheet's totals rather than a district."""
+    return cell_at("cells", NUMBER_CELL) == TOTAL_NUMBER
+
+
 def _explode_lines(sheets: DataFrame, lines: Column, layout: dict[str, Column]) -> DataFrame:
     described = sheets.withColumns(layout)
     return described.select(*SHEET, *layout, F.explode(lines).alias("cells"))

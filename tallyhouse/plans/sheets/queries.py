@@ -15,7 +15,7 @@ from tallyhouse.workspace import scratch_folder
 def district_vote_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Second-vote share and turnout per district and party, as exported."""
     raw = Lake(spark, data_dir).path(STATE_SHEETS.name)
-    return jobs.export_vote_shares(spark, raw, scratch_folder(spark, "sheets"))
+    return jobs.export_vote_shares(spark, raw, scratch_folder(spark, "vote-shares"))
 
 
 def party_results_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,5 +39,10 @@ def sheet_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.header_drift(_located(spark, data_dir))
 
 
+def sheet_total_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parties whose votes on a sheet's total line differ from the sum of its districts."""
+    return results.total_differences(_located(spark, data_dir))
+
+
 def _located(spark: SparkSession, data_dir: str) -> DataFrame:
     return locate_headers(read_state_sheets(spark, Lake(spark, data_dir).path(STATE_SHEETS.name)))

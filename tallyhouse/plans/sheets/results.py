@@ -6,29 +6,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import once
-from tallyhouse.functions.numbers import parse_integer, percent
+from tallyhouse.functions.numbers import parse_integer, percent, sum_or_zero
 from tallyhouse.functions.text import cell_at
 from tallyhouse.operators.reshape import melt_cells
 from tallyhouse.plans.sheets import layout
 from tallyhouse.plans.sheets.layout import FIRST_VOTE, SECOND_VOTE, SHEET, party_columns
-from tallyhouse.sources.tables import Table, typed
 
 STATE_ELECTION = "Landtagswahl"
 
-VOTE_SHARES = Table(
-    "district_vote_shares",
-    {
-        "sheet_id": "bigint",
-        "bundesland": "string",
-        "wahljahr": "int",
-        **typed("string", "wahlkreis_id", "wahlkreis_name"),
-        "list_no": "int",
-        "partei": "string",
-        "stimmen": "bigint",
-        **typed("double", "vote_share", "wahlbeteiligung_pct"),
-    },
-)
-
 
 def long_results(located: DataFrame) -> DataFrame:
     """Give one row per data line, vote kind and party; totals and repeated lines are kept."""
@@ -72,6 +57,26 @@ def state_totals(located: DataFrame) -> DataFrame:
     return totals.withColumn("stimmen_pct", percent("stimmen", all_votes))
 
 
+def total_differences(located: DataFrame) -> DataFrame:
+    """List the parties whose votes on a sheet's total line are not the sum of its districts.
+
+    ``missing_districts`` counts the cells without a number, which may account for a difference.
+    """
+    lines = layout.numbered_lines(located, groups=_both_votes())
+    is_total, votes = F.col("is_total"), F.col("stimmen")
+    parties = (
+        _melt_votes(lines.withColumn("is_total", layout.is_total_line()))
+        .groupBy(*SHEET, "stimmenart", "list_no", "wahlvorschlag")
+        .agg(
+            F.max(F.when(is_total, votes)).alias("published"),
+            sum_or_zero(F.when(~is_total, votes)).alias("district_sum"),
+            F.count_if(~is_total & votes.isNull()).alias("missing_districts"),
+        )
+    )
+    difference = F.col("published") - F.col("district_sum")
+    return parties.withColumn("difference", difference).where(difference != 0)
+
+
 def vote_shares(located: DataFrame) -> DataFrame:
     """Give each party's share of a district's readable second votes, beside the turnout there."""
     lines = layout.district_lines(
@@ -88,10 +93,16 @@ def vote_shares(located: DataFrame) -> DataFrame:
         F.aggregate("counted.stimmen", F.lit(0).cast("bigint"), lambda a, b: a + b).alias("total"),
         "counted",
     )
-    shares = districts.select("*", F.inline("counted")).withColumns(
-        {"vote_share": percent("stimmen", "total"), "wahlbeteiligung_pct": F.col("turnout")}
+    return districts.select("*", F.inline("counted")).select(
+        *SHEET,
+        "wahlkreis_id",
+        "wahlkreis_name",
+        "list_no",
+        "partei",
+        "stimmen",
+        percent("stimmen", "total").alias("vote_share"),
+        F.col("turnout").alias("wahlbeteiligung_pct"),
     )
-    return shares.select(*VOTE_SHARES.columns)
 
 
 def winners(located: DataFrame) -> DataFrame:

@@ -98,7 +98,8 @@ GROUP BY ALL
 
 SHEET_HEADER_DRIFT_SQL = f"""
 WITH headers AS (SELECT wahljahr, header FROM ({SHEET_HEADERS_SQL}) WHERE header IS NOT NULL)
-SELECT wahljahr, column_name, count(place) AS sheets_with, count(*) - count(place) AS sheets_without,
+SELECT wahljahr, column_name, count(place) AS sheets_with,
+    count(*) - count(place) AS sheets_without,
     min(place) AS min_position, max(place) AS max_position
 FROM (
     SELECT *, list_position(header, column_name) AS place
@@ -110,3 +111,18 @@ FROM (
 WHERE column_name <> ''
 GROUP BY ALL
 """
+
+SHEET_TOTAL_RECONCILE_SQL = f"""
+WITH totals AS (
+    SELECT * FROM ({SHEET_VOTES_SQL}) WHERE wahlkreis_id = '0'
+    QUALIFY line_no = max(line_no) OVER (PARTITION BY sheet_id)
+), districts AS (
+    SELECT sheet_id, stimmenart, list_no, sum(stimmen) AS votes, count(*) - count(stimmen) AS gaps
+    FROM ({DISTRICT_VOTES_SQL}) GROUP BY ALL
+)
+SELECT sheet_id, bundesland, wahljahr, stimmenart, list_no, partei AS wahlvorschlag,
+    stimmen AS published, coalesce(votes, 0)::BIGINT AS district_sum,
+    coalesce(gaps, 0) AS missing_districts, published - district_sum AS difference
+FROM totals LEFT JOIN districts USING (sheet_id, stimmenart, list_no)
+WHERE difference <> 0
+"""

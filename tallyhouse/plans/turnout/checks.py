@@ -1,4 +1,4 @@
-"""Plausibility of the standard turnout table: coverage, vote balances and outliers."""
+"""Plausibility of the standard turnout table: coverage, vote balances, repeats and outliers."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.evaluation import first_match
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.medians import exact_medians
-from tallyhouse.operators.quality import residual_frequencies
+from tallyhouse.operators.quality import key_versions, residual_frequencies
 from tallyhouse.plans.turnout.summary import ELECTION, turnout_percent
 from tallyhouse.plans.turnout.unify import PRECINCT
+from tallyhouse.sources.tables import TURNOUT_MEASURES
 from tallyhouse.workspace import materialize
 
 _AREA = ("wahlkreis_id", "gemeinde_id", "wahlbezirk_id")
@@ -30,6 +31,11 @@ def balance_residuals(turnout: DataFrame) -> DataFrame:
     return residual_frequencies(turnout.distinct(), vote_residuals())
 
 
+def repeated_areas(turnout: DataFrame) -> DataFrame:
+    """List the areas with several rows, each of which a sum over the table would count."""
+    return key_versions(turnout, turnout.drop(*TURNOUT_MEASURES).columns, "waehler")
+
+
 def coverage(turnout: DataFrame) -> DataFrame:
     """Count rows, districts, municipalities, areas and voters per election and area type."""
     group = [*ELECTION, "gebietstyp"]

@@ -14,12 +14,17 @@ from tallyhouse.sources.tables import AREA_TURNOUT, TURNOUT_SOURCES, Table
 TURNOUT = Table("turnout", AREA_TURNOUT.columns, ELECTION)
 
 
+def store_turnout(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
+    """Store all sources as one standard table by state and year."""
+    inputs = Lake(spark, cleaned)
+    rows = unify.unified(inputs.read(AREA_TURNOUT), inputs.read(TURNOUT_SOURCES))
+    return Lake(spark, output).overwrite(TURNOUT.name, rows, TURNOUT.split_by)
+
+
 def publish_turnout(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
     """Publish all sources as one standard table by state and year, with reports on its quality."""
-    inputs, lake = Lake(spark, cleaned), Lake(spark, output)
-    rows = unify.unified(inputs.read(AREA_TURNOUT), inputs.read(TURNOUT_SOURCES))
-    stored = lake.overwrite(TURNOUT.name, rows, TURNOUT.split_by)
-    lake.report(
+    stored = store_turnout(spark, cleaned, output)
+    Lake(spark, output).report(
         TURNOUT.name,
         elections=row_counts(stored, ELECTION),
         duplicates=duplicate_counts(stored),

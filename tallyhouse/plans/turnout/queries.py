@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.concurrency import run_together
 from tallyhouse.operators.quality import null_profile
 from tallyhouse.plans.cities.jobs import publish_city_turnout
-from tallyhouse.plans.turnout import checks, jobs, shifts, summary
+from tallyhouse.plans.turnout import checks, jobs, shifts, summary, unify
 from tallyhouse.sources.lake import Lake, read_table
-from tallyhouse.sources.tables import AREA_TURNOUT
+from tallyhouse.sources.tables import AREA_TURNOUT, TURNOUT_SOURCES
 from tallyhouse.workspace import scratch_folder
 
 
@@ -23,7 +23,7 @@ def state_turnout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     published = scratch_folder(spark, "turnout")
     run_together(
         spark,
-        lambda: jobs.publish_turnout(spark, data_dir, published),
+        lambda: jobs.store_turnout(spark, data_dir, published),
         lambda: publish_city_turnout(spark, data_dir, published),
     )
     return jobs.publish_state_summary(spark, published)
@@ -69,6 +69,12 @@ def turnout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.coverage(read_table(spark, data_dir, AREA_TURNOUT))
 
 
+def turnout_area_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Areas that the unified table holds more than once, as copies or with conflicting figures."""
+    lake = Lake(spark, data_dir)
+    return checks.repeated_areas(unify.unified(lake.read(AREA_TURNOUT), lake.read(TURNOUT_SOURCES)))
+
+
 def turnout_balance_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often valid and invalid votes miss the number of voters, and by how much."""
     return checks.balance_residuals(read_table(spark, data_dir, AREA_TURNOUT))

@@ -6,7 +6,6 @@ A value that slid off the sheet is lost and stays null; nothing is ever made up.
 from __future__ import annotations
 
 import json
-import math
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -24,12 +23,19 @@ _ELIGIBLE, _VOTERS, _VALID_FIRST, _INVALID_FIRST, _VALID_SECOND, _INVALID_SECOND
 _FEWEST_VALUES = 3
 
 # Mean and deviation of ln(measure / voters), for tables with too few balanced rows to learn from.
-_USUAL_PROPORTIONS = ((0.6, 0.4), (0.0, 0.0), (-0.015, 0.01), (-4.2, 0.7), (-0.015, 0.01), (-4.2, 0.7))
+_USUAL_PROPORTIONS = (
+    (0.6, 0.4),
+    (0.0, 0.0),
+    (-0.015, 0.01),
+    (-4.2, 0.7),
+    (-0.015, 0.01),
+    (-4.2, 0.7),
+)
 _FEWEST_BALANCED_ROWS = 30
 _LEAST_DEVIATION = 0.01
 
-# Costs in units of log-likelihood: of each block that must have slid, of each value that must
-# have come from outside, and of vote sums that disagree by more than a few miscounted ballots.
+# Costs in units of log-likelihood: of each place where cells must have been added or lost, of each
+# value that must have come from outside, and of vote sums that differ by more than a few ballots.
 _SLIDE_COST = 4.0
 _INTRUDER_COST = 4.0
 _IMBALANCE_COST = 4.0
@@ -119,13 +125,16 @@ def _learn_proportions(balanced: DataFrame) -> tuple[tuple[float, float], ...]:
 def _judge(reading: Column, proportions: tuple[tuple[float, float], ...]) -> Column:
     """Return the ``cost`` of a reading, the ``slides`` it assumes and the ``values`` it gives."""
     values = [F.get("seen", F.get(reading, column)) for column in range(_WIDTH)]
-    distances = F.transform(reading, lambda source, column: source - column)
-    slides = F.filter(distances, lambda distance: distance != 0)
-    intruders = F.size("filled") - F.size(F.array_compact(reading))
+    distances = F.array_compact(F.transform(reading, lambda source, column: source - column))
+    slides = F.array_remove(distances, 0)
+    # An added or lost cell moves all that follow, so every change of distance is one mishap.
+    changes = F.zip_with(distances, F.array_prepend(distances, 0), lambda own, last: own != last)
+    mishaps = F.size(F.filter(changes, lambda changed: changed))
+    intruders = F.size("filled") - F.size(distances)
     cost = (
         _disproportion(values, proportions)
         + _imbalance(values)
-        + _SLIDE_COST * F.size(F.array_distinct(slides))
+        + _SLIDE_COST * mishaps
         + _INTRUDER_COST * intruders
     )
     return F.struct(cost.alias("cost"), slides.alias("slides"), F.array(*values).alias("values"))

@@ -4,7 +4,8 @@ from tallyhouse.plans.cities.sql import CITY_TURNOUT_TOTAL_SQL
 
 
 def _source(name: str) -> str:
-    return f"(SELECT wahljahr, wahltyp, bundesland, {name}.* FROM turnout_sources WHERE {name} NOTNULL)"
+    columns = f"wahljahr, wahltyp, bundesland, {name}.*"
+    return f"(SELECT {columns} FROM turnout_sources WHERE {name} IS NOT NULL)"
 
 
 TURNOUT_UNIFY_SQL = f"""
@@ -100,7 +101,8 @@ FROM (
 """
 
 MUNICIPALITY_TURNOUT_CHANGE_SQL = f"""
-SELECT *, lag(wahljahr) OVER history AS previous_year, lag(turnout_pct) OVER history AS previous_pct,
+SELECT *, lag(wahljahr) OVER history AS previous_year,
+    lag(turnout_pct) OVER history AS previous_pct,
     turnout_pct - lag(turnout_pct) OVER history AS change_pp
 FROM (
     SELECT bundesland, gemeinde_id, wahljahr,
@@ -153,3 +155,11 @@ SELECT bundesland, wahljahr, wahlkreis_id, gemeinde_id, wahlbezirk_id,
         WHEN median_pct - turnout_pct > 5 * spread_pct THEN 'low' END AS reason
 FROM spread WHERE reason IS NOT NULL
 """
+
+TURNOUT_AREA_DUPLICATES_SQL = f"""
+SELECT wahljahr, wahltyp, bundesland, wahlkreis_id, wahlkreis_name, gemeinde_id, gemeinde_name,
+    wahlbezirk_id, wahlbezirk_name, gebietstyp, count(*) AS row_count,
+    count(DISTINCT area) AS version_count, min(waehler) AS min_waehler, max(waehler) AS max_waehler
+FROM ({TURNOUT_UNIFY_SQL}) area
+GROUP BY ALL HAVING count(*) > 1
+"""

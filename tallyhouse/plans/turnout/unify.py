@@ -8,15 +8,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.conform import conform, union_conformed
+from tallyhouse.operators.conform import conformed, require_one_schema
 from tallyhouse.sources.tables import AREA_TURNOUT
 
-# The values of gebietstyp.
+# The values of gebietstyp for a ballot-box precinct and for a state's subtotal.
 PRECINCT = "Wahlbezirk"
-POSTAL_PRECINCT = "Briefwahlbezirk"
 SUBTOTAL = "Land"
 
 
@@ -123,16 +122,25 @@ LAYOUTS = {
 
 
 def unified(standard: DataFrame, sources: DataFrame) -> DataFrame:
-    """Stack the rows that arrive in the standard layout and the areas of all other sources."""
-    conformed = {name: conform_source(sources, name, layout) for name, layout in LAYOUTS.items()}
-    return union_conformed({"standard": standard, **conformed})
+    """Stack the rows that arrive in the standard layout and the areas of all other sources.
 
+    A source has one row per area and party. All of them are reduced to their distinct standard
+    rows in one scan and one shuffle; equal rows of different sources stay apart.
+    """
+    projections = {name: _projection(name, layout) for name, layout in LAYOUTS.items()}
+    shapes = {name: sources.select(columns) for name, columns in projections.items()}
+    require_one_schema({"standard": standard, **shapes})
 
-def conform_source(sources: DataFrame, name: str, layout: Layout) -> DataFrame:
-    """Reduce the struct ``name``, one row per area and party, to its distinct standard rows.
+    candidates = [
+        F.when(F.isnotnull(name), F.struct(F.lit(name).alias("source"), *columns))
+        for name, columns in projections.items()
+    ]
+    rows = sources.select(F.inline(F.array(*candidates))).where(F.isnotnull("source"))
+    return standard.unionByName(_distinct_areas(rows))
 
-    The scan reads only the mapped fields of this one struct.
-    """
+
+def _projection(name: str, layout: Layout) -> list[Column]:
+    """Map the struct ``name`` to the standard columns; the scan reads no other field of it."""
     source = F.col(name)
     values = {
         **{column: column for column in ("wahljahr", "wahltyp", "bundesland")},
@@ -143,8 +151,17 @@ def conform_source(sources: DataFrame, name: str, layout: Layout) -> DataFrame:
             for column, (origin, code) in layout.coded.items()
         },
     }
-    rows = conform(sources.where(source.isNotNull()), AREA_TURNOUT.columns, values)
-    if not layout.coded:
-        return rows.distinct()
-    areas = rows.groupBy(*rows.drop(*layout.coded).columns)
-    return areas.agg(*[F.max(column).alias(column) for column in layout.coded]).select(rows.columns)
+    return conformed(AREA_TURNOUT.columns, values)
+
+
+def _distinct_areas(rows: DataFrame) -> DataFrame:
+    """Merge a source's rows that are equal in all but the columns which it delivers coded."""
+    key, merged = ["source"], []
+    for column in AREA_TURNOUT.columns:
+        coded_in = [name for name, layout in LAYOUTS.items() if column in layout.coded]
+        if coded_in:
+            key.append(F.when(~F.col("source").isin(coded_in), F.col(column)))
+            merged.append(F.max(column).alias(column))
+        else:
+            key.append(column)
+    return rows.groupBy(*key).agg(*merged).select(*AREA_TURNOUT.columns)

@@ -1,7 +1,9 @@
-"""Raw polls of the video search: the quality gate, typed rows, and the times no poll covered."""
+"""Raw polls of the video search: the quality gate, typed rows, and how well feeds are polled."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tallyhouse.functions.times import (
     MICROS_PER_SECOND,
     micros_between,
     parse_instant,
+    utc_date,
 )
 from tallyhouse.operators.documents import list_length, parse_documents
 from tallyhouse.operators.sequences import with_previous
@@ -28,6 +31,7 @@ ACCEPTED = "accepted"
 CLEANED_VIDEOS = Table(
     VIDEO_SNAPSHOTS.name, {**VIDEO_SNAPSHOTS.columns, "batch_id": "bigint", "item_no": "int"}
 )
+ITEM_KEY = ("batch_id", "item_no")
 
 BATCH_SCHEMA = """struct<items: array<struct<
     id: string,
@@ -103,9 +107,31 @@ def feed_gaps(batches: DataFrame) -> DataFrame:
     return spans.where(length > 0).withColumn("gap_seconds", F.floor(length / MICROS_PER_SECOND))
 
 
+def feed_health(judged: DataFrame) -> DataFrame:
+    """Count per feed and UTC day the polls, those rejected or full, and what the others brought.
+
+    A full page may have cut videos off. Items beyond the distinct videos were fetched in vain.
+    """
+    accepted = F.col("verdict") == ACCEPTED
+    ids = F.posexplode_outer(F.when(accepted, F.col("document.items.id")))
+    # A poll's first item, or the single row of a rejected poll, stands for the poll.
+    is_poll = F.coalesce("item_no", F.lit(0)) == 0
+    return (
+        judged.select("*", ids.alias("item_no", "video_id"))
+        .groupBy("feed_id", utc_date("fetched_at").alias("poll_date"))
+        .agg(
+            F.count_if(is_poll).alias("poll_count"),
+            F.count_if(~accepted).alias("rejected_polls"),
+            F.count_if(is_poll & (F.col("item_count") >= PAGE_SIZE)).alias("full_pages"),
+            F.count("video_id").alias("accepted_items"),
+            F.count_distinct("video_id").alias("video_count"),
+        )
+    )
+
+
 def _statistic(item: Column, name: str) -> Column:
     return parse_integer(item["statistics"][name])
 
 
-def _count(items: Column, condition) -> Column:
+def _count(items: Column, condition: Callable[[Column], Column]) -> Column:
     return list_length(F.filter(items, condition)).cast("bigint")

@@ -18,7 +18,7 @@ STALE = "stale"
 
 def current_video_table(spark: SparkSession, root: str) -> MergeTable:
     """Open the table that holds each video's latest fetch."""
-    return MergeTable(spark, root, CURRENT_VIDEOS, current_videos)
+    return MergeTable(spark, root, CURRENT_VIDEOS, ["video_id"], current_videos)
 
 
 def decide_actions(candidates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -28,8 +28,7 @@ def ingest_video_batches(spark: SparkSession, raw: str, cleaned: str) -> DataFra
     lake = Lake(spark, cleaned)
     with cached(batches.judge_batches(read_video_batches(spark, raw))) as judged:
         lake.report(CLEANED_VIDEOS.name, rejected_batches=batches.rejected_batches(judged))
-        videos = batches.accepted_videos(judged)
-        lake.append_missing(CLEANED_VIDEOS, videos, key=["batch_id", "item_no"])
+        lake.append_missing(CLEANED_VIDEOS, batches.accepted_videos(judged), batches.ITEM_KEY)
     return lake.read(CLEANED_VIDEOS)
 
 

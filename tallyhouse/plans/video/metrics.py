@@ -83,7 +83,7 @@ def per_day(videos: DataFrame) -> DataFrame:
     return per_period(videos, utc_date("published_at").alias("published_date"))
 
 
-def monthly_top_channels(fetches: DataFrame, places: int = 10) -> DataFrame:
+def monthly_top_channels(fetches: DataFrame, places: int) -> DataFrame:
     """Rank each month's most viewed channels and give their share of the month's views."""
     videos = current_videos(fetches, "channel_id", "published_at", "view_count")
     channels = (

@@ -24,6 +24,12 @@ def video_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.feed_gaps(read_video_batches(spark, raw))
 
 
+def video_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's polls per day: how many were rejected or full, and the videos they brought."""
+    raw = Lake(spark, data_dir).path(VIDEO_BATCHES.name)
+    return batches.feed_health(batches.judge_batches(read_video_batches(spark, raw)))
+
+
 def video_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current videos after merging the raw batches, with what happened to each."""
     raw = Lake(spark, data_dir).path(VIDEO_BATCHES.name)
@@ -58,9 +64,9 @@ def video_metrics_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_video_tables(spark, data_dir, scratch_folder(spark, "video"))
 
 
-def top_channels_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each month's ten most viewed channels and their share of its views."""
-    return metrics.monthly_top_channels(read_table(spark, data_dir, VIDEO_SNAPSHOTS))
+def top_channels_per_month(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """Each month's most viewed channels and their share of its views."""
+    return metrics.monthly_top_channels(read_table(spark, data_dir, VIDEO_SNAPSHOTS), places)
 
 
 def video_view_growth(spark: SparkSession, data_dir: str) -> DataFrame:

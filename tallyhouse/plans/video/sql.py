@@ -164,3 +164,15 @@ SELECT channel_id, (row_number() OVER history)::INT AS version_no, channel_title
     lead(valid_from) OVER history AS valid_to, fetch_count
 FROM runs WINDOW history AS (PARTITION BY channel_id ORDER BY valid_from)
 """
+
+VIDEO_FEED_HEALTH_SQL = f"""
+SELECT feed_id, make_timestamp(epoch_us(poll.fetched_at))::DATE AS poll_date,
+    count(DISTINCT batch_id) AS poll_count,
+    count(DISTINCT batch_id) FILTER (verdict <> 'accepted') AS rejected_polls,
+    count(DISTINCT batch_id) FILTER (item_count >= 50) AS full_pages,
+    count(video_id) AS accepted_items, count(DISTINCT video_id) AS video_count
+FROM video_batches poll
+JOIN ({VIDEO_BATCH_GATE_REPORT_SQL}) USING (batch_id)
+LEFT JOIN ({ACCEPTED_VIDEOS_SQL}) USING (batch_id)
+GROUP BY ALL
+"""

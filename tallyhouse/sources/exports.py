@@ -7,41 +7,30 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.conform import parse_text_columns
+from tallyhouse.operators.conform import SchemaMismatchError, parse_text_columns
 from tallyhouse.sources.tables import Table
 
 _DIALECT = {"header": True, "escape": '"'}
+_WRITING = {"lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# The null marker is one that no text equals; with the default, "" would be read as null as well.
+_READING = {"multiLine": True, "enforceSchema": False, "nullValue": "\x00"}
 
-# A null marker that no text equals; with the default one, "" would be read as null as well.
-_NO_TEXT = "\x00"
 
+def write_export(rows: DataFrame, path: str) -> DataFrame:
+    """Overwrite the folder ``path`` with one CSV file per task and return a typed scan of it."""
+    rows.write.options(**_DIALECT, **_WRITING).csv(path, mode="overwrite")
+    reader = rows.sparkSession.read.options(**_DIALECT, **_READING)
+    text = reader.csv(path, schema=", ".join(f"`{name}` string" for name in rows.columns))
+    return parse_text_columns(text, dict(rows.dtypes))
 
-def export_path(folder: str, table: Table) -> str:
-    return f"{folder}/{table.name}.csv"
 
+def read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Read a CSV file or folder as text and type it; an unparsable cell becomes null.
 
-def write_export(rows: DataFrame, folder: str, table: Table) -> None:
-    """Overwrite ``<folder>/<table>.csv`` with one CSV file per task."""
-    writer = rows.select(*table.columns).write.options(**_DIALECT)
-    writer.csv(
-        export_path(folder, table),
-        mode="overwrite",
-        lineSep="\n",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
-
-
-def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read ``<folder>/<table>.csv`` as text and type it; an unparsable cell becomes null.
-
-    Lines may end in LF or CRLF. A header that differs from the table's columns fails the read.
+    The table's columns are found by name and others are ignored. Lines may end in LF or CRLF. A
+    missing column fails the read, and so does a file whose header differs from that of the others.
     """
-    text = spark.read.options(**_DIALECT).csv(
-        export_path(folder, table),
-        schema=", ".join(f"`{name}` string" for name in table.columns),
-        enforceSchema=False,
-        multiLine=True,
-        nullValue=_NO_TEXT,
-    )
+    text = spark.read.options(**_DIALECT, **_READING).csv(path)
+    if missing := [name for name in table.columns if name not in text.columns]:
+        raise SchemaMismatchError(f"the header of {path} lacks {', '.join(missing)}")
     return parse_text_columns(text, table.columns)

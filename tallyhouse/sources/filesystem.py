@@ -15,6 +15,10 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def same_as(self, other: Location) -> bool:
+        """Tell whether two paths are equal once scheme and working folder are filled in."""
+        return self._files.makeQualified(self._path).equals(other._files.makeQualified(other._path))
+
     def child_names(self) -> list[str]:
         """List the names directly inside this folder; an absent folder has none."""
         if not self.exists():

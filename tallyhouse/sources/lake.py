@@ -9,8 +9,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.concurrency import run_together
+from tallyhouse.session import default_settings
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.tables import Table
 
@@ -20,6 +22,10 @@ logger = logging.getLogger(__name__)
 _RESERVED_IN_FOLDER_NAMES = "\"#%'*/:=?[\\]^{\x7f"
 _NULL_IN_FOLDER_NAMES = "__HIVE_DEFAULT_PARTITION__"
 
+# Opening files costs more than filling them in a small table of many folders, so even a few
+# kilobytes are worth a task while cores are idle.
+_EVERY_CORE_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one table of the lake in ``folder``."""
@@ -48,6 +54,11 @@ class Lake:
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table.name))
         return rows.select(*table.columns)
 
+    def stream(self, table: Table, files_per_batch: int) -> DataFrame:
+        """Follow the files that are appended to a table."""
+        reader = file_stream(self.spark, files_per_batch).schema(table.ddl)
+        return reader.parquet(self.path(table.name))
+
     def read_partition(self, table: Table, values: Sequence[object]) -> DataFrame:
         """Read one folder of a split table without listing the others; absent means empty."""
         folder = self._partition_path(table, values)
@@ -59,14 +70,18 @@ class Lake:
     def overwrite(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table and return a scan of what is now stored.
 
-        Nothing is shuffled, so every task writes a file to each folder that it has rows for. Pass
-        the rows through :func:`gathered` if the folders are many.
+        Nothing is shuffled, so every task writes a file to each folder that it has rows for.
         """
         writer = rows.write.partitionBy(*split_by)
         writer.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite")
         logger.info("wrote table %s", self.path(name))
         return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
 
+    def overwrite_gathered(self, name: str, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+        """Like :meth:`overwrite` for a table of many folders, at the price of one shuffle."""
+        with default_settings(self.spark, _EVERY_CORE_WRITES):
+            return self.overwrite(name, _gathered(rows, split_by), split_by)
+
     def append_missing(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Append the rows whose ``key`` is not stored yet.
 
@@ -78,7 +93,7 @@ class Lake:
             oldest = rows.select(F.min(key[0])).first()[0]
             stored = self.read(table).where(F.col(key[0]) >= F.lit(oldest)).select(*key)
             rows = rows.join(stored, list(key), "left_anti").select(*table.columns)
-        writer = gathered(rows, table.split_by).write.partitionBy(*table.split_by)
+        writer = _gathered(rows, table.split_by).write.partitionBy(*table.split_by)
         writer.parquet(self.path(table.name), "append")
         logger.info("appended to table %s", self.path(table.name))
 
@@ -100,9 +115,10 @@ class Lake:
         if self.has(table):
             filled = rows.select(*folder_key).distinct().collect()
             emptied = set(partitions) - {tuple(values) for values in filled}
-        by_folder = rows.repartition(*folder_key) if single_file else gathered(rows, folder_key)
+        by_folder = rows.repartition(*folder_key) if single_file else _gathered(rows, folder_key)
         writer = by_folder.write.partitionBy(*folder_key).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table.name))
+        with default_settings(self.spark, _EVERY_CORE_WRITES):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table.name))
         for values in emptied:
             folder = self._partition_path(table, values)
             if Location(self.spark, folder).exists():
@@ -131,13 +147,21 @@ class Lake:
         return "/".join([self.path(table.name), *folders])
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """Return a reader that takes every new file, however old it is.
+
+    By default Spark passes over files dated a week before the newest, such as those of a backfill.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 def empty_rows(spark: SparkSession, table: Table) -> DataFrame:
     """Return no rows in the schema of ``table``, in a form that the optimizer knows is empty."""
     columns = [F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items()]
     return spark.range(0).select(*columns).limit(0)
 
 
-def gathered(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
+def _gathered(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so that files are few; an oversized folder is split."""
     return rows.hint("rebalance", *split_by)
 

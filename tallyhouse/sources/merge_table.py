@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.lake import empty_rows
 from tallyhouse.sources.tables import Table
@@ -27,6 +28,7 @@ class MergeTable:
     spark: SparkSession
     root: str
     table: Table
+    key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
     compact_after: int = 16
 
@@ -35,11 +37,14 @@ class MergeTable:
         return max(map(_version_of, self._committed()), default=None)
 
     def read(self) -> DataFrame:
-        """Return the current rows, one per key."""
+        """Return the current rows, one per key; only the keys that changed are merged."""
         live = self._live(before=None)
-        if live and live[-1].endswith(_SNAPSHOT):
-            return self._scan(live)
-        return self.merge(self._scan(live)).select(*self.table.columns)
+        if not live or not live[0].endswith(_SNAPSHOT):
+            return self.merge(self._scan(live)).select(*self.table.columns)
+        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
+        changed = changes.select(*self.key)
+        revised = self.merge(look_up(snapshot, changed, self.key, "left_semi").unionByName(changes))
+        return look_up(snapshot, changed, self.key, "left_anti").unionByName(revised)
 
     def unmerged(self, before: int) -> DataFrame:
         """Return the stored rows of earlier versions, for callers who filter before merging."""

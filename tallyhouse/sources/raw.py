@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.partitioning import bundle, spread
 from tallyhouse.sources.filesystem import Location
+from tallyhouse.sources.lake import file_stream
 from tallyhouse.sources.tables import (
     ACTIVITY_PAGES,
     CITY_ARCHIVES,
@@ -91,7 +92,7 @@ def _read_files(spark: SparkSession, folders: str | list[str], **options: object
 
 
 def _stream_json_files(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch)
     return reader.load(landing, "binaryFile", _FILE_SCHEMA, **_JSON_FILES)
 
 
@@ -131,7 +132,7 @@ def _read_delivery(spark: SparkSession, raw: str, table: Table, content: str) ->
     manifest = spark.read.json(f"{raw}/manifest", f"file string, {table.ddl}", mode="FAILFAST")
     files = _read_files(spark, f"{raw}/files")
     named = files.select(F.substring_index("path", "/", -1).alias("file"), "content")
-    # Unlike an outer join, these two let the content stay where it is read if the manifest is small.
+    # Unlike an outer join, these two leave the content where it is read if the manifest is small.
     absent = manifest.join(named, "file", "left_anti").withColumn("content", F.lit(b""))
     delivered = manifest.join(named, "file").unionByName(absent)
     typed_content = F.col("content").cast(table.columns[content])

@@ -30,12 +30,13 @@ class ResumableRun:
         self._spark = spark
         self._fingerprint = f"version={__version__} files={file_count} checksum={checksum}"
 
-    def step(self, folders: Sequence[str], build: Callable[[], object]) -> None:
-        """Call ``build`` unless all ``folders`` were already built from this input."""
+    def step(self, folders: Sequence[str], build: Callable[[], object], **options: object) -> None:
+        """Call ``build`` unless all ``folders`` were built from this input with these options."""
+        fingerprint = f"{self._fingerprint} options={options}"
         stamps = [Location(self._spark, f"{folder}/{_STAMP}") for folder in folders]
-        if all(stamp.read_text() == self._fingerprint for stamp in stamps):
+        if all(stamp.read_text() == fingerprint for stamp in stamps):
             logger.info("up to date: %s", ", ".join(folders))
             return
         build()
         for stamp in stamps:
-            stamp.write_text(self._fingerprint)
+            stamp.write_text(fingerprint)

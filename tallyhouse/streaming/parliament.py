@@ -27,7 +27,7 @@ CURRENT_DOCUMENTS = Table(
     "current_activities",
     {
         **pages.FILED_ACTIVITIES.columns,
-        **{name: pages.DOCUMENT_FIELDS[name] for name in pages.CHILD_LISTS},
+        **{name: pages.DOCUMENT_FIELDS[name] for name in pages.CHILD_LISTS.values()},
     },
 )
 
@@ -47,7 +47,8 @@ def follow_activity_pages(
         with cached(pages.parse_pages(bundle(landed))) as parsed:
             unreadable = {f"unreadable_pages/micro_batch={number}": pages.unreadable_pages(parsed)}
             lake.report("activity_stream", **unreadable)
-            documents = pages.typed_documents(parsed).where(F.isnotnull("id"))
+            identified = pages.documents(parsed).where(F.isnotnull("id"))
+            documents = pages.activity_rows(identified, *pages.CHILD_LISTS.values())
             table.upsert(table.merge(documents), number)
 
     drain(stream_activity_pages(spark, landing, files_per_batch), checkpoint_of(table), upsert)
@@ -67,12 +68,12 @@ def read_current_tables(spark: SparkSession, output: str) -> tuple[DataFrame, Da
     """Return the current activities, descriptors and procedure links that the stream has stored."""
     documents = _document_table(spark, output).read()
     return (
-        pages.activity_rows(documents),
-        pages.descriptor_rows(documents),
-        pages.procedure_rows(documents),
+        documents.select(*pages.FILED_ACTIVITIES.columns),
+        pages.child_rows(documents, pages.FILED_DESCRIPTORS),
+        pages.child_rows(documents, pages.FILED_PROCEDURES),
     )
 
 
 def _document_table(spark: SparkSession, root: str) -> MergeTable:
     latest = partial(latest_per_key, key=["id"], version=VERSION_ORDER)
-    return MergeTable(spark, root, CURRENT_DOCUMENTS, latest)
+    return MergeTable(spark, root, CURRENT_DOCUMENTS, ["id"], latest)

@@ -24,7 +24,8 @@ def totals_table(spark: SparkSession, root: str, name: str, key: Mapping[str, st
         summed = rows.groupBy(*key).agg(*[F.sum(name).alias(name) for name in _MEASURES])
         return summed.where(F.col("video_count") > 0)
 
-    return MergeTable(spark, root, Table(name, {**key, **typed("bigint", *_MEASURES)}), add_up)
+    table = Table(name, {**key, **typed("bigint", *_MEASURES)})
+    return MergeTable(spark, root, table, list(key), add_up)
 
 
 def read_totals(totals: MergeTable, hidden_as_zero: bool = False) -> DataFrame:

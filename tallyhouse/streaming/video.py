@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.concurrency import run_together
 from tallyhouse.functions.times import MICROS_PER_MINUTE, micros_between, utc_date
 from tallyhouse.operators.partitioning import bundle
 from tallyhouse.plans.video import batches
 from tallyhouse.plans.video.batches import (
     CLEANED_VIDEOS,
+    ITEM_KEY,
     LOOK_BACK_MINUTES,
     PAGE_SIZE,
     POLL_MINUTES,
@@ -70,8 +72,11 @@ def follow_video_batches(
             accepted = batches.accepted_videos(judged)
             if accepted.isEmpty():
                 return
-            lake.append_missing(CLEANED_VIDEOS, accepted, key=["batch_id", "item_no"])
-            revise_totals(videos, totals, CHANNEL, accepted, number)
+            run_together(
+                spark,
+                partial(lake.append_missing, CLEANED_VIDEOS, accepted, ITEM_KEY),
+                partial(revise_totals, videos, totals, CHANNEL, accepted, number),
+            )
         lake.overwrite(CHANNEL_SUMMARY, read_totals(totals, hidden_as_zero=True))
 
     drain(stream_video_batches(spark, landing, files_per_batch), checkpoint_of(totals), publish)
@@ -85,8 +90,9 @@ def follow_daily_totals(
     videos = _latest_fetches(spark, output, "daily_videos", "published_at")
     totals = totals_table(spark, output, "daily_totals", {"published_date": "date"})
     day = utc_date("published_at").alias("published_date")
-    fetches = _stream_fetches(spark, cleaned, files_per_batch).select(*videos.table.columns)
-    drain(fetches, checkpoint_of(totals), partial(revise_totals, videos, totals, [day]))
+    fetches = Lake(spark, cleaned).stream(CLEANED_VIDEOS, files_per_batch)
+    revise = partial(revise_totals, videos, totals, [day])
+    drain(fetches.select(*videos.table.columns), checkpoint_of(totals), revise)
     return read_totals(totals)
 
 
@@ -94,8 +100,8 @@ def follow_video_register(
     spark: SparkSession, cleaned: str, output: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep one entry per video: first and last fetch, distinct fetches and latest figures."""
-    register = MergeTable(spark, output, VIDEO_REGISTER, _merge_entries)
-    fetches = _stream_fetches(spark, cleaned, files_per_batch)
+    register = MergeTable(spark, output, VIDEO_REGISTER, ["video_id"], _merge_entries)
+    fetches = Lake(spark, cleaned).stream(CLEANED_VIDEOS, files_per_batch)
     new = first_sightings(fetches.select("video_id", "fetched_at", "channel_id", "view_count"))
     entries = new.withColumns(
         {
@@ -115,7 +121,7 @@ def follow_poll_windows(
 
     A window is ``over_limit`` if one page of search results cannot hold its videos.
     """
-    windows = MergeTable(spark, output, POLL_WINDOWS, _merge_windows)
+    windows = MergeTable(spark, output, POLL_WINDOWS, ["window_end"], _merge_windows)
     overlap_minutes = LOOK_BACK_MINUTES - POLL_MINUTES
     window = F.window(
         "published_at",
@@ -127,7 +133,7 @@ def follow_poll_windows(
     # A video enters a window once, and its overlap once, even if its publication time is edited.
     parts = F.when(early, F.lit(["window", "overlap"])).otherwise(F.lit(["window"]))
     memberships = (
-        _stream_fetches(spark, cleaned, files_per_batch)
+        Lake(spark, cleaned).stream(CLEANED_VIDEOS, files_per_batch)
         .select("video_id", "published_at", window)
         .select(
             "video_id",
@@ -146,17 +152,11 @@ def follow_poll_windows(
     return windows.read().withColumn("over_limit", F.col("video_count") > PAGE_SIZE)
 
 
-def _stream_fetches(spark: SparkSession, cleaned: str, files_per_batch: int) -> DataFrame:
-    reader = spark.readStream.schema(CLEANED_VIDEOS.ddl)
-    path = Lake(spark, cleaned).path(CLEANED_VIDEOS.name)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
-
-
 def _latest_fetches(spark: SparkSession, root: str, name: str, *columns: str) -> MergeTable:
     """Open a table of what each video currently adds to some totals."""
     kept = ("video_id", *FETCH_ORDER, *TOTALS, *columns)
     table = Table(name, {column: CLEANED_VIDEOS.columns[column] for column in kept})
-    return MergeTable(spark, root, table, current_videos)
+    return MergeTable(spark, root, table, ["video_id"], current_videos)
 
 
 def _merge_entries(entries: DataFrame) -> DataFrame:

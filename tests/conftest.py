@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
+from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -34,3 +37,20 @@ def spark() -> Iterator[SparkSession]:
 def data_dir() -> str:
     """The sample tables at the scale at which every kind of dirt occurs."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def empty_dir(data_dir, tmp_path_factory) -> str:
+    """The sample tables without their rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(data_dir).glob("*.parquet"):
+        pq.write_table(pq.ParquetDataset(table).schema.empty_table(), folder / table.name)
+    return str(folder)
+
+
+@pytest.fixture
+def folders(tmp_path) -> SimpleNamespace:
+    """Paths for the three layers; only the raw one exists."""
+    (tmp_path / "raw").mkdir()
+    layers = {name: str(tmp_path / name) for name in ("raw", "cleaned", "output")}
+    return SimpleNamespace(**layers)

@@ -17,7 +17,7 @@ def test_decimals_exclude_words_that_a_cast_would_accept(spark):
 
 
 def test_grouped_integers_lose_white_space_and_the_named_separators(spark):
-    cases = {"1.234": 1234, "1 234": 1234, "1 234": 1234, "-": None, "k. A.": None, "9": 9}
+    cases = {"1.234": 1234, "1 234": 1234, "1\u00a0234": 1234, "-": None, "k. A.": None, "9": 9}
     assert_maps(spark, numbers.parse_grouped_integer, cases | {"1,234": None})
     with_commas = cases | {"1,234": 1234}
     assert_maps(spark, lambda text: numbers.parse_grouped_integer(text, ".,"), with_commas)

@@ -10,11 +10,11 @@ from tests.support import assert_maps
 def test_lines_end_at_lf_or_crlf(spark):
     cases = {
         "": [],
-        "﻿": [],
+        "\ufeff": [],
         "\n": [""],
         "a": ["a"],
-        "﻿a\r\nb\n": ["a", "b"],
-        "a\n\n﻿b\n\n": ["a", "", "﻿b", ""],
+        "\ufeffa\r\nb\n": ["a", "b"],
+        "a\n\n\ufeffb\n\n": ["a", "", "\ufeffb", ""],
         "a\rb\r\r\nc\r": ["a\rb\r", "c\r"],
         None: None,
     }
@@ -47,7 +47,7 @@ def test_empty_and_absent_cells_are_null(spark):
 def test_words_are_runs_of_letters_and_digits(spark):
     cases = {
         "BÜNDNIS 90/Die Grünen": ["bündnis", "90", "die", "grünen"],
-        "Grüne": ["gru", "ne"],
+        "Gru\u0308ne": ["gru", "ne"],
         "a_b🎉c\nm²": ["a", "b", "c", "m"],
         " – ": [],
     }

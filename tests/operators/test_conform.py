@@ -11,14 +11,14 @@ STANDARD = {"id": "string", "kind": "string", "voters": "bigint"}
 
 def test_a_source_takes_the_names_order_and_types_of_the_standard(spark):
     source = frame(spark, "extra string, number int", [("dropped", 7)])
-    rows = conform.conform(source, STANDARD, {"kind": F.lit("postal"), "id": "number"})
+    rows = source.select(conform.conformed(STANDARD, {"kind": F.lit("postal"), "id": "number"}))
     assert rows.dtypes == list(STANDARD.items())
     assert_rows(rows, [("7", "postal", None)])
 
 
-def test_a_mapping_to_an_unknown_column_is_refused(spark):
+def test_a_mapping_to_an_unknown_column_is_refused():
     with pytest.raises(conform.SchemaMismatchError, match="votres"):
-        conform.conform(frame(spark, "number int", []), STANDARD, {"votres": "number"})
+        conform.conformed(STANDARD, {"votres": "number"})
 
 
 def test_a_union_refuses_to_coerce(spark):

@@ -19,4 +19,4 @@ def test_later_version_columns_break_ties_and_null_is_lowest(spark):
 def test_rows_are_reduced_before_the_shuffle(spark):
     table = spark.range(1000).selectExpr("id % 3 AS key", "id AS version", "string(id) AS value")
     plan = plan_of(latest_per_key(table, ["key"], ["version"]))
-    assert plan.index("partial_max_by") < plan.index("hashpartitioning")
+    assert plan.index("partial_max") < plan.index("hashpartitioning")

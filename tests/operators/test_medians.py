@@ -7,7 +7,7 @@ from tallyhouse.operators.medians import exact_medians
 from tests.support import frame, tuples
 
 
-@pytest.mark.parametrize("buckets", [16, 16_384])
+@pytest.mark.parametrize("buckets", [4, 16, 16_384])
 def test_medians_are_exact_however_coarse_the_histogram(spark, buckets):
     dice = random.Random(5)
     groups = {

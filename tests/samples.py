@@ -23,10 +23,10 @@ def video(video_id: str | None, views: object = "1", channel: str | None = "c",
     return {"id": video_id, "snippet": snippet, "statistics": {"viewCount": views, **counts}}
 
 
-def land_poll(folder: Path, batch_id: int, hour: int, items: list[dict] | str) -> Path:
+def land_poll(folder: Path | str, batch_id: int, hour: int, items: list[dict] | str) -> Path:
     """Write a poll fetched at that hour of one day; text is written as it is."""
     body = items if isinstance(items, str) else json.dumps({"items": items}, indent=1)
-    return _write(folder / f"feed-1_batch-{batch_id}_20251229T{hour:02d}0000Z.json", body)
+    return _write(folder, f"feed-1_batch-{batch_id}_20251229T{hour:02d}0000Z.json", body)
 
 
 def document(
@@ -48,10 +48,10 @@ def document(
     }
 
 
-def land_page(folder: Path, page_id: int, month: int, documents: list[dict] | str) -> Path:
+def land_page(folder: Path | str, page_id: int, month: int, documents: list[dict] | str) -> Path:
     """Write a register page into a month folder of 2020; text is written as it is."""
     body = documents if isinstance(documents, str) else json.dumps({"documents": documents})
-    return _write(folder / f"folder_year=2020/folder_month={month:02d}/page-{page_id}.json", body)
+    return _write(folder, f"folder_year=2020/folder_month={month:02d}/page-{page_id}.json", body)
 
 
 def zipped(members: Iterable[tuple[str, str | bytes]]) -> bytes:
@@ -75,18 +75,19 @@ def city_archive(*sheets: str | bytes) -> bytes:
     return zipped(zip(VOTE_KINDS, sheets * 3))
 
 
-def deliver(folder: Path, files: Iterable[tuple[dict, str | bytes | None]]) -> str:
+def deliver(folder: Path | str, files: Iterable[tuple[dict, str | bytes | None]]) -> str:
     """Write files and the manifest that describes them; a content of ``None`` never arrives."""
     entries = []
     for number, (facts, content) in enumerate(files):
         entries.append(json.dumps({"file": f"file {number}", **facts}))
         if content is not None:
-            _write(folder / "files" / f"file {number}", content)
-    _write(folder / "manifest" / "entries.json", "\n".join(entries))
+            _write(folder, f"files/file {number}", content)
+    _write(folder, "manifest/entries.json", "\n".join(entries))
     return str(folder)
 
 
-def _write(path: Path, content: str | bytes) -> Path:
+def _write(folder: Path | str, name: str, content: str | bytes) -> Path:
+    path = Path(folder, name)
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_bytes(content.encode() if isinstance(content, str) else content)
     return path

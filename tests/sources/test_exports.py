@@ -13,20 +13,32 @@ def test_every_value_survives_the_round_trip(spark, tmp_path):
     names = [None, "", " padded ", 'say "a, b"', '""', "\\", "a\nb", "a\r\nb", "a\r", "#1", "name"]
     rows = [(name, date(2024, 2, 29), 2**62, 0.1 + 0.2) for name in [*names, "NULL", "Köln 🗳"]]
     rows += [(None, None, None, None), ("tiny", None, -1, 1e-300), rows[1]]
-    write_export(frame(spark, EXPORT.ddl, rows), str(tmp_path), EXPORT)
-    read = tuples(read_export(spark, str(tmp_path), EXPORT))
-    assert sorted(read, key=repr) == sorted(rows, key=repr)
+    written = write_export(frame(spark, EXPORT.ddl, rows), str(tmp_path))
+    for read in (written, read_export(spark, str(tmp_path), EXPORT)):
+        assert sorted(tuples(read), key=repr) == sorted(rows, key=repr)
+
+
+def test_an_export_without_rows_can_be_read(spark, tmp_path):
+    write_export(frame(spark, EXPORT.ddl, []), str(tmp_path))
+    assert tuples(read_export(spark, str(tmp_path), EXPORT)) == []
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
 def test_an_export_of_another_tool_is_typed_cell_by_cell(spark, tmp_path, line_end):
-    lines = ["name,day,total,share", "a,2024-01-01,3,0.5", "b,soon,many,", ""]
+    lines = ["extra,day,name,total,share", "1,2024-01-01,a,3,0.5", "2,soon,b,many,", ""]
     (tmp_path / "export.csv").write_bytes(line_end.join(lines).encode())
     expected = [("a", date(2024, 1, 1), 3, 0.5), ("b", None, None, None)]
     assert tuples(read_export(spark, str(tmp_path), EXPORT)) == expected
 
 
 def test_columns_in_another_order_are_not_mistaken(spark, tmp_path):
-    (tmp_path / "export.csv").write_text("name,day,share,total\na,2024-01-01,1,2\n")
+    (tmp_path / "one.csv").write_text("name,day,total,share\na,2024-01-01,1,2\n")
+    (tmp_path / "other.csv").write_text("name,day,share,total\na,2024-01-01,1,2\n")
     with pytest.raises(Exception, match="header"):
         read_export(spark, str(tmp_path), EXPORT).collect()
+
+
+def test_a_missing_column_is_named(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("name,day,total\n")
+    with pytest.raises(ValueError, match="lacks share"):
+        read_export(spark, str(tmp_path), EXPORT)

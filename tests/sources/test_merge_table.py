@@ -14,7 +14,7 @@ def table(spark, tmp_path) -> MergeTable:
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return MergeTable(spark, str(tmp_path), COUNTS, add_up, compact_after=2)
+    return MergeTable(spark, str(tmp_path), COUNTS, ["key"], add_up, compact_after=2)
 
 
 def add(table: MergeTable, version: int, *rows: tuple) -> None:
@@ -54,3 +54,10 @@ def test_compaction_keeps_the_rows_and_what_a_replay_needs(table):
     expendable = table.superseded()
     assert len(expendable) == 3
     assert not any(folder in file for folder in expendable for file in table.read().inputFiles())
+
+
+def test_changes_revise_only_their_own_keys_of_a_snapshot(spark, table):
+    table.replace(frame(spark, COUNTS.ddl, [("a", 1), ("b", 2), (None, 3)]), version=0)
+    assert_rows(table.read(), [("a", 1), ("b", 2), (None, 3)])
+    add(table, 1, ("b", 10), (None, 20), ("c", 30))
+    assert_rows(table.read(), [("a", 1), ("b", 12), (None, 23), ("c", 30)])

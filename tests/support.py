@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -37,12 +38,12 @@ def table_rows(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> Da
     return frame(spark, table.ddl, [[row.get(name) for name in table.columns] for row in rows])
 
 
-def store_rows(folder: Path, table: Table, rows: Iterable[Mapping], file: str = "part") -> None:
+def store_rows(folder: Path | str, table: Table, rows: Iterable[Mapping]) -> None:
     """Add one Parquet file with these rows to the table in a lake folder."""
-    target = folder / f"{table.name}.parquet"
+    target = Path(folder, f"{table.name}.parquet")
     target.mkdir(parents=True, exist_ok=True)
     schema = to_arrow_schema(StructType.fromDDL(table.ddl))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"{file}.parquet")
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), target / f"part-{uuid4()}.parquet")
 
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
@@ -98,9 +99,9 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     assert_rows(actual, tuples(expected))
 
 
-def files_below(folder: Path) -> dict[str, int]:
+def files_below(folder: Path | str) -> dict[str, int]:
     """Map every data file below a folder to the time it was last written."""
-    paths = [path for path in folder.rglob("part-*") if path.is_file()]
+    paths = [path for path in Path(folder).rglob("part-*") if path.is_file()]
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in paths}
 
 
