@@ -29,8 +29,10 @@ from tallyhouse.plans.turnout import jobs as turnout
 from tallyhouse.plans.turnout import queries as turnout_queries
 from tallyhouse.plans.video import jobs as video
 from tallyhouse.plans.video import queries as video_queries
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, default_settings, shuffle_settings
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.jdbc import JdbcStore
+from tallyhouse.sources.lake import Lake
 from tallyhouse.streaming import parliament as parliament_streams
 from tallyhouse.streaming import video as video_streams
 
@@ -88,6 +90,9 @@ QUERIES = {
     if query.__module__ == module.__name__ and not name.startswith("_")
 }
 
+# The options that name what a command reads.
+_INPUT_OPTIONS = ("raw", "landing", "source", "cleaned", "history", "published", "data")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name. They are checked before a session is started."""
@@ -97,27 +102,39 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     command = options.pop("command")
     spark = build_session(f"tallyhouse {command.__name__}")
-    if "store" in inspect.signature(command).parameters:
+    store = inspect.signature(command).parameters.get("store")
+    if store and (store.default is store.empty or JdbcStore.is_configured(spark)):
         options["store"] = JdbcStore.from_settings(spark)
-    command(spark, **options)
+    inputs = [Location(spark, options[name]) for name in _INPUT_OPTIONS if options.get(name)]
+    with default_settings(spark, shuffle_settings(sum(path.size() for path in inputs))):
+        command(spark, **options)
 
 
 def run_query(
-    spark: SparkSession, name: str, data: str, output: str | None = None, **options: object
+    spark: SparkSession, name: str, data: str, where: str, output: str | None, **options: object
 ) -> None:
     """Compute a query; store all its rows in a new Parquet folder, or print the first ones."""
-    rows = QUERIES[name](spark, data, **options)
+    rows = QUERIES[name](spark, data, **options).where(where)
     if output:
         rows.write.parquet(output)
     else:
         rows.show(truncate=40)
 
 
+def show_reports(spark: SparkSession, lake: str) -> None:
+    """Print the size and the first rows of every quality report in a lake folder."""
+    opened = Lake(spark, lake)
+    for subject, name in opened.report_names():
+        findings = opened.read_report(subject, name)
+        print(f"{subject}/{name}: {findings.count()} rows")
+        findings.show(truncate=40)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Describe every job, and every query below the command ``query``."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in JOBS:
+    for job in (*JOBS, show_reports):
         _add_command(commands, job).set_defaults(command=job)
 
     querying = commands.add_parser("query", help="Compute one result from a folder of tables.")
@@ -126,6 +143,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = _add_command(queries, query)
         command.set_defaults(command=run_query, name=name)
         command.add_argument("--data", type=_filled, required=True, help="folder of input tables")
+        command.add_argument("--where", default="true", help="SQL condition, for spot checks")
         command.add_argument("--output", type=_filled, help="new folder for the result")
     return parser
 

@@ -16,7 +16,7 @@ from tallyhouse.workspace import materialize
 
 
 def exact_medians(
-    rows: DataFrame, group: Sequence[str], value: str, median: str, buckets: int = 65_536
+    rows: DataFrame, group: Sequence[str], value: str, median: str, buckets: int = 16_384
 ) -> DataFrame:
     """Give each group's median of the finite column ``value`` as column ``median``.
 
@@ -26,14 +26,15 @@ def exact_medians(
     known = rows.where(F.isnotnull(value))
     values = known.select(*group, F.col(value).cast("double").alias("_value"))
     # The two middle values lie in [_low, _high], at these ranks among the _left values in there.
-    search = values.groupBy(*group).agg(
+    ranges = values.groupBy(*group).agg(
         F.min("_value").alias("_low"),
         F.max("_value").alias("_high"),
         F.count("*").alias("_left"),
         F.shiftright(F.count("*") + 1, 1).alias("_lower_rank"),
         (F.shiftright(F.count("*"), 1) + 1).alias("_upper_rank"),
     )
-    settled = None
+    # A stored table has a known size, so a few groups are joined without shuffling the values.
+    search, settled = materialize(ranges, "median-search"), None
     while True:
         narrowed = materialize(_narrow(values, search, group, buckets), "median-search")
         found = narrowed.where("_settled")

@@ -53,9 +53,11 @@ def outside_faulty_folder(children: DataFrame) -> DataFrame:
 def dated_children(children: DataFrame, activities: DataFrame) -> DataFrame:
     """Give distinct child rows the month of their current activity; without one it is null.
 
-    Duplicates go before the join, which cannot bring them back: an activity has a single row.
+    Documents without an id are left out, as they are from the current activities. Duplicates go
+    before the join, which cannot bring them back: an activity has a single row.
     """
-    distinct = outside_faulty_folder(children).drop(*MONTH_FOLDER, *PROVENANCE).distinct()
+    identified = outside_faulty_folder(children).where(F.isnotnull("activity_id"))
+    distinct = identified.drop(*MONTH_FOLDER, *PROVENANCE).distinct()
     months = with_month(activities).select("activity_id", *ACTIVITY_MONTH)
     return look_up(distinct, months, ["activity_id"])
 

@@ -20,14 +20,24 @@ from tallyhouse.workspace import cached, materialize
 CHANNEL_SUMMARY = "channel_summary"
 
 
-def ingest_video_batches(spark: SparkSession, raw: str, cleaned: str) -> DataFrame:
+class RejectedBatchError(RuntimeError):
+    """A raw batch broke a rule of the gate."""
+
+
+def ingest_video_batches(
+    spark: SparkSession, raw: str, cleaned: str, strict: bool = False
+) -> DataFrame:
     """Append the raw batches that pass the gate to the cleaned layer, and report the others.
 
-    Returns the whole cleaned layer. Items that it already holds are not appended again.
+    Returns the whole cleaned layer. Items that it already holds are not appended again. With
+    ``strict``, a rejected batch fails the job before anything is appended.
     """
     lake = Lake(spark, cleaned)
     with cached(batches.judge_batches(read_video_batches(spark, raw))) as judged:
-        lake.report(CLEANED_VIDEOS.name, rejected_batches=batches.rejected_batches(judged))
+        rejected = batches.rejected_batches(judged)
+        lake.report(CLEANED_VIDEOS.name, rejected_batches=rejected)
+        if strict and (example := rejected.first()):
+            raise RejectedBatchError(f"batch {example.batch_id} was rejected: {example.verdict}")
         lake.append_missing(CLEANED_VIDEOS, batches.accepted_videos(judged), batches.ITEM_KEY)
     return lake.read(CLEANED_VIDEOS)
 
@@ -55,9 +65,13 @@ def refresh_channels(
     output: str,
     store: ServingStore,
     history: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
-    """Run the scheduled video job: validate and append new batches, then republish the summary."""
-    ingest_video_batches(spark, raw, cleaned)
+    """Run the scheduled video job: validate and append new batches, then republish the summary.
+
+    ``raw`` is one new file or a folder of them. With ``strict``, a rejected batch fails the job.
+    """
+    ingest_video_batches(spark, raw, cleaned, strict)
     return publish_channel_summary(spark, cleaned, output, store, history)
 
 
@@ -68,14 +82,20 @@ def merge_video_batches(spark: SparkSession, raw: str, cleaned: str, output: str
     ``action`` that this run took on it.
     """
     table = current.current_video_table(spark, output)
-    with cached(batches.judge_batches(read_video_batches(spark, raw))) as judged:
-        rejected = batches.rejected_batches(judged)
-        Lake(spark, output).report(table.table.name, rejected_batches=rejected)
-        candidates = materialize(current_videos(batches.accepted_videos(judged)), "candidates")
-    if table.last_version() is None:
-        table.replace(current_videos(read_table(spark, cleaned, CLEANED_VIDEOS)), version=0)
+
+    def validate() -> DataFrame:
+        with cached(batches.judge_batches(read_video_batches(spark, raw))) as judged:
+            rejected = batches.rejected_batches(judged)
+            Lake(spark, output).report(table.table.name, rejected_batches=rejected)
+            return materialize(current_videos(batches.accepted_videos(judged)), "candidates")
+
+    def start_table() -> None:
+        if table.last_version() is None:
+            table.replace(current_videos(read_table(spark, cleaned, CLEANED_VIDEOS)), version=0)
+
+    candidates, _ = run_together(spark, validate, start_table)
     version = table.last_version() + 1
-    decided = current.decide_actions(candidates, table.unmerged(before=version))
+    decided = materialize(current.decide_actions(candidates, table.unmerged(version)), "actions")
     table.upsert(decided.where(F.col("action") != current.STALE), version)
     return current.with_actions(table.read(), decided)
 

@@ -72,7 +72,7 @@ def _with_channel_habit(videos: DataFrame) -> DataFrame:
     )
     peers = F.col("peers") - F.col("trains").cast("int")
     habit = (F.col("surplus") - F.coalesce(surplus, F.lit(0.0))) / (peers + 1)
-    return look_up(videos, channels, ["channel_id"]).withColumns(
+    return look_up(videos, materialize(channels, "channel-habits"), ["channel_id"]).withColumns(
         {
             "habit": F.coalesce(habit, F.lit(0.0)),
             "novelty": F.coalesce(1 / (peers + 1), F.lit(1.0)),

@@ -19,15 +19,37 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+# These cannot be changed once a session runs. Recording the call site of every column expression
+# would take several further calls into the JVM each.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Stored data grows several times over once it is decoded, and should then still fit one task.
+_STORED_BYTES_PER_PARTITION = 128 * 2**20
+_FEWEST_PARTITIONS, _MOST_PARTITIONS = 200, 200_000
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; ``settings`` and ``spark-submit`` options beat the recommended ones."""
-    builder = SparkSession.builder.appName(name).config("spark.ui.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     _fill_in(spark, RECOMMENDED_SETTINGS)
     return spark
 
 
+def shuffle_settings(input_bytes: int) -> dict[str, str]:
+    """Size the shuffles for this much stored input.
+
+    Adaptive execution merges partitions that turn out small, but never splits those of an
+    aggregate, so the number errs on the high side.
+    """
+    wanted = input_bytes // _STORED_BYTES_PER_PARTITION
+    partitions = min(max(wanted, _FEWEST_PARTITIONS), _MOST_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the session leaves open."""

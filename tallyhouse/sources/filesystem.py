@@ -19,6 +19,10 @@ class Location:
         """Tell whether two paths are equal once scheme and working folder are filled in."""
         return self._files.makeQualified(self._path).equals(other._files.makeQualified(other._path))
 
+    def size(self) -> int:
+        """Add up the bytes at and below this path; an absent path has none."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def child_names(self) -> list[str]:
         """List the names directly inside this folder; an absent folder has none."""
         if not self.exists():

@@ -34,16 +34,21 @@ class JdbcStore:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
 
+    @staticmethod
+    def is_configured(spark: SparkSession) -> bool:
+        """Tell whether the session's settings name a database."""
+        return bool(spark.conf.get(f"{SETTINGS_PREFIX}url", None))
+
     @classmethod
     def from_settings(cls, spark: SparkSession) -> JdbcStore:
         """Connect to the database that the session's settings name."""
+        if not cls.is_configured(spark):
+            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
         options = {
             key.removeprefix(SETTINGS_PREFIX): spark.conf.get(key)
             for key in spark.conf.getAll
             if key.startswith(SETTINGS_PREFIX)
         }
-        if "url" not in options:
-            raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
         url = options.pop("url")
         connections = int(options.pop("numPartitions", cls.connections))
         return cls(spark, url, options, connections)

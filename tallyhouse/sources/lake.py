@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -52,7 +52,7 @@ class Lake:
     def read(self, table: Table) -> DataFrame:
         """Read a table, be it one file, a flat folder or split into ``column=value`` folders."""
         rows = self.spark.read.schema(table.ddl).parquet(self.path(table.name))
-        return rows.select(*table.columns)
+        return _restored(rows, table.columns, table.split_by)
 
     def stream(self, table: Table, files_per_batch: int) -> DataFrame:
         """Follow the files that are appended to a table."""
@@ -65,7 +65,7 @@ class Lake:
         if not Location(self.spark, folder).exists():
             return empty_rows(self.spark, table)
         reader = self.spark.read.schema(table.ddl).option("basePath", self.path(table.name))
-        return reader.parquet(folder).select(*table.columns)
+        return _restored(reader.parquet(folder), table.columns, table.split_by)
 
     def overwrite(self, name: str, rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
         """Replace a whole table and return a scan of what is now stored.
@@ -75,7 +75,8 @@ class Lake:
         writer = rows.write.partitionBy(*split_by)
         writer.option("partitionOverwriteMode", "static").parquet(self.path(name), "overwrite")
         logger.info("wrote table %s", self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name)).select(*rows.columns)
+        stored = self.spark.read.schema(rows.schema).parquet(self.path(name))
+        return _restored(stored, dict(rows.dtypes), split_by)
 
     def overwrite_gathered(self, name: str, rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
         """Like :meth:`overwrite` for a table of many folders, at the price of one shuffle."""
@@ -138,6 +139,15 @@ class Lake:
     def read_report(self, subject: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self._report_path(subject, name))
 
+    def report_names(self) -> list[tuple[str, str]]:
+        """List subject and name of all stored reports."""
+        folder = f"{self.root}/reports"
+        return [
+            (subject, name)
+            for subject in Location(self.spark, folder).child_names()
+            for name in Location(self.spark, f"{folder}/{subject}").child_names()
+        ]
+
     def _report_path(self, subject: str, name: str) -> str:
         return f"{self.root}/reports/{subject}/{name}"
 
@@ -161,6 +171,12 @@ def empty_rows(spark: SparkSession, table: Table) -> DataFrame:
     return spark.range(0).select(*columns).limit(0)
 
 
+def _restored(scan: DataFrame, columns: Mapping[str, str], split_by: Sequence[str]) -> DataFrame:
+    """Undo what splitting does: it moves columns to the end and reads empty text back as null."""
+    texts = {name: "" for name in split_by if columns[name] == "string"}
+    return (scan.fillna(texts) if texts else scan).select(*columns)
+
+
 def _gathered(rows: DataFrame, split_by: Sequence[str]) -> DataFrame:
     """Bring each folder's rows together, so that files are few; an oversized folder is split."""
     return rows.hint("rebalance", *split_by)

@@ -66,7 +66,7 @@ def default_store(spark: SparkSession) -> ServingStore:
     A single-process session gets a new schema in the embedded Derby database that ships with
     Spark. Only that process sees it, so a session with separate executors serves views instead.
     """
-    if spark.conf.get(f"{SETTINGS_PREFIX}url", None):
+    if JdbcStore.is_configured(spark):
         return JdbcStore.from_settings(spark)
     if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return embedded_store(spark)

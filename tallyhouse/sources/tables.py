@@ -11,7 +11,7 @@ class Table:
     """A table's name, its columns with their Spark SQL types, and the columns that name folders.
 
     Declaring the schema spares a pass for inference, keeps the types of folder columns, and lets
-    an empty table be read.
+    an empty table be read. Text that names folders may be empty but not null.
     """
 
     name: str

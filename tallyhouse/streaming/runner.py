@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.session import default_settings
 from tallyhouse.sources.merge_table import MergeTable
 
-FILES_PER_BATCH = 1000
+# Every micro-batch has a fixed cost, so a backlog is taken in few of them.
+FILES_PER_BATCH = 100_000
 
 # State that grows with the data belongs on disk rather than on the executors' heap.
 _STATE_ON_DISK = {

@@ -23,6 +23,7 @@ from tallyhouse.plans.video.metrics import CHANNEL, FETCH_ORDER, TOTALS, current
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sources.raw import stream_video_batches
+from tallyhouse.sources.serving import ServingStore
 from tallyhouse.sources.tables import Table, typed
 from tallyhouse.streaming.runner import (
     FILES_PER_BATCH,
@@ -32,7 +33,7 @@ from tallyhouse.streaming.runner import (
     first_sightings,
 )
 from tallyhouse.streaming.totals import read_totals, revise_totals, totals_table
-from tallyhouse.workspace import cached
+from tallyhouse.workspace import cached, materialize
 
 VIDEO_REGISTER = Table(
     "video_register",
@@ -55,11 +56,16 @@ POLL_WINDOWS = Table(
 
 
 def follow_video_batches(
-    spark: SparkSession, landing: str, output: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    store: ServingStore | None = None,
 ) -> DataFrame:
     """Validate new raw polls, append them to the cleaned layer and republish the channel summary.
 
-    Rejected polls, empty ones among them, are reported per micro-batch and stop nothing.
+    Rejected polls, empty ones among them, are reported per micro-batch and stop nothing. If there
+    is a serving store, it receives the summary at the end of the run.
     """
     lake = Lake(spark, output)
     videos = _latest_fetches(spark, output, "channel_videos", *CHANNEL)
@@ -80,7 +86,10 @@ def follow_video_batches(
         lake.overwrite(CHANNEL_SUMMARY, read_totals(totals, hidden_as_zero=True))
 
     drain(stream_video_batches(spark, landing, files_per_batch), checkpoint_of(totals), publish)
-    return read_totals(totals, hidden_as_zero=True)
+    summary = read_totals(totals, hidden_as_zero=True)
+    if store:
+        store.overwrite(CHANNEL_SUMMARY, materialize(summary, CHANNEL_SUMMARY))
+    return summary
 
 
 def follow_daily_totals(

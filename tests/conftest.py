@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.random_tables import store_random_tables
 
 
 @pytest.fixture(scope="session")
@@ -48,6 +48,14 @@ def empty_dir(data_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def random_dir(spark, tmp_path_factory) -> str:
+    """Made-up tables that are far dirtier than the sample."""
+    folder = tmp_path_factory.mktemp("random")
+    store_random_tables(folder, seed=1)
+    return str(folder)
+
+
 @pytest.fixture
 def folders(tmp_path) -> SimpleNamespace:
     """Paths for the three layers; only the raw one exists."""

@@ -115,8 +115,6 @@ def test_frequent_topics_keep_their_error_bounds(spark, data_dir):
 
 
 def test_frequent_topics_stand_out_from_more_names_than_the_sketch_holds(spark):
-    rows = spark.range(200_000).selectExpr(
-        "2020 AS folder_year",
-        "CASE WHEN id % 100 = 0 THEN 'in' WHEN id % 202 = 1 THEN 'out' ELSE string(id) END",
-    ).toDF("folder_year", "descriptor_name")
+    name = "CASE WHEN id % 100 = 0 THEN 'in' WHEN id % 202 = 1 THEN 'out' ELSE string(id) END"
+    rows = spark.range(200_000).selectExpr("2020 AS folder_year", f"{name} AS descriptor_name")
     assert_frequent(tuples(analysis.frequent_topics(rows)), tuples(rows))

@@ -67,8 +67,18 @@ def test_a_bad_poll_is_reported_and_writes_nothing(spark, folders):
     )
 
 
+def test_a_strict_run_fails_on_a_bad_poll_and_appends_nothing(spark, folders):
+    land_poll(folders.raw, 1, 1, [video("a")])
+    land_poll(folders.raw, 2, 2, [])
+    with pytest.raises(jobs.RejectedBatchError, match="batch 2 was rejected: empty"):
+        jobs.ingest_video_batches(spark, folders.raw, folders.cleaned, strict=True)
+    assert not Lake(spark, folders.cleaned).has(VIDEO_SNAPSHOTS)
+
+
 @pytest.mark.parametrize(
-    "step", [(Lake, "append_missing"), (Lake, "overwrite"), (JdbcStore, "overwrite")], ids=str
+    "step",
+    [(Lake, "append_missing"), (Lake, "overwrite"), (JdbcStore, "overwrite")],
+    ids=["append", "publish", "serve"],
 )
 def test_a_stopped_refresh_is_completed_by_the_next(spark, folders, step):
     store_rows(folders.cleaned, VIDEO_SNAPSHOTS, [fetch("tied", 5, 1), fetch("newer", 9, 200)])

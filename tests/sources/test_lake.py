@@ -18,11 +18,12 @@ def store(lake: Lake, rows: list[tuple]):
 
 
 def test_folder_columns_keep_their_values_and_types(lake):
-    rows = [(state, "007", 2022) for state in ("05", "a/b=c: 100%", "Thüringen ", "*", None)]
+    rows = [(state, "007", 2022) for state in ("05", "a/b=c: 100%", "Thüringen ", "*", "")]
+    rows.append(("undated", "007", None))
     assert_rows(store(lake, rows), rows)
     assert lake.read(VOTES).dtypes == list(VOTES.columns.items())
     for row in rows:
-        assert_rows(lake.read_partition(VOTES, (row[0], 2022)), [row])
+        assert_rows(lake.read_partition(VOTES, (row[0], row[2])), [row])
 
 
 def test_one_folder_is_read_without_the_others(lake):

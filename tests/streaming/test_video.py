@@ -8,6 +8,7 @@ import pytest
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.merge_table import MergeTable
+from tallyhouse.sources.serving import embedded_store
 from tallyhouse.sources.tables import VIDEO_SNAPSHOTS
 from tallyhouse.streaming import video as streams
 from tests.samples import land_poll, video
@@ -86,8 +87,8 @@ def test_the_order_of_arrival_does_not_matter(spark, folders, follow):
 
 
 def test_each_poll_is_taken_exactly_once(spark, folders):
-    def follow():
-        return streams.follow_video_batches(spark, folders.raw, folders.output, files_per_batch=1)
+    def follow(store=None):
+        return streams.follow_video_batches(spark, folders.raw, folders.output, 1, store)
 
     assert_rows(follow(), [])
     land_poll(folders.raw, 1, 5, [video("a", 1, "old"), video("b", 2)])
@@ -106,6 +107,7 @@ def test_each_poll_is_taken_exactly_once(spark, folders):
     rejected = lake.read_report("video_stream", "rejected_batches")
     assert_rows(rejected.select("batch_id", "verdict"), [(2, "empty")])
 
-    written = files_below(folders.output)
-    assert_rows(follow(), expected)
+    written, store = files_below(folders.output), embedded_store(spark)
+    follow(store)
+    assert_rows(store.read("channel_summary"), expected)
     assert files_below(folders.output) == written

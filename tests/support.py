@@ -95,7 +95,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     """Compare names, types and rows with what DuckDB computes from the same tables."""
     expected = run_sql(data_dir, sql)
-    assert actual.dtypes == actual.sparkSession.createDataFrame(expected.slice(0, 0)).dtypes
+    columns = actual.sparkSession.createDataFrame(expected.slice(0, 0)).dtypes
+    assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
     assert_rows(actual, tuples(expected))
 
 

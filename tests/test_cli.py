@@ -12,16 +12,26 @@ def run(spark, monkeypatch):
     return lambda *arguments: cli.main(arguments)
 
 
-def test_a_job_takes_its_parameters_as_options(run, folders):
-    poll = land_poll(folders.raw, 1, 1, [video("a")])
-    run("ingest_video_batches", "--raw", str(poll), "--cleaned", folders.cleaned)
+def test_a_job_is_run_and_its_reports_are_shown(run, folders, capsys):
+    land_poll(folders.raw, 1, 1, [video("a")])
+    land_poll(folders.raw, 2, 2, [video(None)])
+    run("ingest_video_batches", "--raw", folders.raw, "--cleaned", folders.cleaned)
     assert files_below(f"{folders.cleaned}/video_snapshots.parquet")
+    run("show_reports", "--lake", folders.cleaned)
+    shown = capsys.readouterr().out
+    assert "video_snapshots/rejected_batches: 1 rows" in shown and "null_id" in shown
+
+
+def test_only_a_job_that_must_serve_insists_on_a_database(run, folders):
+    run("follow_video_batches", "--landing", folders.raw, "--output", folders.output)
+    with pytest.raises(RuntimeError, match="serving.url"):
+        run("load_share_export", "--export", folders.raw)
 
 
 def test_a_query_is_printed_or_stored_but_overwrites_nothing(spark, run, data_dir, folders, capsys):
     query = ("query", "party_share_change", "--data", data_dir, "--year", "2017")
-    run(*query)
-    assert "previous_vote_share" in capsys.readouterr().out
+    run(*query, "--where", "partei IS NULL")
+    assert capsys.readouterr().out.count("2017") == 1
     run(*query, "--output", folders.output)
     assert set(tuples(spark.read.parquet(folders.output).select("wahljahr"))) == {(2017,)}
     with pytest.raises(Exception, match="already exists"):

@@ -42,6 +42,11 @@ def test_query_matches_its_sql(spark, data_dir, name):
     assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
 
 
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_sql_on_random_rows(spark, random_dir, name):
+    assert_matches_sql(QUERIES[name](spark, random_dir), random_dir, sql_of(name))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     rows = QUERIES[name](spark, empty_dir)

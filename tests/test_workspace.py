@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.concurrency import run_together
-from tallyhouse.session import default_settings
+from tallyhouse.session import default_settings, shuffle_settings
 from tallyhouse.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
 from tests.support import assert_rows, settings
 
@@ -31,6 +31,11 @@ def test_default_settings_yield_to_the_session_and_leave_no_trace(spark):
     assert spark.conf.get(open_key, None) is None
 
 
+@pytest.mark.parametrize(("size", "partitions"), [(0, 200), (2**40, 8192), (2**50, 200_000)])
+def test_shuffles_grow_with_the_input(size, partitions):
+    assert shuffle_settings(size) == {"spark.sql.shuffle.partitions": str(partitions)}
+
+
 def test_actions_run_side_by_side_and_answer_in_order(spark):
     meeting = threading.Barrier(2, timeout=60)
 
