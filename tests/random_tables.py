@@ -84,7 +84,7 @@ def store_random_tables(folder: Path, seed: int) -> None:
     """Write all input tables but the archives."""
     dice = random.Random(seed)
     for table, required, identity in _RULES:
-        rows = [_row(dice, table, required) for _ in range(400)]
+        rows = _rows(dice, table, required, 400)
         if identity:
             rows = list({tuple(row[name] for name in identity): row for row in rows}.values())
         store_rows(folder, table, [*rows, *rows[:30], *rows[:1] * (len(rows) // 2)])
@@ -96,13 +96,16 @@ def store_random_tables(folder: Path, seed: int) -> None:
     )
     for table, body in raw_files:
         file_id = next(iter(table.columns))
-        rows = [_row(dice, table, table.columns) | {file_id: n, "body": body()} for n in range(80)]
-        store_rows(folder, table, rows)
+        rows = enumerate(_rows(dice, table, table.columns, 80))
+        store_rows(folder, table, [row | {file_id: n, "body": body()} for n, row in rows])
 
 
-def _row(dice: random.Random, table: Table, required) -> dict:
+def _rows(dice: random.Random, table: Table, required, count: int) -> list[dict]:
     fields = StructType.fromDDL(table.ddl)
-    return {f.name: _value(dice, f.name, f.dataType, f.name in required) for f in fields}
+    return [
+        {f.name: _value(dice, f.name, f.dataType, f.name in required) for f in fields}
+        for _ in range(count)
+    ]
 
 
 def _value(dice: random.Random, name: str, kind: DataType, required: bool = False):

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import io
 import math
+import re
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from functools import partial
 from pathlib import Path
 from uuid import uuid4
 
@@ -16,11 +19,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.concurrency import run_together
 from tallyhouse.sources.tables import Table
 
+_STDOUT = threading.Lock()
+
 
 def instant(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=UTC)
@@ -92,12 +98,26 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    """Compare names, types and rows with what DuckDB computes from the same tables."""
-    expected = run_sql(data_dir, sql)
-    columns = actual.sparkSession.createDataFrame(expected.slice(0, 0)).dtypes
-    assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
-    assert_rows(actual, tuples(expected))
+def assert_matches_sql(
+    spark: SparkSession, query: Callable[..., DataFrame], sql: str, data_dirs: Sequence[str]
+) -> None:
+    """Compare names, types and rows with what DuckDB computes from each folder of tables.
+
+    The query must also get there without joining every row with every other.
+    """
+
+    def compare(data_dir: str) -> None:
+        actual, expected = query(spark, data_dir), run_sql(data_dir, sql)
+        columns = [(f.name, f.dataType.simpleString()) for f in from_arrow_schema(expected.schema)]
+        try:
+            assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
+            assert_rows(actual, tuples(expected))
+            assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(actual))
+        except AssertionError as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    run_together(spark, *[partial(compare, data_dir) for data_dir in data_dirs])
 
 
 def files_below(folder: Path | str) -> dict[str, int]:
@@ -108,7 +128,7 @@ def files_below(folder: Path | str) -> dict[str, int]:
 
 def plan_of(rows: DataFrame) -> str:
     """Return the physical plan; after an action, as it was finally run."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT, redirect_stdout(io.StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 

@@ -35,25 +35,14 @@ ORDERS = {
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    rows = QUERIES[name](spark, data_dir)
-    assert_matches_sql(rows, data_dir, sql_of(name))
-    plan = plan_of(rows)
-    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+def test_query_matches_its_sql(spark, data_dir, random_dir, empty_dir, name):
+    assert_matches_sql(spark, QUERIES[name], sql_of(name), [data_dir, random_dir, empty_dir])
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql_on_random_rows(spark, random_dir, name):
-    assert_matches_sql(QUERIES[name](spark, random_dir), random_dir, sql_of(name))
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    rows = QUERIES[name](spark, empty_dir)
-    if name in STATED:
-        assert_matches_sql(rows, empty_dir, sql_of(name))
-    else:
-        assert rows.count() == (6 if name == "serving_table_description" else 0)
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
+def test_query_without_sql_copes_with_empty_tables(spark, empty_dir, name):
+    described_columns = 6 if name == "serving_table_description" else 0
+    assert QUERIES[name](spark, empty_dir).count() == described_columns
 
 
 @pytest.mark.parametrize("name", ORDERS)
