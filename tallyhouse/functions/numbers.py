@@ -22,12 +22,12 @@ def is_placeholder(text: Column) -> Column:
 def parse_integer(text: Column) -> Column:
     """Read a signed 64-bit integer that may be padded with spaces."""
     # The pattern also spares the JVM an exception for every cell that is no number.
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    return F.regexp_substr(text, F.lit(_INTEGER)).try_cast("bigint")
 
 
 def parse_decimal(text: Column) -> Column:
     """Read a number with a decimal point; words such as ``NaN`` are no numbers."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    return F.regexp_substr(text, F.lit(_DECIMAL)).try_cast("double")
 
 
 def parse_grouped_integer(text: Column, separators: str = ".") -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import first_match, once
 from tallyhouse.functions.numbers import parse_grouped_integer, parse_percent
-from tallyhouse.functions.text import cell_at, has_content, split_cells, split_lines
+from tallyhouse.functions.text import cell_at, first_line, has_content, split_cells, split_lines
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.reshape import melt_cells, widen
 from tallyhouse.plans.cities.archives import ARCHIVE, VOTE_KINDS
@@ -51,8 +51,8 @@ RESULT_KEY = ("wahljahr", "stadt", *AREA_CODES, "stimmenart", "partei")
 def from_sheets(sheets: DataFrame) -> DataFrame:
     """Give one row per area, vote kind and party of whole sheets, without any shuffle."""
     described = _with_header(sheets).withColumn("groups", once(_column_groups()))
-    data = F.slice("lines", 2, F.size("lines"))
-    return _long_results(described.withColumn("line", F.explode(data)))
+    lines = described.select("*", F.posexplode(split_lines(F.col("text"))).alias("index", "line"))
+    return _long_results(lines.where(F.col("index") > 0))
 
 
 def from_lines(lines: DataFrame, archives: DataFrame) -> DataFrame:
@@ -88,8 +88,7 @@ def vote_discrepancies(results: DataFrame) -> DataFrame:
 
 
 def _with_header(sheets: DataFrame) -> DataFrame:
-    lined = sheets.withColumn("lines", once(split_lines(F.col("text"))))
-    return lined.withColumn("header", once(split_cells(F.get("lines", 0))))
+    return sheets.withColumn("header", once(split_cells(first_line("text"))))
 
 
 def _positions(field: str) -> Column:
