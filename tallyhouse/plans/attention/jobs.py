@@ -12,11 +12,11 @@ from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.serving import ServingStore
 
 
-def export_activity_series(spark: SparkSession, cleaned: str, export: str) -> DataFrame:
-    """Export the monthly series of parliamentary and video activity as CSV."""
+def export_activity_series(spark: SparkSession, cleaned: str, exports: str) -> DataFrame:
+    """Export parliamentary and video activity per month as ``political_activity_series.csv``."""
     lake = Lake(spark, cleaned)
     series = monthly_series(lake.read(FILED_ACTIVITIES), lake.read(CLEANED_VIDEOS))
-    return write_export(series.orderBy("month_start"), export)
+    return write_export(series.orderBy("month_start"), exports, ACTIVITY_SERIES.name)
 
 
 def load_series_export(spark: SparkSession, export: str, store: ServingStore) -> DataFrame:

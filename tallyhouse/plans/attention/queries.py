@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.plans.attention import jobs, mentions, series
+from tallyhouse.sources.exports import export_path
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.serving import default_store
 from tallyhouse.sources.tables import (
@@ -23,8 +24,9 @@ def political_activity_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_series_serving_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly series after its way through the CSV export into the serving store."""
-    export = scratch_folder(spark, "attention")
-    jobs.export_activity_series(spark, data_dir, export)
+    exports = scratch_folder(spark, "attention")
+    jobs.export_activity_series(spark, data_dir, exports)
+    export = export_path(exports, series.ACTIVITY_SERIES.name)
     return jobs.load_series_export(spark, export, default_store(spark))
 
 

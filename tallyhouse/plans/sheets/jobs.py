@@ -36,6 +36,7 @@ def publish_party_results(spark: SparkSession, raw: str, output: str) -> DataFra
     return Lake(spark, output).overwrite("party_results", totals, ["bundesland"])
 
 
-def export_vote_shares(spark: SparkSession, raw: str, export: str) -> DataFrame:
-    """Export second-vote share and turnout per district and party as CSV."""
-    return write_export(results.vote_shares(locate_headers(read_state_sheets(spark, raw))), export)
+def export_vote_shares(spark: SparkSession, raw: str, exports: str) -> DataFrame:
+    """Export second-vote share and turnout per district and party as ``vote_shares.csv``."""
+    shares = results.vote_shares(locate_headers(read_state_sheets(spark, raw)))
+    return write_export(shares, exports, "vote_shares")

@@ -70,9 +70,12 @@ def outliers(turnout: DataFrame, spreads: float = 5.0) -> DataFrame:
     medians = exact_medians(precincts, ELECTION, "turnout_pct", "median_pct")
     offset = F.col("turnout_pct") - F.col("median_pct")
     centred = look_up(precincts, medians, ELECTION).withColumn("distance", F.abs(offset))
-    spread = exact_medians(centred, ELECTION, "distance", "spread_pct")
+    distances = materialize(centred.select(*ELECTION, "distance"), "distances")
+    spread = exact_medians(distances, ELECTION, "distance", "spread_pct")
+    # The precincts meet both figures in one join: Spark cannot split a large election in a chain.
+    norms = medians.join(spread, list(ELECTION))
 
     bound = spreads * F.col("spread_pct")
     reasons = {"above_100": F.col("impossible"), "high": offset > bound, "low": -offset > bound}
-    judged = look_up(centred, spread, ELECTION).withColumn("reason", first_match(reasons))
-    return judged.where(F.isnotnull("reason")).drop("impossible", "distance")
+    judged = look_up(precincts, norms, ELECTION).withColumn("reason", first_match(reasons))
+    return judged.where(F.isnotnull("reason")).drop("impossible")

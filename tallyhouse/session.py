@@ -19,8 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
-# These cannot be changed once a session runs. Recording the call site of every column expression
-# would take several further calls into the JVM each.
+# These cannot be changed once a session runs. Debugging records where each column expression was
+# written, which makes declaring a wide plan slow.
 _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

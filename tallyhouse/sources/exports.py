@@ -16,8 +16,13 @@ _WRITING = {"lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWh
 _READING = {"multiLine": True, "enforceSchema": False, "nullValue": "\x00"}
 
 
-def write_export(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite the folder ``path`` with one CSV file per task and return a typed scan of it."""
+def export_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.csv"
+
+
+def write_export(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Overwrite ``<folder>/<name>.csv`` with one file per task and return a typed scan of it."""
+    path = export_path(folder, name)
     rows.write.options(**_DIALECT, **_WRITING).csv(path, mode="overwrite")
     reader = rows.sparkSession.read.options(**_DIALECT, **_READING)
     text = reader.csv(path, schema=", ".join(f"`{name}` string" for name in rows.columns))

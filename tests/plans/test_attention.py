@@ -21,9 +21,9 @@ def test_a_served_series_keeps_its_nulls_and_can_be_analysed(spark, folders):
     store_rows(folders.cleaned, ACTIVITIES, [{"id": n, "datum": days[n], **folder} for n in days])
     store_rows(folders.cleaned, VIDEO_SNAPSHOTS, [fetch("a", "2021-04-01T00:00")])
     jobs.export_activity_series(spark, folders.cleaned, folders.output)
-    store = embedded_store(spark)
-    jobs.load_series_export(spark, folders.output, store)
-    served = jobs.load_series_export(spark, folders.output, store)
+    export, store = f"{folders.output}/political_activity_series.csv", embedded_store(spark)
+    jobs.load_series_export(spark, export, store)
+    served = jobs.load_series_export(spark, export, store)
 
     counts = served.select("month_start", "activity_count", "video_count", "total_views")
     assert_rows(counts, [(JANUARY, 1, 0, None), (APRIL, 3, 1, None)])

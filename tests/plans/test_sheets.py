@@ -58,7 +58,7 @@ def test_every_line_gives_a_row_per_party_and_vote_kind(spark, folders):
 def test_the_share_export_can_be_served(spark, folders):
     jobs.export_vote_shares(spark, deliver(folders.raw, SHEETS), folders.output)
     assert_rows(
-        load_share_export(spark, folders.output, SessionStore(spark)),
+        load_share_export(spark, f"{folders.output}/vote_shares.csv", SessionStore(spark)),
         [(2022, "Rot", "01", NORTH, 25.0, 50.0), (2022, "Blau", "01", NORTH, 75.0, 50.0)],
     )
 

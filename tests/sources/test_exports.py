@@ -13,14 +13,20 @@ def test_every_value_survives_the_round_trip(spark, tmp_path):
     names = [None, "", " padded ", 'say "a, b"', '""', "\\", "a\nb", "a\r\nb", "a\r", "#1", "name"]
     rows = [(name, date(2024, 2, 29), 2**62, 0.1 + 0.2) for name in [*names, "NULL", "Köln 🗳"]]
     rows += [(None, None, None, None), ("tiny", None, -1, 1e-300), rows[1]]
-    written = write_export(frame(spark, EXPORT.ddl, rows), str(tmp_path))
-    for read in (written, read_export(spark, str(tmp_path), EXPORT)):
+    written = write_export(frame(spark, EXPORT.ddl, rows), str(tmp_path), "export")
+    for read in (written, read_export(spark, f"{tmp_path}/export.csv", EXPORT)):
         assert sorted(tuples(read), key=repr) == sorted(rows, key=repr)
 
 
 def test_an_export_without_rows_can_be_read(spark, tmp_path):
-    write_export(frame(spark, EXPORT.ddl, []), str(tmp_path))
-    assert tuples(read_export(spark, str(tmp_path), EXPORT)) == []
+    write_export(frame(spark, EXPORT.ddl, []), str(tmp_path), "export")
+    assert tuples(read_export(spark, f"{tmp_path}/export.csv", EXPORT)) == []
+
+
+def test_an_export_leaves_the_rest_of_its_folder_alone(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("kept")
+    write_export(frame(spark, EXPORT.ddl, []), str(tmp_path), "export")
+    assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
