@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import default_settings
@@ -55,12 +55,12 @@ def checkpoint_of(table: MergeTable) -> str:
     return f"{table.root}/{table.table.name}/_checkpoint"
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Pass each distinct row once, in the micro-batch in which it first appears.
+def sightings(stream: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:
+    """Give each key of a micro-batch once, with ``aggregates`` over all its rows so far.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle, and the time of the micro-batch, which a replay repeats, tells new rows from old.
+    ``is_new`` tells whether the key appears for the first time. ``dropDuplicates`` would send all
+    copies of a row to one task. An aggregate merges them before the shuffle, and the time of the
+    micro-batch, which a replay repeats, tells new keys from old.
     """
-    sightings = stream.withColumn("_seen", F.current_timestamp()).groupBy(*stream.columns)
-    spans = sightings.agg(F.min("_seen").alias("_first"), F.max("_seen").alias("_last"))
-    return spans.where(F.col("_first") == F.col("_last")).select(*stream.columns)
+    is_new = (F.min("_seen") == F.max("_seen")).alias("is_new")
+    return stream.withColumn("_seen", F.current_timestamp()).groupBy(*key).agg(is_new, *aggregates)

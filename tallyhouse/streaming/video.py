@@ -25,24 +25,20 @@ from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sources.raw import stream_video_batches
 from tallyhouse.sources.serving import ServingStore
 from tallyhouse.sources.tables import Table, typed
-from tallyhouse.streaming.runner import (
-    FILES_PER_BATCH,
-    checkpoint_of,
-    drain,
-    drain_into,
-    first_sightings,
-)
+from tallyhouse.streaming.runner import FILES_PER_BATCH, checkpoint_of, drain, drain_into, sightings
 from tallyhouse.streaming.totals import read_totals, revise_totals, totals_table
 from tallyhouse.workspace import cached, materialize
 
+# What the register keeps of a fetch; the first two decide among rows of the same instant.
+_LATEST = (*ITEM_KEY, "channel_id", "view_count")
+
 VIDEO_REGISTER = Table(
     "video_register",
     {
         "video_id": "string",
         **typed("timestamp", "first_fetched_at", "last_fetched_at"),
         "fetch_count": "bigint",
-        "channel_id": "string",
-        "view_count": "bigint",
+        **{name: CLEANED_VIDEOS.columns[name] for name in _LATEST},
     },
 )
 
@@ -111,16 +107,16 @@ def follow_video_register(
     """Keep one entry per video: first and last fetch, distinct fetches and latest figures."""
     register = MergeTable(spark, output, VIDEO_REGISTER, ["video_id"], _merge_entries)
     fetches = Lake(spark, cleaned).stream(CLEANED_VIDEOS, files_per_batch)
-    new = first_sightings(fetches.select("video_id", "fetched_at", "channel_id", "view_count"))
-    entries = new.withColumns(
-        {
-            "first_fetched_at": F.col("fetched_at"),
-            "last_fetched_at": F.col("fetched_at"),
-            "fetch_count": F.lit(1),
-        }
+    latest = F.max(F.struct(*_LATEST)).alias("latest")
+    entries = sightings(fetches, ["video_id", "fetched_at"], latest).select(
+        "video_id",
+        F.col("fetched_at").alias("first_fetched_at"),
+        F.col("fetched_at").alias("last_fetched_at"),
+        F.col("is_new").cast("int").alias("fetch_count"),
+        "latest.*",
     )
     drain_into(entries, register)
-    return register.read()
+    return register.read().drop(*ITEM_KEY)
 
 
 def follow_poll_windows(
@@ -151,7 +147,8 @@ def follow_poll_windows(
             F.explode(parts).alias("part"),
         )
     )
-    entries = first_sightings(memberships).withColumns(
+    new = sightings(memberships, memberships.columns).where("is_new")
+    entries = new.withColumns(
         {
             "video_count": (F.col("part") == "window").cast("int"),
             "overlap_count": (F.col("part") == "overlap").cast("int"),
@@ -171,9 +168,8 @@ def _latest_fetches(spark: SparkSession, root: str, name: str, *columns: str) ->
 def _merge_entries(entries: DataFrame) -> DataFrame:
     merged = entries.groupBy("video_id").agg(
         F.min("first_fetched_at").alias("first_fetched_at"),
-        F.max("last_fetched_at").alias("last_fetched_at"),
         F.sum("fetch_count").alias("fetch_count"),
-        F.max_by(F.struct("channel_id", "view_count"), "last_fetched_at").alias("latest"),
+        F.max(F.struct("last_fetched_at", *_LATEST)).alias("latest"),
     )
     return merged.select("*", "latest.*").drop("latest")
 

@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.plans.video.jobs import ingest_video_batches
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.merge_table import MergeTable
@@ -86,6 +87,14 @@ def test_the_order_of_arrival_does_not_matter(spark, folders, follow):
     assert_rows(follow(spark, folders.cleaned, folders.output, files_per_batch=1), RESULTS[follow])
 
 
+def test_polls_of_one_instant_are_one_fetch_and_the_last_item_counts(spark, folders):
+    for batch_id, views in ((2, [7, 9]), (3, [8, 5]), (1, [6])):
+        poll = land_poll(folders.raw, batch_id, 5, [video("a", count) for count in views])
+        ingest_video_batches(spark, str(poll), folders.cleaned)
+        register = streams.follow_video_register(spark, folders.cleaned, folders.output)
+    assert_rows(register.select("fetch_count", "view_count"), [(1, 5)])
+
+
 def test_each_poll_is_taken_exactly_once(spark, folders):
     def follow(store=None):
         return streams.follow_video_batches(spark, folders.raw, folders.output, 1, store)
