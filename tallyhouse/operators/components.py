@@ -2,7 +2,8 @@
 
 In each step every task merges the nodes that its own edges connect, and each node joins the
 lowest-hashing root that any task offers it. That removes a fixed share of the nodes whatever the
-shape of the graph, so the steps are logarithmic in number even for one long chain.
+shape of the graph, so the steps are logarithmic in number even for one long chain. They end when
+the remaining edges fit one block.
 """
 
 from __future__ import annotations
@@ -36,18 +37,8 @@ def connected_components(
     members = memberships.select(F.col(node).alias("node"), F.col(link).alias("link"))
     # A star around one member connects a link's nodes as well as all their pairs would.
     hubs = members.groupBy("link").agg(F.min("node").alias("other"))
-    edges = materialize(_distinct_edges(look_up(members.distinct(), hubs, ["link"])), "edges")
-
-    moves = []
-    for step in count():
-        if edges.isEmpty():
-            break
-        moves.append(materialize(_choose_targets(edges, step, block_size), "moves"))
-        contracted = _follow(_follow(edges, moves[-1], "node"), moves[-1], "other")
-        edges = materialize(_distinct_edges(contracted), "edges")
-
-    nodes = members.select("node").distinct()
-    labelled = materialize(_label_by_last_target(nodes, moves), "labels")
+    edges = look_up(members.distinct(), hubs, ["link"]).select("node", "other")
+    labelled = label_components(members.select("node").distinct(), edges, block_size)
     components = labelled.groupBy("label").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -56,6 +47,39 @@ def connected_components(
     )
 
 
+def label_components(nodes: DataFrame, edges: DataFrame, block_size: int = 1_000_000) -> DataFrame:
+    """Add a ``label`` that two rows share exactly if ``edges`` lead from one ``node`` to the other.
+
+    ``edges`` has two columns, the ends of each edge. The result is stored, and cheap to read twice.
+    """
+    labels = _label_nodes(edges.toDF("node", "other"), block_size)
+    return materialize(_follow(nodes.withColumn("label", F.col("node")), labels, "label"), "labels")
+
+
+def least_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:
+    """Give each of ``size`` numbered nodes the least that these in-memory edges connect it to."""
+    root = np.arange(size)
+    while not np.array_equal(one, other):
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(root, higher := root[root]):
+            root = higher
+        one, other = root[one], root[other]
+    return root
+
+
+def _label_nodes(edges: DataFrame, block_size: int) -> DataFrame:
+    """Map every ``source`` node that has an edge to one ``target`` per component."""
+    moves = []
+    for step in count():
+        edges = materialize(_distinct_edges(edges), "edges")
+        blocks = edges.count() // block_size + 1
+        offers = _choose_targets(edges.repartition(blocks), step, block_size)
+        moves.append(materialize(offers, "moves"))
+        if blocks == 1:
+            return _compose(moves)
+        edges = _follow(_follow(edges, moves[-1], "node"), moves[-1], "other")
+
+
 def _distinct_edges(pairs: DataFrame) -> DataFrame:
     ends = F.least("node", "other").alias("node"), F.greatest("node", "other").alias("other")
     return pairs.where(F.col("node") != F.col("other")).select(*ends).distinct()
@@ -97,15 +121,8 @@ def _local_roots(edges: pa.RecordBatch) -> pa.RecordBatch:
     numbered = pa.concat_arrays([edges["node"], edges["other"]]).take(by_lot).dictionary_encode()
     ends = np.empty(len(lots), np.int64)
     ends[by_lot] = numbered.indices
-    one, other = ends.reshape(2, -1)
-
-    root = np.arange(len(numbered.dictionary))
-    while not np.array_equal(one, other):
-        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
-        while not np.array_equal(root, higher := root[root]):
-            root = higher
-        one, other = root[one], root[other]
     nodes = numbered.dictionary
+    root = least_connected(*ends.reshape(2, -1), len(nodes))
     return pa.record_batch({"source": nodes, "target": nodes.take(root)})
 
 
@@ -115,16 +132,13 @@ def _follow(rows: DataFrame, moves: DataFrame, column: str) -> DataFrame:
     return moved.withColumn(column, F.coalesce("target", column)).drop("target")
 
 
-def _label_by_last_target(nodes: DataFrame, moves: list[DataFrame]) -> DataFrame:
-    """Compose the moves from last to first, so that the large early ones are joined only once.
+def _compose(moves: list[DataFrame]) -> DataFrame:
+    """Chain the moves from last to first, so that the large early ones are joined only once.
 
     A target is always a member of the same component, so labels of different components differ.
     """
-    labelled = nodes.withColumn("label", F.col("node"))
-    if not moves:
-        return labelled
     *earlier_moves, composed = moves
     for earlier in reversed(earlier_moves):
         onward = _follow(earlier.withColumnRenamed("target", "label"), composed, "label")
         composed = onward.withColumnRenamed("label", "target")
-    return _follow(labelled, composed, "label")
+    return composed

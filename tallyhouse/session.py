@@ -5,6 +5,8 @@ Results never depend on these settings, so any other session works as well.
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -30,12 +32,16 @@ _STARTUP_SETTINGS = {
 _STORED_BYTES_PER_PARTITION = 128 * 2**20
 _FEWEST_PARTITIONS, _MOST_PARTITIONS = 200, 200_000
 
+# How many open blocks rely on a default, per session and setting.
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowing = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session; ``settings`` and ``spark-submit`` options beat the recommended ones."""
     builder = SparkSession.builder.appName(name)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _fill_in(spark, RECOMMENDED_SETTINGS)
+    fill_in_settings(spark, RECOMMENDED_SETTINGS)
     return spark
 
 
@@ -52,16 +58,27 @@ def shuffle_settings(input_bytes: int) -> dict[str, str]:
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those of ``settings`` that the session leaves open."""
-    filled = _fill_in(spark, settings)
+    """Apply, for the length of the block, those of ``settings`` that the session leaves open.
+
+    Blocks of several threads may overlap; a setting stays until the last of them has ended.
+    """
+    with _borrowing:
+        filled = fill_in_settings(spark, settings)
+        borrowed = [key for key in settings if key in filled or (spark, key) in _borrowers]
+        _borrowers.update((spark, key) for key in borrowed)
     try:
         yield
     finally:
-        for key in filled:
-            spark.conf.unset(key)
+        with _borrowing:
+            for key in borrowed:
+                _borrowers[spark, key] -= 1
+                if not _borrowers[spark, key]:
+                    del _borrowers[spark, key]
+                    spark.conf.unset(key)
 
 
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+def fill_in_settings(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session leaves open, and return their names."""
     unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, settings[key])

@@ -15,9 +15,13 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def qualified(self) -> str:
+        """Return this path with its scheme and working folder filled in."""
+        return self._files.makeQualified(self._path).toString()
+
     def same_as(self, other: Location) -> bool:
         """Tell whether two paths are equal once scheme and working folder are filled in."""
-        return self._files.makeQualified(self._path).equals(other._files.makeQualified(other._path))
+        return self.qualified() == other.qualified()
 
     def size(self) -> int:
         """Add up the bytes at and below this path; an absent path has none."""

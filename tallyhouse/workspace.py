@@ -5,14 +5,22 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.session import default_settings
 from tallyhouse.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Tell whether the session's tasks are threads of its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that the session names for intermediate data.
@@ -24,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhouse-"))
     return context.getCheckpointDir()
@@ -45,10 +53,19 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
-    rows.write.parquet(path)
+    with releasing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark let go of the shuffles behind each write in the block as soon as it has ended.
+
+    A job of several steps then needs only the disk of its largest one.
+    """
+    return default_settings(spark, _RELEASE_SHUFFLES)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of the block; lost parts are recomputed."""
