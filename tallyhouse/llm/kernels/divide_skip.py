@@ -51,8 +51,9 @@ class TileIndex:
         """
         both = self._sizes[:member] + size
         required = -(-both * self._share.numerator // self._share.denominator)
-        flags = bytearray((self._overlap_bounds(shingles, member) >= required).tobytes())
-        is_open = np.frombuffer(flags, bool)
+        flags = bytearray(len(self._sizes))
+        is_open = np.frombuffer(flags, bool)[:member]
+        is_open[:] = self._overlap_bounds(shingles, member) >= required
         if not is_open.any():
             return
         own, least = member, int(required[is_open].min())

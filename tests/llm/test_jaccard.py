@@ -4,10 +4,12 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, combinations, pairwise
 
+import numpy as np
 import pytest
 
 from tallyhouse.llm.jaccard import drop_near_duplicates, link_similar_texts
-from tallyhouse.llm.kernels.divide_skip import merge_skip
+from tallyhouse.llm.kernels.divide_skip import TileIndex, merge_skip
+from tallyhouse.operators.components import least_connected
 from tests.llm.corpus import (
     assert_clashing_columns_kept,
     documents,
@@ -62,6 +64,28 @@ def test_the_heap_merge_counts_like_a_tally(least):
     assert list(merge_skip(members, ranges, least, is_open)) == expected
 
 
+@pytest.mark.parametrize("universe", [12, 300, 20_000])
+def test_a_tile_links_exactly_the_similar_sets_also_where_signatures_tell_nothing(universe):
+    dice, threshold = np.random.default_rng(universe), Fraction(4, 5)
+    shingles = np.sort(dice.integers(2**63, size=universe, dtype=np.uint64))
+    sets = [shingles[dice.random(universe) < dice.uniform(0.75, 0.92)] for _ in range(40)]
+    index = TileIndex(sets[:30], np.array([len(each) for each in sets[:30]]), threshold)
+    found = [
+        (query, member)
+        for query, own in enumerate(sets)
+        for member in index.link(own, len(own), query if query < 30 else None)
+    ]
+    plain = [set(each.tolist()) for each in sets]
+    similar = [
+        (query, member)
+        for query, own in enumerate(plain)
+        for member, other in enumerate(plain[: min(query, 30)])
+        if len(own & other) >= threshold * len(own | other)
+    ]
+    classes = [least_connected(*np.array(pairs).T, 40).tolist() for pairs in (found, similar)]
+    assert set(found) <= set(similar) and classes[0] == classes[1]
+
+
 @pytest.mark.parametrize(
     ("width", "threshold", "sizes"),
     [(4, "0.85", (20_000, 4000)), (5, "0.8", (1 << 20, 500_000)), (2, "0.5", (50_000, 10_000))],
