@@ -1,8 +1,10 @@
 """K-means whose grouping depends neither on the order nor on the partitioning of the rows.
 
-One pass condenses all rows into a few hundred weighted micro-clusters. Many random starts are
-tried on that summary at no cost to the cluster, and the best is refined by passes over all rows.
-MLlib's k-means offers a single start, drawn per partition.
+A few hundred rows, drawn by hash, are weighted by how many of all rows lie nearest to each. Many
+random starts are tried on that summary at no cost to the cluster, and the best is refined by passes
+over all rows. MLlib's k-means offers a single start, drawn per partition.
+
+Rows stay sparse throughout. Only the centres have a value for every axis.
 """
 
 from __future__ import annotations
@@ -11,12 +13,12 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.vectors import sum_over_blocks
+from tallyhouse.operators.vectors import Points, SparseRows
 
 # Ship this module's functions with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -28,22 +30,20 @@ _MAX_PASSES = 300
 
 @dataclass(frozen=True)
 class Clustering:
-    """Rows belong to the nearest of ``centres``; ``means`` and ``sizes`` describe those groups."""
+    """Rows belong to the nearest of ``centres``; ``means`` are the means of those groups."""
 
-    centres: np.ndarray
-    means: np.ndarray
-    sizes: np.ndarray
+    centres: Points
+    means: Points
 
     def assign(self, vector: str) -> Column:
         """Return a struct of ``cluster_no`` and the ``distance`` to that cluster's mean."""
-        centres, means = self.centres, self.means
 
-        @F.pandas_udf("cluster_no int, distance double")
-        def place(vectors: pd.Series) -> pd.DataFrame:
-            points = np.stack(vectors)
-            nearest = _nearest(points, centres)
-            distance = np.linalg.norm(points - means[nearest], axis=1)
-            return pd.DataFrame({"cluster_no": nearest, "distance": distance})
+        @F.arrow_udf("cluster_no int, distance double")
+        def place(vectors: pa.Array) -> pa.Array:
+            rows = SparseRows(vectors)
+            nearest = rows.squared_distances(self.centres).argmin(axis=1).astype(np.int32)
+            squared = rows.squared_distances(self.means)[np.arange(len(nearest)), nearest]
+            return pa.StructArray.from_arrays([nearest, squared**0.5], ["cluster_no", "distance"])
 
         return place(vector)
 
@@ -53,50 +53,68 @@ def fit_kmeans(
     vector: str,
     clusters: int,
     tolerance: float = 0.005,
-    micro_clusters: int = 256,
+    summary_rows: int = 512,
 ) -> Clustering:
-    """Split the vectors into non-empty clusters; fewer only if there are fewer distinct vectors.
+    """Split sparse vectors into non-empty clusters; fewer only if fewer vectors are distinct.
 
     Stops when at most the share ``tolerance`` of the rows is nearer to another cluster's mean.
-    ``rows`` is scanned in every pass and should be stored data.
+    ``summary_rows`` bounds only the search for a start. ``rows`` is scanned in every pass and
+    should be stored data.
     """
-    distinct = rows.select(vector).distinct().orderBy(F.xxhash64(vector), vector)
-    anchors = np.array([row[vector] for row in distinct.take(max(micro_clusters, clusters))])
-    if not len(anchors):
-        return Clustering(anchors, anchors, np.zeros(0))
-    weights, summary, _ = _pass(rows, vector, anchors, anchors)
-    occupied = weights > 0
-    centres = _best_start(summary[occupied], weights[occupied], min(clusters, occupied.sum()))
-
-    current = None
+    stated = F.filter(vector, lambda entry: entry["value"] != 0).alias(vector)
+    drawn = rows.select(stated).distinct().orderBy(F.xxhash64(vector), vector)
+    anchors = SparseRows(drawn.limit(max(summary_rows, clusters)).toArrow()[0].combine_chunks())
+    summary = anchors.as_points()
+    if not summary.matrix.size:
+        origin = Points(np.zeros(1, np.int64), np.zeros((1, 1)))
+        return Clustering(origin, origin)
+    nearest = rows.select(_placed(vector, summary)[0].alias("anchor"))
+    counted = dict(nearest.groupBy("anchor").count().collect())
+    weights = np.array([counted.get(at, 1) for at in range(len(summary.matrix))])
+    # In a basis of their own, the rows of the summary have no more coordinates than there are rows.
+    basis = np.linalg.qr(summary.matrix.T)[0]
+    start = _best_start(summary.matrix @ basis, weights, min(clusters, len(weights)))
+
+    centres, current = Points(summary.axes, start @ basis.T), None
     for _ in range(_MAX_PASSES):
         before = centres if current is None else current.centres
-        sizes, means, moved = _pass(rows, vector, centres, before)
-        if current is not None and moved <= tolerance * sizes.sum():
+        means, moved = _pass(rows, vector, centres, before)
+        if current is not None and moved <= tolerance:
             return current
-        if sizes.all():
-            current, centres = Clustering(centres, means, sizes), means
+        if len(means.matrix) == len(start):
+            current, centres = Clustering(centres, means), means
         else:
-            current, centres = None, _refill(means, sizes, anchors)
+            current, centres = None, _refill(means, len(start), anchors)
     raise RuntimeError(f"k-means did not settle in {_MAX_PASSES} passes")
 
 
-def _pass(
-    rows: DataFrame, vector: str, centres: np.ndarray, before: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, float]:
-    """Return size and mean of each centre's rows, and how many rows ``before`` placed otherwise."""
-    shape = (len(centres), centres.shape[1] + 2)
+def _placed(vector: str, *choices: Points) -> Column:
+    """List, for each set of points, the number of the one that is nearest to the row."""
 
-    def tally(points: np.ndarray) -> np.ndarray:
-        nearest = _nearest(points, centres)
-        moved = nearest != (nearest if before is centres else _nearest(points, before))
-        totals = np.zeros(shape)
-        np.add.at(totals, nearest, np.column_stack([np.ones(len(points)), moved, points]))
-        return totals
+    @F.arrow_udf("array<long>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        rows = SparseRows(vectors)
+        places = np.column_stack([rows.squared_distances(each).argmin(axis=1) for each in choices])
+        return pa.ListArray.from_arrays(np.arange(0, places.size + 1, len(choices)), places.ravel())
+
+    return nearest(vector)
 
-    totals = sum_over_blocks(rows, vector, tally, shape)
-    sizes = totals[:, 0]
-    return sizes, totals[:, 2:] / np.maximum(sizes, 1)[:, None], totals[:, 1].sum()
+
+def _pass(rows: DataFrame, vector: str, centres: Points, before: Points) -> tuple[Points, float]:
+    """Return the mean of each centre that has rows, and the share of rows that have moved."""
+    now, earlier = F.col("places")[0], F.col("places")[1]
+    # An entry without an axis counts the row itself, and whether it has moved.
+    itself = F.struct(F.lit(None).cast("long"), (now != earlier).cast("double"))
+    entries = F.array_append(vector, itself.cast(rows.schema[vector].dataType.elementType))
+    placed = rows.select(vector, _placed(vector, centres, before).alias("places"))
+    by_cell = placed.select(now.alias("cluster"), F.inline(entries)).groupBy("cluster", "axis")
+    cells = by_cell.agg(F.sum("value").alias("sum"), F.count("*").alias("rows")).toArrow()
+
+    tallies, cells = cells.filter(cells["axis"].is_null()).sort_by("cluster"), cells.drop_null()
+    axes, columns = np.unique(cells["axis"], return_inverse=True)
+    sums, sizes = np.zeros((len(tallies), len(axes))), tallies["rows"].to_numpy()
+    sums[np.searchsorted(tallies["cluster"], cells["cluster"]), columns] = cells["sum"]
+    return Points(axes, sums / sizes[:, None]), tallies["sum"].to_numpy().sum() / sizes.sum()
 
 
 def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -107,13 +125,15 @@ def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     return _squared_distances(points, centres).argmin(axis=1)
 
 
-def _refill(means: np.ndarray, sizes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
+def _refill(means: Points, clusters: int, anchors: SparseRows) -> Points:
     """Restart each empty cluster on the anchor farthest from all other centres."""
-    centres = means[sizes > 0]
-    while len(centres) < len(means):
-        farthest = _squared_distances(anchors, centres).min(axis=1).argmax()
-        centres = np.vstack([centres, anchors[farthest]])
-    return centres
+    summary = anchors.as_points()
+    while len(means.matrix) < clusters:
+        farthest = anchors.squared_distances(means).min(axis=1).argmax()
+        centre = np.zeros(len(means.axes))
+        centre[np.searchsorted(means.axes, summary.axes)] = summary.matrix[farthest]
+        means = Points(means.axes, np.vstack([means.matrix, centre]))
+    return means
 
 
 def _best_start(points: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:

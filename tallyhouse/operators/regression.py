@@ -1,4 +1,4 @@
-"""Least squares from sums of products: one pass over the rows, then a problem of fixed size."""
+"""Least squares from sums of products, whose size does not depend on the number of rows."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.vectors import sum_over_blocks
+from tallyhouse.operators.vectors import sum_of_products
 
 _MAX_STEPS = 200_000
 
@@ -29,37 +29,37 @@ def fit_linear(rows: DataFrame, features: Sequence[Column], target: Column) -> C
 
 
 def fit_transitions(
-    rows: DataFrame, vector: str, sources: int, targets: int, tolerance: float = 1e-4
+    rows: DataFrame, sources: np.ndarray, targets: np.ndarray, tolerance: float = 1e-4
 ) -> np.ndarray:
-    """Find the matrix of flows that best turns each row's first values into its last ones.
+    """Find the matrix of flows that best turns each row's ``before`` into its ``after``.
 
-    ``vector`` holds ``sources`` amounts before and ``targets`` amounts after. Flows are not
-    negative and add up to 1 per source. The squared error is certified to exceed the least
-    possible by no more than ``tolerance`` times (1 + itself).
+    Both are sparse vectors, on the sorted axes ``sources`` and ``targets``. Flows are not negative
+    and add up to 1 per source. The squared error is certified to exceed the least possible by no
+    more than ``tolerance`` times (1 + that least).
     """
-    width = sources + targets
-    products = sum_over_blocks(rows, vector, lambda block: block.T @ block, (width, width))
-    gram, cross = products[:sources, :sources], products[:sources, sources:]
-    target_energy = np.trace(products[sources:, sources:])
+    gram = sum_of_products(rows.select("before", "before"), sources, sources)
+    cross = sum_of_products(rows.select("before", "after"), sources, targets)
+    target_energy = rows.select(F.inline("after")).select(F.sum(F.pow("value", 2))).first()[0]
 
-    # Accelerated projected gradient. Sources differ in size by orders of magnitude, so each
-    # takes a step of its own.
-    scale = np.where(np.diag(gram) > 0, np.diag(gram), 1.0)
-    curvature = max(np.linalg.eigvalsh(gram / np.sqrt(np.outer(scale, scale)))[-1], 1.0)
-    step = 1 / (curvature * scale[:, None])
-    flows = ahead = np.full((sources, targets), 1 / targets)
-    age = 0
+    # Accelerated projected gradient. Sources differ in size by orders of magnitude, so each takes
+    # a step of its own; the sums of the rows of a Gram matrix bound its curvature.
+    curvature = np.abs(gram).sum(axis=1, keepdims=True)
+    step = 1 / np.where(curvature > 0, curvature, 1.0)
+    flows = ahead = np.full(cross.shape, 1 / len(targets))
+    slope = slope_ahead = gram @ flows - cross
+    age, least = 0, 0.0
     for _ in range(_MAX_STEPS):
-        slope = gram @ flows - cross
-        error = np.sum(flows * (slope - cross)) + target_energy
+        error = np.vdot(flows, slope) - np.vdot(flows, cross) + target_energy
         # The error is convex, so no feasible matrix lies further below it than its tangent does.
-        excess = 2 * (np.sum(flows * slope) - slope.min(axis=1).sum())
-        if excess <= tolerance * (1 + error):
+        least = max(least, error - 2 * (np.vdot(flows, slope) - slope.min(axis=1).sum()))
+        if error - least <= tolerance * (1 + least):
             return flows
-        improved = _onto_simplex(ahead - step * (gram @ ahead - cross))
-        overshot = np.sum((ahead - improved) * (improved - flows) / step) > 0
-        age = 0 if overshot else age + 1
-        flows, ahead = improved, improved + age / (age + 3) * (improved - flows)
+        improved = _onto_simplex(ahead - step * slope_ahead)
+        change, new_slope = improved - flows, gram @ improved - cross
+        age = 0 if np.vdot(ahead - improved, change / step) > 0 else age + 1
+        momentum = age / (age + 3)
+        flows, ahead = improved, improved + momentum * change
+        slope, slope_ahead = new_slope, new_slope + momentum * (new_slope - slope)
     raise RuntimeError(f"the flows did not settle in {_MAX_STEPS} steps")
 
 

@@ -1,34 +1,91 @@
-"""Sums over a table of vectors, computed with NumPy in the tasks and added up by Spark."""
+"""Sparse vectors: lists of ``axis`` and ``value``, sorted by axis, with 0 on all other axes."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import sys
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Ship this module's functions with the tasks, so that executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-def sum_over_blocks(
-    rows: DataFrame, vector: str, summand: Callable[[np.ndarray], np.ndarray], shape: tuple
-) -> np.ndarray:
-    """Add up ``summand(block)``, an array of ``shape``, over all blocks of rows.
+_BLOCK_ROWS = 1024
 
-    A block is a matrix with one row per value of ``vector``, an array of doubles of fixed length.
-    Each task sends one sum, and what is collected has the size of ``shape`` alone.
+
+@dataclass(frozen=True)
+class Points:
+    """A few vectors as the rows of ``matrix``, with a column for each of the sorted ``axes``."""
+
+    axes: np.ndarray
+    matrix: np.ndarray
+
+
+class SparseRows:
+    """A batch of sparse vectors inside a task."""
+
+    def __init__(self, vectors: pa.Array) -> None:
+        entries, self._count = vectors.flatten(), len(vectors)
+        self._rows = np.repeat(np.arange(self._count), pc.list_value_length(vectors).to_numpy())
+        self._axes, self._values = (entries.field(name).to_numpy() for name in ("axis", "value"))
+
+    def as_points(self) -> Points:
+        """Spell the vectors out on the axes that they use."""
+        axes, columns = np.unique(self._axes, return_inverse=True)
+        matrix = np.zeros((self._count, len(axes)))
+        matrix[self._rows, columns] = self._values
+        return Points(axes, matrix)
+
+    def squared_distances(self, points: Points) -> np.ndarray:
+        """Measure from each vector (rows) to each point (columns), visiting only stated values."""
+        columns = np.minimum(np.searchsorted(points.axes, self._axes), len(points.axes) - 1)
+        shared, distances = points.axes[columns] == self._axes, []
+        for point in points.matrix:
+            facing = point[columns] * shared
+            # Both sums run in the order of the axes, so they cancel exactly where nothing is left.
+            elsewhere = np.cumsum(np.square(point))[-1] - self._sum(np.square(facing))
+            distances.append(self._sum(np.square(self._values - facing)) + elsewhere.clip(0))
+        return np.column_stack(distances)
+
+    def _sum(self, values: np.ndarray) -> np.ndarray:
+        return np.bincount(self._rows, values, self._count)
+
+
+def collect_vector(axis: Column, value: Column) -> Column:
+    """Aggregate a group's rows, one per axis, into a sparse vector; null values are left out."""
+    entry = F.when(value.isNotNull(), F.struct(axis.alias("axis"), value.alias("value")))
+    return F.sort_array(F.collect_list(entry))
+
+
+def sum_of_products(pairs: DataFrame, left_axes: np.ndarray, right_axes: np.ndarray) -> np.ndarray:
+    """Add up the outer products of the two sparse vectors in each row of ``pairs``.
+
+    The result has a row and a column for each of the given sorted axes. Tasks send only the cells
+    that are not zero, and Spark adds them up.
     """
 
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(shape)
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                total += summand(batch[vector].flatten().to_numpy().reshape(batch.num_rows, -1))
-        cells = np.flatnonzero(total)
-        yield pa.record_batch({"cell": cells, "value": total.ravel()[cells]})
-
-    partial_sums = rows.select(vector).mapInArrow(sum_partition, "cell bigint, value double")
-    result = np.zeros(shape)
-    for cell, value in partial_sums.groupBy("cell").agg(F.sum("value")).collect():
-        result.flat[cell] = value
-    return result
+            for start in range(0, batch.num_rows, _BLOCK_ROWS):
+                block = batch.slice(start, _BLOCK_ROWS)
+                left, right = (SparseRows(vectors).as_points() for vectors in block.columns)
+                rows, columns = np.nonzero(products := left.matrix.T @ right.matrix)
+                yield pa.record_batch(
+                    {
+                        "row": np.searchsorted(left_axes, left.axes)[rows],
+                        "column": np.searchsorted(right_axes, right.axes)[columns],
+                        "value": products[rows, columns],
+                    }
+                )
+
+    parts = pairs.toDF("left", "right").mapInArrow(multiply, "row long, column long, value double")
+    rows, columns, values = parts.groupBy("row", "column").sum("value").toArrow().columns
+    total = np.zeros((len(left_axes), len(right_axes)))
+    total[rows.to_numpy(), columns.to_numpy()] = values.to_numpy()
+    return total

@@ -4,26 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.kmeans import fit_kmeans
 from tallyhouse.operators.regression import fit_transitions
+from tallyhouse.operators.vectors import collect_vector
 from tallyhouse.plans.shares.trends import EARLIER_ELECTION, LATER_ELECTION
 from tallyhouse.workspace import materialize
 
-# The models hold a few numbers per party, or per pair of parties, in one process. Beyond this many
-# parties they refuse to run; none is ever left out.
-MAX_PARTIES = 1000
-
-_TYPE_COLUMNS = {
-    "cluster_no": pa.int32(),
-    "district_count": pa.int64(),
-    "partei": pa.string(),
-    "mean_share": pa.float64(),
-}
-_FLOW_COLUMNS = {"from_partei": pa.string(), "to_partei": pa.string(), "flow": pa.float64()}
+# Flows inferred from areas are far less certain than this share of their error.
+_FLOW_TOLERANCE = 0.009
 
 
 @dataclass(frozen=True)
@@ -42,18 +35,21 @@ def known_shares(shares: DataFrame) -> DataFrame:
 
 def district_types(shares: DataFrame, year: int = LATER_ELECTION, types: int = 5) -> DistrictTypes:
     """Group the districts of one election by k-means on their party shares."""
-    profiles, axes = _profiles(known_shares(shares.where(F.col("wahljahr") == year)))
+    known = _with_axes(known_shares(shares.where(F.col("wahljahr") == year)))
+    profiles = _profiles(known, profile=year)
     model = fit_kmeans(profiles, "profile", types)
     placed = profiles.select("wahlkreis_id", model.assign("profile").alias("place"))
-    described = [
-        (number, int(size), party, float(share))
-        for number, (size, mean) in enumerate(zip(model.sizes, model.means, strict=True))
-        for (_, party), share in zip(axes, mean, strict=True)
-    ]
-    return DistrictTypes(
-        placed.select("wahlkreis_id", "place.*"),
-        _model_table(shares.sparkSession, described, _TYPE_COLUMNS),
-    )
+    districts = materialize(placed.select("wahlkreis_id", "place.*"), "district-types")
+
+    sizes = dict(districts.groupBy("cluster_no").count().collect())
+    size_of = F.lit([sizes[number] for number in sorted(sizes)]).cast("array<bigint>")
+    cells = known.select("partei").distinct()
+    cells = cells.select(F.posexplode(size_of).alias("cluster_no", "district_count"), "partei")
+    members = known.join(districts, "wahlkreis_id").groupBy("cluster_no", "partei")
+    sums = members.agg(F.sum("vote_share").alias("sum"))
+    mean = F.coalesce("sum", F.lit(0.0)) / F.col("district_count")
+    described = cells.join(sums, ["cluster_no", "partei"], "left")
+    return DistrictTypes(districts, described.select(*cells.columns, mean.alias("mean_share")))
 
 
 def volatility(
@@ -99,39 +95,37 @@ def voter_transitions(
     known = known_shares(shares.where(F.col("wahljahr").isin(earlier, later)))
     spans_both = (F.min("wahljahr") < F.max("wahljahr")).alias("spans_both")
     in_both = known.groupBy("wahlkreis_id").agg(spans_both).where("spans_both")
-    profiles, axes = _profiles(known.join(in_both, "wahlkreis_id", "left_semi"))
-    sources, targets = ([party for y, party in axes if y == year] for year in (earlier, later))
-    flows = fit_transitions(profiles, "profile", len(sources), len(targets)) if axes else []
-    rows = [
-        (source, target, float(flow))
-        for source, outgoing in zip(sources, flows, strict=True)
-        for target, flow in zip(targets, outgoing, strict=True)
-    ]
-    return _model_table(shares.sparkSession, rows, _FLOW_COLUMNS)
+    known = _with_axes(known.join(in_both, "wahlkreis_id", "left_semi"))
+    parties = known.select("wahljahr", "axis", "partei").distinct().toArrow().sort_by("axis")
+    sources, targets = (parties.filter(np.equal(parties["wahljahr"], y)) for y in (earlier, later))
+    flows = np.zeros((0, 0))
+    if len(parties):
+        axes = sources["axis"].to_numpy(), targets["axis"].to_numpy()
+        profiles = _profiles(known, before=earlier, after=later)
+        flows = fit_transitions(profiles, *axes, _FLOW_TOLERANCE)
+
+    # The model goes back as one list per party, and Spark spells out the pairs.
+    listed = pa.array(list(flows), pa.list_(pa.float64()))
+    outgoing = pa.table({"from_partei": sources["partei"], "flows": listed})
+    named = pa.table({"target": np.arange(len(targets)), "to_partei": targets["partei"]})
+    outgoing, named = map(shares.sparkSession.createDataFrame, (outgoing, named))
+    pairs = outgoing.select("from_partei", F.posexplode("flows").alias("target", "flow"))
+    return pairs.join(named, "target").select("from_partei", "to_partei", "flow")
 
 
 def _is_stated() -> Column:
     return F.isnotnull("wahlkreis_id") & F.isnotnull("partei") & F.isnotnull("vote_share")
 
 
-def _model_table(spark: SparkSession, rows: list[tuple], columns: dict) -> DataFrame:
-    """Hand a model's parameters to Spark through Arrow, which needs no Python worker."""
-    records = [dict(zip(columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, pa.schema(columns)))
-
+def _with_axes(known: DataFrame) -> DataFrame:
+    return materialize(known.withColumn("axis", F.xxhash64("partei")), "known-shares")
 
-def _profiles(known: DataFrame) -> tuple[DataFrame, list[tuple[int, str]]]:
-    """Store each district's shares as a vector, 0 where absent; also name each place's meaning."""
-    known = materialize(known, "known-shares")
-    found = known.select("wahljahr", "partei").distinct().take(MAX_PARTIES + 1)
-    if len(found) > MAX_PARTIES:
-        raise ValueError(f"the share table names more than {MAX_PARTIES} parties")
-    axes = sorted(map(tuple, found))
 
-    labels = F.lit([f"{year} {party}" for year, party in axes]).cast("array<string>")
-    entries = F.collect_list(F.struct(F.concat_ws(" ", "wahljahr", "partei"), "vote_share"))
-    districts = known.groupBy("wahlkreis_id").agg(F.map_from_entries(entries).alias("shares"))
-    profile = F.transform(
-        labels, lambda label: F.coalesce(F.try_element_at("shares", label), F.lit(0.0))
-    )
-    return materialize(districts.select("wahlkreis_id", profile.alias("profile")), "profiles"), axes
+def _profiles(known: DataFrame, **years: int) -> DataFrame:
+    """Store each district's shares in these years as sparse vectors, under the names given."""
+    vectors = [
+        collect_vector(F.col("axis"), F.when(F.col("wahljahr") == year, F.col("vote_share")))
+        for year in years.values()
+    ]
+    districts = known.groupBy("wahlkreis_id").agg(*vectors).toDF("wahlkreis_id", *years)
+    return materialize(districts, "profiles")

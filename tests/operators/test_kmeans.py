@@ -1,13 +1,13 @@
 import numpy as np
 
 from tallyhouse.operators.kmeans import fit_kmeans
-from tests.support import frame, tuples
+from tests.support import SPARSE, frame, sparse, tuples
 
-SCHEMA = "id int, point array<double>"
+SCHEMA = f"id int, point {SPARSE}"
 
 
 def grouping(rows, clusters: int) -> set[frozenset]:
-    model = fit_kmeans(rows, "point", clusters, micro_clusters=24)
+    model = fit_kmeans(rows, "point", clusters, summary_rows=24)
     placed = tuples(rows.select("id", model.assign("point")["cluster_no"]))
     return {frozenset(n for n, own in placed if own == number) for _, number in placed}
 
@@ -16,7 +16,7 @@ def test_heaps_of_very_different_sizes_are_told_apart(spark):
     dice = np.random.default_rng(8)
     heaps = [range(0, 200), range(200, 260), range(260, 300)]
     rows = [
-        (n, dice.normal([40.0 * place, 0.0], 1).tolist())
+        (n, sparse(dice.normal([40.0 * place, 0.0], 1)))
         for place, heap in enumerate(heaps)
         for n in heap
     ]
@@ -24,11 +24,11 @@ def test_heaps_of_very_different_sizes_are_told_apart(spark):
 
 
 def test_the_grouping_ignores_order_and_partitioning(spark):
-    rows = list(enumerate(np.random.default_rng(9).random((120, 2)).tolist()))
+    rows = list(enumerate(map(sparse, np.random.default_rng(9).random((120, 2)))))
     one, other = frame(spark, SCHEMA, rows).coalesce(1), frame(spark, SCHEMA, rows[::-1])
     assert grouping(one, 4) == grouping(other, 4)
 
 
 def test_there_are_no_more_clusters_than_distinct_points(spark):
-    rows = frame(spark, SCHEMA, [(1, [0.0]), (2, [0.0]), (3, [5.0])])
+    rows = frame(spark, SCHEMA, [(1, []), (2, [(0, 0.0)]), (3, [(0, 5.0)])])
     assert grouping(rows, 5) == {frozenset({1, 2}), frozenset({3})}

@@ -2,7 +2,9 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.regression import fit_linear, fit_transitions
-from tests.support import assert_rows, frame
+from tests.support import SPARSE, assert_rows, frame, sparse
+
+PAIRS = f"before {SPARSE}, after {SPARSE}"
 
 
 def test_a_line_is_recovered_despite_useless_features(spark):
@@ -20,13 +22,12 @@ def test_without_rows_the_prediction_is_zero(spark):
 def test_planted_flows_are_recovered(spark):
     flows = np.array([[0.8, 0.2, 0.0, 0.0], [0.0, 0.7, 0.1, 0.2], [0.1, 0.0, 0.9, 0.0]])
     before = np.random.default_rng(10).random((200, 3)) * [50, 30, 2]
-    vectors = np.hstack([before, before @ flows]).tolist()
-    rows = frame(spark, "shares array<double>", [[vector] for vector in vectors])
-    assert np.allclose(fit_transitions(rows, "shares", 3, 4), flows, atol=1e-3)
+    rows = frame(spark, PAIRS, zip(map(sparse, before), map(sparse, before @ flows)))
+    assert np.allclose(fit_transitions(rows, np.arange(3), np.arange(4)), flows, atol=1e-3)
 
 
 def test_flows_stay_feasible_where_no_exact_ones_exist(spark):
-    rows = frame(spark, "shares array<double>", [[[1.0, 0.0, 9.0, -4.0]], [[2.0, 0.0, 7.0, 0.0]]])
-    flows = fit_transitions(rows, "shares", 2, 2)
+    rows = frame(spark, PAIRS, [(sparse([1]), sparse([9, -4])), (sparse([2]), sparse([7]))])
+    flows = fit_transitions(rows, np.arange(2), np.arange(2))
     assert np.allclose(flows[0], [1, 0], atol=1e-3)
     assert (flows >= 0).all() and np.allclose(flows.sum(axis=1), 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.plans.shares import forecast, jobs, profiles, queries, trends
 from tallyhouse.sources.lake import Lake, read_table
 from tallyhouse.sources.tables import DISTRICT_SHARES
-from tests.support import assert_rows, settings, stored_records, table_rows, tuples
+from tests.support import assert_rows, settings, store_rows, stored_records, table_rows, tuples
 
 
 def shares(spark, *rows: tuple):
@@ -123,10 +123,46 @@ def test_voter_flows_fit_as_well_as_any_can(spark, data_dir, known):
     assert error == pytest.approx(least_error(before.to_numpy(), after.to_numpy()), rel=1e-3)
 
 
-def test_too_many_parties_are_refused_rather_than_left_out(spark):
-    rows = [(2022, str(party), "1", 0.1) for party in range(profiles.MAX_PARTIES + 1)]
-    with pytest.raises(ValueError, match="parties"):
-        profiles.district_types(shares(spark, *rows))
+@pytest.fixture(scope="module")
+def local_parties(spark):
+    """Made-up districts of five kinds; each has five parties of its own, which join in 2022."""
+    rows = []
+    for district in map(str, range(300)):
+        kind = f"bloc {int(district) % 5}"
+        own = [(f"local {district}-{n}", district, 1.0 + n) for n in range(5)]
+        rows += [(2017, *row) for row in [*own, (kind, district, 60.0)]]
+        rows += [(2022, kind, district, 60.0), (2022, "united", district, 15.0)]
+    return shares(spark, *rows)
+
+
+def test_districts_are_grouped_among_any_number_of_parties(local_parties):
+    found = profiles.district_types(local_parties, 2017)
+    kinds = found.districts.selectExpr("int(wahlkreis_id) % 5", "cluster_no").distinct()
+    assert kinds.count() == 5 and found.clusters.count() == 5 * 1505
+    assert_rows(found.districts.select("distance"), [((55 * 59 / 60) ** 0.5,)] * 300)
+
+
+def test_flows_are_estimated_among_any_number_of_parties(local_parties):
+    flows = profiles.voter_transitions(local_parties).toPandas()
+    flows = flows.pivot(index="from_partei", columns="to_partei", values="flow")
+    rows = local_parties.toPandas()
+    wide = rows.pivot_table("vote_share", ["wahljahr", "wahlkreis_id"], "partei")
+    before, after = wide.loc[2017, flows.index].fillna(0), wide.loc[2022, flows.columns].fillna(0)
+    assert flows.shape == (1505, 6) and np.allclose(flows.sum(axis=1), 1)
+    assert np.square(before @ flows - after).to_numpy().sum() < 0.01
+
+
+def test_volatility_is_half_of_all_gains_and_losses(spark):
+    rows = [(2017, "A", "1", 40.0), (2017, "A", "1", 60.0), (2017, "B", "1", 50.0)]
+    rows += [(2022, "A", "1", 75.0), (2022, "C", "1", 25.0), (2022, "A", "new", 9.0)]
+    assert_rows(profiles.volatility(shares(spark, *rows)), [("1", 50.0, 2.0, 1.6)])
+
+
+def test_spellings_of_a_party_point_to_the_commonest(spark, tmp_path):
+    names = ["Rot", "Rot", "Rot", "ROT", "Rot ", "Rot ", "Blau", None]
+    store_rows(tmp_path, DISTRICT_SHARES, [{"partei": name} for name in names])
+    found = queries.party_name_variants(spark, str(tmp_path))
+    assert_rows(found, [("ROT", 1, "Rot", 3), ("Rot ", 2, "Rot", 3)])
 
 
 def test_the_forecast_beats_repeating_the_last_election(spark, data_dir, known, folders):

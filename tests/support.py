@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 from tallyhouse.concurrency import run_together
 from tallyhouse.sources.tables import Table
 
+SPARSE = "array<struct<axis: bigint, value: double>>"
+
 _STDOUT = threading.Lock()
 
 
@@ -39,6 +41,11 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def sparse(values: Iterable[float]) -> list[tuple[int, float]]:
+    """Write a dense vector as a value of the type ``SPARSE``."""
+    return [(axis, float(value)) for axis, value in enumerate(values) if value]
+
+
 def table_rows(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFrame:
     """Build rows of a declared table; columns that a row does not mention are null."""
     return frame(spark, table.ddl, [[row.get(name) for name in table.columns] for row in rows])
