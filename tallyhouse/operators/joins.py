@@ -19,3 +19,34 @@ def look_up(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "l
     renamed = {name: f"_fact_{name}" for name in key}
     matches = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in renamed.items()]
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def pair_up(
+    left: DataFrame, right: DataFrame, key: Sequence[str], block_rows: int = 1000
+) -> DataFrame:
+    """Inner-join on a key that may repeat on both sides, without one task making all its pairs.
+
+    Spark's own handling of skew sees only what goes into a join, not what comes out. So the rows
+    of a frequent key are cut into blocks on each side, and every two blocks meet on their own.
+    """
+    sides = left.select(*key, F.lit(0).alias("_side")).union(right.select(*key, F.lit(1)))
+    blocks = [F.ceil(F.count_if(F.col("_side") == side) / block_rows) for side in (0, 1)]
+    counted = sides.dropna().groupBy(*key).agg(F.array(*blocks).alias("_blocks"))
+    frequent = counted.where(F.col("_blocks")[0] * F.col("_blocks")[1] > 1)
+    if frequent.isEmpty():
+        return left.join(right, list(key))
+
+    def in_cells(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("_blocks")[at], F.lit(1)) for at in (side, 1 - side))
+        numbered = rows.withColumn("_lot", F.xxhash64(F.monotonically_increasing_id()))
+        placed = look_up(numbered, frequent, key).select(
+            *rows.columns,
+            F.pmod("_lot", own).alias(f"_block_{side}"),
+            F.explode(F.sequence(F.lit(0), other - 1)).alias(f"_block_{1 - side}"),
+        )
+        return placed.repartition(tasks, *cell)
+
+    # Naming the number of partitions keeps adaptive execution from merging them by their input.
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cell = [*key, "_block_0", "_block_1"]
+    return in_cells(left, 0).join(in_cells(right, 1), cell).drop("_block_0", "_block_1")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import first_match
 from tallyhouse.functions.numbers import rounded
+from tallyhouse.operators.joins import pair_up
 from tallyhouse.operators.ranking import top_per_group
 
 EARLIER_ELECTION, LATER_ELECTION = 2017, 2022
@@ -86,7 +87,7 @@ def swing_classes(
         "Starker Verlust": change <= -_STRONG_SWING,
         "Leichter Verlust": change < 0,
     }
-    swings = after.join(before, key).select(
+    swings = pair_up(after, before, key).select(
         *key,
         "wahlkreis_name",
         rounded("before").alias(f"vote_share_{earlier}"),
