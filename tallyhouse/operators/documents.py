@@ -4,39 +4,68 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from tallyhouse.functions.evaluation import once
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "refused",
+    "columnNameOfCorruptRecord": "_refused",
 }
 
 
 def parse_documents(files: DataFrame, schema: str) -> DataFrame:
     """Replace column ``body`` by ``document``, a struct; null unless the body is one JSON object.
 
-    A field of the wrong shape becomes null without harming its neighbours.
+    The leaves of ``schema`` are strings. A field of the wrong shape becomes null and changes
+    nothing else: every value is read by the same parser, and of repeated keys the last counts. A
+    list or object that was written as JSON inside a string is taken for what it spells.
     """
-    # Spark's parser stops at the end of the first value. As the first of a list of two, whatever
-    # follows that value breaks the syntax or the length of the list, and so gets noticed.
-    wrapped = F.concat(F.lit('{"values":['), "body", F.lit(",null]}"))
-    parsed = F.from_json(wrapped, f"values array<{schema}>, refused string", _STRICT_JSON)
-
-    # That parser refuses wrong shapes as well as wrong syntax. The few refused bodies are read
-    # again as variants, which fail on syntax alone.
-    reread = F.try_variant_get(F.try_parse_json("_parsed.refused"), "$.values", f"array<{schema}>")
-    values = F.when(F.col("_parsed.refused").isNull(), F.col("_parsed.values")).otherwise(reread)
+    kind = StructType.fromDDL(schema)
+    # Spark's parser refuses wrong shapes as well as wrong syntax. The few refused bodies are read
+    # again level by level, where any shape passes as text.
+    refused = F.col("_parsed._refused")
+    reread = F.when(refused.isNotNull(), _read_levels(refused, kind))
+    document = reread.otherwise(F.col("_parsed").dropFields("_refused"))
+    parsed = F.when(_is_one_object(F.col("body")), _read_object(F.col("body"), kind.fields))
 
     kept = [name for name in files.columns if name != "body"]
-    return (
-        files.select(*kept, once(parsed).alias("_parsed"))
-        .select(*kept, once(values).alias("_values"))
-        .select(*kept, F.when(F.array_size("_values") == 2, F.get("_values", 0)).alias("document"))
-    )
+    read = files.select(*kept, once(parsed).alias("_parsed"))
+    return read.select(*kept, once(document).alias("document"))
 
 
 def list_length(elements: Column | str) -> Column:
     """Count the elements of a list; an absent list has none."""
     return F.coalesce(F.array_size(elements), F.lit(0))
+
+
+def _is_one_object(body: Column) -> Column:
+    """Tell whether an object starts the body and nothing follows it.
+
+    Spark's parser stops at the end of the first value. But whatever came next would have to go on
+    a list in one of these two frames and an object in the other, and nothing does both.
+    """
+    in_list = F.json_array_length(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.json_object_keys(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return body.rlike(r"\A\s*\{") & in_list.isNotNull() & in_object.isNotNull()
+
+
+def _read_object(text: Column, fields: list[StructField]) -> Column:
+    marked = StructType([*fields, StructField("_refused", StringType())])
+    return F.from_json(text, marked, _STRICT_JSON)
+
+
+def _read_levels(text: Column, kind: DataType) -> Column:
+    if isinstance(kind, ArrayType):
+        elements = F.from_json(text, "array<string>", _STRICT_JSON)
+        return F.transform(elements, lambda element: _read_levels(element, kind.elementType))
+    if not isinstance(kind, StructType):
+        return text
+
+    def descend(level: Column) -> Column:
+        fields = [_read_levels(level[f.name], f.dataType).alias(f.name) for f in kind]
+        return F.when(level.isNotNull() & level["_refused"].isNull(), F.struct(*fields))
+
+    flat = _read_object(text, [StructField(name, StringType()) for name in kind.names])
+    return F.transform(F.array(flat), descend)[0]

@@ -23,6 +23,9 @@ def test_anything_but_one_json_object_is_unreadable(spark):
         '{"id": "a"}{"id": "b"}',
         '{"id": "a"},{"id": "b"}',
         '{"id": "a"}]}',
+        '{"id": "a"},null]} trailing',
+        '{"id": "a"},"more": 1} trailing',
+        '{"tags": 1, "id": NaN}',
         "{'id': 'a'}",
         '{"id": NaN}',
         '{"id": "a",}',
@@ -41,3 +44,12 @@ def test_a_field_of_the_wrong_shape_spares_its_neighbours(spark):
         {"id": "a", "tags": None, "owner": {"name": "n"}},
         {"id": "b", "tags": ["x", None], "owner": None},
     ]
+
+
+def test_a_value_reads_the_same_whatever_the_shape_of_its_neighbours(spark):
+    values = ["7.0", "-1.0", "1e2", "true", '" 7 "', '"\\u00e9"', "123456789012345678901234567890"]
+    fields = [f'"id": "x", "id": {v}, "owner": {{"name": "x", "name": {v}}}' for v in values]
+    sound = parsed(spark, [f"{{{text}}}" for text in fields])
+    assert sound[0] == {"id": "7.0", "tags": None, "owner": {"name": "7.0"}}
+    for misshapen in ('"none"', '""', "7", '{"a": 1}'):
+        assert parsed(spark, [f'{{"tags": {misshapen}, {text}}}' for text in fields]) == sound
