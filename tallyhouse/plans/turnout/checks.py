@@ -9,12 +9,12 @@ from tallyhouse.functions.evaluation import first_match
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.medians import exact_medians
 from tallyhouse.operators.quality import key_versions, residual_frequencies
-from tallyhouse.plans.turnout.summary import ELECTION, turnout_percent
+from tallyhouse.plans.turnout.summary import ELECTION, is_summed, turnout_percent
 from tallyhouse.plans.turnout.unify import PRECINCT
-from tallyhouse.sources.tables import TURNOUT_MEASURES
 from tallyhouse.workspace import materialize
 
-_AREA = ("wahlkreis_id", "gemeinde_id", "wahlbezirk_id")
+_LEVELS = ("wahlkreis", "gemeinde", "wahlbezirk")
+_AREA = tuple(f"{level}_id" for level in _LEVELS)
 
 
 def vote_residuals() -> dict[str, Column]:
@@ -32,8 +32,14 @@ def balance_residuals(turnout: DataFrame) -> DataFrame:
 
 
 def repeated_areas(turnout: DataFrame) -> DataFrame:
-    """List the areas with several rows, each of which a sum over the table would count."""
-    return key_versions(turnout, turnout.drop(*TURNOUT_MEASURES).columns, "waehler")
+    """List the areas with several rows, each of which the state summary counts.
+
+    District, municipality and precinct are told by their ids, so that a new name hides no repeat,
+    and by their names only where a source gives no id.
+    """
+    places = {level: F.coalesce(f"{level}_id", f"{level}_name") for level in _LEVELS}
+    key = ["wahljahr", "wahltyp", "bundesland", *places, "gebietstyp"]
+    return key_versions(turnout.where(is_summed()).withColumns(places), key, "waehler")
 
 
 def coverage(turnout: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ _ELIGIBLE, _VOTERS, _VALID_FIRST, _INVALID_FIRST, _VALID_SECOND, _INVALID_SECOND
 # Fewer values than this say too little about where they belong.
 _FEWEST_VALUES = 3
 
-# Mean and deviation of ln(measure / voters), for tables with too few balanced rows to learn from.
+# Mean and deviation of ln(measure / voters) as expected beforehand, and their worth in rows.
 _USUAL_PROPORTIONS = (
     (0.6, 0.4),
     (0.0, 0.0),
@@ -31,7 +31,7 @@ _USUAL_PROPORTIONS = (
     (-0.015, 0.01),
     (-4.2, 0.7),
 )
-_FEWEST_BALANCED_ROWS = 30
+_PRIOR_ROWS = 5
 _LEAST_DEVIATION = 0.01
 
 # Costs in units of log-likelihood: of each place where cells must have been added or lost, of each
@@ -69,7 +69,7 @@ def recover_unknown_shifts(turnout: DataFrame) -> DataFrame:
     balanced = F.lit(True)
     for residual in vote_residuals().values():
         balanced &= residual.eqNullSafe(0)
-    proportions = _learn_proportions(turnout.where(balanced))
+    proportions = learn_proportions(turnout.where(balanced))
 
     seen = F.array(*TURNOUT_MEASURES)
     filled = F.array_compact(F.transform(seen, lambda value, at: F.when(value.isNotNull(), at)))
@@ -97,6 +97,22 @@ def recover_unknown_shifts(turnout: DataFrame) -> DataFrame:
     )
 
 
+def learn_proportions(balanced: DataFrame) -> tuple[tuple[float, float], ...]:
+    """Give mean and deviation of ln(measure / voters) for each measure.
+
+    The usual proportions count as a few more rows, so they decide where the table has none and
+    fade as it grows.
+    """
+    ratios = [F.log1p(name) - F.log1p("waehler") for name in TURNOUT_MEASURES]
+    rows, blended = F.count("*") + _PRIOR_ROWS, []
+    for ratio, (usual_mean, usual_deviation) in zip(ratios, _USUAL_PROPORTIONS, strict=True):
+        drift, scatter = (F.coalesce(F.sum((ratio - usual_mean) ** n), F.lit(0.0)) for n in (1, 2))
+        variance = (scatter + _PRIOR_ROWS * usual_deviation**2) / rows - (drift / rows) ** 2
+        blended.append(F.array(usual_mean + drift / rows, F.sqrt(F.greatest(variance, F.lit(0.0)))))
+    usable = balanced.where((F.col("wahlberechtigte") > 0) & (F.least(*TURNOUT_MEASURES) >= 0))
+    return tuple(map(tuple, usable.select(*blended).first()))
+
+
 def _placements() -> Column:
     """List by number of filled cells the ways to put them, in order, into the standard columns."""
     by_count = [[] for _ in range(_WIDTH + 1)]
@@ -112,16 +128,6 @@ def _placements() -> Column:
     return F.from_json(F.lit(json.dumps(by_count)), "array<array<array<int>>>")
 
 
-def _learn_proportions(balanced: DataFrame) -> tuple[tuple[float, float], ...]:
-    ratios = [F.log1p(name) - F.log1p("waehler") for name in TURNOUT_MEASURES]
-    rows, *learned = (
-        balanced.where((F.col("wahlberechtigte") > 0) & (F.least(*TURNOUT_MEASURES) >= 0))
-        .select(F.count("*"), *[F.array(F.avg(ratio), F.stddev_pop(ratio)) for ratio in ratios])
-        .first()
-    )
-    return tuple(map(tuple, learned)) if rows >= _FEWEST_BALANCED_ROWS else _USUAL_PROPORTIONS
-
-
 def _judge(reading: Column, proportions: tuple[tuple[float, float], ...]) -> Column:
     """Return the ``cost`` of a reading, the ``slides`` it assumes and the ``values`` it gives."""
     values = [F.get("seen", F.get(reading, column)) for column in range(_WIDTH)]

@@ -157,9 +157,11 @@ FROM spread WHERE reason IS NOT NULL
 """
 
 TURNOUT_AREA_DUPLICATES_SQL = f"""
-SELECT wahljahr, wahltyp, bundesland, wahlkreis_id, wahlkreis_name, gemeinde_id, gemeinde_name,
-    wahlbezirk_id, wahlbezirk_name, gebietstyp, count(*) AS row_count,
+SELECT wahljahr, wahltyp, bundesland, coalesce(wahlkreis_id, wahlkreis_name) AS wahlkreis,
+    coalesce(gemeinde_id, gemeinde_name) AS gemeinde,
+    coalesce(wahlbezirk_id, wahlbezirk_name) AS wahlbezirk, gebietstyp, count(*) AS row_count,
     count(DISTINCT area) AS version_count, min(waehler) AS min_waehler, max(waehler) AS max_waehler
 FROM ({TURNOUT_UNIFY_SQL}) area
+WHERE bundesland <> 'Bayern' AND NOT (bundesland = 'Nordrhein-Westfalen' AND wahlkreis_id = '0')
 GROUP BY ALL HAVING count(*) > 1
 """

@@ -24,6 +24,13 @@ def turnout_percent() -> Column:
     return percent("waehler", "wahlberechtigte")
 
 
+def is_summed() -> Column:
+    """Tell whether the state summary adds up this row of the turnout table."""
+    state = F.col("bundesland")
+    is_area = (state != _SUBTOTAL_STATE) | (F.col("wahlkreis_id") != _SUBTOTAL_DISTRICT)
+    return (state != CITY_STATE) & is_area
+
+
 def per_state(turnout: DataFrame, cities: DataFrame) -> DataFrame:
     """Sum the measures of each state election.
 
@@ -31,8 +38,7 @@ def per_state(turnout: DataFrame, cities: DataFrame) -> DataFrame:
     the cities whose turnout is known instead.
     """
     state = F.col("bundesland")
-    is_area = (state != _SUBTOTAL_STATE) | (F.col("wahlkreis_id") != _SUBTOTAL_DISTRICT)
-    areas = turnout.where((state != CITY_STATE) & is_area).select(*ELECTION, *TURNOUT_MEASURES)
+    areas = turnout.where(is_summed()).select(*ELECTION, *TURNOUT_MEASURES)
     known = cities.where(state == CITY_STATE).dropna(subset=_FIGURES).select(*ELECTION, *_FIGURES)
     states = areas.unionByName(known, allowMissingColumns=True).groupBy(*ELECTION)
     summed = states.agg(*_sums(*TURNOUT_MEASURES))

@@ -1,5 +1,6 @@
 """Repairs and summaries of turnout, on made-up rows and on sample rows that the tests slide."""
 
+import math
 import random
 
 from tallyhouse.plans.cities.jobs import publish_city_turnout
@@ -100,3 +101,35 @@ def test_the_summary_counts_no_total_row_twice(spark, folders):
     )
     elections = Lake(spark, folders.output).read_report("turnout", "elections")
     assert_rows(elections, [(west, 2022, 2), ("Sachsen", 2022, 1), ("Bayern", 2022, 4)])
+    lake = Lake(spark, folders.output)
+    assert_rows(lake.read_report("turnout", "duplicates"), [(7, 7, 0)])
+    assert ("wahlkreis_id", 4, 7) in tuples(lake.read_report("turnout", "nulls"))
+    area_types = [(west, None, 2), ("Sachsen", None, 1), ("Bayern", "11", 3), ("Bayern", "21", 1)]
+    assert_rows(lake.read_report("state_summary", "area_types").drop("wahljahr"), area_types)
+
+
+def test_only_areas_that_the_summary_counts_twice_are_listed(spark):
+    def precinct(state: str, district: str | None, number: str | None, name: str, voters: int):
+        return area(state, district, 9, voters) | {"wahlbezirk_id": number, "wahlbezirk_name": name}
+
+    rows = [
+        *[precinct("Sachsen", "0", "1", "Old name", 4), precinct("Sachsen", "0", "1", "New", 5)],
+        *[precinct("Hamburg", None, None, name, 1) for name in ("Twice", "Twice", "Once")],
+        *[precinct("Bayern", None, "1", "City row", voters) for voters in (1, 2)],
+        *[precinct("Nordrhein-Westfalen", "0", None, "Subtotal", voters) for voters in (1, 2)],
+    ]
+    repeated = checks.repeated_areas(table_rows(spark, AREA_TURNOUT, rows))
+    assert_rows(
+        repeated.drop("wahljahr", "wahltyp", "gemeinde", "gebietstyp"),
+        [("Sachsen", "0", "1", 2, 2, 4, 5), ("Hamburg", None, "Twice", 2, 1, 1, 1)],
+    )
+
+
+def test_learned_proportions_move_smoothly_from_the_usual_ones_to_the_table_s(spark):
+    def eligible_per_voter(count: int) -> float:
+        rows = [area("S", "1", 399, 99, 98, 1, 98, 1)] * count
+        return math.exp(shifts.learn_proportions(table_rows(spark, AREA_TURNOUT, rows))[0][0])
+
+    none, one, some, one_more, many = map(eligible_per_voter, (0, 1, 29, 30, 3000))
+    assert math.isclose(none, math.exp(0.6)) and math.isclose(many, 4, rel_tol=0.01)
+    assert none < one < some < one_more < some + 0.02
