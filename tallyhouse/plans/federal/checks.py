@@ -51,16 +51,21 @@ def restated_counts(published: DataFrame) -> DataFrame:
 
     The published changes rest on the quoted count, so they differ from a change computed across
     years wherever boundaries moved or a recount came later. Of several counts the greatest holds.
+    A figure that the table's previous election lacks has nothing to be compared with.
     """
     figures = published.where(F.isnotnull("gebietsnummer") & F.isnotnull("gruppenname"))
     counts = figures.groupBy(*_FIGURE).agg(
         F.max("anzahl").alias("anzahl"), F.max("vorpanzahl").alias("quoted")
     )
-    elections = Window.partitionBy(*_FIGURE[1:]).orderBy("election_year")
+    elections = published.select(F.collect_set("election_year")).first()[0]
+    held = F.lit(elections).cast("array<int>")
+    previous_year = F.array_max(F.filter(held, lambda year: year < F.col("election_year")))
+    history = Window.partitionBy(*_FIGURE[1:]).orderBy("election_year")
+    follows = F.lag("election_year").over(history) == previous_year
     compared = counts.select(
         *_FIGURE,
-        F.lag("election_year").over(elections).alias("previous_year"),
-        F.lag("anzahl").over(elections).alias("published"),
+        previous_year.alias("previous_year"),
+        F.when(follows, F.lag("anzahl").over(history)).alias("published"),
         "quoted",
     )
     difference = F.col("quoted") - F.col("published")

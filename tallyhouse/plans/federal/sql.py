@@ -93,14 +93,14 @@ WITH figures AS (
         max(anzahl) AS anzahl, max(vorpanzahl) AS quoted
     FROM federal_results GROUP BY ALL
 ), pairs AS (
-    SELECT now.* EXCLUDE (anzahl, quoted), max(before.election_year) AS previous_year,
-        arg_max_null(before.anzahl, before.election_year) AS published, now.quoted
+    SELECT now.* EXCLUDE (anzahl, quoted), before.election_year AS previous_year,
+        before.anzahl AS published, now.quoted
     FROM figures now JOIN figures before
-        ON before.election_year < now.election_year
-        AND before.gebietsart IS NOT DISTINCT FROM now.gebietsart
+        ON before.gebietsart IS NOT DISTINCT FROM now.gebietsart
         AND before.gebietsnummer = now.gebietsnummer AND before.gruppenname = now.gruppenname
         AND before.stimme IS NOT DISTINCT FROM now.stimme
-    GROUP BY ALL
+    WHERE before.election_year = (
+        SELECT max(election_year) FROM federal_results WHERE election_year < now.election_year)
 )
 SELECT *, quoted - published AS difference FROM pairs WHERE quoted <> published
 """

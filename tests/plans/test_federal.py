@@ -50,3 +50,24 @@ def test_repeated_national_rows_are_published_and_reported(spark, folders):
     assert_rows(summary.select("wahlvorschlag", "stimmen"), [("A", 5), ("A", 6)])
     repeated = Lake(spark, folders.output).read_report("federal_summary", "repeated_keys")
     assert_rows(repeated, [(2021, 2, "A", 2)])
+
+
+def test_a_quoted_count_is_compared_with_the_election_just_before(spark):
+    rows = [
+        votes(1, "steady", 10, election_year=2017),
+        votes(1, "steady", 20, election_year=2021, vorpanzahl=10),
+        votes(1, "steady", 30, election_year=2025, vorpanzahl=23),
+        votes(1, "skips one", 5, election_year=2017),
+        votes(1, "skips one", 6, election_year=2025, vorpanzahl=1),
+    ]
+    restated = checks.restated_counts(table_rows(spark, FEDERAL_RESULTS, rows))
+    assert_rows(restated, [(2025, "Wahlkreis", 1, "steady", 2, 2021, 20, 23, 3)])
+
+
+def test_copies_and_coverage_of_the_standard_table_are_reported(spark, folders):
+    store_rows(folders.cleaned, FEDERAL_RESULTS, [votes(1, party, 5) for party in "AAB"])
+    jobs.publish_federal_results(spark, folders.cleaned, folders.output)
+    lake = Lake(spark, folders.output)
+    assert_rows(lake.read_report("federal_standard", "duplicates"), [(3, 2, 1)])
+    coverage = lake.read_report("federal_standard", "coverage").drop("stimmenart")
+    assert_rows(coverage, [(2021, "Wahlkreis", 3)])
