@@ -10,6 +10,7 @@ from tallyhouse.plans.video.batches import CLEANED_VIDEOS
 from tallyhouse.sources.exports import read_export, write_export
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.serving import ServingStore
+from tallyhouse.workspace import materialize
 
 
 def export_activity_series(spark: SparkSession, cleaned: str, exports: str) -> DataFrame:
@@ -19,7 +20,13 @@ def export_activity_series(spark: SparkSession, cleaned: str, exports: str) -> D
     return write_export(series.orderBy("month_start"), exports, ACTIVITY_SERIES.name)
 
 
-def load_series_export(spark: SparkSession, export: str, store: ServingStore) -> DataFrame:
-    """Type the exported series, load it into the serving store and return what that now holds."""
-    store.overwrite(ACTIVITY_SERIES.name, read_export(spark, export, ACTIVITY_SERIES))
+def load_series_export(
+    spark: SparkSession, export: str, store: ServingStore, no_header: bool = False
+) -> DataFrame:
+    """Type the exported series, load it into the serving store and return what that now holds.
+
+    With ``no_header``, the columns are taken by their position.
+    """
+    typed = read_export(spark, export, ACTIVITY_SERIES, header=not no_header)
+    store.overwrite(ACTIVITY_SERIES.name, materialize(typed, "export"))
     return store.read(ACTIVITY_SERIES.name)

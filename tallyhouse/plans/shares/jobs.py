@@ -11,11 +11,23 @@ from tallyhouse.sources.exports import read_export
 from tallyhouse.sources.lake import Lake, read_table
 from tallyhouse.sources.serving import ServingStore
 from tallyhouse.sources.tables import DISTRICT_SHARES
+from tallyhouse.workspace import materialize
 
 
-def load_share_export(spark: SparkSession, export: str, store: ServingStore) -> DataFrame:
-    """Load the CSV export of the shares into the serving store and return what it now holds."""
-    return _serve(store, read_export(spark, export, DISTRICT_SHARES))
+def load_share_export(
+    spark: SparkSession,
+    export: str,
+    store: ServingStore,
+    multi_line: bool = False,
+    no_header: bool = False,
+) -> DataFrame:
+    """Load the CSV export of the shares into the serving store and return what it now holds.
+
+    ``multi_line`` admits line breaks in cells, at the price of one task per file. With
+    ``no_header``, the columns are taken by their position.
+    """
+    typed = read_export(spark, export, DISTRICT_SHARES, multi_line, header=not no_header)
+    return _serve(store, materialize(typed, "export"))
 
 
 def serve_election_view(

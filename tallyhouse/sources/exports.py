@@ -5,7 +5,10 @@ Null is an empty cell and empty text is ``""``. Spaces, quotes and line breaks i
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.conform import SchemaMismatchError, parse_text_columns
 from tallyhouse.sources.tables import Table
@@ -13,7 +16,7 @@ from tallyhouse.sources.tables import Table
 _DIALECT = {"header": True, "escape": '"'}
 _WRITING = {"lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # The null marker is one that no text equals; with the default, "" would be read as null as well.
-_READING = {"multiLine": True, "enforceSchema": False, "nullValue": "\x00"}
+_READING = {"enforceSchema": False, "nullValue": "\x00"}
 
 
 def export_path(folder: str, name: str) -> str:
@@ -25,17 +28,31 @@ def write_export(rows: DataFrame, folder: str, name: str) -> DataFrame:
     path = export_path(folder, name)
     rows.write.options(**_DIALECT, **_WRITING).csv(path, mode="overwrite")
     reader = rows.sparkSession.read.options(**_DIALECT, **_READING)
-    text = reader.csv(path, schema=", ".join(f"`{name}` string" for name in rows.columns))
+    text = reader.csv(path, schema=_as_text(rows.columns), multiLine=True)
     return parse_text_columns(text, dict(rows.dtypes))
 
 
-def read_export(spark: SparkSession, path: str, table: Table) -> DataFrame:
+def read_export(
+    spark: SparkSession, path: str, table: Table, multi_line: bool = False, header: bool = True
+) -> DataFrame:
     """Read a CSV file or folder as text and type it; an unparsable cell becomes null.
 
     The table's columns are found by name and others are ignored. Lines may end in LF or CRLF. A
     missing column fails the read, and so does a file whose header differs from that of the others.
+    Without a ``header``, the leading cells are the table's columns in their order.
+
+    A large file is split among many tasks. If cells hold line breaks, it cannot be: that takes
+    ``multi_line``, and is refused without it rather than misread.
     """
-    text = spark.read.options(**_DIALECT, **_READING).csv(path)
+    odd_quotes = F.regexp_count("value", F.lit('"')) % 2 == 1
+    if not multi_line and not spark.read.text(path).where(odd_quotes).isEmpty():
+        raise ValueError(f"a quoted cell of {path} goes on in the next line; this needs multi_line")
+    reader = spark.read.options(**_DIALECT, **_READING).options(multiLine=multi_line, header=header)
+    text = reader.csv(path, schema=None if header else _as_text(table.columns))
     if missing := [name for name in table.columns if name not in text.columns]:
         raise SchemaMismatchError(f"the header of {path} lacks {', '.join(missing)}")
     return parse_text_columns(text, table.columns)
+
+
+def _as_text(columns: Iterable[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in columns)

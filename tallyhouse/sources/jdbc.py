@@ -25,6 +25,13 @@ class IncompleteLoadError(RuntimeError):
     """The serving store does not hold as many rows as were sent to it."""
 
 
+def confirm_load(table: str, served: int, expected: int) -> None:
+    """Fail unless as many rows were read back from a served table as were sent to it."""
+    if served != expected:
+        raise IncompleteLoadError(f"{table} holds {served} rows instead of {expected}")
+    logger.info("served %d rows as %s", expected, table)
+
+
 @dataclass(frozen=True)
 class JdbcStore:
     """A database reached over JDBC, by at most ``connections`` tasks at a time."""
@@ -57,8 +64,8 @@ class JdbcStore:
         """Replace the content of ``table`` by ``rows``, which should be a scan of stored data.
 
         The rows are loaded next to the table, counted, and moved in by one transaction. Readers
-        never see half a load, a failed load leaves the old rows in place, and the table keeps its
-        views, indexes and grants.
+        never see half a load, and a failed load leaves the old rows in place. The table keeps its
+        views, indexes and grants, unless its columns have changed; then it is replaced as a whole.
         """
         incoming = f"{table}_incoming"
         expected = rows.count()
@@ -69,13 +76,13 @@ class JdbcStore:
             f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {incoming}",
             f"DROP TABLE {incoming}",
         ]
-        adopt = [self._renaming(incoming, table)]
         with self._transaction() as connection:
-            for statement in refill if _columns_of(connection, table) else adopt:
+            present = _columns_of(connection, table)
+            replace = [f"DROP TABLE {table}"] if present else []
+            replace.append(self._renaming(incoming, table))
+            for statement in refill if present == _columns_of(connection, incoming) else replace:
                 connection.createStatement().execute(statement)
-        if (served := self.count(table)) != expected:
-            raise IncompleteLoadError(f"{table} holds {served} rows instead of {expected}")
-        logger.info("served %d rows as %s", expected, table)
+        confirm_load(table, self.count(table), expected)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         """Read a table or view, in parallel over ranges of the numeric column ``split_by``."""

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import re
 import tempfile
 import uuid
 from dataclasses import dataclass
@@ -13,8 +12,8 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.conform import describe_schema
-from tallyhouse.sources.jdbc import SETTINGS_PREFIX, JdbcStore
-from tallyhouse.workspace import materialize
+from tallyhouse.sources.jdbc import SETTINGS_PREFIX, JdbcStore, confirm_load
+from tallyhouse.workspace import materialize, runs_in_one_process
 
 logger = logging.getLogger(__name__)
 
@@ -45,7 +44,9 @@ class SessionStore:
     spark: SparkSession
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        materialize(rows, table).createOrReplaceTempView(table)
+        stored = materialize(rows, table)
+        confirm_load(table, stored.count(), rows.count())
+        stored.createOrReplaceTempView(table)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
         return self.spark.table(table)
@@ -68,7 +69,7 @@ def default_store(spark: SparkSession) -> ServingStore:
     """
     if JdbcStore.is_configured(spark):
         return JdbcStore.from_settings(spark)
-    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+    if runs_in_one_process(spark):
         return embedded_store(spark)
     logger.warning("%surl is not set; serving views of this session instead", SETTINGS_PREFIX)
     return SessionStore(spark)

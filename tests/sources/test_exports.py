@@ -4,7 +4,7 @@ import pytest
 
 from tallyhouse.sources.exports import read_export, write_export
 from tallyhouse.sources.tables import Table
-from tests.support import frame, tuples
+from tests.support import assert_rows, frame, settings, tuples
 
 EXPORT = Table("export", {"name": "string", "day": "date", "total": "bigint", "share": "double"})
 
@@ -14,8 +14,25 @@ def test_every_value_survives_the_round_trip(spark, tmp_path):
     rows = [(name, date(2024, 2, 29), 2**62, 0.1 + 0.2) for name in [*names, "NULL", "Köln 🗳"]]
     rows += [(None, None, None, None), ("tiny", None, -1, 1e-300), rows[1]]
     written = write_export(frame(spark, EXPORT.ddl, rows), str(tmp_path), "export")
-    for read in (written, read_export(spark, f"{tmp_path}/export.csv", EXPORT)):
+    for read in (written, read_export(spark, f"{tmp_path}/export.csv", EXPORT, multi_line=True)):
         assert sorted(tuples(read), key=repr) == sorted(rows, key=repr)
+    with pytest.raises(ValueError, match="multi_line"):
+        read_export(spark, f"{tmp_path}/export.csv", EXPORT)
+
+
+def test_one_large_file_is_split_among_tasks(spark, tmp_path):
+    rows = [(name, None, n, 0.5) for n in range(500) for name in (None, "", ' a, "b" ', "name")]
+    write_export(frame(spark, EXPORT.ddl, rows).coalesce(1), str(tmp_path), "export")
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        read = read_export(spark, f"{tmp_path}/export.csv", EXPORT)
+        assert read.rdd.getNumPartitions() > 4
+        assert_rows(read, rows)
+
+
+def test_without_a_header_the_cells_count_by_position(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("a,2024-01-01,3,0.5\nb,,4\n")
+    expected = [("a", date(2024, 1, 1), 3, 0.5), ("b", None, 4, None)]
+    assert tuples(read_export(spark, str(tmp_path), EXPORT, header=False)) == expected
 
 
 def test_an_export_without_rows_can_be_read(spark, tmp_path):

@@ -26,6 +26,19 @@ def test_a_load_replaces_the_table_and_keeps_every_value(spark, store):
     assert_rows(store.read("shares", split_by="share"), SHARES)
 
 
+def test_a_load_may_add_drop_and_retype_columns(spark, store):
+    store.overwrite("shares", frame(spark, SCHEMA, SHARES))
+    for schema, row in ((f"{SCHEMA}, seats int", (2022, "A", 1.0, 3)), ("year string", ("new",))):
+        store.overwrite("shares", frame(spark, schema, [row]))
+        assert_rows(store.read("shares"), [row])
+
+
+def test_the_session_store_too_refuses_a_copy_that_lost_rows(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.serving.materialize", lambda rows, _: rows.limit(1))
+    with pytest.raises(IncompleteLoadError):
+        SessionStore(spark).overwrite("shares", frame(spark, SCHEMA, SHARES))
+
+
 def test_a_view_can_be_defined_again(spark, store):
     store.overwrite("shares", frame(spark, SCHEMA, SHARES))
     for year in (2022, 2017):
