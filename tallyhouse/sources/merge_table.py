@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
 from tallyhouse.sources.filesystem import Location
@@ -14,6 +16,10 @@ from tallyhouse.sources.tables import Table
 
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_BUCKETS = "_buckets.json"
+
+# The folder of each bucket of key hashes, below the table's own; ``None`` if it has no rows.
+Buckets = list[str | None]
 
 
 @dataclass(frozen=True)
@@ -23,6 +29,9 @@ class MergeTable:
     ``merge`` reduces rows to one per key, for instance by keeping the latest or by adding them up.
     Every version is a new folder that counts only once its marker exists, so a writer may stop at
     any moment and readers still see the version before. There is one writer at a time.
+
+    The snapshot is split by key hash into buckets of about ``bucket_bytes``. Lookups read, and
+    compactions rewrite, only the buckets that their keys touch.
     """
 
     spark: SparkSession
@@ -31,6 +40,7 @@ class MergeTable:
     key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
     compact_after: int = 16
+    bucket_bytes: int = 64 << 20
 
     def last_version(self) -> int | None:
         """Return the newest complete version, or ``None`` if nothing was written yet."""
@@ -38,50 +48,101 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """Return the current rows, one per key; only the keys that changed are merged."""
-        live = self._live(before=None)
-        if not live or not live[0].endswith(_SNAPSHOT):
-            return self.merge(self._scan(live)).select(*self.table.columns)
-        snapshot, changes = self._scan(live[:1]), self._scan(live[1:])
-        changed = changes.select(*self.key)
-        revised = self.merge(look_up(snapshot, changed, self.key, "left_semi").unionByName(changes))
-        return look_up(snapshot, changed, self.key, "left_anti").unionByName(revised)
+        buckets, changes = self._state(before=None)
+        touched = self._touched(self._scan(changes), buckets)
+        untouched = self._scan(folder for at, folder in enumerate(buckets) if at not in touched)
+        return untouched.unionByName(self._merged([buckets[at] for at in touched], changes))
 
-    def unmerged(self, before: int) -> DataFrame:
-        """Return the stored rows of earlier versions, for callers who filter before merging."""
-        return self._scan(self._live(before))
+    def unmerged(self, before: int, near: DataFrame | None = None) -> DataFrame:
+        """Return the stored rows of earlier versions, for callers who filter before merging.
+
+        With ``near``, buckets that hold none of the keys of those rows are left out.
+        """
+        buckets, changes = self._state(before)
+        wanted = buckets if near is None else [buckets[at] for at in self._touched(near, buckets)]
+        return self._scan([*wanted, *changes])
 
     def upsert(self, changes: DataFrame, version: int) -> DataFrame:
         """Store ``changes`` as ``version`` and return a scan of them.
 
         Repeating the last version, as a stream does after a stop, writes nothing again.
         """
-        stored = self._commit(changes, version, _CHANGES)
+
+        def write(part: str) -> None:
+            changes.select(*self.table.columns).write.parquet(self._path(part), "overwrite")
+
+        stored = self._scan([self._commit(version, _CHANGES, write)])
         if len(self._live(before=None)) > self.compact_after:
-            self.replace(self.read(), version)
+            self._compact(version)
         return stored
 
-    def replace(self, rows: DataFrame, version: int) -> DataFrame:
-        """Store ``rows``, one per key, as the whole table and return a scan of them."""
-        return self._commit(rows, version, _SNAPSHOT)
+    def replace(self, rows: DataFrame, version: int, expected_bytes: int = 0) -> None:
+        """Store ``rows``, one per key, as the whole table."""
+        self._snapshot(rows, version, [None] * (expected_bytes // self.bucket_bytes + 1))
 
     def superseded(self) -> list[str]:
         """List the folders that neither a reader nor a replay needs; they may be expired."""
-        needed = {*self._live(before=None), *self._live(before=self.last_version())}
-        oldest = min(needed, default="")
-        return [self._path(part) for part in self._committed() if part < oldest]
+        readers = None, self.last_version()
+        oldest = min((part for before in readers for part in self._live(before)), default="")
+        folders = [folder for before in readers for folder in self._state(before)[0] if folder]
+        in_use = {folder.partition("/")[0] for folder in folders}
+        return [self._path(p) for p in self._committed() if p < oldest and p not in in_use]
+
+    def _compact(self, version: int) -> None:
+        """Fold the changes into their buckets, or split the table anew once it has doubled."""
+        buckets, changes = self._state(before=None)
+        size = sum(self._location(folder).size() for folder in [*buckets, *changes] if folder)
+        if size >= 2 * len(buckets) * self.bucket_bytes:
+            self.replace(self.read(), version, size)
+            return
+        touched = self._touched(self._scan(changes), buckets)
+        kept = [None if at in touched else folder for at, folder in enumerate(buckets)]
+        self._snapshot(self._merged([buckets[at] for at in touched], changes), version, kept)
+
+    def _merged(self, buckets: Buckets, parts: list[str]) -> DataFrame:
+        snapshot, changes = self._scan(buckets), self._scan(parts)
+        if not any(buckets):
+            return self.merge(changes)
+        changed = changes.select(*self.key)
+        revised = self.merge(look_up(snapshot, changed, self.key, "left_semi").unionByName(changes))
+        return look_up(snapshot, changed, self.key, "left_anti").unionByName(revised)
+
+    def _snapshot(self, rows: DataFrame, version: int, kept: Buckets) -> None:
+        """Store ``rows`` by bucket, and list them together with the ``kept`` older buckets."""
+
+        def write(part: str) -> None:
+            split = rows.select(*self.table.columns, self._bucket(kept).alias("bucket"))
+            gathered = split.hint("rebalance", "bucket") if len(kept) > 1 else split
+            writer = gathered.write.option("partitionOverwriteMode", "static")
+            writer.parquet(self._path(part), "overwrite", partitionBy="bucket")
+            filled = set(self._location(part).child_names())
+            names = (f"bucket={at}" for at in range(len(kept)))
+            listed = [f"{part}/{name}" if name in filled else old for name, old in zip(names, kept)]
+            self._location(f"{part}/{_BUCKETS}").write_text(json.dumps(listed))
+
+        self._commit(version, _SNAPSHOT, write)
 
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> DataFrame:
+    def _commit(self, version: int, kind: str, write: Callable[[str], None]) -> str:
         committed = self._committed()
         if committed and version < _version_of(committed[-1]):
             raise ValueError(f"{self.table.name} is already beyond version {version}")
         part = f"{version:012d}-{kind}"
         if part not in committed:
-            rows.select(*self.table.columns).write.parquet(self._path(part), "overwrite")
-            Location(self.spark, self._path(f"_commits/{part}")).write_text("")
-        return self._scan([part])
+            write(part)
+            self._location(f"_commits/{part}").write_text("")
+        return part
+
+    def _bucket(self, buckets: Buckets) -> Column:
+        typed_key = [F.col(name).cast(self.table.columns[name]) for name in self.key]
+        return F.pmod(F.xxhash64(*typed_key), F.lit(len(buckets)))
+
+    def _touched(self, rows: DataFrame, buckets: Buckets) -> set[int]:
+        if len(buckets) < 2:
+            return set(range(len(buckets)))
+        return {at for (at,) in rows.select(self._bucket(buckets)).distinct().collect()}
 
     def _committed(self) -> list[str]:
-        return Location(self.spark, self._path("_commits")).child_names()
+        return self._location("_commits").child_names()
 
     def _live(self, before: int | None) -> list[str]:
         """Name the last snapshot and all later changes."""
@@ -89,10 +150,21 @@ class MergeTable:
         snapshots = [place for place, part in enumerate(parts) if part.endswith(_SNAPSHOT)]
         return parts[max(snapshots, default=0) :]
 
-    def _scan(self, parts: list[str]) -> DataFrame:
-        if not parts:
+    def _state(self, before: int | None) -> tuple[Buckets, list[str]]:
+        """Return the buckets of the last snapshot and the folders of all later changes."""
+        live = self._live(before)
+        if not live or not live[0].endswith(_SNAPSHOT):
+            return [], live
+        listed = self._location(f"{live[0]}/{_BUCKETS}").read_text()
+        return json.loads(listed) if listed else live[:1], live[1:]
+
+    def _scan(self, folders: Iterable[str | None]) -> DataFrame:
+        if not (paths := [self._path(folder) for folder in folders if folder]):
             return empty_rows(self.spark, self.table)
-        return self.spark.read.schema(self.table.ddl).parquet(*map(self._path, parts))
+        return self.spark.read.schema(self.table.ddl).parquet(*paths)
+
+    def _location(self, part: str) -> Location:
+        return Location(self.spark, self._path(part))
 
     def _path(self, part: str) -> str:
         return f"{self.root}/{self.table.name}/{part}"

@@ -50,7 +50,7 @@ def revise_totals(
     Only the videos of the micro-batch are shuffled, and only changed groups are written.
     """
     arrived = videos.upsert(current_videos(fetches.select(*videos.table.columns)), version)
-    known = videos.unmerged(before=version).join(arrived, "video_id", "left_semi")
+    known = videos.unmerged(before=version, near=arrived).join(arrived, "video_id", "left_semi")
     sign = F.col("sign")
     changes = (
         _replacements(known, arrived)

@@ -1,10 +1,12 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.merge_table import MergeTable
 from tallyhouse.sources.tables import Table
-from tests.support import assert_rows, frame, stopped_at
+from tests.support import assert_rows, files_below, frame, stopped_at, tuples
 
 COUNTS = Table("counts", {"key": "string", "n": "bigint"})
 
@@ -61,3 +63,26 @@ def test_changes_revise_only_their_own_keys_of_a_snapshot(spark, table):
     assert_rows(table.read(), [("a", 1), ("b", 2), (None, 3)])
     add(table, 1, ("b", 10), (None, 20), ("c", 30))
     assert_rows(table.read(), [("a", 1), ("b", 12), (None, 23), ("c", 30)])
+
+
+def test_lookups_and_compactions_touch_only_the_buckets_of_their_keys(spark, table, tmp_path):
+    rows = [(str(n), 1) for n in range(100)]
+    table.replace(frame(spark, COUNTS.ddl, rows), version=0, expected_bytes=7 * table.bucket_bytes)
+    assert len(table.unmerged(before=1).inputFiles()) == 8
+    near = table.unmerged(before=1, near=frame(spark, "key string", [["7"]]))
+    assert len(near.inputFiles()) == 1 and ("7", 1) in tuples(near)
+
+    for version in range(1, 6):
+        add(table, version, ("7", 10))
+    assert len(files_below(tmp_path / "counts" / "000000000004-snapshot")) == 1
+    assert_rows(table.read(), [(key, 51 if key == "7" else 1) for key, _ in rows])
+    in_use = table.read().inputFiles()
+    assert not any(folder in file for folder in table.superseded() for file in in_use)
+
+
+def test_a_table_that_outgrows_its_buckets_is_split_anew(table):
+    small, rows = replace(table, bucket_bytes=1000), [(str(n), 1) for n in range(100)]
+    for version in range(3):
+        add(small, version, *rows)
+    assert len({file.split("/")[-2] for file in small.unmerged(before=3).inputFiles()}) > 2
+    assert_rows(small.read(), [(key, 3) for key, _ in rows])
