@@ -162,7 +162,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     if parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
         return
-    kind, default = int if parameter.annotation is int else _filled, parameter.default
+    kind = int if parameter.annotation in (int, int | None) else _filled
+    default = parameter.default
     if default is parameter.empty:
         command.add_argument(flag, type=kind, required=True)
     else:

@@ -19,11 +19,6 @@ def split_lines(text: Column) -> Column:
     return F.slice(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), 1, line_count)
 
 
-def first_line(text: Column | str) -> Column:
-    """Return the line that :func:`split_lines` puts first, without splitting the others."""
-    return F.regexp_extract(text, rf"\A{_BYTE_ORDER_MARK}?([^\n]*?)(?:\r?\n|\z)", 1)
-
-
 def has_content(line: Column) -> Column:
     """Tell whether a line holds anything but white space."""
     return line.rlike(r"\S")

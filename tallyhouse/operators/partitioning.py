@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Spark budgets 4 MB for opening a file, so a task gets at most 32; this many times that is better.
-_TASKS_PER_BUNDLE = 32
-
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to parse; ``key`` is unique.
@@ -16,9 +13,3 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
-
-
-def bundle(scan: DataFrame) -> DataFrame:
-    """Merge the tasks of a scan over files of a few kilobytes, without a shuffle."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(scan.rdd.getNumPartitions() // _TASKS_PER_BUNDLE, cores))

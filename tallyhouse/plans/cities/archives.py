@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import split_lines
-from tallyhouse.sources.archives import list_entries, unpack_texts
+from tallyhouse.sources.archives import inspect_texts, list_entries, unpack_lines
 
 ARCHIVE = ("archive_id", "wahljahr", "stadt")
 
@@ -28,19 +27,25 @@ def member_listing(archives: DataFrame) -> DataFrame:
     return entries.withColumn("is_result", is_result).drop("entries")
 
 
-def unpack_sheets(archives: DataFrame) -> DataFrame:
-    """Open each archive once, giving its three sheets as ``texts`` or else its ``problem``."""
-    return unpack_texts(archives, "zip_bytes", list(VOTE_KINDS))
+def inspect_sheets(archives: DataFrame) -> DataFrame:
+    """Give the ``first_line`` of each archive's three sheets, or else the archive's ``problem``."""
+    return inspect_texts(archives, "zip_bytes", list(VOTE_KINDS))
 
 
-def refused_archives(unpacked: DataFrame) -> DataFrame:
+def refused_archives(inspected: DataFrame) -> DataFrame:
     """List the archives that give no sheets, and why."""
-    return unpacked.where(F.isnotnull("problem")).select(*ARCHIVE, "problem")
+    return inspected.where(F.isnotnull("problem")).select(*ARCHIVE, "problem")
+
+
+def unpack_sheets(archives: DataFrame) -> DataFrame:
+    """Give the three sheets of every sound archive in chunks of ``lines``."""
+    return unpack_lines(archives, "zip_bytes", list(VOTE_KINDS))
 
 
-def sheet_texts(unpacked: DataFrame) -> DataFrame:
-    """Give one row per result sheet, with its ``member`` name and whole ``text``."""
-    return unpacked.select(*ARCHIVE, F.inline("texts"))
+def numbered_lines(sheets: DataFrame) -> DataFrame:
+    """Give one row per ``line`` of these chunks, with its ``line_no`` in its sheet, from 1."""
+    lines = sheets.select("*", F.posexplode("lines").alias("index", "line")).drop("lines")
+    return lines.withColumn("line_no", F.col("lines_before") + F.col("index") + 1)
 
 
 def write_sheet_lines(sheets: DataFrame, folder: str) -> None:
@@ -49,9 +54,8 @@ def write_sheet_lines(sheets: DataFrame, folder: str) -> None:
     A line reads ``archive_id<TAB>line_no<TAB>text``. Many archives can thus share a large file,
     and a reader may split that file anywhere without losing the order of a sheet.
     """
-    lines = sheets.select("*", F.posexplode(split_lines(F.col("text"))).alias("index", "line"))
-    ordered = lines.sortWithinPartitions("member", "archive_id", "index")
-    tagged = ordered.select("member", F.concat_ws("\t", "archive_id", F.col("index") + 1, "line"))
+    ordered = numbered_lines(sheets).sortWithinPartitions("member", "archive_id", "line_no")
+    tagged = ordered.select("member", F.concat_ws("\t", "archive_id", "line_no", "line"))
     writer = tagged.write.partitionBy("member").option("partitionOverwriteMode", "static")
     writer.mode("overwrite").text(folder)
 

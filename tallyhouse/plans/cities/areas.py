@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.numbers import percent, rounded, sum_or_zero
+from tallyhouse.functions.evaluation import first_match
+from tallyhouse.functions.numbers import percent, rounded
 from tallyhouse.operators.ranking import top_overall
 from tallyhouse.operators.reshape import widen
 from tallyhouse.plans.cities.results import AREA_CODES
@@ -58,22 +59,33 @@ def turnout_totals(results: DataFrame) -> DataFrame:
 def total_differences(results: DataFrame) -> DataFrame:
     """List the totals per city and precinct type that are absent or miss their precincts' sum.
 
-    City turnout rests on these totals alone. Of several figures for one area the greatest counts.
+    City turnout rests on these totals alone. The ``reason`` is ``absent`` without a total row,
+    ``total_unstated`` or ``precincts_unstated`` if only the other side has a figure, and else
+    ``differs``. A figure that neither side states is no finding. Of several figures for one area
+    the greatest counts.
     """
     kind = [*_CITY, "stimmbezirksart"]
     areas = results.groupBy(*kind, "gebietsnummer").agg(*[F.max(f).alias(f) for f in _FIGURES])
     is_total, figure = F.col("gebietsnummer").eqNullSafe(CITY_TOTAL), F.col("figure")
+    published, summed = F.max(F.when(is_total, figure)), F.sum(F.when(~is_total, figure))
+    reasons = {
+        "absent": ~F.bool_or(is_total),
+        "total_unstated": published.isNull() & summed.isNotNull(),
+        "precincts_unstated": published.isNotNull() & summed.isNull(),
+        "differs": published != summed,
+    }
     compared = (
         areas.unpivot([*kind, "gebietsnummer"], list(_FIGURES), "measure", "figure")
         .groupBy(*kind, "measure")
         .agg(
-            F.max(F.when(is_total, figure)).alias("published"),
+            published.alias("published"),
             F.count_if(~is_total).alias("precinct_count"),
-            sum_or_zero(F.when(~is_total, figure)).alias("precinct_sum"),
+            summed.alias("precinct_sum"),
+            (published - summed).alias("difference"),
+            first_match(reasons).alias("reason"),
         )
     )
-    difference = F.col("published") - F.col("precinct_sum")
-    return compared.withColumn("difference", difference).where(~difference.eqNullSafe(0))
+    return compared.where(F.isnotnull("reason"))
 
 
 def ambiguous_numbers(results: DataFrame) -> DataFrame:

@@ -2,41 +2,55 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import run_together
 from tallyhouse.operators.quality import duplicate_counts, null_profile, repeated_keys
 from tallyhouse.plans.cities import archives, areas, results
 from tallyhouse.plans.cities.areas import CITY_TURNOUT
 from tallyhouse.plans.cities.results import CITY_RESULTS
 from tallyhouse.sources.lake import Lake, read_table
-from tallyhouse.sources.raw import read_city_archives
+from tallyhouse.sources.raw import read_city_archives, unlisted_files
 from tallyhouse.sources.resume import ResumableRun
 from tallyhouse.sources.tables import TURNOUT_SOURCES
 from tallyhouse.workspace import cached
 
 
-def extract_city_sheets(spark: SparkSession, raw: str, output: str) -> DataFrame:
-    """Unpack the result sheets of all complete archives as text, and report the other archives."""
-    lake = Lake(spark, output)
-    with cached(archives.unpack_sheets(read_city_archives(spark, raw))) as unpacked:
-        archives.write_sheet_lines(archives.sheet_texts(unpacked), _sheets_folder(lake))
-        lake.report("city_archives", refused_archives=archives.refused_archives(unpacked))
-    return archives.read_sheet_lines(spark, _sheets_folder(lake))
+def extract_city_sheets(
+    spark: SparkSession, raw: str, output: str, city: str | None = None, year: int | None = None
+) -> DataFrame:
+    """Unpack the result sheets of all complete archives as text, and report the other archives.
 
+    With ``city`` and ``year``, ``raw`` is a single archive without a manifest.
+    """
+    lake, delivered = Lake(spark, output), read_city_archives(spark, raw, city, year)
+    folder = _sheets_folder(lake)
+    run_together(
+        spark,
+        partial(archives.write_sheet_lines, archives.unpack_sheets(delivered), folder),
+        partial(_audit_delivery, lake, raw, delivered),
+    )
+    return archives.read_sheet_lines(spark, folder)
 
-def publish_city_results(spark: SparkSession, raw: str, output: str) -> DataFrame:
-    """Publish typed long results straight from the archives, with reports on their quality."""
-    lake = Lake(spark, output)
-    with cached(archives.unpack_sheets(read_city_archives(spark, raw))) as unpacked:
-        sheets = archives.sheet_texts(unpacked)
-        stored = lake.overwrite(CITY_RESULTS.name, results.from_sheets(sheets))
-        lake.report(
-            "city_archives",
-            refused_archives=archives.refused_archives(unpacked),
-            unequal_groups=results.unequal_groups(sheets),
-        )
-    _audit_results(lake, stored)
-    return stored
+
+def publish_city_results(
+    spark: SparkSession, raw: str, output: str, city: str | None = None, year: int | None = None
+) -> DataFrame:
+    """Publish typed long results straight from the archives, with reports on their quality.
+
+    With ``city`` and ``year``, ``raw`` is a single archive without a manifest.
+    """
+    lake, delivered = Lake(spark, output), read_city_archives(spark, raw, city, year)
+
+    def publish() -> DataFrame:
+        rows = results.from_sheets(archives.unpack_sheets(delivered))
+        stored = lake.overwrite(CITY_RESULTS.name, rows)
+        _audit_results(lake, stored)
+        return stored
+
+    return run_together(spark, publish, partial(_audit_delivery, lake, raw, delivered))[0]
 
 
 def publish_city_turnout(spark: SparkSession, cleaned: str, output: str) -> DataFrame:
@@ -45,23 +59,31 @@ def publish_city_turnout(spark: SparkSession, cleaned: str, output: str) -> Data
     return _publish_turnout(Lake(spark, output), rows)
 
 
-def run_city_chain(spark: SparkSession, raw: str, output: str, audit: bool = False) -> DataFrame:
+def run_city_chain(
+    spark: SparkSession,
+    raw: str,
+    output: str,
+    audit: bool = False,
+    city: str | None = None,
+    year: int | None = None,
+) -> DataFrame:
     """Go from archives through extracted sheets and long results to each city's turnout.
 
     A restart skips the steps that are already complete for the same raw files. Refused archives
-    are always reported; ``audit`` adds the reports on nulls and repeats in the long results.
+    are always reported; ``audit`` adds the reports on nulls and repeats in the long results. With
+    ``city`` and ``year``, ``raw`` is a single archive without a manifest.
     """
     lake = Lake(spark, output)
 
     def publish_extracted() -> None:
         lines = archives.read_sheet_lines(spark, _sheets_folder(lake))
-        rows = results.from_lines(lines, read_city_archives(spark, raw))
+        rows = results.from_lines(lines, read_city_archives(spark, raw, city, year))
         stored = lake.overwrite(CITY_RESULTS.name, rows)
         if audit:
             _audit_results(lake, stored)
 
-    run = ResumableRun(spark, raw)
-    run.step([_sheets_folder(lake)], lambda: extract_city_sheets(spark, raw, output))
+    run = ResumableRun(spark, raw, city=city, year=year)
+    run.step([_sheets_folder(lake)], lambda: extract_city_sheets(spark, raw, output, city, year))
     run.step([lake.path(CITY_RESULTS.name)], publish_extracted, audit=audit)
     run.step(
         [lake.path(CITY_TURNOUT.name)], lambda: _publish_turnout(lake, lake.read(CITY_RESULTS))
@@ -73,6 +95,16 @@ def _sheets_folder(lake: Lake) -> str:
     return f"{lake.root}/city_sheets.txt"
 
 
+def _audit_delivery(lake: Lake, raw: str, delivered: DataFrame) -> None:
+    with cached(archives.inspect_sheets(delivered)) as inspected:
+        lake.report(
+            "city_archives",
+            refused_archives=archives.refused_archives(inspected),
+            unequal_groups=results.unequal_groups(inspected),
+            unlisted_files=unlisted_files(lake.spark, raw),
+        )
+
+
 def _audit_results(lake: Lake, stored: DataFrame) -> None:
     lake.report(
         CITY_RESULTS.name,

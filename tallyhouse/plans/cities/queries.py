@@ -15,7 +15,7 @@ def city_vote_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas and parties whose total votes differ from their first plus second votes."""
     raw = Lake(spark, data_dir).path(CITY_ARCHIVES.name)
     unpacked = archives.unpack_sheets(read_city_archives(spark, raw))
-    return results.vote_discrepancies(results.from_sheets(archives.sheet_texts(unpacked)))
+    return results.vote_discrepancies(results.from_sheets(unpacked))
 
 
 def city_turnout_total(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.evaluation import first_match, once
 from tallyhouse.functions.numbers import parse_grouped_integer, parse_percent
-from tallyhouse.functions.text import cell_at, first_line, has_content, split_cells, split_lines
+from tallyhouse.functions.text import cell_at, has_content, split_cells
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.reshape import melt_cells, widen
-from tallyhouse.plans.cities.archives import ARCHIVE, VOTE_KINDS
+from tallyhouse.plans.cities.archives import ARCHIVE, VOTE_KINDS, numbered_lines
 from tallyhouse.sources.tables import Table, typed
 
 # The election that the archives belong to.
@@ -45,14 +45,13 @@ CITY_RESULTS = Table(
 )
 
 # The columns that should identify a row of the long results.
-RESULT_KEY = ("wahljahr", "stadt", *AREA_CODES, "stimmenart", "partei")
+RESULT_KEY = ("wahljahr", "stadt", "gebietsnummer", "stimmbezirksart", "stimmenart", "partei")
 
 
 def from_sheets(sheets: DataFrame) -> DataFrame:
-    """Give one row per area, vote kind and party of whole sheets, without any shuffle."""
+    """Give one row per area, vote kind and party of unpacked sheets, without any shuffle."""
     described = _with_header(sheets).withColumn("groups", once(_column_groups()))
-    lines = described.select("*", F.posexplode(split_lines(F.col("text"))).alias("index", "line"))
-    return _long_results(lines.where(F.col("index") > 0))
+    return _long_results(numbered_lines(described).where(F.col("line_no") > 1))
 
 
 def from_lines(lines: DataFrame, archives: DataFrame) -> DataFrame:
@@ -88,7 +87,7 @@ def vote_discrepancies(results: DataFrame) -> DataFrame:
 
 
 def _with_header(sheets: DataFrame) -> DataFrame:
-    return sheets.withColumn("header", once(split_cells(first_line("text"))))
+    return sheets.withColumn("header", once(split_cells("first_line")))
 
 
 def _positions(field: str) -> Column:

@@ -47,15 +47,18 @@ CITY_TOTAL_RECONCILE_SQL = " UNION ALL ".join(
     SELECT wahljahr, bundesland, stadt, stimmbezirksart, '{measure}' AS measure,
         max(figure) FILTER (is_total) AS published,
         count(*) FILTER (NOT is_total) AS precinct_count,
-        coalesce(sum(figure) FILTER (NOT is_total), 0)::BIGINT AS precinct_sum,
-        published - precinct_sum AS difference
+        (sum(figure) FILTER (NOT is_total))::BIGINT AS precinct_sum,
+        published - precinct_sum AS difference,
+        CASE WHEN precinct_count = count(*) THEN 'absent'
+            WHEN published IS NULL THEN 'total_unstated'
+            WHEN precinct_sum IS NULL THEN 'precincts_unstated' ELSE 'differs' END AS reason
     FROM (
         SELECT wahljahr, bundesland, city.stadt, city.stimmbezirksart, city.gebietsnummer,
             city.gebietsnummer IS NOT DISTINCT FROM '162' AS is_total, max(city.{measure}) AS figure
         FROM turnout_sources WHERE city IS NOT NULL GROUP BY ALL
     )
     GROUP BY wahljahr, bundesland, stadt, stimmbezirksart
-    HAVING difference IS DISTINCT FROM 0
+    HAVING precinct_count = count(*) OR published IS DISTINCT FROM precinct_sum
     """
     for measure in ("wahlberechtigte", "waehler")
 )

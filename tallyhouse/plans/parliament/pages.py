@@ -65,11 +65,12 @@ def child_fields(table: Table) -> dict[str, str]:
 def unreadable_pages(parsed: DataFrame) -> DataFrame:
     """List the pages that give no document, and why."""
     problems = {
+        "no_month_folder": F.isnotnull("file") & F.isnull("folder_month"),
         "invalid_json": F.isnull("document"),
         "no_documents": list_length("document.documents") == 0,
     }
-    checked = parsed.select("page_id", *MONTH_FOLDER, first_match(problems).alias("problem"))
-    return checked.where(F.isnotnull("problem"))
+    problem = first_match(problems).alias("problem")
+    return parsed.select("page_id", *MONTH_FOLDER, problem, "file").where(F.isnotnull("problem"))
 
 
 def documents(parsed: DataFrame) -> DataFrame:

@@ -10,19 +10,30 @@ from tallyhouse.plans.sheets import results
 from tallyhouse.plans.sheets.layout import SHEET, locate_headers
 from tallyhouse.sources.exports import write_export
 from tallyhouse.sources.lake import Lake
-from tallyhouse.sources.raw import read_state_sheets
+from tallyhouse.sources.raw import read_state_sheets, unlisted_files
 from tallyhouse.workspace import cached
 
 
-def publish_sheet_results(spark: SparkSession, raw: str, output: str) -> DataFrame:
-    """Publish the sheets as long results by state and year, with reports on their quality."""
+def publish_sheet_results(
+    spark: SparkSession,
+    raw: str,
+    output: str,
+    state: str | None = None,
+    year: int | None = None,
+    parties: str | None = None,
+) -> DataFrame:
+    """Publish the sheets as long results by state and year, with reports on their quality.
+
+    With ``state``, ``year`` and ``parties`` (as in ``A;B;C``), ``raw`` needs no manifest.
+    """
     lake = Lake(spark, output)
-    with cached(locate_headers(read_state_sheets(spark, raw))) as located:
+    with cached(locate_headers(read_state_sheets(spark, raw, state, year, parties))) as located:
         rows = results.long_results(located)
         stored = lake.overwrite("state_results", rows, ["bundesland", "wahljahr"])
         lake.report(
             "state_results",
             sheets_without_header=located.where(F.isnull("header_line")).select(*SHEET),
+            unlisted_files=unlisted_files(spark, raw),
             nulls=null_profile(stored),
             duplicates=duplicate_counts(stored),
             vote_kinds=results.vote_kind_coverage(stored),
@@ -30,13 +41,36 @@ def publish_sheet_results(spark: SparkSession, raw: str, output: str) -> DataFra
     return stored
 
 
-def publish_party_results(spark: SparkSession, raw: str, output: str) -> DataFrame:
-    """Publish each party's votes and share per state, election and vote kind, by state."""
-    totals = results.state_totals(locate_headers(read_state_sheets(spark, raw)))
-    return Lake(spark, output).overwrite("party_results", totals, ["bundesland"])
+def publish_party_results(
+    spark: SparkSession,
+    raw: str,
+    output: str,
+    state: str | None = None,
+    year: int | None = None,
+    parties: str | None = None,
+) -> DataFrame:
+    """Publish each party's votes and share per state, election and vote kind, by state.
+
+    With ``state``, ``year`` and ``parties`` (as in ``A;B;C``), ``raw`` needs no manifest.
+    """
+    lake = Lake(spark, output)
+    located = locate_headers(read_state_sheets(spark, raw, state, year, parties))
+    lake.report("party_results", unlisted_files=unlisted_files(spark, raw))
+    return lake.overwrite("party_results", results.state_totals(located), ["bundesland"])
+
 
+def export_vote_shares(
+    spark: SparkSession,
+    raw: str,
+    exports: str,
+    state: str | None = None,
+    year: int | None = None,
+    parties: str | None = None,
+) -> DataFrame:
+    """Export second-vote share and turnout per district and party as ``vote_shares.csv``.
 
-def export_vote_shares(spark: SparkSession, raw: str, exports: str) -> DataFrame:
-    """Export second-vote share and turnout per district and party as ``vote_shares.csv``."""
-    shares = results.vote_shares(locate_headers(read_state_sheets(spark, raw)))
-    return write_export(shares, exports, "vote_shares")
+    With ``state``, ``year`` and ``parties`` (as in ``A;B;C``), ``raw`` needs no manifest.
+    """
+    located = locate_headers(read_state_sheets(spark, raw, state, year, parties))
+    Lake(spark, exports).report("vote_shares", unlisted_files=unlisted_files(spark, raw))
+    return write_export(results.vote_shares(located), exports, "vote_shares")

@@ -18,7 +18,7 @@ from tallyhouse.functions.times import (
 )
 from tallyhouse.operators.documents import list_length, parse_documents
 from tallyhouse.operators.sequences import with_previous
-from tallyhouse.sources.tables import VIDEO_SNAPSHOTS, Table
+from tallyhouse.sources.tables import VIDEO_SNAPSHOTS, Table, typed
 
 # A feed is polled every 30 minutes for at most 50 videos of the last 35 minutes.
 POLL_MINUTES = 30
@@ -32,6 +32,13 @@ CLEANED_VIDEOS = Table(
     VIDEO_SNAPSHOTS.name, {**VIDEO_SNAPSHOTS.columns, "batch_id": "bigint", "item_no": "int"}
 )
 ITEM_KEY = ("batch_id", "item_no")
+# The time comes first so that an append is compared only with the files of its own period.
+APPEND_KEY = ("fetched_at", *ITEM_KEY)
+
+GATE_COLUMNS = {
+    **typed("bigint", "batch_id", "item_count", "null_ids", "negative_views"),
+    "verdict": "string",
+}
 
 BATCH_SCHEMA = """struct<items: array<struct<
     id: string,
@@ -64,12 +71,12 @@ def judge_batches(batches: DataFrame) -> DataFrame:
 
 def gate_report(judged: DataFrame) -> DataFrame:
     """Give each batch's verdict with the counts behind it."""
-    return judged.select("batch_id", "item_count", "null_ids", "negative_views", "verdict")
+    return judged.select(*GATE_COLUMNS)
 
 
 def rejected_batches(judged: DataFrame) -> DataFrame:
-    """List the batches that may not be published, and why."""
-    return gate_report(judged).where(F.col("verdict") != ACCEPTED)
+    """List the batches that may not be published, why, and in which file they came."""
+    return judged.select(*GATE_COLUMNS, "file").where(F.col("verdict") != ACCEPTED)
 
 
 def accepted_videos(judged: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from tallyhouse.concurrency import run_together
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.conform import stack_labelled
 from tallyhouse.operators.quality import row_counts
-from tallyhouse.plans.video import batches, current, likes, metrics
+from tallyhouse.plans.video import batches, current, ledger, likes, metrics
 from tallyhouse.plans.video.batches import CLEANED_VIDEOS
 from tallyhouse.plans.video.metrics import CHANNEL, TOTALS, current_videos
+from tallyhouse.sources.filesystem import Location
 from tallyhouse.sources.lake import Lake, read_table
 from tallyhouse.sources.raw import read_video_batches
 from tallyhouse.sources.serving import ServingStore
@@ -29,16 +30,20 @@ def ingest_video_batches(
 ) -> DataFrame:
     """Append the raw batches that pass the gate to the cleaned layer, and report the others.
 
-    Returns the whole cleaned layer. Items that it already holds are not appended again. With
-    ``strict``, a rejected batch fails the job before anything is appended.
+    Returns the whole cleaned layer. Files that an earlier run dealt with are not opened again, and
+    no item is appended twice. With ``strict``, a batch that this run rejects fails the job before
+    anything is appended.
     """
     lake = Lake(spark, cleaned)
-    with cached(batches.judge_batches(read_video_batches(spark, raw))) as judged:
-        rejected = batches.rejected_batches(judged)
-        lake.report(CLEANED_VIDEOS.name, rejected_batches=rejected)
-        if strict and (example := rejected.first()):
-            raise RejectedBatchError(f"batch {example.batch_id} was rejected: {example.verdict}")
-        lake.append_missing(CLEANED_VIDEOS, batches.accepted_videos(judged), batches.ITEM_KEY)
+    pending = ledger.pending(lake, read_video_batches(spark, raw))
+    with cached(batches.judge_batches(pending)) as judged:
+        verdicts = ledger.verdicts_so_far(lake, judged)
+        lake.report(CLEANED_VIDEOS.name, rejected_batches=batches.rejected_batches(verdicts))
+        if strict and (bad := batches.rejected_batches(judged).first()):
+            where = bad.file or raw
+            raise RejectedBatchError(f"batch {bad.batch_id} was rejected: {bad.verdict} ({where})")
+        lake.append_missing(CLEANED_VIDEOS, batches.accepted_videos(judged), batches.APPEND_KEY)
+        ledger.record(lake, judged)
     return lake.read(CLEANED_VIDEOS)
 
 
@@ -91,11 +96,14 @@ def merge_video_batches(spark: SparkSession, raw: str, cleaned: str, output: str
 
     def start_table() -> None:
         if table.last_version() is None:
-            table.replace(current_videos(read_table(spark, cleaned, CLEANED_VIDEOS)), version=0)
+            lake = Lake(spark, cleaned)
+            size = Location(spark, lake.path(CLEANED_VIDEOS.name)).size()
+            table.replace(current_videos(lake.read(CLEANED_VIDEOS)), version=0, expected_bytes=size)
 
     candidates, _ = run_together(spark, validate, start_table)
     version = table.last_version() + 1
-    decided = materialize(current.decide_actions(candidates, table.unmerged(version)), "actions")
+    stored = table.unmerged(before=version, near=candidates)
+    decided = materialize(current.decide_actions(candidates, stored), "actions")
     table.upsert(decided.where(F.col("action") != current.STALE), version)
     return current.with_actions(table.read(), decided)
 

@@ -1,6 +1,7 @@
-"""ZIP archives, opened on the executors one Arrow batch at a time.
+"""ZIP archives, opened on the executors.
 
-Spark has no ZIP reader, so this is Python; splitting and typing the text stays in the JVM.
+Spark has no ZIP reader, so this is Python; splitting cells and typing them stays in the JVM. Text
+is many times larger than its archive, so members are streamed and never held whole.
 """
 
 from __future__ import annotations
@@ -10,20 +11,22 @@ import lzma
 import sys
 import zipfile
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 # Ship this module's functions with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Archives unpacked per outgoing batch; text is many times larger than the bytes that came in.
-_ARCHIVES_PER_BATCH = 64
+# About so many characters make a chunk of lines, and a batch is sent on once it holds as many.
+CHUNK_SIZE = 4 << 20
+
+_HEADS = "problem string, member string, first_line string"
 
 # What the standard library raises for cut-off, corrupt, encrypted or exotic archives.
 _DAMAGE = (
@@ -37,59 +40,120 @@ _DAMAGE = (
     ValueError,
 )
 
+# A reader turns the bytes of an archive into rows, and states the size of each.
+Rows = Iterator[tuple[dict, int]]
+
 
 def list_entries(archives: DataFrame, content: str) -> DataFrame:
     """Replace column ``content`` by ``entries``, the ZIP directory; null if it is unreadable."""
-    kind = "array<struct<member: string, member_bytes: bigint>>"
-    return _map_archives(archives, content, _directory, "entries", kind)
+    added = "entries array<struct<member: string, member_bytes: bigint>>"
+    return _map_archives(archives, content, _directory, added, CHUNK_SIZE)
 
 
-def unpack_texts(archives: DataFrame, content: str, members: Sequence[str]) -> DataFrame:
-    """Replace column ``content`` by ``problem`` and ``texts``, the named members as text.
+def inspect_texts(archives: DataFrame, content: str, members: Sequence[str]) -> DataFrame:
+    """Give a row per named ``member`` with its ``first_line``, or one with the archive's problem.
 
-    It is all or nothing: ``texts`` is empty where ``problem`` is ``unreadable``, ``incomplete`` or
-    ``not_utf8``. Of entries with the same name the last counts.
+    The ``problem`` is ``unreadable``, ``incomplete`` or ``not_utf8``.
     """
-    kind = "struct<problem: string, texts: array<struct<member: string, text: string>>>"
-    unpack = partial(_texts, members=tuple(members))
-    unpacked = _map_archives(archives, content, unpack, "unpacked", kind)
-    return unpacked.select("*", "unpacked.*").drop("unpacked")
+    return _map_archives(archives, content, partial(_heads, members=members), _HEADS, CHUNK_SIZE)
 
 
-def _directory(data: bytes) -> list[dict] | None:
-    try:
-        with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            entries = archive.infolist()
-    except _DAMAGE:
-        return None
-    return [{"member": entry.orig_filename, "member_bytes": entry.file_size} for entry in entries]
+def unpack_lines(
+    archives: DataFrame, content: str, members: Sequence[str], chunk_size: int = CHUNK_SIZE
+) -> DataFrame:
+    """Give each named ``member`` in chunks of ``lines``, with its ``first_line`` in every chunk.
 
+    ``lines_before`` counts the member's lines in earlier chunks. Lines end at LF or CRLF, and a
+    byte order mark is dropped. It is all or nothing: an archive with a problem gives no row. Of
+    entries with the same name the last counts.
+    """
+    added = "member string, first_line string, lines_before int, lines array<string>"
+    read = partial(_chunks, members=members, size=chunk_size)
+    return _map_archives(archives, content, read, added, chunk_size)
 
-def _texts(data: bytes, members: Sequence[str]) -> dict:
+
+def _directory(data: bytes) -> Rows:
     try:
-        with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            if not set(members) <= set(archive.namelist()):
-                return {"problem": "incomplete", "texts": []}
-            contents = {member: archive.read(member) for member in members}
+        listed = _open(data).infolist()
+        entries = [{"member": e.orig_filename, "member_bytes": e.file_size} for e in listed]
     except _DAMAGE:
-        return {"problem": "unreadable", "texts": []}
+        entries = None
+    yield {"entries": entries}, len(data)
+
+
+def _heads(data: bytes, members: Sequence[str]) -> Rows:
+    if problem := _problem(data, members):
+        yield {"problem": problem}, 0
+        return
+    for member in members:
+        [line] = next(_line_chunks(data, member, 0), [""])
+        yield {"member": member, "first_line": line}, len(line)
+
+
+def _chunks(data: bytes, members: Sequence[str], size: int) -> Rows:
+    for member in () if _problem(data, members) else members:
+        before, head = 0, None
+        for lines in _line_chunks(data, member, size):
+            head = head or {"member": member, "first_line": lines[0]}
+            yield {**head, "lines_before": before, "lines": lines}, sum(map(len, lines), len(lines))
+            before += len(lines)
+
+
+def _problem(data: bytes, members: Sequence[str]) -> str | None:
+    """Read the members through once, since a fault may show only in their last bytes."""
     try:
-        texts = [{"member": member, "text": raw.decode()} for member, raw in contents.items()]
+        archive = _open(data)
+        if not set(members) <= set(archive.namelist()):
+            return "incomplete"
+        for member in members:
+            with io.TextIOWrapper(archive.open(member), "utf-8", newline="\n") as text:
+                while text.read(CHUNK_SIZE):
+                    pass
     except UnicodeDecodeError:
-        return {"problem": "not_utf8", "texts": []}
-    return {"problem": None, "texts": texts}
+        return "not_utf8"
+    except _DAMAGE:
+        return "unreadable"
+    return None
+
 
+def _line_chunks(data: bytes, member: str, size: int) -> Iterator[list[str]]:
+    with io.TextIOWrapper(_open(data).open(member), "utf-8-sig", newline="\n") as text:
+        while chunk := text.read(size) + text.readline():
+            yield chunk.replace("\r\n", "\n").removesuffix("\n").split("\n")
 
-def _map_archives(archives: DataFrame, content: str, read, name: str, kind: str) -> DataFrame:
-    """Replace column ``content`` by column ``name``, the result of ``read`` on its bytes."""
-    field = StructField(name, DataType.fromDDL(kind))
-    arrow_type = to_arrow_type(field.dataType)
+
+def _open(data: bytes) -> zipfile.ZipFile:
+    return zipfile.ZipFile(io.BytesIO(data))
+
+
+def _map_archives(
+    archives: DataFrame, content: str, read: Callable[[bytes], Rows], added: str, batch_size: int
+) -> DataFrame:
+    """Replace each archive's ``content`` by the rows that ``read`` makes of it."""
+    fields = StructType.fromDDL(added)
+    arrow_fields = to_arrow_schema(fields)
 
     def read_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, _ARCHIVES_PER_BATCH):
-                part = batch.slice(start, _ARCHIVES_PER_BATCH)
-                results = pa.array([read(data) for data in part[content].to_pylist()], arrow_type)
-                yield part.drop_columns([content]).append_column(name, results)
-
-    return archives.mapInArrow(read_batches, StructType([*archives.drop(content).schema, field]))
+            for owners, rows in _bounded(batch[content], read, batch_size):
+                kept = batch.drop_columns([content]).take(owners)
+                made = pa.RecordBatch.from_pylist(rows, arrow_fields)
+                yield pa.record_batch(kept.columns + made.columns, kept.column_names + fields.names)
+
+    return archives.mapInArrow(read_batches, StructType([*archives.drop(content).schema, *fields]))
+
+
+def _bounded(
+    contents: pa.Array, read: Callable[[bytes], Rows], limit: int
+) -> Iterator[tuple[list[int], list[dict]]]:
+    """Gather rows, and the number of each one's archive, until their sizes reach ``limit``."""
+    owners, rows, held = [], [], 0
+    for owner, data in enumerate(contents):
+        for row, size in read(data.as_py() or b""):
+            owners.append(owner)
+            rows.append(row)
+            if (held := held + size) >= limit:
+                yield owners, rows
+                owners, rows, held = [], [], 0
+    if rows:
+        yield owners, rows

@@ -26,6 +26,9 @@ _NULL_IN_FOLDER_NAMES = "__HIVE_DEFAULT_PARTITION__"
 # kilobytes are worth a task while cores are idle.
 _EVERY_CORE_WRITES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
+# Spark's default format for instants keeps no minimum and maximum by which files could be skipped.
+_TIMES_WITH_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read one table of the lake in ``folder``."""
@@ -91,11 +94,12 @@ class Lake:
         """
         rows = rows.select(*table.columns)
         if self.has(table):
-            oldest = rows.select(F.min(key[0])).first()[0]
+            oldest = rows.select(F.min(key[0])).toArrow()[0][0].as_py()
             stored = self.read(table).where(F.col(key[0]) >= F.lit(oldest)).select(*key)
             rows = rows.join(stored, list(key), "left_anti").select(*table.columns)
         writer = _gathered(rows, table.split_by).write.partitionBy(*table.split_by)
-        writer.parquet(self.path(table.name), "append")
+        with default_settings(self.spark, _TIMES_WITH_STATISTICS):
+            writer.parquet(self.path(table.name), "append")
         logger.info("appended to table %s", self.path(table.name))
 
     def replace_partitions(
@@ -136,6 +140,9 @@ class Lake:
         for name in findings:
             logger.info("wrote report %s", self._report_path(subject, name))
 
+    def has_report(self, subject: str, name: str) -> bool:
+        return Location(self.spark, self._report_path(subject, name)).exists()
+
     def read_report(self, subject: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self._report_path(subject, name))
 

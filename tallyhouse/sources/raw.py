@@ -1,17 +1,24 @@
 """Readers of the raw layer. Each gives one row per delivered file, with the file's whole content.
 
-A raw path is either a landing folder of loose files or, if it ends in ``.parquet``, a packed table
+A raw path is a file, a landing folder of loose files or, if it ends in ``.parquet``, a packed table
 that holds one file per row. Packing is how years of small files are kept cheap to scan.
+
+No name and no size makes a file vanish or stops a job. Polls and pages come with their ``file`` and
+the time it was ``modified_at``; both are null in a packed table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.partitioning import bundle, spread
+from tallyhouse.operators.partitioning import spread
+from tallyhouse.sources.files import empty_files, read_files, stream_files
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.sources.lake import file_stream
+from tallyhouse.sources.lake import empty_rows
 from tallyhouse.sources.tables import (
     ACTIVITY_PAGES,
     CITY_ARCHIVES,
@@ -20,33 +27,48 @@ from tallyhouse.sources.tables import (
     Table,
 )
 
-# Landing files are named like feed-3_batch-17_20251229T003005Z.json
-# and folder_year=2020/folder_month=11/page-42.json.
-BATCH_FILE_NAME = r"/feed-(-?\d+)_batch-(-?\d+)_(\d{8}T\d{6}(?:\.\d{6})?Z)\.json\z"
-BATCH_TIME_FORMAT = "yyyyMMdd'T'HHmmss[.SSSSSS]X"
-PAGE_FILE_NAME = r"/folder_year=(\d+)/folder_month=(\d+)/page-(-?\d+)\.json\z"
+ORIGIN = {"file": "string", "modified_at": "timestamp"}
+
+_JSON = "*.json"
+# A time in a file's name is in UTC, and is written like 20251229T003005 or 20251229_003005.
+_NAMED_TIME = r"(?<!\d)(\d{8}[T_-]\d{6}(?:\.\d{6})?)(?!\d)"
+_MONTH_FOLDERS = r"/(?:folder_)?year=(\d+)/(?:folder_)?month=(\d+)/"
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_JSON_FILES = {"pathGlobFilter": "*.json", "recursiveFileLookup": True}
+# A manifest up to this size goes to the files; only beyond it are the files shuffled.
+_BROADCAST_BYTES = 128 << 20
 
 
 def read_video_batches(spark: SparkSession, raw: str) -> DataFrame:
-    """Read polls of the video search: one JSON file each, named by feed, batch and time."""
+    """Read polls of the video search, one JSON file each.
+
+    A name like ``feed-3_batch-17_20251229T003005Z.json`` gives feed, batch and time. Without a
+    feed that is null, without a batch number the path gives a negative one, and without a time the
+    file's own counts.
+    """
     if _is_packed(raw):
-        return _read_packed(spark, raw, VIDEO_BATCHES)
-    return _as_batches(_read_files(spark, raw, **_JSON_FILES))
+        return _without_origin(_read_packed(spark, raw, VIDEO_BATCHES))
+    return _as_batches(read_files(spark, raw, _JSON))
 
 
 def stream_video_batches(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     """Follow a landing folder of video polls."""
-    return _as_batches(_stream_json_files(spark, landing, files_per_batch))
+    return _as_batches(stream_files(spark, landing, _JSON, files_per_batch))
+
+
+def empty_video_batches(spark: SparkSession, landing: str) -> DataFrame:
+    """Return the polls of no bytes, which the stream passes over."""
+    return _as_batches(empty_files(spark, landing, _JSON))
 
 
 def read_activity_pages(spark: SparkSession, raw: str) -> DataFrame:
-    """Read register pages: one JSON file each, in a folder per month."""
+    """Read register pages, one JSON file each, below folders like ``year=2020/month=11``.
+
+    A name like ``page-42.json`` gives the page's number; otherwise the path gives a negative one.
+    A file outside any month folder has no month and no body.
+    """
     if _is_packed(raw):
-        return _read_packed(spark, raw, ACTIVITY_PAGES)
-    return _as_pages(_read_files(spark, raw, **_JSON_FILES))
+        return _without_origin(_read_packed(spark, raw, ACTIVITY_PAGES))
+    return _as_pages(read_files(spark, raw, _JSON))
 
 
 def read_month_of_pages(spark: SparkSession, raw: str, year: int, month: int) -> DataFrame:
@@ -56,24 +78,56 @@ def read_month_of_pages(spark: SparkSession, raw: str, year: int, month: int) ->
         return read_activity_pages(spark, raw).where(in_month)
     if not Location(spark, raw).exists():
         raise FileNotFoundError(raw)
-    spellings = {f"{raw}/folder_year={year}/folder_month={month:0{width}d}" for width in (1, 2)}
+    spellings = {
+        f"{raw}/{outer}year={year}/{inner}month={month:0{width}d}"
+        for outer, inner, width in product(("", "folder_"), ("", "folder_"), (1, 2))
+    }
     folders = [folder for folder in spellings if Location(spark, folder).exists()]
-    return _as_pages(_read_files(spark, folders, **_JSON_FILES))
+    return _as_pages(read_files(spark, folders, _JSON))
 
 
 def stream_activity_pages(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
     """Follow the month folders in which register pages land."""
-    return _as_pages(_stream_json_files(spark, landing, files_per_batch))
+    return _as_pages(stream_files(spark, landing, _JSON, files_per_batch))
 
 
-def read_state_sheets(spark: SparkSession, raw: str) -> DataFrame:
-    """Read CSV result sheets with the state, year and party list that the manifest gives them."""
-    return _read_delivery(spark, raw, STATE_SHEETS, content="body")
+def empty_activity_pages(spark: SparkSession, landing: str) -> DataFrame:
+    """Return the pages of no bytes, which the stream passes over."""
+    return _as_pages(empty_files(spark, landing, _JSON))
+
+
+def read_state_sheets(
+    spark: SparkSession,
+    raw: str,
+    state: str | None = None,
+    year: int | None = None,
+    parties: str | None = None,
+) -> DataFrame:
+    """Read CSV result sheets with the state, year and party list that the manifest gives them.
+
+    If these three are given instead, the parties separated by semicolons, ``raw`` is one sheet or
+    a folder of sheets and needs no manifest.
+    """
+    facts = {"bundesland": state, "wahljahr": year, "parties": parties and parties.split(";")}
+    return _read_delivery(spark, raw, STATE_SHEETS, facts)
+
+
+def read_city_archives(
+    spark: SparkSession, raw: str, city: str | None = None, year: int | None = None
+) -> DataFrame:
+    """Read ZIP archives with the city and year that the manifest gives them.
+
+    If these two are given instead, ``raw`` is one archive and needs no manifest.
+    """
+    return _read_delivery(spark, raw, CITY_ARCHIVES, {"wahljahr": year, "stadt": city})
 
 
-def read_city_archives(spark: SparkSession, raw: str) -> DataFrame:
-    """Read ZIP archives with the city and year that the manifest gives them."""
-    return _read_delivery(spark, raw, CITY_ARCHIVES, content="zip_bytes")
+def unlisted_files(spark: SparkSession, raw: str) -> DataFrame:
+    """List each delivered ``file`` that cannot be loaded because the manifest does not name it."""
+    if _is_packed(raw) or not Location(spark, f"{raw}/manifest").exists():
+        return empty_rows(spark, Table("unlisted_files", {"file": "string"}))
+    manifest = spark.read.json(f"{raw}/manifest", "file string", mode="FAILFAST")
+    return _delivered_files(spark, raw).select("file").join(manifest, "file", "left_anti")
 
 
 def _is_packed(raw: str) -> bool:
@@ -87,53 +141,76 @@ def _read_packed(spark: SparkSession, raw: str, table: Table) -> DataFrame:
     return spread(spark.read.schema(table.ddl).parquet(raw), file_id)
 
 
-def _read_files(spark: SparkSession, folders: str | list[str], **options: object) -> DataFrame:
-    return bundle(spark.read.load(folders, "binaryFile", _FILE_SCHEMA, **options))
-
-
-def _stream_json_files(spark: SparkSession, landing: str, files_per_batch: int) -> DataFrame:
-    reader = file_stream(spark, files_per_batch)
-    return reader.load(landing, "binaryFile", _FILE_SCHEMA, **_JSON_FILES)
+def _without_origin(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({name: F.lit(None).cast(kind) for name, kind in ORIGIN.items()})
 
 
 def _as_batches(files: DataFrame) -> DataFrame:
+    stamp = F.concat(F.translate(F.regexp_extract(_name(), _NAMED_TIME, 1), "_-", "TT"), F.lit("Z"))
+    named_time = F.try_to_timestamp(stamp, F.lit("yyyyMMdd'T'HHmmss[.SSSSSS]X"))
     return files.select(
-        _name_part(BATCH_FILE_NAME, 2).cast("bigint").alias("batch_id"),
-        _name_part(BATCH_FILE_NAME, 1).cast("bigint").alias("feed_id"),
-        F.to_timestamp(_name_part(BATCH_FILE_NAME, 3), BATCH_TIME_FORMAT).alias("fetched_at"),
+        F.coalesce(_number_after("batch"), _path_number()).alias("batch_id"),
+        _number_after("feed").alias("feed_id"),
+        F.coalesce(named_time, "modified_at").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
+        *ORIGIN,
     )
 
 
 def _as_pages(files: DataFrame) -> DataFrame:
+    year, month = (F.regexp_extract("file", _MONTH_FOLDERS, n).try_cast("int") for n in (1, 2))
     return files.select(
-        _name_part(PAGE_FILE_NAME, 3).cast("bigint").alias("page_id"),
-        _name_part(PAGE_FILE_NAME, 1).cast("int").alias("folder_year"),
-        _name_part(PAGE_FILE_NAME, 2).cast("int").alias("folder_month"),
-        F.col("content").cast("string").alias("body"),
+        F.coalesce(_number_after("page"), _path_number()).alias("page_id"),
+        year.alias("folder_year"),
+        month.alias("folder_month"),
+        F.when(year.isNotNull() & month.isNotNull(), F.col("content").cast("string")).alias("body"),
+        *ORIGIN,
     )
 
 
-def _name_part(pattern: str, group: int) -> Column:
-    """Take a part of the file's path. A misnamed file has no identity and stops the job."""
-    path = F.col("path")
-    complaint = F.raise_error(F.concat(F.lit("unexpected name of a raw file: "), path))
-    return F.when(path.rlike(pattern), F.regexp_extract(path, pattern, group)).otherwise(complaint)
+def _name() -> Column:
+    return F.substring_index("file", "/", -1)
+
+
+def _number_after(label: str) -> Column:
+    return F.regexp_extract(_name(), rf"(?:\A|_){label}-(-?\d+)[_.]", 1).try_cast("bigint")
+
+
+def _path_number() -> Column:
+    return F.xxhash64("file").bitwiseOR(-(2**63))
+
 
+def _read_delivery(
+    spark: SparkSession, raw: str, table: Table, facts: Mapping[str, object]
+) -> DataFrame:
+    """Read files as rows of ``table``: an id, what is known about the file, and its content."""
+    file_id, *_, content = table.columns
+    if all(value is None for value in facts.values()):
+        if _is_packed(raw):
+            return _read_packed(spark, raw, table)
+        delivered = _join_manifest(spark, raw, table)
+    elif None in facts.values() or _is_packed(raw):
+        raise ValueError(f"files without a manifest need all of {', '.join(facts)}")
+    else:
+        stated = {name: F.lit(value).cast(table.columns[name]) for name, value in facts.items()}
+        delivered = read_files(spark, raw).withColumns({file_id: _path_number(), **stated})
+    typed_content = F.col("content").cast(table.columns[content])
+    return delivered.withColumn(content, typed_content).select(*table.columns)
 
-def _read_delivery(spark: SparkSession, raw: str, table: Table, content: str) -> DataFrame:
+
+def _join_manifest(spark: SparkSession, raw: str, table: Table) -> DataFrame:
     """Join ``<raw>/files`` to ``<raw>/manifest``, JSON lines of ``file`` and the other columns.
 
-    A listed file that is absent or has no bytes arrives with empty content, so that it is reported
-    as unreadable rather than lost.
+    A listed file that is absent arrives with empty content, so that it is reported as unreadable
+    rather than lost.
     """
-    if _is_packed(raw):
-        return _read_packed(spark, raw, table)
     manifest = spark.read.json(f"{raw}/manifest", f"file string, {table.ddl}", mode="FAILFAST")
-    files = _read_files(spark, f"{raw}/files")
-    named = files.select(F.substring_index("path", "/", -1).alias("file"), "content")
-    # Unlike an outer join, these two leave the content where it is read if the manifest is small.
-    absent = manifest.join(named, "file", "left_anti").withColumn("content", F.lit(b""))
-    delivered = manifest.join(named, "file").unionByName(absent)
-    typed_content = F.col("content").cast(table.columns[content])
-    return delivered.withColumn(content, typed_content).select(*table.columns)
+    files = _delivered_files(spark, raw)
+    absent = manifest.join(files, "file", "left_anti").withColumn("content", F.lit(b""))
+    if Location(spark, f"{raw}/manifest").size() <= _BROADCAST_BYTES:
+        manifest = F.broadcast(manifest)
+    return manifest.join(files, "file").unionByName(absent)
+
+
+def _delivered_files(spark: SparkSession, raw: str) -> DataFrame:
+    return read_files(spark, f"{raw}/files").select(_name().alias("file"), "content")

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import __version__
+from tallyhouse.sources.files import read_files
 from tallyhouse.sources.filesystem import Location
 
 logger = logging.getLogger(__name__)
@@ -23,12 +24,12 @@ class ResumableRun:
     Overwriting a folder takes its stamp away, so a half-written one never passes for finished.
     """
 
-    def __init__(self, spark: SparkSession, source: str) -> None:
-        files = spark.read.load(source, "binaryFile", recursiveFileLookup=True)
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    def __init__(self, spark: SparkSession, source: str, **facts: object) -> None:
+        files = read_files(spark, source)
+        digest = F.bit_xor(F.xxhash64("file", "size", "modified_at"))
         file_count, checksum = files.select(F.count("*"), digest).first()
         self._spark = spark
-        self._fingerprint = f"version={__version__} files={file_count} checksum={checksum}"
+        self._fingerprint = f"version={__version__} files={file_count} checksum={checksum} {facts}"
 
     def step(self, folders: Sequence[str], build: Callable[[], object], **options: object) -> None:
         """Call ``build`` unless all ``folders`` were built from this input with these options."""

@@ -13,14 +13,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.dedup import latest_per_key
 from tallyhouse.operators.documents import list_length
-from tallyhouse.operators.partitioning import bundle
 from tallyhouse.plans.parliament import pages
 from tallyhouse.plans.parliament.consolidate import VERSION_ORDER
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.merge_table import MergeTable
-from tallyhouse.sources.raw import stream_activity_pages
+from tallyhouse.sources.raw import empty_activity_pages, stream_activity_pages
 from tallyhouse.sources.tables import Table
-from tallyhouse.streaming.runner import FILES_PER_BATCH, checkpoint_of, drain
+from tallyhouse.streaming.runner import FILES_PER_BATCH, StreamReport, checkpoint_of, drain
 from tallyhouse.workspace import cached
 
 CURRENT_DOCUMENTS = Table(
@@ -42,16 +41,18 @@ def follow_activity_pages(
     """
     lake = Lake(spark, output)
     table = _document_table(spark, output)
+    unreadable = StreamReport(lake, "activity_stream", "unreadable_pages")
 
     def upsert(landed: DataFrame, number: int) -> None:
-        with cached(pages.parse_pages(bundle(landed))) as parsed:
-            unreadable = {f"unreadable_pages/micro_batch={number}": pages.unreadable_pages(parsed)}
-            lake.report("activity_stream", **unreadable)
+        with cached(pages.parse_pages(landed)) as parsed:
+            unreadable.add(pages.unreadable_pages(parsed), number)
             identified = pages.documents(parsed).where(F.isnotnull("id"))
             documents = pages.activity_rows(identified, *pages.CHILD_LISTS.values())
             table.upsert(table.merge(documents), number)
 
     drain(stream_activity_pages(spark, landing, files_per_batch), checkpoint_of(table), upsert)
+    passed_over = pages.parse_pages(empty_activity_pages(spark, landing))
+    unreadable.add_empty_files(pages.unreadable_pages(passed_over))
     return table.read().select(
         F.col("id").alias("activity_id"),
         "page_id",

@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.session import default_settings
+from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.merge_table import MergeTable
 
 # Every micro-batch has a fixed cost, so a backlog is taken in few of them.
 FILES_PER_BATCH = 100_000
 
+# Raw files are small. At Spark's usual 4 MB for opening one, a task would get only 32 of them.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
 # State that grows with the data belongs on disk rather than on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -23,6 +28,26 @@ _STATE_ON_DISK = {
 }
 
 
+@dataclass(frozen=True)
+class StreamReport:
+    """A report with a folder per micro-batch, so that a replay replaces only its own findings."""
+
+    lake: Lake
+    subject: str
+    name: str
+
+    def add(self, findings: DataFrame, number: int) -> None:
+        self.lake.report(self.subject, **{self._folder(number): findings})
+
+    def add_empty_files(self, findings: DataFrame) -> None:
+        """Report the files that now have no bytes. No micro-batch has them; they count as -1."""
+        if self.lake.has_report(self.subject, self._folder(-1)) or not findings.isEmpty():
+            self.add(findings, -1)
+
+    def _folder(self, number: int) -> str:
+        return f"{self.name}/micro_batch={number}"
+
+
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object]) -> None:
     """Pass every waiting micro-batch and its number to ``handle``, then stop."""
     spark = stream.sparkSession
@@ -30,7 +55,7 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     cores = str(spark.sparkContext.defaultParallelism)
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
     writer = stream.writeStream.outputMode("update").trigger(availableNow=True).foreachBatch(handle)
-    with default_settings(spark, _STATE_ON_DISK | listing):
+    with default_settings(spark, _STATE_ON_DISK | _SMALL_FILES | listing):
         query = writer.start(checkpointLocation=checkpoint)
         try:
             query.awaitTermination()

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.functions.times import MICROS_PER_MINUTE, micros_between, utc_date
-from tallyhouse.operators.partitioning import bundle
 from tallyhouse.plans.video import batches
 from tallyhouse.plans.video.batches import (
+    APPEND_KEY,
     CLEANED_VIDEOS,
     ITEM_KEY,
     LOOK_BACK_MINUTES,
@@ -22,10 +22,17 @@ from tallyhouse.plans.video.jobs import CHANNEL_SUMMARY
 from tallyhouse.plans.video.metrics import CHANNEL, FETCH_ORDER, TOTALS, current_videos
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.merge_table import MergeTable
-from tallyhouse.sources.raw import stream_video_batches
+from tallyhouse.sources.raw import empty_video_batches, stream_video_batches
 from tallyhouse.sources.serving import ServingStore
 from tallyhouse.sources.tables import Table, typed
-from tallyhouse.streaming.runner import FILES_PER_BATCH, checkpoint_of, drain, drain_into, sightings
+from tallyhouse.streaming.runner import (
+    FILES_PER_BATCH,
+    StreamReport,
+    checkpoint_of,
+    drain,
+    drain_into,
+    sightings,
+)
 from tallyhouse.streaming.totals import read_totals, revise_totals, totals_table
 from tallyhouse.workspace import cached, materialize
 
@@ -66,22 +73,24 @@ def follow_video_batches(
     lake = Lake(spark, output)
     videos = _latest_fetches(spark, output, "channel_videos", *CHANNEL)
     totals = totals_table(spark, output, "channel_totals", typed("string", *CHANNEL))
+    rejections = StreamReport(lake, "video_stream", "rejected_batches")
 
     def publish(polls: DataFrame, number: int) -> None:
-        with cached(batches.judge_batches(bundle(polls))) as judged:
-            rejected = {f"rejected_batches/micro_batch={number}": batches.rejected_batches(judged)}
-            lake.report("video_stream", **rejected)
+        with cached(batches.judge_batches(polls)) as judged:
+            rejections.add(batches.rejected_batches(judged), number)
             accepted = batches.accepted_videos(judged)
             if accepted.isEmpty():
                 return
             run_together(
                 spark,
-                partial(lake.append_missing, CLEANED_VIDEOS, accepted, ITEM_KEY),
+                partial(lake.append_missing, CLEANED_VIDEOS, accepted, APPEND_KEY),
                 partial(revise_totals, videos, totals, CHANNEL, accepted, number),
             )
         lake.overwrite(CHANNEL_SUMMARY, read_totals(totals, hidden_as_zero=True))
 
     drain(stream_video_batches(spark, landing, files_per_batch), checkpoint_of(totals), publish)
+    passed_over = batches.judge_batches(empty_video_batches(spark, landing))
+    rejections.add_empty_files(batches.rejected_batches(passed_over))
     summary = read_totals(totals, hidden_as_zero=True)
     if store:
         store.overwrite(CHANNEL_SUMMARY, materialize(summary, CHANNEL_SUMMARY))

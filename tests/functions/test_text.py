@@ -21,11 +21,6 @@ def test_lines_end_at_lf_or_crlf(spark):
     assert_maps(spark, text.split_lines, cases)
 
 
-def test_the_first_line_loses_its_mark_and_its_ending(spark):
-    cases = {"\ufeffa;b\r\nc": "a;b", "a\rb\n": "a\rb", "\na": "", "a": "a", None: None}
-    assert_maps(spark, text.first_line, cases)
-
-
 def test_quoted_cells_are_what_a_csv_writer_was_given(spark):
     dice = random.Random(1)
     cases = {}

@@ -8,13 +8,21 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from tallyhouse.plans.cities import archives, jobs, queries
+from tallyhouse.plans.cities import archives, areas, jobs, queries
 from tallyhouse.plans.cities.archives import VOTE_KINDS
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.raw import read_city_archives
 from tallyhouse.sources.tables import CITY_ARCHIVES
 from tests.samples import city_archive, city_sheet, deliver, zipped
-from tests.support import assert_rows, files_below, stopped_at, store_rows, stored_records, tuples
+from tests.support import (
+    assert_rows,
+    files_below,
+    stopped_at,
+    store_rows,
+    stored_records,
+    table_rows,
+    tuples,
+)
 
 FIRST, SECOND, TOTAL = VOTE_KINDS
 
@@ -177,3 +185,43 @@ def test_total_votes_are_checked_against_first_and_second_votes(spark, delivered
     ]
     store_rows(folders.cleaned, CITY_ARCHIVES, delivered)
     assert_rows(queries.city_vote_reconcile(spark, folders.cleaned), expected)
+
+
+def test_one_archive_is_published_by_its_path_with_all_reports(spark, folders, tmp_path):
+    lines = [f"{code};7;11;9;;;;5;;;A;1;1" for code in ("SB", "SB", "GE")]
+    (path := tmp_path / "city.zip").write_bytes(city_archive(city_sheet(*lines), "", ""))
+    jobs.publish_city_results(spark, str(path), folders.output, city="Beispielstadt", year=2023)
+    lake = Lake(spark, folders.output)
+    repeated = [(2023, "Beispielstadt", "7", "11", "Erststimme", "A", 3)]
+    assert_rows(lake.read_report("city_results", "repeated_keys"), repeated)
+    assert_rows(lake.read_report("city_results", "duplicates"), [(3, 2, 1)])
+    nulls = tuples(lake.read_report("city_results", "nulls"))
+    assert {("ungueltige_stimmen", 3, 3), ("waehler", 0, 3)} <= set(nulls)
+
+
+def test_an_archive_that_the_manifest_lacks_is_reported(spark, folders, tmp_path):
+    raw = deliver(folders.raw, [({"archive_id": 1}, city_archive(TOTALS))])
+    (tmp_path / "raw" / "files" / "forgotten.zip").write_bytes(city_archive(TOTALS))
+    assert jobs.extract_city_sheets(spark, raw, folders.output).count() == 9
+    unlisted = Lake(spark, folders.output).read_report("city_archives", "unlisted_files")
+    assert_rows(unlisted, [("forgotten.zip",)])
+
+
+def test_a_total_is_a_finding_only_if_it_is_absent_or_disagrees(spark):
+    names = ("stadt", "gebietsnummer", "wahlberechtigte", "waehler")
+    rows = [
+        *[("postal", "162", None, 5), ("postal", "1", None, 2), ("postal", "2", None, 3)],
+        *[("wrong", "162", None, 9), ("wrong", "1", 4, 2), ("wrong", "1", 4, 2)],
+        *[("no total", "1", None, 2), ("no precinct", "162", None, 7)],
+    ]
+    results = table_rows(spark, jobs.CITY_RESULTS, [dict(zip(names, row)) for row in rows])
+    assert_rows(
+        areas.total_differences(results).drop("wahljahr", "bundesland", "stimmbezirksart"),
+        [
+            ("wrong", "wahlberechtigte", None, 1, 4, None, "total_unstated"),
+            ("wrong", "waehler", 9, 1, 2, 7, "differs"),
+            ("no total", "wahlberechtigte", None, 1, None, None, "absent"),
+            ("no total", "waehler", None, 1, 2, None, "absent"),
+            ("no precinct", "waehler", 7, 0, None, None, "precincts_unstated"),
+        ],
+    )

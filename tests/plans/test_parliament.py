@@ -8,10 +8,10 @@ import pytest
 from tallyhouse.plans.parliament import analysis, jobs, queries
 from tallyhouse.plans.parliament.pages import FILED_ACTIVITIES, FILED_DESCRIPTORS, FILED_PROCEDURES
 from tallyhouse.sources.lake import Lake
-from tallyhouse.sources.tables import ACTIVITY_DESCRIPTORS, ACTIVITY_PROCEDURES
+from tallyhouse.sources.tables import ACTIVITIES, ACTIVITY_DESCRIPTORS, ACTIVITY_PROCEDURES
 from tests.operators.test_components import components_by_search
 from tests.samples import document, land_page
-from tests.support import assert_rows, files_below, stopped_at, stored_records, tuples
+from tests.support import assert_rows, files_below, stopped_at, store_rows, stored_records, tuples
 
 KINDS = ("Rede", "Plenarprotokoll")
 
@@ -31,12 +31,48 @@ def test_dirty_values_become_null_and_dirty_pages_are_reported(spark, folders):
     )
     lake = Lake(spark, folders.cleaned)
     assert_rows(
-        lake.read_report("activity_pages", "unreadable_pages"),
+        lake.read_report("activity_pages", "unreadable_pages").drop("file"),
         [(2, 2020, 11, "invalid_json"), (3, 2020, 12, "no_documents")],
     )
     assert ("aktualisiert", 1, 2) in tuples(lake.read_report("activity_pages", "nulls"))
 
 
+def test_a_page_of_no_bytes_empties_its_month_and_a_stray_page_is_reported(spark, folders):
+    land_page(folders.raw, 1, 10, [document("old")])
+    jobs.ingest_activity_pages(spark, folders.raw, folders.cleaned)
+    land_page(folders.raw, 1, 10, "")
+    land_page(folders.raw, 2, 11, [document("good")])
+    land_page(folders.raw, 3, 11, [document("stray")]).rename(f"{folders.raw}/page-3.json")
+
+    activities = jobs.ingest_activity_pages(spark, folders.raw, folders.cleaned)
+    assert_rows(activities.select("id"), [("good",)])
+    unreadable = Lake(spark, folders.cleaned).read_report("activity_pages", "unreadable_pages")
+    expected = [(1, 2020, 10, "invalid_json"), (3, None, None, "no_month_folder")]
+    assert_rows(unreadable.drop("file"), expected)
+
+
+def test_a_link_published_under_two_titles_is_reported(spark, folders):
+    links = {"vorgangsbezug": [{"id": "p", "titel": title} for title in ("old", "new")]}
+    land_page(folders.raw, 1, 10, [document("a") | links, document("b", procedures="pp")])
+    jobs.ingest_activity_pages(spark, folders.raw, folders.cleaned)
+    jobs.publish_procedures(spark, folders.cleaned, folders.output)
+    repeated = Lake(spark, folders.output).read_report("activity_procedures", "repeated_keys")
+    assert_rows(repeated.select("activity_id", "procedure_id", "row_count"), [("a", "p", 2)])
+
+
+def test_misfiled_rows_and_originators_are_counted_per_month(spark, tmp_path):
+    may, june = date(2020, 5, 1), date(2020, 6, 1)
+    names = ("id", "datum", "person_id", "urheber")
+    rows = [("1", may, "x", ["A", "B", "A"]), ("2", june, "x", ["A"]), ("3", june, "x", ["A"])]
+    rows.append(("4", None, "y", ["A"]))
+    folder = {"folder_year": 2020, "folder_month": 5}
+    store_rows(tmp_path, ACTIVITIES, [dict(zip(names, row)) | folder for row in rows])
+    misfiled = queries.activity_folder_check(spark, str(tmp_path))
+    assert_rows(misfiled, [(2020, 5, 4, 1, 2, 50.0, june)])
+    originators = queries.originator_monthly_activity(spark, str(tmp_path))
+    assert_rows(originators, [(may, "A", 1, 1, 1), (may, "B", 1, 1, 1), (june, "A", 2, 0, 1)])
+
+
 def test_a_reload_replaces_one_month_in_all_tables_even_after_a_stop(spark, folders):
     for page_id, month in enumerate((10, 11)):
         land_page(folders.raw, page_id, month, [document("old", topics="t", procedures="p")])

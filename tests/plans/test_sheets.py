@@ -1,5 +1,7 @@
 """The jobs and analyses on a made-up state sheet with every kind of dirt."""
 
+from pathlib import Path
+
 import pytest
 
 from tallyhouse.plans.shares.jobs import load_share_export
@@ -9,7 +11,7 @@ from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.serving import SessionStore
 from tallyhouse.sources.tables import STATE_SHEETS
 from tests.samples import deliver
-from tests.support import assert_rows, files_below, plan_of, table_rows
+from tests.support import assert_rows, files_below, plan_of, table_rows, tuples
 
 BODY = "\r\n".join(
     [
@@ -53,6 +55,18 @@ def test_every_line_gives_a_row_per_party_and_vote_kind(spark, folders):
     assert_rows(headless, [(2, "Beispielland", 2022)])
     vote_kinds = lake.read_report("state_results", "vote_kinds")
     assert_rows(vote_kinds, [("Erststimme", 8, 2), ("Zweitstimme", 8, 2)])
+    assert_rows(lake.read_report("state_results", "duplicates"), [(16, 16, 0)])
+    assert ("stimmen", 3, 16) in tuples(lake.read_report("state_results", "nulls"))
+
+
+def test_a_sheet_that_the_manifest_lacks_is_reported_and_can_be_loaded_alone(spark, folders):
+    raw = deliver(folders.raw, SHEETS[:1])
+    (forgotten := Path(raw, "files", "forgotten.csv")).write_bytes(BODY.encode())
+    assert jobs.publish_sheet_results(spark, raw, folders.output).count() == 16
+    unlisted = Lake(spark, folders.output).read_report("state_results", "unlisted_files")
+    assert_rows(unlisted, [("forgotten.csv",)])
+    alone = jobs.publish_sheet_results(spark, str(forgotten), folders.output, "Land", 2017, "Rot")
+    assert set(tuples(alone["bundesland", "wahljahr", "wahlvorschlag"])) == {("Land", 2017, "Rot")}
 
 
 def test_the_share_export_can_be_served(spark, folders):

@@ -1,6 +1,7 @@
 """The video jobs on made-up polls, and the estimates against the sample tables."""
 
 import math
+import os
 from collections import defaultdict
 
 import pytest
@@ -20,6 +21,7 @@ from tests.support import (
     assert_rows,
     instant,
     records,
+    settings,
     stopped_at,
     store_rows,
     stored_records,
@@ -56,8 +58,9 @@ def test_a_bad_poll_is_reported_and_writes_nothing(spark, folders):
         videos.select("video_id", "published_at", "view_count", "like_count"),
         [("a", midnight, 7, -2), ("a", midnight, None, None)],
     )
+    rejected = Lake(spark, folders.cleaned).read_report("video_snapshots", "rejected_batches")
     assert_rows(
-        Lake(spark, folders.cleaned).read_report("video_snapshots", "rejected_batches"),
+        rejected.drop("file"),
         [
             (2, 0, 0, 0, "unreadable"),
             (3, 0, 0, 0, "empty"),
@@ -75,6 +78,41 @@ def test_a_strict_run_fails_on_a_bad_poll_and_appends_nothing(spark, folders):
     assert not Lake(spark, folders.cleaned).has(VIDEO_SNAPSHOTS)
 
 
+def test_a_poll_of_no_bytes_is_reported_and_fails_a_strict_run(spark, folders):
+    land_poll(folders.raw, 1, 1, [video("a")]).rename(f"{folders.raw}/any name.json")
+    empty = land_poll(folders.raw, 2, 2, "")
+    assert jobs.ingest_video_batches(spark, folders.raw, folders.cleaned).count() == 1
+    rejected = Lake(spark, folders.cleaned).read_report("video_snapshots", "rejected_batches")
+    assert_rows(rejected, [(2, 0, 0, 0, "unreadable", f"file:{empty}")])
+    with pytest.raises(jobs.RejectedBatchError, match=empty.name):
+        jobs.ingest_video_batches(spark, folders.raw, folders.cleaned, strict=True)
+
+
+def test_a_later_run_opens_only_new_and_rewritten_files(spark, folders):
+    def ingest() -> tuple[list, list]:
+        videos = jobs.ingest_video_batches(spark, folders.raw, folders.cleaned)
+        rejected = Lake(spark, folders.cleaned).read_report("video_snapshots", "rejected_batches")
+        return sorted(tuples(videos.select("video_id"))), tuples(rejected.select("batch_id"))
+
+    for number, items in enumerate([[video("a", padding="x" * 5000)], "cut off" * 1000]):
+        os.utime(land_poll(folders.raw, number, 1, items), (number, number))
+    assert ingest() == ([("a",)], [(1,)])
+    # Under this limit, opening either of the first two files again would fail the job.
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": "1000"}):
+        assert ingest() == ([("a",)], [(1,)])
+        land_poll(folders.raw, 2, 2, [video("b")])
+        assert ingest() == ([("a",), ("b",)], [(1,)])
+        land_poll(folders.raw, 1, 1, [video("c")])
+        assert ingest() == ([("a",), ("b",), ("c",)], [])
+
+
+def test_the_rows_read_and_written_for_the_metrics_are_reported(spark, folders):
+    store_rows(folders.cleaned, VIDEO_SNAPSHOTS, [fetch("a", hour, 1) for hour in (1, 2, 2)])
+    jobs.publish_video_metrics(spark, folders.cleaned, folders.output)
+    counts = Lake(spark, folders.output).read_report("video_metrics", "rows")
+    assert_rows(counts, [("read", 3), ("written", 1)])
+
+
 @pytest.mark.parametrize(
     "step",
     [(Lake, "append_missing"), (Lake, "overwrite"), (JdbcStore, "overwrite")],

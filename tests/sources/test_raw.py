@@ -1,9 +1,12 @@
+import os
+
 import pytest
 
 from tallyhouse.sources import raw
+from tallyhouse.sources.files import read_files
 from tallyhouse.sources.resume import ResumableRun
 from tests.samples import deliver, land_page, land_poll
-from tests.support import assert_rows, instant
+from tests.support import assert_rows, instant, records
 
 
 def test_a_poll_is_identified_by_its_file_name(spark, tmp_path):
@@ -12,14 +15,52 @@ def test_a_poll_is_identified_by_its_file_name(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("no poll")
     first = (17, 1, instant("2025-12-29T09:00:00"), "first\nfile")
     second = (18, 1, instant("2025-12-29T10:00:00"), "second")
-    assert_rows(raw.read_video_batches(spark, str(tmp_path)), [first, second])
-    assert_rows(raw.read_video_batches(spark, str(named)), [first])
+    assert_rows(raw.read_video_batches(spark, str(tmp_path)).drop(*raw.ORIGIN), [first, second])
+    assert_rows(raw.read_video_batches(spark, str(named)).drop(*raw.ORIGIN), [first])
+
+
+def test_a_poll_of_any_name_and_size_is_read(spark, tmp_path):
+    written, named = instant("2024-05-06T07:08"), instant("2025-12-29T01:00:05")
+    polls = {
+        "videos_20251229_010005.json": ("{}", named),
+        "100% a+b ü.json": ("{}", written),
+        "feed-x_batch-99999999999999999999_20251399T000000Z.json": (" " * 200_000, written),
+        "no bytes+%.json": ("", None),
+    }
+    for name, (body, _) in polls.items():
+        (tmp_path / name).write_text(body)
+        os.utime(tmp_path / name, (written.timestamp(),) * 2)
+    found = records(raw.read_video_batches(spark, str(tmp_path)))
+    assert len(found) == len({row["batch_id"] for row in found if row["batch_id"] < 0}) == 4
+    assert {r["file"].rpartition("/")[2]: (r["body"], r["fetched_at"]) for r in found} == polls
+
 
+def test_tiny_files_share_tasks_and_large_ones_keep_their_own(spark, tmp_path):
+    for number in range(1256):
+        with (tmp_path / str(number)).open("wb") as sparse:
+            sparse.truncate(120 << 20 if number < 256 else 10)
+    tasks = read_files(spark, str(tmp_path)).where("size > 0").rdd.getNumPartitions()
+    assert 256 < tasks <= 256 + spark.sparkContext.defaultParallelism
 
-def test_a_misnamed_file_stops_the_job(spark, tmp_path):
-    (tmp_path / "poll.json").write_text("{}")
-    with pytest.raises(Exception, match="unexpected name"):
-        raw.read_video_batches(spark, str(tmp_path)).collect()
+
+def test_plain_month_folders_and_page_names_are_understood(spark, tmp_path):
+    (folder := tmp_path / "year=2020" / "month=11" / "second try").mkdir(parents=True)
+    (folder / "activities.json").write_text("page")
+    for pages in (
+        raw.read_activity_pages(spark, str(tmp_path)),
+        raw.read_month_of_pages(spark, str(tmp_path), 2020, 11),
+    ):
+        assert_rows(pages.select("folder_year", "folder_month", "body"), [(2020, 11, "page")])
+
+
+def test_one_file_needs_no_manifest_if_all_its_facts_are_given(spark, tmp_path):
+    (path := tmp_path / "results").write_text("content")
+    sheets = raw.read_state_sheets(spark, str(path), "Beispielland", 2022, "Rot;Blau, neu")
+    assert_rows(sheets.drop("sheet_id"), [("Beispielland", 2022, ["Rot", "Blau, neu"], "content")])
+    archives = raw.read_city_archives(spark, str(path), "Beispielstadt", 2023)
+    assert_rows(archives.drop("archive_id"), [(2023, "Beispielstadt", b"content")])
+    with pytest.raises(ValueError, match="need all of"):
+        raw.read_city_archives(spark, str(path), year=2023)
 
 
 def test_a_missing_raw_path_is_refused(spark, tmp_path):
@@ -32,7 +73,8 @@ def test_a_missing_raw_path_is_refused(spark, tmp_path):
 def test_one_month_of_pages_is_read_alone(spark, tmp_path):
     land_page(tmp_path, 1, 3, "march")
     land_page(tmp_path, 2, 11, "november")
-    assert_rows(raw.read_month_of_pages(spark, str(tmp_path), 2020, 3), [(1, 2020, 3, "march")])
+    march = raw.read_month_of_pages(spark, str(tmp_path), 2020, 3)
+    assert_rows(march.drop(*raw.ORIGIN), [(1, 2020, 3, "march")])
     assert_rows(raw.read_month_of_pages(spark, str(tmp_path), 2020, 4), [])
 
 
@@ -57,3 +99,6 @@ def test_a_step_runs_again_only_when_the_raw_files_have_changed(spark, tmp_path)
     land_page(tmp_path / "raw", 2, 1, "page")
     run()
     assert len(builds) == 2
+    land_page(tmp_path / "raw", 3, 1, "")
+    run()
+    assert len(builds) == 3

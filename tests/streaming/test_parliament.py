@@ -9,6 +9,7 @@ def test_a_new_version_replaces_the_children_and_a_late_old_one_does_not(spark,
     first = [document("a", topics="xy", procedures="p"), document("b", topics="z")]
     land_page(folders.raw, 1, 11, first)
     land_page(folders.raw, 2, 11, '{"documents": [')
+    land_page(folders.raw, 4, 11, "")
     follow_activity_pages(spark, folders.raw, folders.output)
 
     newer = document("a", updated="2021-01-01T00:00:00Z", topics="ww")
@@ -23,4 +24,4 @@ def test_a_new_version_replaces_the_children_and_a_late_old_one_does_not(spark,
     assert_rows(descriptors.select("activity_id", "descriptor_name"), zip("aab", "wwz"))
     assert_rows(procedures, [])
     unreadable = Lake(spark, folders.output).read_report("activity_stream", "unreadable_pages")
-    assert_rows(unreadable.select("page_id", "problem"), [(2, "invalid_json")])
+    assert_rows(unreadable.select("page_id", "problem"), [(2, "invalid_json"), (4, "invalid_json")])

@@ -120,3 +120,12 @@ def test_each_poll_is_taken_exactly_once(spark, folders):
     follow(store)
     assert_rows(store.read("channel_summary"), expected)
     assert files_below(folders.output) == written
+
+
+def test_odd_names_and_files_of_no_bytes_stop_no_stream(spark, folders):
+    land_poll(folders.raw, 1, 5, [video("a", 3)]).rename(f"{folders.raw}/raw_20251229_010005.json")
+    land_poll(folders.raw, 2, 6, "")
+    summary = streams.follow_video_batches(spark, folders.raw, folders.output)
+    assert_rows(summary, [("c", "C", 1, 3, 0, 0)])
+    rejected = Lake(spark, folders.output).read_report("video_stream", "rejected_batches")
+    assert_rows(rejected.select("batch_id", "verdict"), [(2, "unreadable")])

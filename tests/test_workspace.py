@@ -1,4 +1,5 @@
 import threading
+from contextlib import ExitStack
 from types import SimpleNamespace
 
 import pytest
@@ -18,8 +19,9 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert all(str(tmp_path) in file for file in copy.inputFiles())
 
 
-def test_a_cluster_never_falls_back_on_a_local_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_never_falls_back_on_a_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
@@ -49,3 +51,13 @@ def test_actions_run_side_by_side_and_answer_in_order(spark):
 def test_a_failed_action_fails_the_caller(spark):
     with pytest.raises(ZeroDivisionError):
         run_together(spark, lambda: 1, lambda: 1 / 0)
+
+
+def test_a_default_setting_lasts_until_the_last_overlapping_block_ends(spark):
+    key = "spark.sql.files.maxRecordsPerFile"
+    with ExitStack() as first:
+        first.enter_context(default_settings(spark, {key: "5"}))
+        with default_settings(spark, {key: "5"}):
+            first.close()
+            assert spark.conf.get(key, None) == "5"
+    assert spark.conf.get(key, None) is None
