@@ -22,7 +22,7 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_rows, frame, plan_of, tuples
 
-FRAGMENTS = [*"abstdm''  \n\t\xa0　\x1c\x85é1٣!😀中\x00", "re", "ve", "ll", "aaaa", "===="]
+FRAGMENTS = [*"abstdm''  \n\t\xa0\u3000\x1c\x85é1٣!😀中\x00", "re", "ve", "ll", "aaaa", "===="]
 FRAGMENTS += ["<|endoftext|>", "<|endof", "text|>"]
 
 
@@ -74,7 +74,7 @@ def test_special_tokens_can_be_read_as_ordinary_text(spark):
 
 def test_bytes_that_are_no_text_become_replacement_characters(spark):
     broken = spark.range(1).select(F.unhex(F.lit("61ff62")).cast("string").alias("text"))
-    assert decode_tokens(encode_texts(broken)).select("decoded").first()[0] == "a�b"
+    assert decode_tokens(encode_texts(broken)).select("decoded").first()[0] == "a\ufffdb"
 
 
 def test_decoding_passes_over_unknown_ids_and_replaces_half_characters(spark):

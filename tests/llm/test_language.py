@@ -100,7 +100,7 @@ def test_a_model_cut_to_size_still_sums_to_one_and_tells_languages_apart(spark):
 
 
 def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, languages):
-    rows = [*odd_documents(), (1, "12 + 3 ́")]
+    rows = [*odd_documents(), (1, "12 + 3 \u0301")]
     found = identify_languages(documents(spark, rows), languages)
     assert_clashing_columns_kept(found)
     assert len(results := records(found)) == len(rows)

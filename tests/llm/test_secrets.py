@@ -75,7 +75,7 @@ def test_nested_encodings_are_unwrapped_and_traced_back_to_their_characters(spar
         quote(quote(escaped(KEY, "%{:02x}"))): ["url", "url", "url"],
         escaped(KEY, "\\u{:04x}"): ["unicode"],
         quote(escaped(KEY, "&#{};")): ["url", "unicode"],
-        "​".join(chr(ord(char) + 0xFEE0) for char in KEY): ["unicode"],
+        "\u200b".join(chr(ord(char) + 0xFEE0) for char in KEY): ["unicode"],
         b64(b64(KEY)): ["base64", "base64"],
         escaped(b64(escaped(KEY, "\\x{:02x}")), "%{:02X}"): ["url", "base64", "unicode"],
         b64(gzip.compress(bz2.compress(padded) * 9)): ["base64", "gzip", "bzip2"],
