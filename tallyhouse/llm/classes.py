@@ -2,20 +2,45 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.components import label_components
+from tallyhouse.operators.components import label_components, least_connected
 from tallyhouse.operators.joins import look_up
 
+LINK_SUMMARY = "node long, root long, links long"
+
 
 def content_key(*values: Column) -> dict[str, Column]:
     """Return two columns, 128 bits in all, by which equal contents find each other in a join."""
     return {f"key_{seed}": F.xxhash64(F.lit(seed), *values) for seed in (1, 2)}
 
 
-def with_component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add to each ``node`` the least ``id`` among the nodes that ``links`` lead to from it."""
-    labelled = label_components(nodes, links)
+def summarize_links(rows: pa.Table, one: np.ndarray, other: np.ndarray) -> pa.Table:
+    """Condense the links between a task's rows, each a ``node`` with a number of ``copies``.
+
+    Each linked node gets the ``root`` of its class among these rows and the count of the copies
+    that it ``links`` with, so the pairs themselves never leave the task.
+    """
+    nodes, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+    links = np.bincount(one, copies[other], len(rows)) + np.bincount(other, copies[one], len(rows))
+    roots = nodes[least_connected(one, other, len(rows))]
+    summary = pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)})
+    return summary.filter(links > 0)
+
+
+def with_link_counts(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Replace each node's ``copies`` by ``n_links``, in which its other copies count too."""
+    degrees = summaries.groupBy("node").agg(F.sum("links").alias("links"))
+    n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
+    counted = nodes.join(degrees, "node", "left").withColumn("n_links", n_links)
+    return counted.drop("links", "copies")
+
+
+def with_component_ids(nodes: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Replace ``node`` and ``id`` by ``component_id``, the least id that links lead to."""
+    labelled = label_components(nodes, summaries.select("node", "root"))
     least = labelled.groupBy("label").agg(F.min("id").alias("component_id"))
-    return look_up(labelled, least, ["label"]).drop("label")
+    return look_up(labelled, least, ["label"]).drop("label", "node", "id")

@@ -19,11 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.classes import content_key, with_component_ids
+from tallyhouse.llm.classes import (
+    LINK_SUMMARY,
+    content_key,
+    summarize_links,
+    with_component_ids,
+    with_link_counts,
+)
 from tallyhouse.llm.columns import annotate_from, bound_batches
 from tallyhouse.llm.kernels.arrays import lists
 from tallyhouse.llm.ordering import number_rows
-from tallyhouse.operators.components import least_connected
 from tallyhouse.operators.joins import look_up
 from tallyhouse.workspace import materialize
 
@@ -69,10 +74,8 @@ def link_similar_vectors(
     places = _places(nodes, passes, run_bits, window, seed)
     found = materialize(_compare(nodes.join(places, "node"), threshold, tile_rows), "links")
 
-    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
-    n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    counted = nodes.join(degrees, "node", "left").select("node", "id", *key, n_links)
-    classes = with_component_ids(counted, found.select("node", "root")).drop("node", "id")
+    counted = with_link_counts(nodes.select("node", "id", "copies", *key), found)
+    classes = with_component_ids(counted, found)
     linked = annotate_from(vectors, classes, {n: F.when(usable, v) for n, v in key.items()})
     alone = {"n_links": F.lit(0), "component_id": F.col("vec_id")}
     linked = linked.withColumns({n: F.coalesce(n, own).cast("long") for n, own in alone.items()})
@@ -136,14 +139,14 @@ def _compare(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
         F.col("places.last").alias("lasts"),
     )
     by_tiles = meetings.groupBy("turn", "earlier", "later")
-    return by_tiles.applyInArrow(verify, "node long, root long, links long")
+    return by_tiles.applyInArrow(verify, LINK_SUMMARY)
 
 
 def _verify(
     rows: pa.Table, turn: int, earlier: int, later: int, threshold: float, tile_rows: int
 ) -> pa.Table:
     """Count a pair only in the first pass that compares it, which its positions alone tell."""
-    nodes, family, copies = (rows[name].to_numpy() for name in ("node", "family", "copies"))
+    family = rows["family"].to_numpy()
     positions, lasts = (
         pc.list_flatten(rows[name]).to_numpy().reshape(len(rows), -1).T
         for name in ("positions", "lasts")
@@ -160,12 +163,7 @@ def _verify(
         one, other = one[due], other[due]
         compared = (position[one] <= last[other]) & (position[other] <= last[one])
         due = compared if past == turn else ~compared
-    one, other = one[due], other[due]
-
-    links = np.bincount(one, copies[other], len(rows)) + np.bincount(other, copies[one], len(rows))
-    roots = nodes[least_connected(one, other, len(rows))]
-    found = pa.table({"node": nodes, "root": roots, "links": links.astype(np.int64)})
-    return found.filter(links > 0)
+    return summarize_links(rows, one[due], other[due])
 
 
 def _by_length(embeddings: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:

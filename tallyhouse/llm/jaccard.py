@@ -17,7 +17,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.classes import content_key, with_component_ids
+from tallyhouse.llm.classes import (
+    LINK_SUMMARY,
+    content_key,
+    summarize_links,
+    with_component_ids,
+    with_link_counts,
+)
 from tallyhouse.llm.columns import (
     annotate_from,
     parts_for,
@@ -41,6 +47,7 @@ def link_similar_texts(
     threshold: float = 0.8,
     block_bytes: int = 6 << 20,
     tile_shingles: int = 500_000,
+    count_links: bool = False,
 ) -> DataFrame:
     """Add ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
 
@@ -52,6 +59,9 @@ def link_similar_texts(
     A null text or one without words has no shingles and links with nothing. Every row is a
     document of its own, also if its id is repeated. A null id never names a component, so
     ``component_id`` is null only if no id is within reach.
+
+    ``count_links`` adds ``n_links``, the other rows linked directly. The classes are the same, but
+    every pair within one must then be verified, which is quadratic in a group of near copies.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive, and threshold lie in (0, 1]")
@@ -61,17 +71,20 @@ def link_similar_texts(
     routes = _routes(_tiled(searched, tile_shingles), tile_shingles)
 
     def search(tile: pa.Table) -> pa.Table:
-        return _search(tile, ratio)
+        return _search(tile, ratio, count_links)
 
-    meetings = searched.select("node", "n_shingles", "shingles").join(routes, "node")
+    meetings = searched.select("node", "copies", "n_shingles", "shingles").join(routes, "node")
     by_tile = spread_by(meetings, "tile", "wave").groupBy("tile", "wave")
-    key = content_key(whole_text())
-    classes = with_component_ids(
-        sets.select("node", "id", *key, "n_shingles"),
-        by_tile.applyInArrow(search, "node long, other long"),
-    )
-    linked = annotate_from(docs, classes.drop("node", "id"), key)
-    own_id = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
+    found = by_tile.applyInArrow(search, LINK_SUMMARY)
+
+    key, wordless = content_key(whole_text()), F.col("n_shingles") == 0
+    copies = F.when(wordless, 1).otherwise(F.col("copies")).alias("copies")
+    nodes = sets.select("node", "id", copies, *key, "n_shingles")
+    if count_links:
+        found = materialize(found, "links")
+        nodes = with_link_counts(nodes, found)
+    linked = annotate_from(docs, with_component_ids(nodes.drop("copies"), found), key)
+    own_id = F.when(wordless, F.col("doc_id"))
     return linked.withColumn("component_id", own_id.otherwise(F.col("component_id")))
 
 
@@ -123,16 +136,20 @@ def _lot(column: str, lots: Column) -> Column:
     return F.pmod(F.xxhash64(column), lots)
 
 
-def _search(tile: pa.Table, threshold: Fraction) -> pa.Table:
-    """Index a tile's members, and search for each of them and then for each visitor."""
+def _search(tile: pa.Table, threshold: Fraction, every: bool) -> pa.Table:
+    """Index a tile's members, and search for each of them and then for each visitor.
+
+    Each wave links the members anew, so that a visitor needs only one link with a class of them,
+    but only the first wave reports these links.
+    """
     tile = tile.sort_by([("member", "descending"), ("node", "ascending")])
-    nodes, sizes = tile["node"].to_numpy(), tile["n_shingles"].to_numpy()
+    sizes, members = tile["n_shingles"].to_numpy(), np.count_nonzero(tile["member"])
     sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-    members = np.count_nonzero(tile["member"])
     index = TileIndex(sets[:members], sizes[:members], threshold)
-    links = [
-        (query, found)
-        for query in range(len(tile))
-        for found in index.link(sets[query], sizes[query], query if query < members else None)
+    found = [
+        np.fromiter(index.link(own, sizes[query], query if query < members else None, every), int)
+        for query, own in enumerate(sets)
     ]
-    return pa.table(list(nodes[np.array(links, int).reshape(-1, 2).T]), ["node", "other"])
+    queries = np.repeat(np.arange(len(tile)), [len(partners) for partners in found])
+    reported = (queries >= members) | (tile["wave"][0].as_py() == 0)
+    return summarize_links(tile, queries[reported], np.concatenate(found)[reported])

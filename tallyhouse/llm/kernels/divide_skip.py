@@ -43,11 +43,14 @@ class TileIndex:
         # Each list's start before its members, so that one search can probe many lists.
         self._postings = np.repeat(self._offsets[:-1], np.diff(self._offsets)) << 32 | members
 
-    def link(self, shingles: np.ndarray, size: int, member: int | None = None) -> Iterator[int]:
+    def link(
+        self, shingles: np.ndarray, size: int, member: int | None = None, every: bool = False
+    ) -> Iterator[int]:
         """Yield one similar member of every class that has any, and unite these classes.
 
         A query that is itself a ``member`` is compared with the earlier members only. The rest of
-        a class is skipped once it is linked, so near copies cost no more than one link each.
+        a class is skipped once it is linked, so near copies cost no more than one link each,
+        unless ``every`` similar member is asked for.
         """
         both = self._sizes[:member] + size
         required = -(-both * self._share.numerator // self._share.denominator)
@@ -58,12 +61,14 @@ class TileIndex:
             return
         own, least = member, int(required[is_open].min())
         for found, overlap in self._divide_skip(shingles, least, flags):
-            if overlap >= required[found]:
+            if overlap < required[found]:
+                continue
+            yield found
+            if not every:
                 own = found if own is None else own
                 joining = self._class_of == self._class_of[found]
                 self._class_of[joining] = self._class_of[own]
                 is_open &= ~joining[:member]
-                yield found
 
     def _overlap_bounds(self, shingles: np.ndarray, end: int | None) -> np.ndarray:
         """Every bit in which two signatures differ stands for a shingle that only one set has."""

@@ -31,13 +31,13 @@ from tallyhouse.workspace import materialize
 _LEAST_BYTES = 64
 _MOST_COUNTED = np.iinfo(np.uint16).max
 _SETS = (
-    "node long, id long, key_1 long, key_2 long, n_shingles long,"
+    "node long, id long, copies long, key_1 long, key_2 long, n_shingles long,"
     " shingles binary, prefix array<long>, home long"
 )
 
 
 def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes: int) -> DataFrame:
-    """Return a ``node`` per distinct text, with its least ``id``, content key and ``n_shingles``.
+    """Return a ``node`` per distinct text, with least ``id``, ``copies``, key and ``n_shingles``.
 
     Two similar sets share one of their rarest shingles, the ``prefix``. A text whose prefix occurs
     nowhere else is like no other, and has nulls from here on. The others have their prefix and all
@@ -46,7 +46,7 @@ def shingle_sets(docs: DataFrame, width: int, threshold: Fraction, block_bytes:
     """
     text = F.col("text")
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), whole_text().alias("text"))
-    distinct = rows.groupBy("text").agg(F.min("id").alias("id"))
+    distinct = rows.groupBy("text").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     size = F.greatest(F.octet_length(text), F.lit(_LEAST_BYTES))
     texts = materialize(distinct.withColumns({**content_key(text), "size": size}), "texts")
     blocks = parts_for(texts.agg(F.sum("size")).first()[0], block_bytes)
@@ -130,7 +130,7 @@ def _arrange(block: pa.Table, answers: pa.Table, width: int, threshold: Fraction
     return pa.table(
         {
             "node": block["block"].to_numpy() << 32 | np.arange(len(block)),
-            **{name: block[name] for name in ("id", "key_1", "key_2")},
+            **{name: block[name] for name in ("id", "copies", "key_1", "key_2")},
             "n_shingles": sizes,
             "shingles": pa.array(sets, pa.binary()),
             "prefix": pa.array(prefixes, pa.list_(pa.int64())),

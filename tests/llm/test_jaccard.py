@@ -26,14 +26,15 @@ def classes_by_all_pairs(rows, width: int, threshold: Fraction) -> list[tuple]:
         words = words_in(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
         starts = range(max(len(words) - width + 1, 1)) if words else ()
         sets.append({tuple(words[start : start + width]) for start in starts})
-    labels = list(range(len(rows)))
+    labels, links = list(range(len(rows))), Counter()
     for one, other in combinations(range(len(rows)), 2):
         common = len(sets[one] & sets[other])
         if common and common >= threshold * (len(sets[one]) + len(sets[other]) - common):
             labels = [labels[one] if label == labels[other] else label for label in labels]
+            links.update((one, other))
     ids = [(label, doc_id) for label, (doc_id, _) in zip(labels, rows) if doc_id is not None]
     least = dict(sorted(ids, reverse=True))
-    return [(row[0], len(own), least.get(label)) for row, own, label in zip(rows, sets, labels)]
+    return [(row[0], len(sets[n]), least.get(labels[n]), links[n]) for n, row in enumerate(rows)]
 
 
 def edited_families(seed: int) -> list[tuple[int, str]]:
@@ -93,11 +94,18 @@ def test_a_tile_links_exactly_the_similar_sets_also_where_signatures_tell_nothin
 def test_classes_match_a_comparison_of_all_pairs(spark, width, threshold, sizes):
     rows = edited_families(width) + odd_documents()
     linked = link_similar_texts(documents(spark, rows), width, float(threshold), *sizes)
-    expected = classes_by_all_pairs(rows, width, Fraction(threshold))
+    expected = [row[:3] for row in classes_by_all_pairs(rows, width, Fraction(threshold))]
     assert_rows(linked.select("doc_id", "n_shingles", "component_id"), expected)
     assert_clashing_columns_kept(linked)
 
 
+def test_on_request_every_link_is_counted_once(spark):
+    rows = edited_families(7) + odd_documents()
+    linked = link_similar_texts(documents(spark, rows), 3, 0.75, 20_000, 4000, count_links=True)
+    expected = classes_by_all_pairs(rows, 3, Fraction(3, 4))
+    assert_rows(linked.select("doc_id", "n_shingles", "component_id", "n_links"), expected)
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_itself_links(spark):
     words = prose(1, 104).split()
     whole, four_fifths, less = (" ".join(part) for part in (words, words[:84], words[21:]))

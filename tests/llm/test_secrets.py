@@ -19,8 +19,9 @@ from tests.llm.corpus import assert_clashing_columns_kept, documents, odd_docume
 from tests.support import assert_rows, tuples
 
 KEY = "AKIA" + "MADEUP0123456789"
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+    ("assign", ASSIGNMENT, 6),
     ("access", "()(AKIA[A-Z0-9]+)", 20),
     ("hex", "()([0-9a-f]+)", 24),
 ]
