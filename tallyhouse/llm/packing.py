@@ -21,6 +21,7 @@ from tallyhouse.llm.kernels.retrieval import Bm25Index, fill_windows, topic_hash
 _TOPICS = 1 << 16
 # A document counts as at least this many bytes, which bounds the documents of a shard as well.
 _LEAST_BYTES = 256
+_PIECES_PER_BATCH = 512
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
     " token_bytes binary"
@@ -50,7 +51,7 @@ def pack_documents(
         raise ValueError("a window must hold at least one token")
     vocabulary = load_vocabulary(tokenizer)
 
-    def pack(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
+    def pieces_of(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         encoder = Encoder(vocabulary)
         words = encoder.split(shard["text"].combine_chunks())
@@ -67,12 +68,17 @@ def pack_documents(
                 "start": start,
                 "length": length,
                 "doc_tokens": lengths[document],
-                "sequence_id": key[0].as_py() << 32 | sequence,
+                "sequence_id": shard["shard"][0].as_py() << 32 | sequence,
                 "offset": offset,
                 "token_bytes": binaries(ids, np.append(cuts, len(ids))).take(place),
             }
         )
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from pieces_of(pa.Table.from_batches(batches)).to_batches(_PIECES_PER_BATCH)
+        # The worker may idle from here on, and Arrow would hold on to the freed buffers meanwhile.
+        pa.default_memory_pool().release_unused()
+
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     return _with_shards(texts, shard_bytes).groupBy("shard").applyInArrow(pack, _PIECES)
