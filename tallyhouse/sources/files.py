@@ -11,9 +11,9 @@ from tallyhouse.sources.lake import file_stream
 
 _SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Spark budgets 4 MB for opening a file, so a task gets at most 32 of them. Where files are smaller
-# than this, 32 such tasks together still hold no more bytes than one ordinary task.
-_TINY_BYTES, _TASKS_PER_BUNDLE = 128 << 10, 32
+# Spark budgets 4 MB for opening a file, so a task gets at most 32 of them. So many files below this
+# size hold no more bytes than one ordinary task.
+_TINY_BYTES, _TINY_FILES_PER_TASK = 128 << 10, 1024
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str], names: str = "*") -> DataFrame:
@@ -24,8 +24,15 @@ def read_files(spark: SparkSession, paths: str | Sequence[str], names: str = "*"
     """
     scan = _scan(spark, paths, names)
     tiny = F.col("_metadata.file_size") < _TINY_BYTES
-    filled = _bundled(_described(scan.where(tiny))).union(_described(scan.where(~tiny)))
-    return filled.union(_unscanned(scan))
+    cores = spark.sparkContext.defaultParallelism
+    sizes = scan.select(tiny.alias("tiny")).coalesce(cores)
+    n_tiny, n_large = sizes.select(F.count_if("tiny"), F.count_if(~F.col("tiny"))).first()
+    files = _described(scan.where(tiny)).coalesce(max(n_tiny // _TINY_FILES_PER_TASK, cores))
+    if n_large:
+        files = files.union(_described(scan.where(~tiny)))
+    if n_tiny + n_large < len(scan._jdf.inputFiles()):
+        files = files.union(_unscanned(scan))
+    return files
 
 
 def stream_files(spark: SparkSession, landing: str, names: str, files_per_batch: int) -> DataFrame:
@@ -52,11 +59,6 @@ def _described(scan: DataFrame) -> DataFrame:
     return columns.toDF("file", "size", "modified_at", "content")
 
 
-def _bundled(scan: DataFrame) -> DataFrame:
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(scan.rdd.getNumPartitions() // _TASKS_PER_BUNDLE, cores))
-
-
 def _unscanned(scan: DataFrame) -> DataFrame:
     """Compare the listing that Spark has made for a scan with the files that the scan yields.
 
@@ -66,7 +68,8 @@ def _unscanned(scan: DataFrame) -> DataFrame:
     paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     encoder = spark._jvm.org.apache.spark.sql.Encoders.STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(paths, encoder).toDF(), spark)
-    missed = listed.join(_bundled(scan.select("path")), _plain("value") == F.col("path"), "anti")
+    scanned = scan.select("path").coalesce(spark.sparkContext.defaultParallelism)
+    missed = listed.join(scanned, _plain("value") == F.col("path"), "left_anti")
     return missed.select(
         _plain("value").alias("file"),
         F.lit(0).cast("bigint").alias("size"),
