@@ -5,8 +5,9 @@ are sorted by it. A vector is compared with a window of those that follow it. Wh
 than that agree in the leading bits, the window stretches to the end of their run, so a dense
 cluster loses no link to its size. Verified pairs of all passes are united into classes.
 
-The sorted order is cut into tiles, and a task compares two tiles at a time. It reports counts and
-a spanning forest rather than the pairs themselves.
+The sorted order is cut into tiles, and a task compares two tiles at a time. The passes move only
+the sign bits. A vector itself is fetched where these show a likely partner that no earlier run
+held, and the task that verifies it reports counts and a spanning forest rather than the pairs.
 """
 
 from __future__ import annotations
@@ -27,12 +28,17 @@ from tallyhouse.llm.classes import (
     with_link_counts,
 )
 from tallyhouse.llm.columns import annotate_from, bound_batches
-from tallyhouse.llm.kernels.arrays import lists
+from tallyhouse.llm.kernels.arrays import binaries, raw_bytes
+from tallyhouse.llm.kernels.sketches import SketchLayout
 from tallyhouse.llm.ordering import number_rows
 from tallyhouse.operators.joins import look_up
 from tallyhouse.workspace import materialize
 
-_KEY_BITS = 62
+# With two bytes more, a key still fits a long.
+_MOST_RUN_BITS = 40
+# Of the pairs that may be missed, this share is allowed to the comparison of sign bits.
+_SCREEN_SHARE = 0.01
+_MEETING = ["turn", "earlier", "later"]
 
 
 def link_similar_vectors(
@@ -70,9 +76,11 @@ def link_similar_vectors(
     nodes = materialize(distinct.withColumns(named).drop("label"), "vectors")
 
     largest = nodes.groupBy("family").count().agg(F.max("count")).first()[0] or 1
-    run_bits, passes = plan_passes(largest, window, threshold, recall)
-    places = _places(nodes, passes, run_bits, window, seed)
-    found = materialize(_compare(nodes.join(places, "node"), threshold, tile_rows), "links")
+    risk = _SCREEN_SHARE * (1 - recall)
+    layout = SketchLayout(*plan_passes(largest, window, threshold, recall + risk), threshold, risk)
+    placed = _places(_sketches(nodes, layout, seed), layout, window)
+    invited = _screen(placed, layout, tile_rows).join(placed.select("node", "places"), "node")
+    found = materialize(_compare(nodes.join(invited, "node"), threshold, tile_rows), "links")
 
     counted = with_link_counts(nodes.select("node", "id", "copies", *key), found)
     classes = with_component_ids(counted, found)
@@ -84,7 +92,7 @@ def link_similar_vectors(
 
 def plan_passes(rows: int, window: int, threshold: float, recall: float) -> tuple[int, int]:
     """Return how many leading bits make a run of about half a window, and the passes needed."""
-    run_bits = min(max(math.ceil(math.log2(2 * rows / window)), 1), _KEY_BITS)
+    run_bits = min(max(math.ceil(math.log2(2 * rows / window)), 1), _MOST_RUN_BITS)
     missed = 1 - (1 - math.acos(threshold) / math.pi) ** run_bits
     return run_bits, math.ceil(math.log(1 - recall, missed)) if missed else 1
 
@@ -94,52 +102,82 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _places(nodes: DataFrame, passes: int, run_bits: int, window: int, seed: int) -> DataFrame:
-    """List per node and pass its position, and the ``first`` and ``last`` it is compared with."""
-
-    @F.arrow_udf("array<long>")
-    def keys(embeddings: pa.Array) -> pa.Array:
-        signs = np.empty((len(embeddings), passes * _KEY_BITS), bool)
+def _sketches(nodes: DataFrame, layout: SketchLayout, seed: int) -> DataFrame:
+    @F.arrow_udf("binary")
+    def sketch(embeddings: pa.Array) -> pa.Array:
+        signs = np.empty((len(embeddings), layout.size), np.uint8)
         for rows, directions in _by_length(embeddings):
-            shape = directions.shape[1], passes * _KEY_BITS
-            signs[rows] = directions @ np.random.default_rng(seed).standard_normal(shape) > 0
-        packed = signs.reshape(-1, _KEY_BITS) @ (1 << np.arange(_KEY_BITS))
-        return lists(packed, np.arange(len(embeddings) + 1) * passes)
+            signs[rows] = layout.sketch(directions, seed)
+        return binaries(signs.ravel(), np.arange(len(embeddings) + 1) * layout.size)
+
+    return materialize(nodes.select("node", "family", sketch("embedding").alias("sketch")), "signs")
+
 
-    keyed = nodes.select("node", "family", F.posexplode(keys("embedding")).alias("turn", "key"))
+def _places(sketches: DataFrame, layout: SketchLayout, window: int) -> DataFrame:
+    """List per node and pass its position, and how far ``back`` and ``ahead`` it is compared."""
+    digits = F.substring("sketch", F.col("turn") * layout.stride + 1, layout.key_bytes)
+    turns = sketches.withColumn("turn", F.explode(F.sequence(F.lit(0), F.lit(layout.passes - 1))))
+    keyed = turns.withColumn("key", F.conv(F.hex(digits), 16, 10).cast("long")).drop("sketch")
     ordered, _ = number_rows(keyed, ["turn", "family", "key", "node"])
-    ordered = ordered.withColumn("run", F.shiftright("key", _KEY_BITS - run_bits))
+    ordered = ordered.withColumn("run", F.shiftright("key", 8 * layout.key_bytes - layout.run_bits))
     run, position = ["turn", "family", "run"], F.col("position")
     runs = ordered.groupBy(run).agg(F.min(position).alias("first"), F.max(position).alias("last"))
     place = F.struct(
         position,
-        F.least("first", position - window).alias("first"),
-        F.greatest("last", position + window).alias("last"),
+        F.greatest(position - F.col("first"), F.lit(window)).alias("back"),
+        F.greatest(F.col("last") - position, F.lit(window)).alias("ahead"),
     )
     by_node = look_up(ordered, runs, run).groupBy("node")
-    return by_node.agg(F.sort_array(F.collect_list(place)).alias("places"))
+    places = by_node.agg(F.sort_array(F.collect_list(place)).alias("places"))
+    return materialize(sketches.drop("family").join(places, "node"), "places")
+
+
+def _screen(placed: DataFrame, layout: SketchLayout, tile_rows: int) -> DataFrame:
+    """Compare sketches in all pairs of tiles that a window touches.
 
+    Returns the nodes that have a likely partner, each with the ``meetings`` in which it has one.
+    """
+
+    def screen(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("position")
+        turn, earlier, later = (rows[name][0].as_py() for name in _MEETING)
+        position = rows["position"].to_numpy()
+        left, right = np.searchsorted(position, [(earlier + 1) * tile_rows, later * tile_rows])
+        starts = np.maximum(np.arange(left) + 1, right)
+        ends = np.searchsorted(position, (position + rows["ahead"].to_numpy())[:left], "right")
+        sketches = raw_bytes(rows["sketch"].combine_chunks())[0].reshape(len(rows), -1)
+        likely = layout.new_partners(sketches, starts, ends, turn)
+        return rows.select(["node", *_MEETING]).filter(likely)
+
+    position = F.col("position")
+    first, own, last = (
+        F.floor(at / tile_rows)
+        for at in (position - F.col("back"), position, position + F.col("ahead"))
+    )
+    turns = placed.select("node", "sketch", F.posexplode("places").alias("turn", "place"))
+    touched = turns.select("*", "place.*").withColumn("met", F.explode(F.sequence(first, last)))
+    meetings = touched.select(
+        *("node", "sketch", "position", "ahead", "turn"),
+        F.least("met", own).alias("earlier"),
+        F.greatest("met", own).alias("later"),
+    )
+    schema = "node long, turn int, earlier long, later long"
+    by_node = meetings.groupBy(_MEETING).applyInArrow(screen, schema).groupBy("node")
+    return materialize(by_node.agg(F.collect_list(F.struct(*_MEETING)).alias("meetings")), "likely")
 
-def _compare(placed: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
-    """Send each vector to the pairs of tiles that its windows touch, and verify the pairs there."""
 
-    def tile(position: str) -> Column:
-        return F.floor(F.col("place")[position] / tile_rows)
+def _compare(invited: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    """Send each vector to its ``meetings``, and verify the pairs there."""
 
     def verify(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         return _verify(rows, *(part.as_py() for part in key), threshold, tile_rows)
 
-    turns = placed.select("*", F.posexplode("places").alias("turn", "place"))
-    meetings = turns.withColumn("met", F.explode(F.sequence(tile("first"), tile("last")))).select(
-        "turn",
-        F.least("met", tile("position")).alias("earlier"),
-        F.greatest("met", tile("position")).alias("later"),
-        *("node", "family", "copies", "embedding"),
+    meetings = invited.select(
+        *(F.inline("meetings"), "node", "family", "copies", "embedding"),
         F.col("places.position").alias("positions"),
-        F.col("places.last").alias("lasts"),
+        F.col("places.ahead").alias("aheads"),
     )
-    by_tiles = meetings.groupBy("turn", "earlier", "later")
-    return by_tiles.applyInArrow(verify, LINK_SUMMARY)
+    return meetings.groupBy(_MEETING).applyInArrow(verify, LINK_SUMMARY)
 
 
 def _verify(
@@ -147,9 +185,9 @@ def _verify(
 ) -> pa.Table:
     """Count a pair only in the first pass that compares it, which its positions alone tell."""
     family = rows["family"].to_numpy()
-    positions, lasts = (
+    positions, aheads = (
         pc.list_flatten(rows[name]).to_numpy().reshape(len(rows), -1).T
-        for name in ("positions", "lasts")
+        for name in ("positions", "aheads")
     )
     pairs = []
     for members, directions in _by_length(rows["embedding"].combine_chunks()):
@@ -159,7 +197,7 @@ def _verify(
     one, other = np.concatenate(pairs, axis=1)
 
     due = (family[one] == family[other]) & (positions[turn, one] < positions[turn, other])
-    for past, (position, last) in enumerate(zip(positions[: turn + 1], lasts)):
+    for past, (position, last) in enumerate(zip(positions[: turn + 1], positions + aheads)):
         one, other = one[due], other[due]
         compared = (position[one] <= last[other]) & (position[other] <= last[one])
         due = compared if past == turn else ~compared

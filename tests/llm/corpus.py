@@ -7,12 +7,15 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 from functools import cache
+from types import ModuleType
 
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.bpe import DEFAULT_TOKENIZER
+from tallyhouse.workspace import materialize
 from tests.support import frame
 
 Document = tuple[int | None, str | None]
@@ -59,6 +62,20 @@ def assert_clashing_columns_kept(rows: DataFrame) -> None:
     assert [list(row) for row in kept.collect()] == [CLASHING]
 
 
+def stored_tables(patch: pytest.MonkeyPatch, module: ModuleType, label: str) -> list[DataFrame]:
+    """Return a list that gathers the intermediate tables which ``module`` stores as ``label``."""
+    tables = []
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        stored = materialize(rows, name)
+        if name == label:
+            tables.append(stored)
+        return stored
+
+    patch.setattr(module, "materialize", store)
+    return tables
+
+
 @cache
 def library_tokenizer() -> Tokenizer:
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))

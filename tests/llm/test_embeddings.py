@@ -2,10 +2,13 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 
+from tallyhouse.llm import embeddings
 from tallyhouse.llm.embeddings import link_similar_vectors, plan_passes
+from tallyhouse.llm.kernels.sketches import SketchLayout
 from tallyhouse.llm.queries import vector_classes
-from tests.llm.corpus import assert_clashing_columns_kept, with_clashing_columns
+from tests.llm.corpus import assert_clashing_columns_kept, stored_tables, with_clashing_columns
 from tests.support import assert_rows, frame, tuples
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
@@ -58,6 +61,40 @@ def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     assert_clashing_columns_kept(linked)
 
 
+def test_a_vector_moves_only_if_it_has_a_partner_and_not_in_every_pass(spark, monkeypatch):
+    dice = np.random.default_rng(3)
+    vectors = dice.standard_normal((2000, 64))
+    vectors[:50] = vectors[50:100] + 0.01 * dice.standard_normal((50, 64))
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors)]
+    likely = stored_tables(monkeypatch, embeddings, "likely")
+    linked = link_similar_vectors(frame(spark, SCHEMA, rows))
+    assert_rows(linked.select(RESULT), classes_by_all_pairs(rows))
+    trips = [len(row.meetings) for row in likely[0].collect()]
+    assert len(trips) == 100 and sum(trips) <= 110
+
+
+@pytest.mark.parametrize(("run_bits", "turn"), [(3, 0), (3, 2), (11, 1), (11, 19)])
+def test_the_screen_marks_what_a_comparison_bit_by_bit_does(run_bits, turn):
+    dice, layout = np.random.default_rng(turn), SketchLayout(run_bits, 20, 0.93, 1e-4)
+    vectors = dice.standard_normal((100, 16)).repeat(3, axis=0) + 0.4 * dice.normal(size=(300, 16))
+    sketches = layout.sketch(vectors, seed=0)
+    starts = np.arange(280) + 1
+    ends = starts + dice.integers(0, 20, 280)
+    bits, expected = np.unpackbits(sketches, axis=1), set()
+    for one in range(280):
+        for other in range(starts[one], ends[one]):
+            differs = bits[one] != bits[other]
+            apart = all(differs[8 * layout.stride * past :][:run_bits].any() for past in range(turn))
+            if apart and differs.sum() <= layout.limit:
+                expected |= {one, other}
+    marked = layout.new_partners(sketches, starts, ends, turn)
+    assert expected and set(np.flatnonzero(marked)) == expected
+
+
+def test_no_vectors_give_no_rows(spark):
+    assert link_similar_vectors(frame(spark, SCHEMA, [])).collect() == []
+
+
 def test_larger_tables_get_more_passes_for_the_same_recall():
     small, large = (plan_passes(rows, 128, 0.93, 0.99) for rows in (10**4, 10**9))
     assert small < large and small[1] < large[1] and plan_passes(10**9, 128, 1.0, 0.99)[1] == 1
