@@ -9,6 +9,7 @@ from tallyhouse.functions.evaluation import first_match
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.quality import key_versions
 from tallyhouse.plans.federal.results import DISTRICT, FIRST_VOTE, NATION, REGION, SYSTEM_GROUP
+from tallyhouse.workspace import materialize
 
 _AREA = ("election_year", "gebietsart", "gebietsnummer")
 _FIGURE = (*_AREA, "gruppenname", "stimme")
@@ -25,13 +26,14 @@ def rollup_differences(published: DataFrame) -> DataFrame:
     Of several counts for one figure the greatest is taken.
     """
     counted = published.where(F.isnotnull("anzahl") & F.isnotnull("gebietsnummer"))
-    figures = counted.groupBy(*_FIGURE).agg(F.max("anzahl").alias("published"))
-
     parent_level = first_match(
         {level: F.col("ueggebietsart").rlike(rf"(?i)\A{level}\z") for level in (REGION, NATION)}
     )
-    links = counted.select(*_FIGURE, parent_level.alias("parent_level"), "ueggebietsnummer")
-    links = links.dropna(subset=["parent_level", "ueggebietsnummer"]).distinct()
+    by_parent = counted.groupBy(*_FIGURE, parent_level.alias("parent_level"), "ueggebietsnummer")
+    stated = materialize(by_parent.agg(F.max("anzahl").alias("anzahl")), "figures")
+
+    figures = stated.groupBy(*_FIGURE).agg(F.max("anzahl").alias("published"))
+    links = stated.drop("anzahl").dropna(subset=["parent_level", "ueggebietsnummer"])
     as_parent = {"gebietsart": F.col("parent_level"), "gebietsnummer": F.col("ueggebietsnummer")}
     children = (
         look_up(links, figures, _FIGURE, "inner")
