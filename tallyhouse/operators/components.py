@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import count
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize, materialized
 
 # Ship this module's functions with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,16 +69,21 @@ def least_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray
 
 
 def _label_nodes(edges: DataFrame, block_size: int) -> DataFrame:
-    """Map every ``source`` node that has an edge to one ``target`` per component."""
+    """Map every ``source`` node that has an edge to one ``target`` per component.
+
+    The edges of a step are removed as soon as those of the next are stored.
+    """
     moves = []
-    for step in count():
-        edges = materialize(_distinct_edges(edges), "edges")
-        blocks = edges.count() // block_size + 1
-        offers = _choose_targets(edges.repartition(blocks), step, block_size)
-        moves.append(materialize(offers, "moves"))
-        if blocks == 1:
-            return _compose(moves)
-        edges = _follow(_follow(edges, moves[-1], "node"), moves[-1], "other")
+    with ExitStack() as held:
+        for step in count():
+            with held.pop_all():
+                edges = held.enter_context(materialized(_distinct_edges(edges), "edges"))
+            blocks = edges.count() // block_size + 1
+            offers = _choose_targets(edges.repartition(blocks), step, block_size)
+            moves.append(materialize(offers, "moves"))
+            if blocks == 1:
+                return _compose(moves)
+            edges = _follow(_follow(edges, moves[-1], "node"), moves[-1], "other")
 
 
 def _distinct_edges(pairs: DataFrame) -> DataFrame:

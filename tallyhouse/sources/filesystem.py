@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -56,3 +59,12 @@ class Location:
             raise FileExistsError(self._path.toString())
         self._files.mkdirs(self._path)
         self._files.deleteOnExit(self._path)
+
+    @contextmanager
+    def created_briefly(self) -> Iterator[None]:
+        """Create this folder, which must be new, and remove it when the block ends."""
+        self.create_temporary()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)

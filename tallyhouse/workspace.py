@@ -40,7 +40,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Create a new folder inside the shared one; it lasts until the application ends."""
-    path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = _unused_path(spark, label)
     Location(spark, path).create_temporary()
     return path
 
@@ -51,11 +51,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, lets several consumers share one computation, and tells the optimizer
     the real size of the data.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
-    with releasing_shuffles(spark):
-        rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _copy_into(scratch_folder(rows.sparkSession, label), rows)
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, but the copy lasts only for the length of the block."""
+    folder = _unused_path(rows.sparkSession, label)
+    with Location(rows.sparkSession, folder).created_briefly():
+        yield _copy_into(folder, rows)
 
 
 def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -74,3 +78,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _unused_path(spark: SparkSession, label: str) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+def _copy_into(folder: str, rows: DataFrame) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/rows"
+    with releasing_shuffles(spark):
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,8 @@ from collections import defaultdict
 import pytest
 
 from tallyhouse.operators.components import connected_components
+from tallyhouse.sources.filesystem import Location
+from tallyhouse.workspace import shared_folder
 from tests.support import assert_rows, frame
 
 SCHEMA = "member string, club string"
@@ -36,6 +38,8 @@ def test_components_match_a_graph_search(spark, block_size):
     memberships = [*chain, *star, *tangle, *tangle[:20], ("", "alone"), ("Ä", "x"), ("z", "x")]
     found = connected_components(frame(spark, SCHEMA, memberships), "member", "club", block_size)
     assert_rows(found, components_by_search(memberships))
+    scratch = Location(spark, shared_folder(spark)).child_names()
+    assert not [name for name in scratch if name.startswith("edges-")]
 
 
 def test_nodes_without_shared_links_stand_alone(spark):

@@ -6,7 +6,8 @@ import pytest
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.session import default_settings, shuffle_settings
-from tallyhouse.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder
+from tallyhouse.sources.filesystem import Location
+from tallyhouse.workspace import SHARED_FOLDER_SETTING, materialize, materialized, shared_folder
 from tests.support import assert_rows, settings
 
 
@@ -19,6 +20,21 @@ def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_
     assert all(str(tmp_path) in file for file in copy.inputFiles())
 
 
+def test_a_brief_copy_is_gone_after_its_block_and_others_stay(spark):
+    lasting = materialize(spark.range(2), "numbers")
+    with materialized(spark.range(3), "numbers") as brief:
+        files = brief.inputFiles()
+        assert brief.count() == 3
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert lasting.count() == 2
+
+
+def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
+    with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).created_briefly():
+        pass
+    assert tmp_path.exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
