@@ -43,8 +43,9 @@ def conformed(columns: Mapping[str, str], sources: Mapping[str, Column | str]) -
 
 def parse_text_columns(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Type a table that was read as text. An unparsable cell becomes null and its row stays."""
+    cells = {name: F.col(f"`{name.replace('`', '``')}`") for name in columns}
     return rows.select(
-        *[_TEXT_PARSERS[kind](F.col(name)).alias(name) for name, kind in columns.items()]
+        *[_TEXT_PARSERS[kind](cells[name]).alias(name) for name, kind in columns.items()]
     )
 
 

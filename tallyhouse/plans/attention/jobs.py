@@ -21,12 +21,19 @@ def export_activity_series(spark: SparkSession, cleaned: str, exports: str) -> D
 
 
 def load_series_export(
-    spark: SparkSession, export: str, store: ServingStore, no_header: bool = False
+    spark: SparkSession,
+    export: str,
+    store: ServingStore,
+    no_header: bool = False,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Type the exported series, load it into the serving store and return what that now holds.
 
-    With ``no_header``, the columns are taken by their position.
+    With ``no_header``, the columns are taken by their position. ``all_columns`` also serves those
+    that the series does not declare, with inferred types.
     """
-    typed = read_export(spark, export, ACTIVITY_SERIES, header=not no_header)
+    typed = read_export(
+        spark, export, ACTIVITY_SERIES, header=not no_header, all_columns=all_columns
+    )
     store.overwrite(ACTIVITY_SERIES.name, materialize(typed, "export"))
     return store.read(ACTIVITY_SERIES.name)

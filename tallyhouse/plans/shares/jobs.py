@@ -20,13 +20,15 @@ def load_share_export(
     store: ServingStore,
     multi_line: bool = False,
     no_header: bool = False,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Load the CSV export of the shares into the serving store and return what it now holds.
 
     ``multi_line`` admits line breaks in cells, at the price of one task per file. With
-    ``no_header``, the columns are taken by their position.
+    ``no_header``, the columns are taken by their position. ``all_columns`` also serves those that
+    the share table does not declare, with inferred types.
     """
-    typed = read_export(spark, export, DISTRICT_SHARES, multi_line, header=not no_header)
+    typed = read_export(spark, export, DISTRICT_SHARES, multi_line, not no_header, all_columns)
     return _serve(store, materialize(typed, "export"))
 
 

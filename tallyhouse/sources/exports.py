@@ -17,6 +17,8 @@ _DIALECT = {"header": True, "escape": '"'}
 _WRITING = {"lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # The null marker is one that no text equals; with the default, "" would be read as null as well.
 _READING = {"enforceSchema": False, "nullValue": "\x00"}
+# Whole numbers are always wide, so that a served column keeps its type when its values grow.
+_INFERRED = {"int": "bigint", "bigint": "bigint", "double": "double", "date": "date"}
 
 
 def export_path(folder: str, name: str) -> str:
@@ -33,7 +35,12 @@ def write_export(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def read_export(
-    spark: SparkSession, path: str, table: Table, multi_line: bool = False, header: bool = True
+    spark: SparkSession,
+    path: str,
+    table: Table,
+    multi_line: bool = False,
+    header: bool = True,
+    all_columns: bool = False,
 ) -> DataFrame:
     """Read a CSV file or folder as text and type it; an unparsable cell becomes null.
 
@@ -41,6 +48,9 @@ def read_export(
     missing column fails the read, and so does a file whose header differs from that of the others.
     Without a ``header``, the leading cells are the table's columns in their order.
 
+    With ``all_columns`` the others follow, which takes one more pass. Such a column is a number or
+    a date if all its cells are, and text otherwise.
+
     A large file is split among many tasks. If cells hold line breaks, it cannot be: that takes
     ``multi_line``, and is refused without it rather than misread.
     """
@@ -48,10 +58,14 @@ def read_export(
     if not multi_line and not spark.read.text(path).where(odd_quotes).isEmpty():
         raise ValueError(f"a quoted cell of {path} goes on in the next line; this needs multi_line")
     reader = spark.read.options(**_DIALECT, **_READING).options(multiLine=multi_line, header=header)
-    text = reader.csv(path, schema=None if header else _as_text(table.columns))
+    columns = dict(table.columns)
+    if all_columns:
+        found = reader.csv(path, inferSchema=True).dtypes[0 if header else len(columns) :]
+        columns |= {n: _INFERRED.get(kind, "string") for n, kind in found if n not in columns}
+    text = reader.csv(path, schema=None if header else _as_text(columns), inferSchema=False)
     if missing := [name for name in table.columns if name not in text.columns]:
         raise SchemaMismatchError(f"the header of {path} lacks {', '.join(missing)}")
-    return parse_text_columns(text, table.columns)
+    return parse_text_columns(text, columns)
 
 
 def _as_text(columns: Iterable[str]) -> str:

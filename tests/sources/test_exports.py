@@ -35,6 +35,20 @@ def test_without_a_header_the_cells_count_by_position(spark, tmp_path):
     assert tuples(read_export(spark, str(tmp_path), EXPORT, header=False)) == expected
 
 
+@pytest.mark.parametrize("header", [True, False])
+def test_on_request_undeclared_columns_follow_with_inferred_types(spark, tmp_path, header):
+    names = ["seats", "share.before", "counted", "note"] if header else ["_c4", "_c5", "_c6", "_c7"]
+    lines = ["007,2024-01-01,3,0.5,1,2,2024-02-01,5", "008,,,,,2.5,,none"]
+    head = [",".join([*EXPORT.columns, *names])] if header else []
+    (tmp_path / "export.csv").write_text("\n".join(head + lines))
+    read = read_export(spark, str(tmp_path), EXPORT, header=header, all_columns=True)
+    assert read.dtypes[4:] == list(zip(names, ["bigint", "double", "date", "string"]))
+    assert tuples(read) == [
+        ("007", date(2024, 1, 1), 3, 0.5, 1, 2.0, date(2024, 2, 1), "5"),
+        ("008", None, None, None, None, 2.5, None, "none"),
+    ]
+
+
 def test_an_export_without_rows_can_be_read(spark, tmp_path):
     write_export(frame(spark, EXPORT.ddl, []), str(tmp_path), "export")
     assert tuples(read_export(spark, f"{tmp_path}/export.csv", EXPORT)) == []
