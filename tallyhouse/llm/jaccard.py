@@ -3,14 +3,18 @@
 1. Equal texts become one node, and the shingles of all nodes are counted. A node with too many
    shingles of its own can be like no other and leaves the search.
 2. The others are dealt into tiles of bounded size, near copies mostly into the same one.
-3. Each node is searched for in its own tile, and in the earlier tiles that share a prefix shingle
-   with it. The tile's inverted lists answer by DivideSkip.
-4. The links that join two classes are united across all tiles.
+3. Each node is searched for in its own tile, and in the one other where it most likely has a
+   partner. A tile's inverted lists answer by DivideSkip. However many tiles a group of near copies
+   fills, this much tends to make it one class.
+4. Only a prefix shingle that several classes hold can still hide a link. Its largest class stays
+   where it is, and the other holders are searched for in the tiles that have the shingle.
+5. The links that join two classes are united across all tiles.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,6 +38,7 @@ from tallyhouse.llm.columns import (
 )
 from tallyhouse.llm.kernels.divide_skip import TileIndex
 from tallyhouse.llm.shingles import shingle_sets
+from tallyhouse.operators.components import label_components
 from tallyhouse.operators.joins import look_up
 from tallyhouse.workspace import materialize
 
@@ -68,20 +73,30 @@ def link_similar_texts(
     ratio = Fraction(threshold).limit_denominator(1_000_000)
     sets = shingle_sets(docs, width, ratio, block_bytes)
     searched = sets.where(F.isnotnull("home"))
-    routes = _routes(_tiled(searched, tile_shingles), tile_shingles)
+    tiled = _tiled(searched, tile_shingles)
 
-    def search(tile: pa.Table) -> pa.Table:
+    def search_tile(tile: pa.Table) -> pa.Table:
         return _search(tile, ratio, count_links)
 
-    meetings = searched.select("node", "copies", "n_shingles", "shingles").join(routes, "node")
-    by_tile = spread_by(meetings, "tile", "wave").groupBy("tile", "wave")
-    found = by_tile.applyInArrow(search, LINK_SUMMARY)
+    def search(members: DataFrame, visits: DataFrame) -> DataFrame:
+        routes = _routes(members.drop("prefix"), visits, tile_shingles)
+        meetings = searched.select("node", "copies", "n_shingles", "shingles").join(routes, "node")
+        by_tile = spread_by(meetings, "tile", "wave").groupBy("tile", "wave")
+        return materialize(by_tile.applyInArrow(search_tile, LINK_SUMMARY), "links")
+
+    if count_links:
+        found = search(tiled, _visits(_postings(tiled).withColumn("stays", F.lit(False))))
+    else:
+        found = search(tiled, _likeliest_visits(tiled))
+        labelled = label_components(tiled, found.select("node", "root"))
+        visits = _visits(_contested_postings(labelled))
+        hosts = look_up(labelled, visits.select("tile").distinct(), ["tile"], "left_semi")
+        found = found.union(search(hosts, visits))
 
     key, wordless = content_key(whole_text()), F.col("n_shingles") == 0
     copies = F.when(wordless, 1).otherwise(F.col("copies")).alias("copies")
     nodes = sets.select("node", "id", copies, *key, "n_shingles")
     if count_links:
-        found = materialize(found, "links")
         nodes = with_link_counts(nodes, found)
     linked = annotate_from(docs, with_component_ids(nodes.drop("copies"), found), key)
     own_id = F.when(wordless, F.col("doc_id"))
@@ -110,26 +125,65 @@ def _tiled(sets: DataFrame, tile_shingles: int) -> DataFrame:
     return materialize(tiled, "tiles")
 
 
-def _routes(tiled: DataFrame, tile_shingles: int) -> DataFrame:
-    """List the ``tile`` and ``wave`` in which each node takes part, as a ``member`` or a visitor.
+def _postings(tiled: DataFrame) -> DataFrame:
+    return tiled.withColumn("shingle", F.explode("prefix")).drop("prefix")
 
-    The visitors of a tile come in waves of bounded weight, each of which meets all its members.
+
+def _likeliest_visits(tiled: DataFrame) -> DataFrame:
+    """Send each node to the tile with the most holders of one of its prefix shingles."""
+    postings = _postings(tiled)
+    crossing = look_up(postings, _leaders(postings, "tile"), ["shingle"], "inner")
+    chosen = crossing.groupBy("node", "weight", "tile").agg(F.max("leader").alias("leader"))
+    away = chosen.where(F.col("leader.tile") != F.col("tile"))
+    return materialize(away.select("node", "weight", "leader.tile"), "visits")
+
+
+def _contested_postings(labelled: DataFrame) -> DataFrame:
+    """Keep the postings of shingles that several classes hold, of which the largest ``stays``."""
+    postings = _postings(labelled)
+    contested = look_up(postings, _leaders(postings, "label"), ["shingle"], "inner")
+    stays = (F.col("label") == F.col("leader.label")).alias("stays")
+    return materialize(contested.select("node", "weight", "tile", "shingle", stays), "contested")
+
+
+def _leaders(postings: DataFrame, group: str) -> DataFrame:
+    """Name for each shingle that occurs in several groups the ``leader``, which has it most."""
+    by_shingle = postings.groupBy("shingle", group).count().groupBy("shingle")
+    led = by_shingle.agg(F.max(F.struct("count", group)).alias("leader"), F.count("*").alias("n"))
+    return led.where(F.col("n") > 1).drop("n")
+
+
+def _visits(postings: DataFrame) -> DataFrame:
+    """Let any two holders of a shingle meet, unless both stay.
+
+    One that ``stays`` is visited by the other. Otherwise the later tile visits the earlier one.
     """
-    postings = tiled.select("node", "tile", "weight", F.explode("prefix").alias("shingle"))
-    holders = postings.groupBy("shingle").agg(F.collect_set("tile").alias("tiles"))
-    crossing = look_up(postings, holders.where(F.size("tiles") > 1), ["shingle"], "inner")
-    earlier = F.sort_array(F.filter("tiles", lambda tile: tile < F.col("tile")))
-    wanted = crossing.groupBy("node", "weight").agg(F.collect_set(earlier).alias("tiles"))
+
+    def is_due(host: Column) -> Column:
+        return (host["tile"] < F.col("tile")) | (host["stays"] & (host["tile"] > F.col("tile")))
+
+    hosts = postings.groupBy("shingle").agg(F.collect_set(F.struct("tile", "stays")).alias("hosts"))
+    leaving = postings.where(~F.col("stays"))
+    crossing = look_up(leaving, hosts.where(F.size("hosts") > 1), ["shingle"], "inner")
+    due = F.sort_array(F.filter("hosts", is_due)["tile"])
+    wanted = crossing.groupBy("node", "weight").agg(F.collect_set(due).alias("tiles"))
     visited = F.explode(F.array_distinct(F.flatten("tiles"))).alias("tile")
-    visits = materialize(wanted.select("node", "weight", visited), "visits")
+    return materialize(wanted.select("node", "weight", visited), "visits")
+
 
+def _routes(members: DataFrame, visits: DataFrame, tile_shingles: int) -> DataFrame:
+    """List the ``tile`` and ``wave`` in which each node takes part, as a ``member`` or a visitor.
+
+    The visitors of a tile come in waves of bounded weight, each of which meets all its members.
+    """
     waves = visits.groupBy("tile").agg(F.ceil(F.sum("weight") / tile_shingles).alias("waves"))
-    members = tiled.select("node", "tile", F.lit(True).alias("member"))
-    everyone = members.union(visits.select("node", "tile", F.lit(False)))
+    everyone = members.withColumn("member", F.lit(True)).unionByName(
+        visits.withColumn("member", F.lit(False)), allowMissingColumns=True
+    )
     count = F.coalesce("waves", F.lit(1))
     attended = F.when(F.col("member"), F.sequence(F.lit(0), count - 1))
-    wave = F.explode(attended.otherwise(F.array(_lot("node", count)))).alias("wave")
-    return look_up(everyone, waves, ["tile"]).select("node", "tile", "member", wave)
+    wave = F.explode(attended.otherwise(F.array(_lot("node", count))))
+    return look_up(everyone, waves, ["tile"]).withColumn("wave", wave).drop("weight", "waves")
 
 
 def _lot(column: str, lots: Column) -> Column:
@@ -140,16 +194,20 @@ def _search(tile: pa.Table, threshold: Fraction, every: bool) -> pa.Table:
     """Index a tile's members, and search for each of them and then for each visitor.
 
     Each wave links the members anew, so that a visitor needs only one link with a class of them,
-    but only the first wave reports these links.
+    but only the first wave reports these links. Members that bring the ``label`` of their class
+    along are not searched for again.
     """
     tile = tile.sort_by([("member", "descending"), ("node", "ascending")])
     sizes, members = tile["n_shingles"].to_numpy(), np.count_nonzero(tile["member"])
     sets = [np.frombuffer(shingles, np.uint64) for shingles in tile["shingles"].to_pylist()]
-    index = TileIndex(sets[:members], sizes[:members], threshold)
+    labels = tile["label"][:members].to_numpy() if "label" in tile.column_names else None
+    index = TileIndex(sets[:members], sizes[:members], threshold, labels)
+    asking = range(0 if labels is None else members, len(tile))
     found = [
-        np.fromiter(index.link(own, sizes[query], query if query < members else None, every), int)
-        for query, own in enumerate(sets)
+        list(index.link(sets[query], sizes[query], query if query < members else None, every))
+        for query in asking
     ]
-    queries = np.repeat(np.arange(len(tile)), [len(partners) for partners in found])
+    queries = np.repeat(np.array(asking, int), [len(partners) for partners in found])
+    partners = np.fromiter(chain.from_iterable(found), int)
     reported = (queries >= members) | (tile["wave"][0].as_py() == 0)
-    return summarize_links(tile, queries[reported], np.concatenate(found)[reported])
+    return summarize_links(tile, queries[reported], partners[reported])

@@ -26,13 +26,20 @@ class TileIndex:
     """Inverted lists over sets of shingle hashes, and the classes that links have formed of them.
 
     A set is given as the sorted shingles that other documents may share, and its whole size.
+    Sets of equal ``labels`` start out as one class.
     """
 
-    def __init__(self, sets: Sequence[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> None:
+    def __init__(
+        self,
+        sets: Sequence[np.ndarray],
+        sizes: np.ndarray,
+        threshold: Fraction,
+        labels: np.ndarray | None = None,
+    ) -> None:
         self._sizes, self._share = sizes, threshold / (1 + threshold)
         self._listed = np.array([len(shingles) for shingles in sets])
         self._signatures = np.array([_signature(shingles) for shingles in sets])
-        self._class_of = np.arange(len(sets))
+        self._class_of = np.arange(len(sets)) if labels is None else labels.copy()
 
         shingles = np.concatenate(sets)
         by_shingle = np.argsort(shingles, kind="stable")

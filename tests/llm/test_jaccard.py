@@ -7,6 +7,7 @@ from itertools import accumulate, combinations, pairwise
 import numpy as np
 import pytest
 
+from tallyhouse.llm import jaccard
 from tallyhouse.llm.jaccard import drop_near_duplicates, link_similar_texts
 from tallyhouse.llm.kernels.divide_skip import TileIndex, merge_skip
 from tallyhouse.operators.components import least_connected
@@ -15,6 +16,7 @@ from tests.llm.corpus import (
     documents,
     odd_documents,
     prose,
+    stored_tables,
     words_in,
 )
 from tests.support import assert_rows
@@ -99,6 +101,18 @@ def test_classes_match_a_comparison_of_all_pairs(spark, width, threshold, sizes)
     assert_clashing_columns_kept(linked)
 
 
+def test_near_copies_that_fill_many_tiles_visit_one_tile_each(spark, monkeypatch):
+    original = prose(1, 100)
+    copies = [(n, f"{original} edition{n}") for n in range(2000)]
+    stranger = (2000, f"{original} {prose(2, 23)}")
+    visits = stored_tables(monkeypatch, jaccard, "visits")
+    linked = link_similar_texts(documents(spark, [*copies, stranger]), 5, 0.805, 1 << 20, 256 * 40)
+    expected = [*[(n, 0) for n, _ in copies], (2000, 2000)]
+    assert_rows(linked.select("doc_id", "component_id"), expected)
+    likeliest, remaining = visits
+    assert likeliest.count() <= 2001 and remaining.select("node").distinct().count() == 1
+
+
 def test_on_request_every_link_is_counted_once(spark):
     rows = edited_families(7) + odd_documents()
     linked = link_similar_texts(documents(spark, rows), 3, 0.75, 20_000, 4000, count_links=True)
