@@ -84,8 +84,8 @@ def test_the_screen_marks_what_a_comparison_bit_by_bit_does(run_bits, turn):
     for one in range(280):
         for other in range(starts[one], ends[one]):
             differs = bits[one] != bits[other]
-            apart = all(differs[8 * layout.stride * past :][:run_bits].any() for past in range(turn))
-            if apart and differs.sum() <= layout.limit:
+            leads = (differs[8 * layout.stride * past :][:run_bits] for past in range(turn))
+            if all(map(any, leads)) and differs.sum() <= layout.limit:
                 expected |= {one, other}
     marked = layout.new_partners(sketches, starts, ends, turn)
     assert expected and set(np.flatnonzero(marked)) == expected
