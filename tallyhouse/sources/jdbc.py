@@ -7,6 +7,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
@@ -120,10 +121,29 @@ class JdbcStore:
 
     def quote(self, column: str) -> str:
         """Quote a column name in the database's dialect."""
-        return self._dialect().quoteIdentifier(column)
+        mark = self._quotation_mark
+        return f"{mark}{column.replace(mark, 2 * mark)}{mark}"
 
-    def _dialect(self) -> JavaObject:
-        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+    @cached_property
+    def _quotation_mark(self) -> str:
+        with self._transaction() as connection:
+            return connection.getMetaData().getIdentifierQuoteString().strip()
+
+    @cached_property
+    def _connector(self) -> JavaObject:
+        """Return the ``java.sql.Driver`` that the options name, or else one that takes the URL.
+
+        The thread's class loader is asked, because only it sees the jars submitted with a job.
+        """
+        java = self.spark._jvm.java
+        loader = java.lang.Thread.currentThread().getContextClassLoader()
+        if name := self.options.get("driver"):
+            return loader.loadClass(name).newInstance()
+        installed = java.util.ServiceLoader.load(loader.loadClass("java.sql.Driver"), loader)
+        for connector in installed.iterator():
+            if connector.acceptsURL(self.url):
+                return connector
+        raise LookupError("no JDBC library on the class path accepts the serving store's URL")
 
     def _renaming(self, old: str, new: str) -> str:
         if self.url.startswith("jdbc:derby:"):
@@ -157,11 +177,11 @@ class JdbcStore:
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:
-        """Open a connection the way Spark's JDBC source does; commit unless the block fails."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "none"})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        connection = self._dialect().createConnectionFactory(options).apply(-1)
+        """Connect with the options as properties; commit unless the block fails."""
+        properties = self.spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        connection = self._connector.connect(self.url, properties)
         try:
             connection.setAutoCommit(False)
             yield connection

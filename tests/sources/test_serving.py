@@ -39,6 +39,19 @@ def test_the_session_store_too_refuses_a_copy_that_lost_rows(spark, monkeypatch)
         SessionStore(spark).overwrite("shares", frame(spark, SCHEMA, SHARES))
 
 
+def test_a_name_is_quoted_as_the_database_asks(spark):
+    assert embedded_store(spark).quote('a "b"') == '"a ""b"""'
+
+
+def test_the_jdbc_class_may_be_named_and_a_url_that_none_takes_is_refused(spark):
+    found = embedded_store(spark)
+    options = {**found.options, "driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    found.overwrite("shares", frame(spark, SCHEMA, SHARES))
+    assert JdbcStore(spark, found.url, options).count("shares") == len(SHARES)
+    with pytest.raises(LookupError, match="no JDBC library"):
+        JdbcStore(spark, "jdbc:unheard-of:elections").count("shares")
+
+
 def test_a_view_can_be_defined_again(spark, store):
     store.overwrite("shares", frame(spark, SCHEMA, SHARES))
     for year in (2022, 2017):
