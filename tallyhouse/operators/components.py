@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import look_up
-from tallyhouse.workspace import materialize, materialized
+from tallyhouse.workspace import materialize, materialize_steps, materialized
 
 # Ship this module's functions with the tasks, so that executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -52,9 +52,14 @@ def label_components(nodes: DataFrame, edges: DataFrame, block_size: int = 1_000
     """Add a ``label`` that two rows share exactly if ``edges`` lead from one ``node`` to the other.
 
     ``edges`` has two columns, the ends of each edge. The result is stored, and cheap to read twice.
+    Nothing else stays in scratch space.
     """
-    labels = _label_nodes(edges.toDF("node", "other"), block_size)
-    return materialize(_follow(nodes.withColumn("label", F.col("node")), labels, "label"), "labels")
+
+    def labelled() -> DataFrame:
+        labels = _label_nodes(edges.toDF("node", "other"), block_size)
+        return _follow(nodes.withColumn("label", F.col("node")), labels, "label")
+
+    return materialize_steps(nodes.sparkSession, labelled, "labels")
 
 
 def least_connected(one: np.ndarray, other: np.ndarray, size: int) -> np.ndarray:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
+# The folder of the innermost ``materialize_steps`` that this thread is in.
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Tell whether the session's tasks are threads of its own JVM."""
@@ -39,7 +43,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Create a new folder inside the shared one; it lasts until the application ends."""
+    """Create a new folder inside the shared one.
+
+    It lasts until the application ends, or until an enclosing :func:`materialize_steps` does.
+    """
     path = _unused_path(spark, label)
     Location(spark, path).create_temporary()
     return path
@@ -54,6 +61,21 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _copy_into(scratch_folder(rows.sparkSession, label), rows)
 
 
+def materialize_steps(spark: SparkSession, steps: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``steps`` returns, then remove the scratch tables that it made on the way.
+
+    They go also if it fails. Only the returned scan may be used afterwards. Calls may be nested:
+    the result of an inner one is a scratch table of the outer one.
+    """
+    result, work = scratch_folder(spark, label), _unused_path(spark, "work")
+    with Location(spark, work).created_briefly():
+        outer = _work_folder.set(work)
+        try:
+            return _copy_into(result, steps())
+        finally:
+            _work_folder.reset(outer)
+
+
 @contextmanager
 def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, but the copy lasts only for the length of the block."""
@@ -81,7 +103,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _unused_path(spark: SparkSession, label: str) -> str:
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    parent = _work_folder.get() or shared_folder(spark).rstrip("/")
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 def _copy_into(folder: str, rows: DataFrame) -> DataFrame:

@@ -39,7 +39,7 @@ def test_components_match_a_graph_search(spark, block_size):
     found = connected_components(frame(spark, SCHEMA, memberships), "member", "club", block_size)
     assert_rows(found, components_by_search(memberships))
     scratch = Location(spark, shared_folder(spark)).child_names()
-    assert not [name for name in scratch if name.startswith("edges-")]
+    assert not [name for name in scratch if name.startswith(("edges-", "moves-", "work-"))]
 
 
 def test_nodes_without_shared_links_stand_alone(spark):

@@ -7,7 +7,13 @@ import pytest
 from tallyhouse.concurrency import run_together
 from tallyhouse.session import default_settings, shuffle_settings
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.workspace import SHARED_FOLDER_SETTING, materialize, materialized, shared_folder
+from tallyhouse.workspace import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    materialize_steps,
+    materialized,
+    shared_folder,
+)
 from tests.support import assert_rows, settings
 
 
@@ -29,6 +35,38 @@ def test_a_brief_copy_is_gone_after_its_block_and_others_stay(spark):
     assert lasting.count() == 2
 
 
+def test_nested_steps_leave_only_the_last_result_and_what_was_there_before(spark):
+    lasting, files = materialize(spark.range(2), "numbers"), {}
+
+    def inner():
+        numbers = materialize(spark.range(3), "numbers")
+        files["step"] = numbers.inputFiles()[0]
+        return numbers
+
+    def outer():
+        numbers = materialize_steps(spark, inner, "inner")
+        files["inner"] = numbers.inputFiles()[0]
+        assert not Location(spark, files["step"]).exists()
+        return numbers.union(lasting)
+
+    assert_rows(materialize_steps(spark, outer, "outer"), [(0,), (1,), (2,), (0,), (1,)])
+    assert not Location(spark, files["inner"]).exists()
+    assert lasting.count() == 2
+
+
+def test_failed_steps_leave_no_table_and_later_ones_last_again(spark):
+    files = []
+
+    def failing():
+        files.extend(materialize(spark.range(3), "numbers").inputFiles())
+        raise KeyError
+
+    with pytest.raises(KeyError):
+        materialize_steps(spark, failing, "never")
+    assert files and not any(Location(spark, file).exists() for file in files)
+    assert "/work-" not in materialize(spark.range(1), "numbers").inputFiles()[0]
+
+
 def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
     with pytest.raises(FileExistsError), Location(spark, str(tmp_path)).created_briefly():
         pass
