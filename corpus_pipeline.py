@@ -9,6 +9,7 @@ tables. All but the last return documents, with the columns that they were given
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from tallyhouse.llm.secrets import redact_secrets
 from tallyhouse.llm.substrings import drop_repeats
 from tallyhouse.session import build_session, default_settings, shuffle_settings
 from tallyhouse.sources.filesystem import Location
-from tallyhouse.workspace import materialize
+from tallyhouse.workspace import materialize_steps
+
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,11 +63,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is stored as Parquet and read by the next."""
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply all stages to ``documents``; each result is stored as Parquet and read by the next.
+
+    Once a stage's result is stored, its working tables and the result before it are removed, so
+    the shared folder needs room for the largest stage rather than for all five.
+    """
+    return _result_of(STAGES, spark, sf_dir)
 
 
 def main() -> None:
@@ -78,6 +82,15 @@ def main() -> None:
         run(spark, options.tables).write.parquet(options.output)
 
 
+def _result_of(stages: Sequence[Stage], spark: SparkSession, sf_dir: str) -> DataFrame:
+    if not stages:
+        return read_corpus_table(spark, sf_dir)
+    *earlier, (name, stage) = stages
+    return materialize_steps(
+        spark, lambda: stage(spark, _result_of(earlier, spark, sf_dir), sf_dir), name
+    )
+
+
 def _recounted(docs: DataFrame) -> DataFrame:
     """Keep ``n_chars``, where the documents have it, true to a text that may have changed."""
     if "n_chars" not in docs.columns:

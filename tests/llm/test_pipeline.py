@@ -2,7 +2,8 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tallyhouse.workspace import materialize
+from tallyhouse.sources.filesystem import Location
+from tallyhouse.workspace import materialize, shared_folder
 from tests.llm.corpus import documents, library_tokenizer, odd_documents, prose
 from tests.support import records, tuples
 
@@ -41,5 +42,8 @@ def test_every_stage_takes_odd_rows_and_keeps_their_columns(spark, tmp_path):
     assert pack(spark, docs, str(tmp_path)).where("start = 0").count() == len(odd_documents())
 
 
-def test_no_documents_give_no_pieces(spark, empty_dir):
+def test_no_documents_give_no_pieces_and_only_the_last_result_stays(spark, empty_dir):
+    scratch = Location(spark, shared_folder(spark))
+    before = set(scratch.child_names())
     assert corpus_pipeline.run(spark, empty_dir).collect() == []
+    assert [name.partition("-")[0] for name in set(scratch.child_names()) - before] == ["packing"]
