@@ -16,7 +16,7 @@ from tallyhouse.llm.jaccard import link_similar_texts
 from tallyhouse.llm.language import identify_languages, train_languages
 from tallyhouse.llm.packing import pack_documents
 from tallyhouse.llm.quality import RULES, judge_quality
-from tallyhouse.llm.secrets import DETECTORS, scan_secrets
+from tallyhouse.llm.secrets import DETECTORS, KINDS, scan_secrets
 from tallyhouse.llm.sharding import assign_shards
 from tallyhouse.llm.substrings import remove_repeats
 from tallyhouse.workspace import scratch_folder
@@ -98,14 +98,26 @@ def vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the secrets in plain sight per document, and list them with the encoded ones."""
+    """Count the secrets in plain sight per document, and list them with the encoded ones.
+
+    A listed span is the whole match, so that of an assignment includes its name.
+    """
     plain = F.filter("secrets", lambda secret: F.size(secret["layers"]) == 0)
 
     def count(kind: str) -> Column:
         return F.size(F.filter(plain, lambda secret: secret["kind"] == kind)).cast("long")
 
+    def match(secret: Column) -> Column:
+        return F.struct(
+            secret["match_start"].alias("start"),
+            F.array_position(F.lit(list(KINDS)), secret["kind"]).alias("rank"),
+            secret["end"].alias("end"),
+            secret["kind"].alias("kind"),
+        )
+
     def listed(secrets: Column | str) -> Column:
-        spans = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        matches = F.sort_array(F.transform(secrets, match))
+        spans = F.transform(matches, lambda m: F.concat_ws(":", m["kind"], m["start"], m["end"]))
         return F.concat_ws(",", spans)
 
     return scan_secrets(read_corpus_table(spark, data_dir)).select(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from tallyhouse.llm.columns import bound_batches, whole_text
-from tallyhouse.llm.kernels.layers import WRAPPING, unwrap
+from tallyhouse.llm.kernels.layers import WRAPPING, Span, unwrap
 
 # Per kind of secret: a pattern whose group is the secret, and the fewest characters that has.
 DETECTORS = {
@@ -38,17 +38,26 @@ _SWELLING = 16
 _COMPILED = {kind: (re.compile(text.encode()), least) for kind, (text, least) in DETECTORS.items()}
 _SUSPECT = "|".join([*(pattern for pattern, _ in DETECTORS.values()), WRAPPING])
 _FINDING = pa.struct(
-    {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "layers": pa.list_(pa.string())}
+    {
+        "kind": pa.string(),
+        "start": pa.int64(),
+        "end": pa.int64(),
+        "layers": pa.list_(pa.string()),
+        "match_start": pa.int64(),
+    }
 )
 
 
 def scan_secrets(docs: DataFrame, spare_bytes: int = 32 << 20) -> DataFrame:
-    """Add ``secrets``, a list of ``kind``, ``start``, ``end`` and ``layers``.
+    """Add ``secrets``, a list of ``kind``, ``start``, ``end``, ``layers`` and ``match_start``.
 
     Positions count code points of ``text``, and the end is exclusive. ``layers`` names the
     encodings around the secret, outermost first, and is empty for one in plain sight. The list is
     sorted by start, then by the order of ``KINDS``; spans of different kinds may coincide.
 
+    The secret itself begins at ``start``, and the whole match at ``match_start``. They differ for
+    an assignment, whose match begins with the name that the secret is assigned to.
+
     A null or empty text has no secrets. Each row is scanned whole and for itself, however long or
     often repeated. What decodes to more than 16 times the text plus ``spare_bytes``, as a
     decompression bomb does, is reported as ``opaque`` rather than passed over.
@@ -87,23 +96,35 @@ def _findings(texts: pa.Array, spare_bytes: int) -> Iterator[list[dict]]:
 
 
 def _scan(text: bytes, spare_bytes: int) -> list[dict]:
-    found = {}
+    found, places = {}, {0}
     for layer, opened in unwrap(text, _SWELLING * len(text) + spare_bytes):
-        for kind, span in _matches(layer.data) if opened else [(OPAQUE, (0, len(layer.data)))]:
-            (start, end), layers = layer.trace(*span)
-            found.setdefault((start, KINDS.index(kind), end), layers)
-    edges = sorted({0, *(edge for start, _, end in found for edge in (start, end))})
+        whole = (0, len(layer.data))
+        for kind, secret, match in _matches(layer.data) if opened else [(OPAQUE, whole, whole)]:
+            (start, end), layers = layer.trace(*secret)
+            (match_start, _), _ = layer.trace(*match)
+            found.setdefault((start, KINDS.index(kind), end), (layers, match_start))
+            places.update((match_start, start, end))
+    edges = sorted(places)
     lengths = (len(text[start:end].decode(errors="ignore")) for start, end in pairwise(edges))
     point = dict(zip(edges, accumulate(lengths, initial=0)))
     return [
-        {"kind": KINDS[kind], "start": point[start], "end": point[end], "layers": layers}
-        for (start, kind, end), layers in sorted(found.items())
+        {
+            "kind": KINDS[kind],
+            "start": point[start],
+            "end": point[end],
+            "layers": layers,
+            "match_start": point[match_start],
+        }
+        for (start, kind, end), (layers, match_start) in sorted(found.items())
     ]
 
 
-def _matches(data: bytes) -> Iterator[tuple[str, tuple[int, int]]]:
+def _matches(data: bytes) -> Iterator[tuple[str, Span, Span]]:
+    """Yield the kind of each secret, its own span and that of the whole match."""
     for kind, (pattern, least) in _COMPILED.items():
-        yield from ((kind, hit.span(1)) for hit in pattern.finditer(data) if len(hit[1]) >= least)
+        for hit in pattern.finditer(data):
+            if len(hit[1]) >= least:
+                yield kind, hit.span(1), hit.span()
 
 
 def _cover(text: str, findings: Sequence[dict], placeholder: str) -> str:

@@ -27,9 +27,9 @@ PLAIN_RULES = [
 ]
 
 
-def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
+def plain_spans(text: str | None, group: int = 2) -> list[tuple[str, int, int]]:
     found = [
-        (hit.start(2), rank, kind, hit.end(2))
+        (hit.start(group), rank, kind, hit.end(group))
         for rank, (kind, pattern, least) in enumerate(PLAIN_RULES)
         for hit in re.finditer(pattern, text or "")
         if len(hit[2]) >= least
@@ -120,7 +120,27 @@ def test_the_query_counts_and_lists_the_plain_secrets(spark, data_dir, sample):
     found = tuples(secret_findings(spark, data_dir))
     assert sorted(row[0] for row in found) == sorted(sample)
     for doc_id, *counts, digest, spans in found:
-        plain = [":".join(map(str, span)) for span in plain_spans(sample[doc_id]["text"])]
+        plain = [":".join(map(str, span)) for span in plain_spans(sample[doc_id]["text"], group=0)]
         assert counts == [sum(span.startswith(rule[0]) for span in plain) for rule in PLAIN_RULES]
         assert digest == sha256(",".join(plain).encode()).hexdigest()
         assert [span for span in spans.split(",") if span in plain] == plain
+
+
+def test_the_query_lists_whole_matches_by_start_and_then_by_kind(spark, tmp_path):
+    digits = "0a" * 12
+    packed = b64(bz2.compress(f"{digits} {KEY} token=abcdef".encode()))
+    plain = {
+        f'é😀 Token = "{digits}"': (1, 0, 1, "assign:3:36,hex:12:36"),
+        f"{digits}api_key:{KEY}": (1, 1, 1, "hex:0:25,assign:24:52,access:32:52"),
+        "token=token: abcdefgh": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    encoded = {
+        "é %74oken=abcdef": "assign:2:16",
+        packed: ",".join(f"{kind}:0:{len(packed)}" for kind in ("assign", "access", "hex")),
+    }
+    documents(spark, enumerate([*plain, *encoded])).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(*n, sha256(spans.encode()).hexdigest(), spans) for *n, spans in plain.values()]
+    expected += [(0, 0, 0, sha256().hexdigest(), spans) for spans in encoded.values()]
+    found = secret_findings(spark, str(tmp_path))
+    assert_rows(found, [(doc_id, *row) for doc_id, row in enumerate(expected)])
