@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# So many narrow rows take some 100 MB to sort or to group.
+ROWS_PER_TASK = 500_000
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to parse; ``key`` is unique.
@@ -13,3 +16,20 @@ def spread(scan: DataFrame, key: str) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores, key)
+
+
+def fits_one_task(n_rows: int) -> bool:
+    """Tell whether one task can hold so many rows, so that it does not matter where they lie."""
+    return n_rows <= ROWS_PER_TASK
+
+
+def deal_out(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """Shuffle ``rows`` by ``key`` to enough tasks for the ``n_rows`` that they are or turn into.
+
+    More rows get more tasks, not larger ones, whatever the session's number of shuffle partitions.
+    Rows that fit one task stay where they are.
+    """
+    if fits_one_task(n_rows):
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(-(-n_rows // ROWS_PER_TASK), cores), *key)

@@ -1,15 +1,17 @@
-"""Data-quality findings. Each is a lazy table that a job can store or a query can return."""
+"""Data-quality findings. Each is a table that a job can store or a query can return."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.partitioning import deal_out, fits_one_task
 
 
 def row_counts(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
@@ -62,9 +64,17 @@ def fingerprinted(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def count_copies(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Reduce equal rows, nulls being equal, to their columns ``keep`` and their ``copies``."""
-    narrow = fingerprinted(rows, keep)
-    return narrow.groupBy(*narrow.columns).agg(F.count("*").alias("copies")).select(*keep, "copies")
+    """Reduce equal rows, nulls being equal, to their columns ``keep`` and their ``copies``.
+
+    Most rows differ, and a small file can hold millions of them, so a task that grouped all it
+    reads would hold nearly all of it. The rows are therefore counted right away, and a large table
+    is grouped only once it is dealt out to enough tasks.
+    """
+    narrow, n_rows = fingerprinted(rows, keep), rows.count()
+    key, copies = narrow.columns, F.count("*")
+    if not fits_one_task(n_rows):
+        narrow, copies = deal_out(_copies_per_batch(narrow), n_rows, *key), sum_or_zero("copies")
+    return narrow.groupBy(*key).agg(copies.alias("copies")).select(*keep, "copies")
 
 
 def duplicate_counts(rows: DataFrame) -> DataFrame:
@@ -133,3 +143,15 @@ def residual_frequencies(rows: DataFrame, residuals: Mapping[str, Column]) -> Da
     """Count the rows with each combination of named residuals, most frequent first."""
     named = [residual.alias(name) for name, residual in residuals.items()]
     return row_counts(rows, named).orderBy(F.desc("row_count"))
+
+
+def _copies_per_batch(rows: DataFrame) -> DataFrame:
+    """Count ``copies`` batch by batch, so that a very frequent row does not flood one task."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            key = batch.schema.names
+            counts = pa.table(batch).group_by(key, use_threads=False).aggregate([([], "count_all")])
+            yield from counts.rename_columns({"count_all": "copies"}).to_batches()
+
+    return rows.mapInArrow(count, rows.withColumn("copies", F.lit(None).cast("bigint")).schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.partitioning import deal_out
 from tallyhouse.operators.quality import duplicate_counts, null_profile
 from tallyhouse.plans.sheets import results
 from tallyhouse.plans.sheets.layout import SHEET, locate_headers
@@ -28,7 +29,9 @@ def publish_sheet_results(
     """
     lake = Lake(spark, output)
     with cached(locate_headers(read_state_sheets(spark, raw, state, year, parties))) as located:
-        rows = results.long_results(located)
+        # A task sorts its rows by folder, and a cell of a few bytes becomes a whole row.
+        sheets = deal_out(located, results.count_long_results(located), "sheet_id")
+        rows = results.long_results(sheets)
         stored = lake.overwrite("state_results", rows, ["bundesland", "wahljahr"])
         lake.report(
             "state_results",

@@ -38,6 +38,12 @@ def long_results(located: DataFrame) -> DataFrame:
     )
 
 
+def count_long_results(located: DataFrame) -> int:
+    """Count the rows that :func:`long_results` gives, without making them."""
+    per_sheet = F.array_size("data").cast("bigint") * F.array_size("parties")
+    return len(layout.VOTE_LETTERS) * located.select(sum_or_zero(per_sheet)).first()[0]
+
+
 def vote_kind_coverage(results: DataFrame) -> DataFrame:
     """Count the rows and the distinct parties of the long results per vote kind."""
     return results.groupBy("stimmenart").agg(

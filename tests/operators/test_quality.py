@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import quality
-from tests.support import assert_rows, frame, tuples
+from tallyhouse.operators import partitioning, quality
+from tests.support import assert_rows, frame, plan_of, tuples
 
 
 def test_empty_text_and_zero_are_not_null(spark):
@@ -44,6 +44,26 @@ def test_copies_are_told_from_refiled_rows_and_from_versions(spark):
     assert_rows(quality.key_versions(rows, ["key"], "folder"), [("a", 4, 3, 1, 2)])
 
 
+def test_no_task_groups_more_than_its_share_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1000, raising=False)
+    copies = quality.count_copies(spark.range(30_000, numPartitions=2))
+    plan = plan_of(copies).partition("\n\n")[0]
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.partition("Exchange")[2]
+    per_task = [n for _, n in tuples(quality.row_counts(copies, [F.spark_partition_id()]))]
+    assert sum(per_task) == 30_000 and max(per_task) < 1200
+
+
+def test_copies_in_a_large_table_are_counted_across_batches_and_tasks(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 10_000, raising=False)
+    number = F.when(F.col("id") % 2 == 1, F.col("id") % 30_000)
+    rows = spark.range(60_000, numPartitions=2).select(
+        F.when(number > 0, "odd").alias("key"), number.alias("number")
+    )
+    assert_rows(quality.duplicate_counts(rows), [(60_000, 15_001, 44_999)])
+    versions = [(None, 30_000, 1, None, None), ("odd", 30_000, 15_000, 1, 29_999)]
+    assert_rows(quality.key_versions(rows, ["key"], "number"), versions)
+
+
 def test_residuals_come_most_frequent_first(spark):
     rows = frame(spark, "total int, part int", [(5, 4), (3, 3), (7, 7)])
     frequencies = quality.residual_frequencies(rows, {"rest": F.col("total") - F.col("part")})

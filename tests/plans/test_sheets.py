@@ -2,8 +2,10 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from tallyhouse.operators import partitioning
 from tallyhouse.plans.shares.jobs import load_share_export
 from tallyhouse.plans.sheets import audit, jobs, results
 from tallyhouse.plans.sheets.layout import locate_headers
@@ -59,6 +61,19 @@ def test_every_line_gives_a_row_per_party_and_vote_kind(spark, folders):
     assert ("stimmen", 3, 16) in tuples(lake.read_report("state_results", "nulls"))
 
 
+def test_more_results_are_written_by_more_tasks_not_by_larger_ones(spark, folders, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 400, raising=False)
+    n_sheets = 100 * spark.sparkContext.defaultParallelism
+    sheets = [({"sheet_id": n, **ELECTION}, BODY) for n in range(n_sheets)]
+    jobs.publish_sheet_results(spark, deliver(folders.raw, sheets), folders.output)
+    lake = Lake(spark, folders.output)
+    folder = lake.path("state_results")
+    per_task = [pq.read_metadata(f"{folder}/{file}").num_rows for file in files_below(folder)]
+    assert sum(per_task) == 16 * n_sheets and max(per_task) <= 800
+    duplicates = lake.read_report("state_results", "duplicates")
+    assert_rows(duplicates, [(16 * n_sheets, 16 * n_sheets, 0)])
+
+
 def test_a_sheet_that_the_manifest_lacks_is_reported_and_can_be_loaded_alone(spark, folders):
     raw = deliver(folders.raw, SHEETS[:1])
     (forgotten := Path(raw, "files", "forgotten.csv")).write_bytes(BODY.encode())
