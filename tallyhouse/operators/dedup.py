@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -28,3 +28,14 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], version: Sequence[str])
         winner = F.max(F.struct(*version, *[name for name in names if name not in version]))
         latest = grouped.agg(winner.alias("_winner")).select(*key, "_winner.*")
     return latest.select(*rows.columns)
+
+
+def distinct_by_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Drop exact duplicates, nulls being equal, and leave the rows dealt out and sorted by ``key``.
+
+    A join on ``key`` then needs no shuffle and no sort of its own. All rows of a key meet in one
+    task, so frequent keys are better served by ``distinct``.
+    """
+    copies = Window.partitionBy(*key, *rows.drop(*key).columns).orderBy(*key)
+    numbered = rows.repartition(*key).withColumn("_copy", F.row_number().over(copies))
+    return numbered.where(F.col("_copy") == 1).drop("_copy")

@@ -8,16 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def look_up(rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+def look_up(
+    rows: DataFrame, facts: DataFrame, key: Sequence[str], how: str = "left", null_safe: bool = True
+) -> DataFrame:
     """Give ``rows`` the columns of ``facts``, which has one row per key; null matches null.
 
     Nothing is broadcast by force: Spark does so once it has measured that ``facts`` is small.
     Otherwise adaptive execution splits the partition of a frequent key. It can only do that when
     both sides come straight from a shuffle, which a plain join onto an aggregate does not give;
     the null-safe comparison hashes differently from the aggregate and so restores that shape.
+
+    Without ``null_safe``, null matches nothing, and rows that are already dealt out by ``key`` are
+    joined where they are.
     """
     renamed = {name: f"_fact_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in renamed.items()]
+    pairs = [(F.col(name), F.col(twin)) for name, twin in renamed.items()]
+    matches = [own.eqNullSafe(twin) if null_safe else own == twin for own, twin in pairs]
     return rows.join(facts.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 

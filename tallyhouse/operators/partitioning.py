@@ -1,12 +1,18 @@
-"""Task counts for scans whose size on disk says little about the work in them."""
+"""Even shares of work for scans whose size on disk says little about the work in them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 # So many narrow rows take some 100 MB to sort or to group.
 ROWS_PER_TASK = 500_000
 
+# Keys are weighed in hash slots, of which so many make up a shuffle partition.
+_SLOTS_PER_TASK = 8
+
 
 def spread(scan: DataFrame, key: str) -> DataFrame:
     """Give every core a share of a scan whose rows are costly to parse; ``key`` is unique.
@@ -33,3 +39,17 @@ def deal_out(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
         return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(max(-(-n_rows // ROWS_PER_TASK), cores), *key)
+
+
+def crowded_keys(rows: DataFrame, key: Sequence[str]) -> Column:
+    """Return a condition that holds for the keys that would overload a task in a shuffle by key.
+
+    The rows are counted right away, per hash slot and not per key, so that only a few counts per
+    shuffle partition move. A slot is crowded if it has over twice its share of the rows and more
+    than its share of a full task. The rare keys that lie in it count as crowded too.
+    """
+    slots = _SLOTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slot = F.pmod(F.xxhash64(*key), F.lit(slots))
+    loads = dict(rows.groupBy(slot).count().collect())
+    limit = max(2 * sum(loads.values()) / slots, ROWS_PER_TASK / _SLOTS_PER_TASK)
+    return slot.isin([number for number, load in loads.items() if load > limit])

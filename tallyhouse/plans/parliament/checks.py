@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.numbers import percent, sum_or_zero
 from tallyhouse.operators.conform import stack_labelled
+from tallyhouse.operators.partitioning import crowded_keys
 from tallyhouse.operators.quality import fingerprinted, repetition_counts, row_counts
 from tallyhouse.plans.parliament.consolidate import ACTIVITY_MONTH, current_activities
 from tallyhouse.sources.tables import (
@@ -39,25 +40,14 @@ def repetitions(tables: Mapping[str, DataFrame]) -> DataFrame:
 def version_check(filed: DataFrame) -> DataFrame:
     """Tell for each id with several rows how many are exact duplicates and how many are versions.
 
-    Versions differ in more than the folder month.
+    Versions differ in more than the folder month. The shuffle that finds the repeated ids also
+    serves all their counts. Only crowded ids are reduced step by step, with a shuffle for each.
     """
     narrow = fingerprinted(filed, keep=["id", "aktualisiert", *MONTH_FOLDER])
-    versions = narrow.groupBy(*narrow.drop("folder_month").columns).agg(
-        F.count("*").alias("copies"), F.collect_set("folder_month").alias("months")
-    )
-    # One row per version and month; the first month stands for the version in the counts.
-    filings = versions.select("*", F.posexplode("months").alias("place", "folder_month"))
-    first = F.col("place") == 0
-    rows = F.sum(F.when(first, F.col("copies")))
-    ids = filings.groupBy("id").agg(
-        rows.alias("row_count"),
-        (rows - F.count("*")).alias("exact_duplicates"),
-        F.count_if(first).alias("different_versions"),
-        F.count_distinct("aktualisiert").alias("update_count"),
-        F.sort_array(F.collect_set("folder_year")).alias("years"),
-        F.sort_array(F.collect_set("folder_month")).alias("months"),
-    )
-    return ids.where(F.col("row_count") > 1)
+    crowded = crowded_keys(narrow, ["id"])
+    usual = narrow.where(~crowded).withColumn("_rows", F.count("*").over(Window.partitionBy("id")))
+    repeated = usual.where(F.col("_rows") > 1).drop("_rows")
+    return _count_versions(repeated).unionByName(_count_versions(narrow.where(crowded)))
 
 
 def duplicates_among(versions: DataFrame) -> DataFrame:
@@ -129,3 +119,22 @@ def folder_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
             for name, rows in tables.items()
         }
     )
+
+
+def _count_versions(narrow: DataFrame) -> DataFrame:
+    versions = narrow.groupBy(*narrow.drop("folder_month").columns).agg(
+        F.count("*").alias("copies"), F.collect_set("folder_month").alias("months")
+    )
+    # One row per version and month; the first month stands for the version in the counts.
+    filings = versions.select("*", F.posexplode("months").alias("place", "folder_month"))
+    first = F.col("place") == 0
+    rows = F.sum(F.when(first, F.col("copies")))
+    ids = filings.groupBy("id").agg(
+        rows.alias("row_count"),
+        (rows - F.count("*")).alias("exact_duplicates"),
+        F.count_if(first).alias("different_versions"),
+        F.count_distinct("aktualisiert").alias("update_count"),
+        F.sort_array(F.collect_set("folder_year")).alias("years"),
+        F.sort_array(F.collect_set("folder_month")).alias("months"),
+    )
+    return ids.where(F.col("row_count") > 1)

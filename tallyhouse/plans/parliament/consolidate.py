@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.dedup import latest_per_key
+from tallyhouse.operators.dedup import distinct_by_key, latest_per_key
 from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.partitioning import crowded_keys
 from tallyhouse.plans.parliament.pages import PROVENANCE
 from tallyhouse.sources.tables import MONTH_FOLDER, Table, typed
 
@@ -54,12 +55,17 @@ def dated_children(children: DataFrame, activities: DataFrame) -> DataFrame:
     """Give distinct child rows the month of their current activity; without one it is null.
 
     Documents without an id are left out, as they are from the current activities. Duplicates go
-    before the join, which cannot bring them back: an activity has a single row.
+    before the join, which cannot bring them back: an activity has a single row. One shuffle by
+    activity serves both steps. Only the children of crowded activities take one for each, so that
+    their copies merge early and Spark can split their join.
     """
+    key = ["activity_id"]
     identified = outside_faulty_folder(children).where(F.isnotnull("activity_id"))
-    distinct = identified.drop(*MONTH_FOLDER, *PROVENANCE).distinct()
-    months = with_month(activities).select("activity_id", *ACTIVITY_MONTH)
-    return look_up(distinct, months, ["activity_id"])
+    rows = identified.drop(*MONTH_FOLDER, *PROVENANCE)
+    months = with_month(activities).select(*key, *ACTIVITY_MONTH)
+    crowded = crowded_keys(rows, key)
+    usual = look_up(distinct_by_key(rows.where(~crowded), key), months, key, null_safe=False)
+    return usual.unionByName(look_up(rows.where(crowded).distinct(), months.where(crowded), key))
 
 
 def monthly_summary(activities: DataFrame) -> DataFrame:

@@ -5,17 +5,36 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.plans.parliament import analysis, jobs, queries
+from tallyhouse.operators import partitioning
+from tallyhouse.plans.parliament import analysis, checks, consolidate, jobs, queries
 from tallyhouse.plans.parliament.pages import FILED_ACTIVITIES, FILED_DESCRIPTORS, FILED_PROCEDURES
 from tallyhouse.sources.lake import Lake
 from tallyhouse.sources.tables import ACTIVITIES, ACTIVITY_DESCRIPTORS, ACTIVITY_PROCEDURES
 from tests.operators.test_components import components_by_search
 from tests.samples import document, land_page
-from tests.support import assert_rows, files_below, stopped_at, store_rows, stored_records, tuples
+from tests.support import (
+    assert_rows,
+    files_below,
+    frame,
+    instant,
+    plan_of,
+    settings,
+    shuffled_columns,
+    stopped_at,
+    store_rows,
+    stored_records,
+    table_rows,
+    tuples,
+)
 
 KINDS = ("Rede", "Plenarprotokoll")
 
 
+@pytest.fixture(params=[500_000, 80, 1], ids=["none crowded", "some crowded", "all crowded"])
+def any_crowding(request, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", request.param)
+
+
 def test_dirty_values_become_null_and_dirty_pages_are_reported(spark, folders):
     paper = {"id": 7, "datum": "2020-11-04", "verteildatum": "bald", "urheber": ["B", "A"]}
     first = document("1", "2020-02-30", "gestern") | {"wahlperiode": 19, "fundstelle": paper}
@@ -118,6 +137,45 @@ def test_the_chain_resumes_after_the_layer_that_it_finished(spark, folders):
     assert_rows(duplicates, [("before", 2, 1, 1), ("after", 1, 1, 0)])
 
 
+def test_children_are_shuffled_and_sorted_once_to_lose_copies_and_get_dates(spark, data_dir):
+    lake = Lake(spark, data_dir)
+    parents = lake.read(ACTIVITIES).selectExpr("id AS activity_id", "datum")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        dated = consolidate.dated_children(lake.read(ACTIVITY_PROCEDURES), parents)
+        assert plan_of(dated).count(") Sort\n") == 2
+        assert sum("procedure_title" in columns for columns in shuffled_columns(dated)) == 1
+
+
+def test_versions_are_counted_after_one_shuffle(spark, data_dir):
+    assert len(shuffled_columns(checks.version_check(Lake(spark, data_dir).read(ACTIVITIES)))) == 1
+
+
+def test_odd_children_are_dated_alike_however_frequent_their_activity(spark, any_crowding):
+    topics = [("a", "t", "x"), ("a", "T", "x"), ("a", None, "x"), ("a", "", None), ("b", "t", "x")]
+    undated = [("no date", "t", "x"), ("absent", None, None), ("", "t", "x")]
+    filed = [*topics, *undated, *[topics[0]] * 20, (None, "t", "x")]
+    rows = [(*topic, 2020, month) for topic in filed for month in (1, 2)]
+    children = frame(spark, ACTIVITY_DESCRIPTORS.ddl, [*rows, ("b", "faulty", "x", 2019, 5)])
+    days = [("a", date(2020, 3, 1)), ("b", date(2020, 3, 9)), ("no date", None)]
+    parents = frame(spark, "activity_id string, datum date", [*days, (None, date(2020, 4, 1))])
+
+    expected = [*[(*row, 2020, 3) for row in topics], *[(*row, None, None) for row in undated]]
+    assert_rows(consolidate.dated_children(children, parents), expected)
+    assert_rows(consolidate.dated_children(children.limit(0), parents), [])
+
+
+def test_odd_versions_are_counted_alike_however_frequent_their_id(spark, any_crowding):
+    names = ("id", "aktualisiert", "folder_year", "folder_month")
+    updated = instant("2020-06-01")
+    rows = [*[("a", updated, 2020, 1)] * 20, ("a", updated, 2020, 2), ("a", None, 2021, 2)]
+    rows += [(None, None, 2020, 1), (None, None, 2020, 1), ("", None, 2020, 1)]
+    filed = table_rows(spark, ACTIVITIES, [dict(zip(names, row)) for row in rows])
+
+    expected = [("a", 22, 19, 2, 1, [2020, 2021], [1, 2]), (None, 2, 1, 1, 0, [2020], [1])]
+    assert_rows(checks.version_check(filed), expected)
+    assert_rows(checks.version_check(filed.limit(0)), [])
+
+
 def test_publishing_never_overwrites_its_input(spark, folders):
     with pytest.raises(ValueError, match="overwrite the input"):
         jobs.publish_parliament_tables(spark, folders.cleaned, f"file://{folders.cleaned}/")

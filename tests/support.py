@@ -140,6 +140,15 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """Compute ``rows``, and name the columns that went into each shuffle by key."""
+    rows.collect()
+    plan = plan_of(rows)
+    ran = re.findall(r" Exchange \((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    inputs = re.findall(r"\((\d+)\) Exchange\nInput (.*)\nArguments: hashpartitioning", plan)
+    return [set(re.findall(r"(\w+)#", columns)) for node, columns in inputs if node in ran]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of the block."""
