activity_duplicate_counts: count repeats after one shuffle

Symptom: Counting duplicates shuffled 50 MB for 11 MB of input.
Evidence: Each table was shuffled by key and content (31 MB) and again by key (19 MB); most rows differ, so the first grouping removed almost nothing.
Fix: Rows are shuffled once by key, and each key's totals are read off the ranks of one sort. Keys that would overload a task keep the two aggregates.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 275 -> 210 s, shuffle 0.58 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 712 -> 436 s, shuffle 3.67 -> 1.99 GB, spill 0.71 -> 0.00 GB, read 0.67 -> 0.98 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 336 MB; with hot keys, at 1 GB of input CPU 269 -> 234 s, shuffle 0.55 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.18 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from tallyhouse.functions.numbers import sum_or_zero
 from tallyhouse.operators.joins import look_up
-from tallyhouse.operators.partitioning import deal_out, fits_one_task
+from tallyhouse.operators.partitioning import crowded_keys, deal_out, fits_one_task
 
 
 def row_counts(rows: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:
@@ -86,20 +86,16 @@ def duplicate_counts(rows: DataFrame) -> DataFrame:
 
 
 def repetition_counts(rows: DataFrame, key: Sequence[str], filing: Sequence[str]) -> DataFrame:
-    """Extend :func:`duplicate_counts` by ``refiled_copies`` and ``repeated_keys``, in one scan.
+    """Extend :func:`duplicate_counts` by ``refiled_copies`` and ``repeated_keys``.
 
-    A refiled copy equals another row in all but the ``filing`` columns.
+    A refiled copy equals another row in all but the ``filing`` columns. Both kinds of copy share
+    their key, so one shuffle by key serves all counts. Crowded keys, which are looked for right
+    away, are first spread by content.
     """
     narrow = fingerprinted(rows, keep=[*key, *filing])
-    # There are few places to file content in, so their set stays small.
-    contents = narrow.groupBy(*narrow.drop(*filing).columns).agg(
-        F.count("*").alias("rows"), F.size(F.collect_set(F.struct(*filing))).alias("filings")
-    )
-    keys = contents.groupBy(*key).agg(
-        F.sum("rows").alias("rows"),
-        F.sum("filings").alias("filings"),
-        F.count("*").alias("contents"),
-    )
+    crowded = crowded_keys(narrow, key)
+    usual = _key_totals_by_rank(narrow.where(~crowded), key, filing)
+    keys = usual.unionByName(_key_totals_by_content(narrow.where(crowded), key, filing))
     return keys.agg(
         sum_or_zero("rows").alias("row_count"),
         sum_or_zero("filings").alias("distinct_rows"),
@@ -145,6 +141,35 @@ def residual_frequencies(rows: DataFrame, residuals: Mapping[str, Column]) -> Da
     return row_counts(rows, named).orderBy(F.desc("row_count"))
 
 
+def _key_totals_by_rank(narrow: DataFrame, key: Sequence[str], filing: Sequence[str]) -> DataFrame:
+    """Read each key's ``rows``, distinct ``filings`` and ``contents`` off its last row's ranks."""
+    content = narrow.drop(*key, *filing).columns
+    by_filing = Window.partitionBy(*key).orderBy(*content, *filing)
+    ranked = narrow.select(
+        F.lead(F.lit(False), default=True).over(by_filing).alias("last"),
+        F.row_number().over(by_filing).alias("rows"),
+        F.dense_rank().over(by_filing).alias("filings"),
+        F.dense_rank().over(Window.partitionBy(*key).orderBy(*content)).alias("contents"),
+    )
+    return ranked.where(F.col("last")).drop("last")
+
+
+def _key_totals_by_content(
+    narrow: DataFrame, key: Sequence[str], filing: Sequence[str]
+) -> DataFrame:
+    """Give the same totals by two aggregates, so that no task gets all the rows of a key."""
+    # There are few places to file content in, so their set stays small.
+    contents = narrow.groupBy(*narrow.drop(*filing).columns).agg(
+        F.count("*").alias("rows"), F.size(F.collect_set(F.struct(*filing))).alias("filings")
+    )
+    keys = contents.groupBy(*key).agg(
+        F.sum("rows").alias("rows"),
+        F.sum("filings").alias("filings"),
+        F.count("*").alias("contents"),
+    )
+    return keys.drop(*key)
+
+
 def _copies_per_batch(rows: DataFrame) -> DataFrame:
     """Count ``copies`` batch by batch, so that a very frequent row does not flood one task."""
 

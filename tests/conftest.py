@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyhouse.operators import partitioning
 from tests.random_tables import store_random_tables
 
 
@@ -64,3 +65,9 @@ def folders(tmp_path) -> SimpleNamespace:
     (tmp_path / "raw").mkdir()
     layers = {name: str(tmp_path / name) for name in ("raw", "cleaned", "output")}
     return SimpleNamespace(**layers)
+
+
+@pytest.fixture(params=[500_000, 80, 1], ids=["none crowded", "some crowded", "all crowded"])
+def any_crowding(request, monkeypatch) -> None:
+    """Let no keys, those of over ten rows, or all keys of a tiny table count as crowded."""
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", request.param)

@@ -1,7 +1,10 @@
+from collections import Counter
+
+import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import partitioning, quality
-from tests.support import assert_rows, frame, plan_of, tuples
+from tests.support import assert_rows, frame, plan_of, shuffled_columns, tuples
 
 
 def test_empty_text_and_zero_are_not_null(spark):
@@ -44,6 +47,28 @@ def test_copies_are_told_from_refiled_rows_and_from_versions(spark):
     assert_rows(quality.key_versions(rows, ["key"], "folder"), [("a", 4, 3, 1, 2)])
 
 
+@pytest.mark.parametrize("columns", [["key", "folder"], ["key", "id", "folder"]])
+def test_repetitions_are_counted_with_one_shuffle_and_one_sort(spark, columns):
+    rows = spark.range(100, numPartitions=2).selectExpr("id % 7 AS key", "id", "id % 2 AS folder")
+    counts = quality.repetition_counts(rows.select(*columns), ["key"], ["folder"])
+    assert plan_of(counts).count(") Sort\n") == 1
+    assert len(shuffled_columns(counts)) == 1
+
+
+@pytest.mark.parametrize("key", [["key"], ["key", "names"]])
+def test_odd_repetitions_are_counted_alike_however_frequent_their_key(spark, any_crowding, key):
+    lists = [None, (), (None,), ("x", "y"), ("y", "x")]
+    filed = [(None, names, folder) for names in lists for folder in (1, 1, 2, None, None)]
+    filed += [("a", names, 1) for names in lists]
+    filed += [("", None, 1), ("A", (), 1), ("A", (), None), ("b", None, None), ("b", None, None)]
+    rows = frame(spark, "key string, names array<string>, folder int", filed)
+
+    distinct, contents = len(set(filed)), len({row[:2] for row in filed})
+    repeated = sum(n > 1 for n in Counter(row[: len(key)] for row in filed).values())
+    expected = (len(filed), distinct, len(filed) - distinct, distinct - contents, repeated)
+    assert_rows(quality.repetition_counts(rows, key, ["folder"]), [expected])
+
+
 def test_no_task_groups_more_than_its_share_of_a_large_table(spark, monkeypatch):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 1000, raising=False)
     copies = quality.count_copies(spark.range(30_000, numPartitions=2))

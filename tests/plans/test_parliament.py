@@ -5,7 +5,6 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.operators import partitioning
 from tallyhouse.plans.parliament import analysis, checks, consolidate, jobs, queries
 from tallyhouse.plans.parliament.pages import FILED_ACTIVITIES, FILED_DESCRIPTORS, FILED_PROCEDURES
 from tallyhouse.sources.lake import Lake
@@ -30,11 +29,6 @@ from tests.support import (
 KINDS = ("Rede", "Plenarprotokoll")
 
 
-@pytest.fixture(params=[500_000, 80, 1], ids=["none crowded", "some crowded", "all crowded"])
-def any_crowding(request, monkeypatch):
-    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", request.param)
-
-
 def test_dirty_values_become_null_and_dirty_pages_are_reported(spark, folders):
     paper = {"id": 7, "datum": "2020-11-04", "verteildatum": "bald", "urheber": ["B", "A"]}
     first = document("1", "2020-02-30", "gestern") | {"wahlperiode": 19, "fundstelle": paper}
