stream_video_dedup: keep figures out of the stream's state

Symptom: The video register shuffled 160 MB for 38 MB of input.
Evidence: Every fetch carried its channel and views into the state (58 MB) and out again to the merge by video (69 MB), although the state only has to tell new fetches from replayed ones.
Fix: Only video id and fetch time go to the state; times and figures are reduced per video where they are read. Existing checkpoints cannot be resumed, so rebuild a register once into a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 731 -> 771 s, shuffle 1.78 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.57 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 138 -> 137 MB; at 6 GB of input CPU 2604 -> 2576 s, shuffle 10.56 -> 7.31 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 3.24 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 742 -> 748 s, shuffle 1.72 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.56 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 138 -> 137 MB.

@@ -113,18 +113,23 @@ def follow_daily_totals(
 def follow_video_register(
     spark: SparkSession, cleaned: str, output: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep one entry per video: first and last fetch, distinct fetches and latest figures."""
+    """Keep one entry per video: first and last fetch, distinct fetches and latest figures.
+
+    Only the count must tell a new fetch from a replayed one, so only the keys of fetches are
+    shuffled to the stream's state. Times and figures are reduced per video where they are read.
+    """
     register = MergeTable(spark, output, VIDEO_REGISTER, ["video_id"], _merge_entries)
     fetches = Lake(spark, cleaned).stream(CLEANED_VIDEOS, files_per_batch)
-    latest = F.max(F.struct(*_LATEST)).alias("latest")
-    entries = sightings(fetches, ["video_id", "fetched_at"], latest).select(
+    new = sightings(fetches, ["video_id", "fetched_at"]).where("is_new")
+    counts = new.select("video_id", F.lit(1).alias("fetch_count"))
+    figures = fetches.select(
         "video_id",
         F.col("fetched_at").alias("first_fetched_at"),
         F.col("fetched_at").alias("last_fetched_at"),
-        F.col("is_new").cast("int").alias("fetch_count"),
-        "latest.*",
+        F.lit(0).alias("fetch_count"),
+        *_LATEST,
     )
-    drain_into(entries, register)
+    drain_into(figures.unionByName(counts, allowMissingColumns=True), register)
     return register.read().drop(*ITEM_KEY)
 
 

@@ -95,6 +95,32 @@ def test_polls_of_one_instant_are_one_fetch_and_the_last_item_counts(spark, fold
     assert_rows(register.select("fetch_count", "view_count"), [(1, 5)])
 
 
+def test_no_figures_pass_through_the_state_of_the_register(spark, folders):
+    store_rows(folders.cleaned, VIDEO_SNAPSHOTS, EARLIER + LATER)
+    streams.follow_video_register(spark, folders.cleaned, folders.output)
+    state = spark.read.format("statestore").load(f"{folders.output}/video_register/_checkpoint")
+    assert state.select("key.*").columns == ["video_id", "fetched_at"]
+    assert {kind for _, kind in state.select("value.*").dtypes} == {"timestamp"}
+
+
+def test_replayed_fetches_without_id_time_or_figures_are_registered_once(spark, folders):
+    untimed = {"fetched_at": None}
+    rows = [fetch(None, 2020, None, 1), fetch(None, 2021, None, 2), fetch("", 2020, None, 3)]
+    rows += [fetch("a", 2020, None, 4) | untimed, fetch("b", 2020, None, 5) | untimed]
+    rows += [fetch("b", 2020, None, None) | {"channel_id": None}]
+    for batch in (rows * 2, [], rows):
+        store_rows(folders.cleaned, VIDEO_SNAPSHOTS, batch)
+    assert_rows(
+        streams.follow_video_register(spark, folders.cleaned, folders.output, files_per_batch=1),
+        [
+            (None, year(2020), year(2021), 2, "c", 2),
+            ("", year(2020), year(2020), 1, "c", 3),
+            ("a", None, None, 1, "c", 4),
+            ("b", year(2020), year(2020), 2, None, None),
+        ],
+    )
+
+
 def test_each_poll_is_taken_exactly_once(spark, folders):
     def follow(store=None):
         return streams.follow_video_batches(spark, folders.raw, folders.output, 1, store)
